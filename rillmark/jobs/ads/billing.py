@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillmark.functions.conditions import present
 from rillmark.jobs.ads.clicks import DAILY_CLICK_LIMIT, WIRE_FIELDS, read_clicks
 from rillmark.operators.joins import look_up
 from rillmark.sources.tables import read_table
@@ -42,7 +43,7 @@ def audit_clicks(clicks: DataFrame, banned: DataFrame, limit: int = DAILY_CLICK_
 def daily_reach_summaries(clicks: DataFrame) -> DataFrame:
     """Per ad and day, the clicks and a HyperLogLog sketch of the users behind them."""
     return (
-        clicks.dropna(subset=["uid", "ad_id"])
+        clicks.where(present("uid", "ad_id"))
         .groupBy("ad_id", "click_day")
         .agg(
             F.count("*").alias("click_count"),

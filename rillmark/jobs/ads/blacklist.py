@@ -7,16 +7,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillmark.functions.conditions import present
 from rillmark.jobs.ads.clicks import DAILY_CLICK_LIMIT, MESSAGES, decode_clicks, valid_clicks
-from rillmark.jobs.archive import ArchiveRun
+from rillmark.jobs.folders import ArchiveRun
 from rillmark.operators import decoding
 from rillmark.operators.joins import excluding, join_lookup
-from rillmark.operators.measures import count, stack
-from rillmark.operators.ranking import PLACE, first_per_key, top_per_group
+from rillmark.operators.measures import count
+from rillmark.operators.ranking import first_per_key, top_per_group
 from rillmark.session import cached
 from rillmark.sinks import Sink
 from rillmark.sinks.routing import Shaped
-from rillmark.sinks.tables import AppendTable, KeyedTable, PartialsTable
+from rillmark.sinks.tables import COMPACT_EVERY, AppendTable, KeyedTable, PartialsTable
 from rillmark.streaming.ordered import OrderedBatch, start_ordered
 from rillmark.streaming.runs import Run, StreamJob, start_stream
 
@@ -25,30 +26,41 @@ COUNT_SCHEMA = "click_day string, uid string, ad_id string, click_count bigint"
 BLACKLIST_SCHEMA = "uid string, ban_seq bigint, ban_day string, ban_ad_id string"
 
 
-def tally_clicks(clicks: DataFrame, earlier: DataFrame | None) -> DataFrame:
-    """Per day, user and ad that has clicks: their number as ``added``, and the count ``before`` them."""
-    parts = clicks.select(*COUNT_KEY, F.lit(1).alias("added"), F.lit(0).alias("before"))
-    if earlier is not None:
-        parts = stack(parts, earlier.withColumnRenamed("added", "before"))
-    return parts.groupBy(*COUNT_KEY).agg(F.sum("added").alias("added"), F.sum("before").alias("before")).where("added > 0")
+def blacklist_table(spark: SparkSession, path: str, initial: DataFrame | None = None) -> AppendTable:
+    """The stored blacklist. A new one starts with the ``uid`` values of ``initial``."""
+    blacklist = AppendTable(spark, path, BLACKLIST_SCHEMA, compact_every=COMPACT_EVERY)
+    if initial is not None:
+        blacklist.seed(initial.select("uid").distinct().to(blacklist.schema))
+    return blacklist
 
 
-def find_bans(clicks: DataFrame, tally: DataFrame, limit: int) -> DataFrame:
-    """For each user who goes over the limit, the first click that does so.
+def tally_clicks(clicks: DataFrame, earlier: DataFrame | None, limit: int) -> DataFrame:
+    """Per day, user and ad: the count ``before`` these clicks, and the ``seqs`` of the first of them.
 
-    Only the keys that the tally shows to go over are put in order, and only their first clicks.
+    No more than ``limit + 1`` clicks of a key can ever count, since the last of those bans its user.
+    The rest are trimmed before the shuffle, so a robot's flood never gathers in one task.
     """
-    over = tally.where(F.col("before") + F.col("added") > limit).select(*COUNT_KEY, "before")
-    numbered = top_per_group(clicks.join(over, COUNT_KEY), COUNT_KEY, ["seq"], limit + 1)
-    first = first_per_key(numbered.where(F.col("before") + F.col(PLACE) == limit + 1), ["uid"], "seq")
-    return first.selectExpr("uid", "seq AS ban_seq", "click_day AS ban_day", "ad_id AS ban_ad_id")
+    first_clicks = top_per_group(clicks, COUNT_KEY, ["seq"], limit + 1)
+    tally = first_clicks.groupBy(*COUNT_KEY).agg(F.sort_array(F.collect_list("seq")).alias("seqs"))
+    if earlier is None:
+        return tally.withColumn("before", F.lit(0))
+    counted = earlier.groupBy(*COUNT_KEY).agg(F.sum("added").cast("int").alias("before"))
+    return tally.join(counted, COUNT_KEY, "left").fillna({"before": 0})
 
 
-def counts_until_banned(clicks: DataFrame, tally: DataFrame, bans: DataFrame) -> DataFrame:
-    """The tally without the clicks that followed their user's ban, and the ``click_count`` that results."""
-    ignored = join_lookup(clicks, bans, "uid", "inner").where("seq > ban_seq").select(*COUNT_KEY, F.lit(-1).alias("added"))
-    net = stack(tally, ignored).groupBy(*COUNT_KEY).agg(F.sum("added").alias("added"), F.sum("before").alias("before"))
-    return net.where("added > 0").withColumn("click_count", F.col("before") + F.col("added"))
+def find_bans(tally: DataFrame, limit: int) -> DataFrame:
+    """For each user who goes over the limit, the first click that does so."""
+    ban_seq = F.get("seqs", limit - F.col("before"))
+    over = tally.select("uid", ban_seq, "click_day", "ad_id").toDF("uid", "ban_seq", "ban_day", "ban_ad_id")
+    return first_per_key(over.where(present("ban_seq")), ["uid"], "ban_seq")
+
+
+def counts_until_banned(tally: DataFrame, blacklist: DataFrame) -> DataFrame:
+    """The clicks ``added`` up to their user's ban, if there is one, and the ``click_count`` that results."""
+    bans = blacklist.select("uid", "ban_seq", F.lit(True).alias("is_banned"))
+    added = F.size(F.filter("seqs", lambda seq: F.col("is_banned").isNull() | (seq <= F.col("ban_seq"))))
+    net = join_lookup(tally, bans, "uid", "left").withColumn("added", added.cast("bigint")).where("added > 0")
+    return net.select(*COUNT_KEY, "added", (F.col("before") + F.col("added")).alias("click_count"))
 
 
 def start_blacklist(
@@ -63,13 +75,13 @@ def start_blacklist(
     counted = PartialsTable(messages.sparkSession, run.state_path("counted"), COUNT_KEY, {"added": count()})
 
     def step(batch: OrderedBatch) -> None:
-        clicks = batch.rows.dropna(subset=["uid", "ad_id"])
-        if (banned := blacklist.before(batch.id)) is not None:
-            clicks = excluding(clicks, banned, "uid")
-        with cached(tally_clicks(clicks, batch.relevant(counted.before(batch.id), COUNT_KEY))) as tally:
-            blacklist.write(find_bans(clicks, tally, limit), batch.id)
-            with cached(counts_until_banned(clicks, tally, blacklist.added_by(batch.id))) as net:
-                batch.write((counts, net.select(*COUNT_KEY, "click_count")), (counted, net.select(*COUNT_KEY, "added")))
+        clicks = batch.rows.where(present("uid", "ad_id"))
+        earlier, banned = batch.relevant(counted.before(batch.id), COUNT_KEY), blacklist.before(batch.id)
+        with cached(tally_clicks(clicks, earlier, limit)) as tally:
+            bans = find_bans(tally, limit)
+            blacklist.write(bans if banned is None else bans.join(banned, "uid", "left_anti"), batch.id)
+            net = counts_until_banned(tally, blacklist.before(batch.id + 1))
+            batch.write((counts, net.drop("added")), (counted, net.drop("click_count")))
 
     return start_ordered(decoding.keeping(decode_clicks(messages), *COUNT_KEY), step, run, rejects=rejects)
 
@@ -87,8 +99,8 @@ def start_blacklist_filter(
 
 def _run_blacklist(spark: SparkSession, data_dir: str) -> tuple[AppendTable, KeyedTable]:
     work = ArchiveRun(spark, data_dir, "blacklist")
-    blacklist, counts = work.append_table("blacklist", BLACKLIST_SCHEMA), work.keyed_table("counts", COUNT_SCHEMA, COUNT_KEY)
-    blacklist.seed(work.read("banned_users").to(blacklist.schema))
+    blacklist = blacklist_table(spark, work.path("blacklist"), work.read("banned_users"))
+    counts = work.keyed_table("counts", COUNT_SCHEMA, COUNT_KEY)
     work.replay(MESSAGES, ["payload"], lambda stream: start_blacklist(stream, blacklist, counts, work.rejects(), work.run))
     return blacklist, counts
 
@@ -109,7 +121,5 @@ def ad_clicks_not_banned(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clicks of all users who aren't on the stored blacklist."""
     work = ArchiveRun(spark, data_dir, "allowed-clicks")
     allowed = work.append_table("clicks", "seq bigint, uid string, ad_id string, click_ms bigint")
-    work.consume(
-        MESSAGES, lambda messages: start_blacklist_filter(messages, lambda: work.read("banned_users"), allowed, work.run)
-    )
+    start_blacklist_filter(work.stream(MESSAGES), lambda: work.read("banned_users"), allowed, work.run).finish()
     return allowed.read()

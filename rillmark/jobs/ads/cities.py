@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillmark.functions.conditions import present
 from rillmark.jobs.ads.clicks import MESSAGES, valid_clicks
-from rillmark.jobs.archive import ArchiveRun
+from rillmark.jobs.folders import ArchiveRun
 from rillmark.operators.measures import count, smallest
 from rillmark.sinks import Sink
 from rillmark.streaming.aggregates import start_totals
@@ -19,7 +20,7 @@ def start_city_tracking(messages: DataFrame, sink: Sink, run: Run) -> StreamJob:
     Keeping an entry per city, not a list per user, means that a click updates one small row and
     that the order of arrival doesn't matter.
     """
-    located = valid_clicks(messages).dropna(subset=["uid", "city"])
+    located = valid_clicks(messages).where(present("uid", "city"))
     return start_totals(located, ["uid", "city"], {"first_seq": smallest(F.col("seq")), "clicks": count()}, sink, run)
 
 
@@ -37,5 +38,5 @@ def ad_user_city_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each user, the cities they have clicked from and the one they click from most."""
     work = ArchiveRun(spark, data_dir, "user-cities")
     entries = work.keyed_table("entries", "uid string, city string, first_seq bigint, clicks bigint", ["uid", "city"])
-    work.consume(MESSAGES, lambda messages: start_city_tracking(messages, entries, work.run))
+    start_city_tracking(work.stream(MESSAGES), entries, work.run).finish()
     return city_lists(entries.read())

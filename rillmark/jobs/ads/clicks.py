@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from rillmark.functions.text import json_object
 from rillmark.functions.times import HOUR_MS, SECOND_MS, bucket_end, clock_label, day_label, stamp_label
-from rillmark.jobs.archive import ArchiveRun, read_messages
+from rillmark.jobs.folders import ArchiveRun
 from rillmark.operators import decoding
 from rillmark.sinks import Sink
 from rillmark.sinks.topics import FolderTopic
+from rillmark.sources.tables import read_spread
 from rillmark.sources.topics import read_topics
 from rillmark.streaming.runs import Run, StreamJob, start_stream
 
@@ -23,6 +24,7 @@ WIRE_FIELDS = {
     "uid": "clickUserId",
     "province": "clickUserProvince",
 }
+CLICK_SCHEMA = "seq bigint, ad_id string, click_ms bigint, city string, uid string, province string"
 BUCKET_MS = 10 * SECOND_MS
 DAILY_CLICK_LIMIT = 60
 
@@ -46,7 +48,7 @@ def valid_clicks(messages: DataFrame) -> DataFrame:
 
 
 def read_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return valid_clicks(read_messages(spark, data_dir, MESSAGES))
+    return valid_clicks(read_spread(spark, data_dir, MESSAGES))
 
 
 def validate_messages(messages: DataFrame, output: str, rejects: str, *, strict: bool = False) -> DataFrame:
@@ -68,14 +70,14 @@ def start_click_publisher(clicks: DataFrame, topic: Sink, run: Run) -> StreamJob
 def ad_click_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every click message as typed columns, or with the reason why it was rejected."""
     work = ArchiveRun(spark, data_dir, "click-decode")
-    return validate_messages(read_messages(spark, data_dir, MESSAGES), work.path("decoded"), work.path("rejects"))
+    return validate_messages(read_spread(spark, data_dir, MESSAGES), work.path("decoded"), work.path("rejects"))
 
 
 def ad_click_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages on a topic after all stored clicks have been published to it."""
     work = ArchiveRun(spark, data_dir, "click-publish")
     topic = FolderTopic(work.path("topics"), "ad_clicks")
-    work.consume(MESSAGES, lambda messages: start_click_publisher(valid_clicks(messages), topic, work.run))
+    start_click_publisher(valid_clicks(work.stream(MESSAGES)), topic, work.run).finish()
     return read_topics(spark, topic.root).select(F.col("payload").alias("message"))
 
 

@@ -7,9 +7,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rillmark.functions.conditions import present
 from rillmark.functions.times import bucket_start, day_label
 from rillmark.jobs.ads.clicks import BUCKET_MS, MESSAGES, valid_clicks
-from rillmark.jobs.archive import ArchiveRun
+from rillmark.jobs.folders import ArchiveRun
 from rillmark.operators.joins import excluding, sharing_keys
 from rillmark.operators.measures import count, stack
 from rillmark.operators.ranking import PLACE, top_per_group
@@ -75,7 +76,7 @@ def start_province_ranking(
 
     The table is keyed by place, so an ad that drops out is replaced by the one that overtook it.
     """
-    clicks = valid_clicks(messages).where("ad_id IS NOT NULL").select("seq", "uid", *PROVINCE_KEY, "ad_id")
+    clicks = valid_clicks(messages).where(present("ad_id")).select("seq", "uid", *PROVINCE_KEY, "ad_id")
     with_totals = excluding(clicks, banned, "uid").withColumn("ad_id", F.explode(F.array("ad_id", F.lit(None))))
     counts = with_totals.groupBy(*PROVINCE_KEY, "ad_id").agg(F.count("*").alias("click_count"))
 
@@ -98,7 +99,7 @@ def ad_counts_shared_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and clicks per day in the regional, user and trend tables, whose click totals must agree."""
     work = ArchiveRun(spark, data_dir, "shared-counts")
     tables = {name: count_table(spark, work.path(name), name) for name in COUNT_TABLES}
-    work.consume(MESSAGES, lambda messages: start_shared_counts(messages, tables, work.run))
+    start_shared_counts(work.stream(MESSAGES), tables, work.run).finish()
     rows = stack(*[table.read().withColumn("table_name", F.lit(name)) for name, table in tables.items()])
     return rows.groupBy("table_name", "click_day").agg(
         F.count("*").alias("key_count"), F.sum("click_count").alias("click_count")
@@ -109,7 +110,7 @@ def ad_top_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each province's three most clicked ads per day beside its total, without blacklisted users."""
     work = ArchiveRun(spark, data_dir, "province-ranking")
     ranking = work.keyed_table("ranking", RANKING_SCHEMA, [*PROVINCE_KEY, PLACE])
-    work.consume(MESSAGES, lambda messages: start_province_ranking(messages, work.read("banned_users"), ranking, work.run))
+    start_province_ranking(work.stream(MESSAGES), work.read("banned_users"), ranking, work.run).finish()
     return ranking.read()
 
 

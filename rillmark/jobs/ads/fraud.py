@@ -4,17 +4,17 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillmark.functions.conditions import present
 from rillmark.jobs.ads.clicks import DAILY_CLICK_LIMIT, read_clicks
 from rillmark.operators.components import connected_components
-from rillmark.operators.joins import look_up
+from rillmark.operators.joins import join_lookup, look_up
+from rillmark.operators.measures import stack
 from rillmark.sources.tables import read_table
 from rillmark.storage import SharedPath, materialize, new_work_folder
 
@@ -27,23 +27,23 @@ def find_rings(clicks: DataFrame, limit: int = DAILY_CLICK_LIMIT) -> DataFrame:
     An ad's attackers are each linked to the smallest of them rather than to one another, so links
     grow with the attacks and not with their square.
     """
-    daily = clicks.dropna(subset=["uid", "ad_id"]).groupBy("uid", "ad_id", "click_day").count()
+    daily = clicks.where(present("uid", "ad_id")).groupBy("uid", "ad_id", "click_day").count()
     attacks = materialize(daily.where(F.col("count") > limit).select("uid", "ad_id").distinct(), "attacks")
     hubs = attacks.groupBy("ad_id").agg(F.min("uid").alias("hub"))
-    components = connected_components(attacks.join(hubs, "ad_id").select("uid", "hub")).toDF("uid", "ring_id")
+    links = join_lookup(attacks, hubs, "ad_id").select("uid", "hub")
+    components = connected_components(links).toDF("uid", "ring_id")
 
     # Every ad is counted for its hub, and so exactly once in its ring.
-    roles = attacks.select("uid", F.lit(0).alias("ads")).union(hubs.select("hub", F.lit(1)))
-    users = roles.groupBy("uid").agg(F.sum("ads").alias("ads")).join(components, "uid", "left")
-    members = users.withColumn("ring_id", F.coalesce("ring_id", "uid"))
+    facts = stack(attacks.select("uid"), hubs.select(F.col("hub").alias("uid"), "ad_id"), components)
+    members = facts.groupBy("uid").agg(F.coalesce(F.min("ring_id"), "uid").alias("ring_id"), F.count("ad_id").alias("ads"))
     rings = members.groupBy("ring_id").agg(F.count("*").alias("ring_users"), F.sum("ads").alias("ring_ads"))
-    return members.join(rings, "ring_id").select("uid", "ring_id", "ring_users", "ring_ads")
+    return join_lookup(members, rings, "ring_id").select("uid", "ring_id", "ring_users", "ring_ads")
 
 
 def behaviour_features(clicks: DataFrame) -> DataFrame:
     """One row per user, describing how much, how narrowly and how fast they click."""
     runs = (
-        clicks.where("uid IS NOT NULL")
+        clicks.where(present("uid"))
         .groupBy("uid", "ad_id", "click_day")
         .agg(F.count("*").alias("clicks"), F.min("click_ms").alias("first_ms"), F.max("click_ms").alias("last_ms"))
     )
@@ -70,12 +70,12 @@ def score_users(clicks: DataFrame, banned: DataFrame, held_out: Column) -> DataF
     if banned_share in (0.0, 1.0):
         # With only one kind of user there is nothing to tell apart.
         return users.select("uid", "is_banned", "held_out", F.lit(banned_share).alias("score"))
-    stages = [
-        VectorAssembler(inputCols=[name for name in features.columns if name != "uid"], outputCol="features"),
-        LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4),
-    ]
-    scored = Pipeline(stages=stages).fit(training).transform(users)
-    return scored.select("uid", "is_banned", "held_out", vector_to_array("probability")[1].alias("score"))
+    assembler = VectorAssembler(inputCols=[name for name in features.columns if name != "uid"], outputCol="features")
+    # Logistic regression by reweighted least squares, which needs only a few passes for so few features.
+    learner = GeneralizedLinearRegression(family="binomial", regParam=0.001, tol=1e-3)
+    scored = learner.fit(assembler.transform(training)).transform(assembler.transform(users))
+    # Digits beyond these depend on the order in which tasks finished.
+    return scored.select("uid", "is_banned", "held_out", F.round("prediction", 8).alias("score"))
 
 
 def held_out_quality(scores: DataFrame) -> dict:

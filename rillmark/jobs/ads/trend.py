@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rillmark.functions.times import MINUTE_MS, SECOND_MS, bucket_end, clock_label
 from rillmark.jobs.ads.clicks import BUCKET_MS, MESSAGES, decode_clicks, read_clicks
-from rillmark.jobs.archive import ArchiveRun
+from rillmark.jobs.folders import ArchiveRun
 from rillmark.operators import decoding
 from rillmark.operators.lateness import WINDOW_END, EventWindows
 from rillmark.operators.measures import count, total

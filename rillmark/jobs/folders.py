@@ -1,4 +1,4 @@
-"""Running jobs over a folder of stored tables."""
+"""The folder in which a job keeps its output, and running jobs over stored tables."""
 
 from __future__ import annotations
 
@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rillmark.operators.decoding import REJECT_SCHEMA
 from rillmark.plans.sizing import estimated_bytes, spread
-from rillmark.session import using_settings
 from rillmark.sinks.tables import AppendTable, KeyedTable
-from rillmark.sources.replay import batch_count, replay_in_order, stream_parquet
+from rillmark.sources.replay import replay_in_order, stream_parquet
 from rillmark.sources.tables import SCHEMAS, read_table, table_path
 from rillmark.storage import new_work_folder
 from rillmark.streaming.runs import Run, StreamJob
@@ -20,26 +19,15 @@ from rillmark.streaming.runs import Run, StreamJob
 NO_IDLE_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 
-def read_messages(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A table of raw messages, spread widely enough to be decoded by all cores."""
-    messages = read_table(spark, data_dir, table)
-    return spread(messages, "seq", estimated_bytes(messages))
+class JobFolder:
+    """Names a job's output tables within one shared folder."""
 
-
-class ArchiveRun:
-    """One run of a job over stored tables, with a new folder in shared storage for its output and state."""
-
-    def __init__(self, spark: SparkSession, data_dir: str, label: str):
-        self.spark, self.data_dir = spark, data_dir
-        self.folder = new_work_folder(spark, label)
-        self.run = Run(self.path("checkpoint"))
+    def __init__(self, spark: SparkSession, folder: str, run: Run):
+        self.spark, self.folder, self.run = spark, folder, run
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
-    def read(self, table: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, table)
-
     def append_table(self, name: str, schema: str) -> AppendTable:
         return AppendTable(self.spark, self.path(name), schema)
 
@@ -49,15 +37,23 @@ class ArchiveRun:
     def rejects(self) -> AppendTable:
         return self.append_table("rejects", REJECT_SCHEMA)
 
+
+class ArchiveRun(JobFolder):
+    """One run of a job over stored tables, with a new folder in shared storage for its output and state."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, label: str):
+        folder = new_work_folder(spark, label)
+        super().__init__(spark, folder, Run(f"{folder}/checkpoint", settings=NO_IDLE_BATCHES))
+        self.data_dir = data_dir
+
+    def read(self, table: str) -> DataFrame:
+        return read_table(self.spark, self.data_dir, table)
+
     def stream(self, table: str) -> DataFrame:
         """A table as a stream in no set order, read where it lies."""
         rows = stream_parquet(self.spark, table_path(self.data_dir, table), SCHEMAS[table])
-        return spread(rows, "seq", estimated_bytes(self.read(table))) if "payload" in rows.columns else rows
-
-    def consume(self, table: str, start: Callable[[DataFrame], StreamJob]) -> None:
-        """Run the job that ``start`` begins over the whole of ``stream(table)``."""
-        with using_settings(self.spark, NO_IDLE_BATCHES):
-            start(self.stream(table)).finish()
+        needs_decoding = "payload" in rows.columns
+        return spread(rows, "seq", estimated_bytes(self.read(table))) if needs_decoding else rows
 
     def replay(
         self,
@@ -68,18 +64,13 @@ class ArchiveRun:
         order: str = "seq",
         finish: bool = True,
     ) -> None:
-        """Run a job over the named columns of a table, in ascending ``order``.
+        """Run the job that ``start`` begins over the named columns of a table, in ascending ``order``.
 
         The job stops after each slice of the input and is started again from its checkpoint for
         the next, as it would be if a scheduler ran it.
         """
         stored = self.read(table)
-        stored_bytes = estimated_bytes(stored)
-        rows = stored.select(*dict.fromkeys([order, *columns]))
-        if "payload" in columns:
-            rows = spread(rows, order, stored_bytes)
-        slices = replay_in_order(rows, order, batch_count(self.spark, stored_bytes))
-        with closing(slices), using_settings(self.spark, NO_IDLE_BATCHES):
+        with closing(replay_in_order(stored.select(order, *columns), order, estimated_bytes(stored))) as slices:
             for stream in slices:
                 job = start(stream)
                 job.wait()

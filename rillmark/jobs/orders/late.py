@@ -8,8 +8,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillmark.functions.conditions import present
 from rillmark.functions.times import SECOND_MS, bucket_end, day_label
-from rillmark.jobs.archive import ArchiveRun
+from rillmark.jobs.folders import ArchiveRun
 from rillmark.jobs.orders.windows import ORDER_WINDOWS, ORDERS, timed
 from rillmark.operators.lateness import CLOCK, EventWindows, with_event_clock
 from rillmark.operators.measures import Measures, count, stack, total
@@ -53,7 +54,7 @@ def backfill(table: KeyedTable, diverted: DataFrame, windows: EventWindows = PAT
     repairs = time_windows(diverted, ["user_id"], added, windows).drop("window_end")
     figures = [F.max(name).alias(name) for name in table.schema.names if name not in WINDOW_KEY]
     merged = stack(table.read().drop(*added), repairs).groupBy(*WINDOW_KEY).agg(*figures)
-    table.amend(merged.where(F.col("backfilled_rows").isNotNull()))
+    table.amend(merged.where(present("backfilled_rows")))
 
 
 def repaired_windows(table: KeyedTable) -> DataFrame:
@@ -87,9 +88,9 @@ def delay_tradeoff(
 
 
 def delay_quantiles(orders: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
-    """Percentiles of the time that orders take to arrive, per feed and UTC day, to within 0.02% in rank."""
+    """Percentiles of the time that orders take to arrive, per feed and UTC day, to within 0.05% in rank."""
     arrival_ms = F.unix_millis("arrival_ts")
-    delays = F.percentile_approx(arrival_ms - F.col("event_time"), [percent / 100 for percent in percents], 5_000)
+    delays = F.percentile_approx(arrival_ms - F.col("event_time"), [percent / 100 for percent in percents], 2_000)
     return (
         timed(orders)
         .groupBy("feed", day_label(arrival_ms).alias("arrival_day"))

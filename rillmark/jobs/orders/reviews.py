@@ -7,9 +7,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillmark.functions.conditions import present
 from rillmark.functions.text import json_object
 from rillmark.functions.times import SECOND_MS
-from rillmark.jobs.archive import ArchiveRun
+from rillmark.jobs.folders import ArchiveRun
 from rillmark.jobs.orders.windows import ORDERS
 from rillmark.operators import decoding
 from rillmark.operators.joins import first_event_within
@@ -82,7 +83,7 @@ def start_auto_review(
 
 def rate_products(orders: DataFrame, reviews: DataFrame, timeout_ms: int = REVIEW_TIMEOUT_MS) -> DataFrame:
     """Each product's mean stars from its buyers alone, and as shown once automatic reviews are added."""
-    complete = orders.dropna(subset=["order_id", "event_time"]).select("seq", "order_id", "product", "event_time")
+    complete = orders.where(present("order_id", "event_time")).select("seq", "order_id", "product", "event_time")
     reviewed = with_timely_review(first_per_key(complete, ["order_id"], "seq").drop("seq"), reviews, timeout_ms)
     is_automatic = F.col("review").isNull()
     stars = F.when(F.col("review.stars").between(1, 5), F.col("review.stars"))
@@ -114,7 +115,7 @@ def order_release_timers(spark: SparkSession, data_dir: str) -> DataFrame:
     waiting = SnapshotTable(spark, work.path("waiting"), timer_schema)
 
     def start(orders: DataFrame) -> StreamJob:
-        complete = orders.dropna(subset=["order_id", "event_time"])
+        complete = orders.where(present("order_id", "event_time"))
         return start_timers(complete, "order_id", "event_time", REVIEW_TIMEOUT_MS, released, waiting, work.run)
 
     work.replay(ORDERS, TIMER_COLUMNS, start)

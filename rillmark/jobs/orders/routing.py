@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillmark.jobs.archive import ArchiveRun
+from rillmark.jobs.folders import ArchiveRun
 from rillmark.jobs.orders.late import ORDER_COLUMNS, ORDER_SCHEMA
 from rillmark.jobs.orders.reviews import REVIEWS
 from rillmark.jobs.orders.windows import ORDERS
@@ -62,9 +62,8 @@ def order_feeds_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed a's orders of more than two units together with feed b's orders of fewer."""
     work = ArchiveRun(spark, data_dir, "feed-merge")
     merged = work.append_table("merged", "user_id bigint, product string, amount int")
-    work.consume(
-        ORDERS, lambda orders: start_feed_merge(orders.where("feed = 'a'"), orders.where("feed = 'b'"), merged, work.run)
-    )
+    feed_a, feed_b = (work.stream(ORDERS).where(F.col("feed") == feed) for feed in ("a", "b"))
+    start_feed_merge(feed_a, feed_b, merged, work.run).finish()
     return merged.read()
 
 
@@ -80,7 +79,7 @@ def order_parity_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the outputs ``even`` and ``odd`` hold after the orders have been routed to them."""
     work = ArchiveRun(spark, data_dir, "parity")
     even, odd = (work.append_table(name, "seq bigint, output_name string, money int") for name in ("even", "odd"))
-    work.consume(ORDERS, lambda orders: start_parity_split(orders.select("seq", "money"), even, odd, work.run))
+    start_parity_split(work.stream(ORDERS).select("seq", "money"), even, odd, work.run).finish()
     return even.read().unionByName(odd.read())
 
 

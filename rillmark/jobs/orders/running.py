@@ -7,7 +7,8 @@ import operator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillmark.jobs.archive import ArchiveRun
+from rillmark.functions.conditions import present
+from rillmark.jobs.folders import ArchiveRun
 from rillmark.jobs.orders.windows import ORDERS
 from rillmark.operators.folds import Fold, Shortcut
 from rillmark.operators.measures import largest, row_with_largest, row_with_smallest
@@ -32,7 +33,7 @@ FLOORED_TOTAL = Fold(
 
 
 def priced(orders: DataFrame) -> DataFrame:
-    return orders.where(F.col("money").isNotNull())
+    return orders.where(present("money"))
 
 
 def start_user_maximum(orders: DataFrame, sink: Sink, run: Run) -> StreamJob:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillmark.jobs.archive import ArchiveRun
+from rillmark.functions.conditions import present
+from rillmark.jobs.folders import ArchiveRun
 from rillmark.jobs.orders.windows import ORDERS
 from rillmark.operators.measures import count, stack, total
 from rillmark.sinks import Sink, key_value
@@ -41,7 +42,7 @@ def start_order_serving(orders: DataFrame, store: Sink, run: Run, *, channel: st
         )
         batch.write((store, entries), history.update(batch), units.update(batch))
 
-    usable = orders.dropna(subset=["user_id", "product"]).select("seq", "user_id", "product", "amount")
+    usable = orders.where(present("user_id", "product")).select("seq", "user_id", "product", "amount")
     return start_ordered(usable, step, run, keys=["user_id"])
 
 

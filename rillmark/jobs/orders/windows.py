@@ -10,8 +10,9 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillmark.functions.conditions import present
 from rillmark.functions.times import MINUTE_MS, SECOND_MS, clock_label
-from rillmark.jobs.archive import ArchiveRun
+from rillmark.jobs.folders import ArchiveRun
 from rillmark.operators.lateness import EventWindows
 from rillmark.operators.measures import count, largest, members, smallest, total
 from rillmark.operators.user_code import process_windows
@@ -28,7 +29,7 @@ STATS_WINDOWS = replace(ORDER_WINDOWS, delay_ms=2 * SECOND_MS)
 
 
 def timed(orders: DataFrame) -> DataFrame:
-    return orders.where(F.col("event_time").isNotNull())
+    return orders.where(present("event_time"))
 
 
 def start_window_sums(orders: DataFrame, sink: Sink, run: Run, *, windows: EventWindows = ORDER_WINDOWS) -> StreamJob:
@@ -110,6 +111,6 @@ def order_sessions(spark: SparkSession, data_dir: str, gap_ms: int = 10 * SECOND
 
 def order_window_user_function(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's median order value per minute, worked out by a plain Python function."""
-    orders = read_table(spark, data_dir, ORDERS).dropna(subset=["event_time", "money"])
+    orders = read_table(spark, data_dir, ORDERS).where(present("event_time", "money"))
     result = "order_count bigint, median_money double"
     return process_windows(orders, ["user_id"], "event_time", MINUTE_MS, ["money"], median_money, result)

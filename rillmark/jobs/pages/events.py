@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillmark.functions.text import json_object, parse_integer
-from rillmark.jobs.archive import ArchiveRun
+from rillmark.jobs.folders import ArchiveRun
 from rillmark.operators import decoding
 from rillmark.sinks import Sink
 from rillmark.sinks.routing import FanOut, Shaped
@@ -64,5 +64,5 @@ def page_status_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The successful page events, decoded from the topic to which they were copied."""
     work = ArchiveRun(spark, data_dir, "page-filter")
     topic = FolderTopic(work.path("topics"), "successful_page_events")
-    work.consume(PAGE_MESSAGES, lambda messages: start_status_filter(messages, topic, work.rejects(), work.run))
+    start_status_filter(work.stream(PAGE_MESSAGES), topic, work.rejects(), work.run).finish()
     return valid_events(read_topics(spark, topic.root), strict=True).select(*EVENT_FIELDS)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillmark.jobs.archive import ArchiveRun
+from rillmark.jobs.folders import ArchiveRun
 from rillmark.jobs.pages.events import PAGE_MESSAGES, valid_events
 from rillmark.operators.day_to_date import DAY, TICK, LocalDays
 from rillmark.operators.measures import count, smallest, total
@@ -74,5 +74,5 @@ def page_uv_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     figures = work.keyed_table(
         "figures", "view_day string, page_id bigint, page_views bigint, visitors bigint", ["view_day", "page_id"]
     )
-    work.consume(PAGE_MESSAGES, lambda messages: start_page_visitors(messages, figures, work.run))
+    start_page_visitors(work.stream(PAGE_MESSAGES), figures, work.run).finish()
     return figures.read()

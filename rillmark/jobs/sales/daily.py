@@ -14,7 +14,7 @@ from rillmark.jobs.sales.dashboard import SALES, SHOP_DAYS, leaders, valid_sales
 from rillmark.operators.day_to_date import DAY, LocalDays
 from rillmark.operators.ranking import PLACE
 from rillmark.operators.user_code import Aggregate, aggregate_with
-from rillmark.sources.tables import read_table
+from rillmark.sources.tables import read_spread, read_table
 
 EXACT = Context(prec=38)
 COUNT_AND_SUM = Aggregate(
@@ -34,7 +34,7 @@ def daily_totals(sales: DataFrame, days: LocalDays = SHOP_DAYS) -> DataFrame:
 
 def sales_daily_user_aggregate(spark: SparkSession, data_dir: str, days: LocalDays = SHOP_DAYS) -> DataFrame:
     """Sales per day and category, counted and summed by an aggregate written in plain Python."""
-    sales = valid_sales(read_table(spark, data_dir, SALES), days)
+    sales = valid_sales(read_spread(spark, data_dir, SALES), days)
     return aggregate_with(sales, [DAY, "category"], "amount", COUNT_AND_SUM).select(
         F.timestamp_millis(DAY).alias("day_start"),
         "category",
@@ -45,7 +45,7 @@ def sales_daily_user_aggregate(spark: SparkSession, data_dir: str, days: LocalDa
 
 def sales_day_report(spark: SparkSession, data_dir: str, places: int = 3) -> DataFrame:
     """Each day's closing dashboard as a line such as ``2025-11-11 total=9.50 top3=(tea:7.00),(kites:2.50)``."""
-    best = leaders(daily_totals(read_table(spark, data_dir, SALES)), "sale_day", places)
+    best = leaders(daily_totals(read_table(spark, data_dir, SALES)), ["sale_day"], places)
     entry = record_text(F.col("category"), F.col("category_total"), separator=":").alias("text")
     entries = F.array_join(F.sort_array(F.collect_list(F.struct(PLACE, entry)))["text"], ",")
     report = F.format_string(f"%s total=%s top{places}=%s", "sale_day", F.max("day_total").cast("string"), entries)

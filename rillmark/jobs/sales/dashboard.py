@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rillmark.functions.conditions import present
 from rillmark.functions.money import CENTS_TYPE, exact_amount, to_cents
-from rillmark.jobs.archive import ArchiveRun
-from rillmark.operators.day_to_date import LocalDays
+from rillmark.jobs.folders import ArchiveRun
+from rillmark.operators.day_to_date import BLOCK, LocalDays
 from rillmark.operators.measures import Measure
-from rillmark.operators.ranking import PLACE, top_per_group
+from rillmark.operators.ranking import PLACE
 from rillmark.sinks import Sink
 from rillmark.sinks.routing import Shaped
 from rillmark.streaming.day_to_date import start_day_to_date
@@ -23,27 +26,40 @@ DASHBOARD_SCHEMA = f"tick timestamp, place int, category string, category_total
 
 def valid_sales(rows: DataFrame, days: LocalDays) -> DataFrame:
     """The rows with a usable price, with its exact ``amount`` and the day and tick of their arrival."""
-    priced = rows.withColumn("amount", exact_amount(F.col("price"))).where(F.col("amount").isNotNull())
+    priced = rows.withColumn("amount", exact_amount(F.col("price"))).where(present("amount"))
     return days.place(priced, F.unix_millis("arrival_ts")).drop("price", "arrival_ts")
 
 
-def leaders(totals: DataFrame, period: str, places: int) -> DataFrame:
+def leaders(totals: DataFrame, period: Sequence[str], places: int) -> DataFrame:
     """Each period's best categories by ``category_total``, beside the ``day_total`` of all of them."""
-    day_total = F.sum("category_total").over(Window.partitionBy(period)).cast(CENTS_TYPE)
-    best_first = [F.desc("category_total"), F.asc_nulls_last("category")]
-    return top_per_group(totals.withColumn("day_total", day_total), [period], best_first, places)
+    best_first = Window.partitionBy(*period).orderBy(F.desc("category_total"), F.asc_nulls_last("category"))
+    everything = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    figures = {
+        PLACE: F.row_number().over(best_first),
+        "day_total": F.sum("category_total").over(everything).cast(CENTS_TYPE),
+    }
+    return totals.withColumns(figures).where(F.col(PLACE) <= places)
 
 
-def start_category_totals(sales: DataFrame, sink: Sink, run: Run, *, days: LocalDays = SHOP_DAYS) -> StreamJob:
-    """At each tick with a sale, upsert the day's total of every category that has sold so far."""
-    in_cents = Shaped(lambda totals: totals.select("tick", "category", to_cents(F.col("amount")).alias("category_total")), sink)
+def _start_totals(sales: DataFrame, sink: Sink, run: Run, days: LocalDays) -> StreamJob:
+    in_cents = Shaped(lambda totals: totals.withColumn("category_total", to_cents(F.col("amount"))), sink)
     amount = {"amount": Measure(F.col("amount"), F.sum)}
     return start_day_to_date(valid_sales(sales, days), ["category"], amount, days, in_cents, run)
 
 
-def start_dashboard(sales: DataFrame, sink: Sink, run: Run, *, days: LocalDays = SHOP_DAYS, places: int = 3) -> StreamJob:
+def start_category_totals(sales: DataFrame, sink: Sink, run: Run, *, days: LocalDays = SHOP_DAYS) -> StreamJob:
+    """At each tick with a sale, upsert the day's total of every category that has sold so far."""
+    shown = Shaped(lambda totals: totals.select("tick", "category", "category_total"), sink)
+    return _start_totals(sales, shown, run, days)
+
+
+def start_dashboard(
+    sales: DataFrame, sink: Sink, run: Run, *, days: LocalDays = SHOP_DAYS, places: int = 3
+) -> StreamJob:
     """At each tick with a sale, upsert the day's total and its best categories, keyed by tick and place."""
-    return start_category_totals(sales, Shaped(lambda totals: leaders(totals, "tick", places), sink), run, days=days)
+    columns = "tick", PLACE, "category", "category_total", "day_total"
+    shown = Shaped(lambda totals: leaders(totals, [BLOCK, "tick"], places).select(*columns), sink)
+    return _start_totals(sales, shown, run, days)
 
 
 def sales_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillmark.jobs.archive import ArchiveRun
+from rillmark.jobs.folders import ArchiveRun
 from rillmark.sinks.console import Console
 from rillmark.sinks.routing import FanOut
 from rillmark.sinks.text import TextFolder, write_lines_counted

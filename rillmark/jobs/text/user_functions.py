@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rillmark.jobs.words.totals import BANNED_WORDS, TEXT
 from rillmark.operators.user_code import flat_map_rows, map_rows
-from rillmark.sources.tables import read_table
+from rillmark.sources.tables import read_spread
 
 MASK = "***"
 
@@ -33,12 +33,12 @@ def mask_words(line: tuple, banned: frozenset[str]) -> tuple[int, str, int]:
 
 def text_tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for every word of every line, from a function that returns any number of rows."""
-    lines = read_table(spark, data_dir, TEXT).select("seq", "raw_line")
+    lines = read_spread(spark, data_dir, TEXT).select("seq", "raw_line")
     return flat_map_rows(lines, numbered_words, "seq bigint, word_no int, word string")
 
 
 def text_mask_user_function(spark: SparkSession, data_dir: str, banned: Sequence[str] = BANNED_WORDS) -> DataFrame:
     """The lines that hold any text, with banned words masked. The word list is loaded once per task."""
-    lines = read_table(spark, data_dir, TEXT).select("seq", "raw_line")
+    lines = read_spread(spark, data_dir, TEXT).select("seq", "raw_line")
     schema = "seq bigint, masked_line string, masked_words int"
     return map_rows(lines, mask_words, schema, keep=has_text, setup=lambda: frozenset(banned))

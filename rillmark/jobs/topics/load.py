@@ -1,4 +1,4 @@
-"""How messages are spread over partitions and over time."""
+"""How messages are spread over partitions and over time, and the one order that they add up to."""
 
 from __future__ import annotations
 
@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillmark.functions.times import SECOND_MS, bucket_number
+from rillmark.jobs.folders import ArchiveRun
 from rillmark.operators.measures import stack
 from rillmark.operators.partitioning import deal, partition_sizes, scatter, skew_profile
 from rillmark.operators.series import dense_counts
 from rillmark.sources.tables import read_table
+from rillmark.streaming.runs import StreamJob
+from rillmark.streaming.sequencing import start_sequencing
 
 MESSAGES = "ad_click_messages"
 
@@ -33,3 +36,15 @@ def ad_message_dense_series(spark: SparkSession, data_dir: str, bucket_ms: int =
     bucket_no = bucket_number(F.unix_millis("arrival_ts"), bucket_ms).alias("bucket_no")
     series = dense_counts(read_table(spark, data_dir, MESSAGES).select(bucket_no), "bucket_no", "messages")
     return series.select("bucket_no", F.timestamp_millis(F.col("bucket_no") * bucket_ms).alias("bucket_start"), "messages")
+
+
+def topic_arrival_numbering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages of all topics and partitions, numbered from 1 in one gap-free order of arrival."""
+    work = ArchiveRun(spark, data_dir, "arrival-numbering")
+    landed = work.append_table("landed", "seq bigint, topic string, partition_no int, source_seq bigint")
+
+    def start(messages: DataFrame) -> StreamJob:
+        return start_sequencing(messages.withColumnRenamed("seq", "source_seq"), ["source_seq"], landed, work.run)
+
+    work.replay(MESSAGES, ["seq", "topic", "partition_no"], start, order="arrival_ts")
+    return landed.read().withColumnRenamed("seq", "arrival_no")

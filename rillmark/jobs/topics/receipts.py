@@ -20,7 +20,8 @@ def _received() -> Measures:
 
 def start_receipts(messages: DataFrame, receipts: Sink, run: Run) -> StreamJob:
     """For every micro-batch, append what it brought from each partition."""
-    return start_stream(messages, Shaped(lambda batch: aggregate(batch, PARTITION_KEY, _received()), receipts).write, run)
+    summed = Shaped(lambda batch: aggregate(batch, PARTITION_KEY, _received()), receipts)
+    return start_stream(messages.select("seq", *PARTITION_KEY), summed.write, run)
 
 
 def received_per_partition(receipts: DataFrame) -> DataFrame:

@@ -23,3 +23,8 @@ WITH counts AS (
 SELECT bucket_no, epoch_ms(bucket_no * 10000) AS bucket_start, coalesce(messages, 0) AS messages
 FROM buckets LEFT JOIN counts USING (bucket_no)
 """
+
+ARRIVAL_NUMBERS = """
+SELECT row_number() OVER (ORDER BY arrival_ts, seq) AS arrival_no, topic, partition_no, seq AS source_seq
+FROM ad_click_messages
+"""

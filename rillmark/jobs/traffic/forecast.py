@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillmark.functions.times import HOUR_MS, bucket_number
-from rillmark.jobs.archive import ArchiveRun
+from rillmark.jobs.folders import ArchiveRun
 from rillmark.jobs.traffic.readings import LINES, valid_readings
 from rillmark.operators.measures import count, total
 from rillmark.sinks import Sink

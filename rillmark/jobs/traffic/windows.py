@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillmark.functions.times import SECOND_MS
-from rillmark.jobs.archive import ArchiveRun
+from rillmark.jobs.folders import ArchiveRun
 from rillmark.jobs.traffic.readings import LINES, decode_readings, valid_readings
 from rillmark.operators import decoding
 from rillmark.operators.measures import Measures, count, largest, stack, total

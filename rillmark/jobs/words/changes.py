@@ -6,15 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillmark.functions.text import split_words
-from rillmark.jobs.archive import ArchiveRun
+from rillmark.jobs.folders import ArchiveRun
 from rillmark.jobs.words.totals import TEXT
 from rillmark.operators.changelog import check_updating_encoding, encode_changes
-from rillmark.operators.measures import count
+from rillmark.operators.measures import aggregate, count
+from rillmark.operators.ranking import PLACE, top_per_group
+from rillmark.operators.running import running
+from rillmark.plans.spans import Spans
+from rillmark.session import cached
 from rillmark.sinks import Sink
 from rillmark.sinks.routing import Shaped
+from rillmark.sinks.tables import PartialsTable
+from rillmark.streaming.ordered import OrderedBatch, start_ordered
 from rillmark.streaming.running import start_running
 from rillmark.streaming.runs import Run, StreamJob
 
+WORD_ORDER = ["seq", "word_no"]
+
 
 def occurrences(lines: DataFrame) -> DataFrame:
     """One row per word, with the ``seq`` of its line and its position there, ``word_no``."""
@@ -24,7 +32,12 @@ def occurrences(lines: DataFrame) -> DataFrame:
 
 def start_running_counts(lines: DataFrame, sink: Sink, run: Run) -> StreamJob:
     """Append every occurrence of a word with the ``frequency`` that the word has then reached."""
-    return start_running(occurrences(lines), ["word"], {"frequency": count()}, sink, run, order=["seq", "word_no"])
+    return start_running(occurrences(lines), ["word"], {"frequency": count()}, sink, run, order=WORD_ORDER)
+
+
+def frequency_changes(counts: DataFrame, encoding: str = "retract") -> DataFrame:
+    """Running counts as changes to the table of frequencies."""
+    return encode_changes(counts, "frequency", F.nullif(F.col("frequency") - 1, F.lit(0)), encoding)
 
 
 def start_frequency_changelog(lines: DataFrame, log: Sink, run: Run, *, encoding: str = "retract") -> StreamJob:
@@ -33,14 +46,22 @@ def start_frequency_changelog(lines: DataFrame, log: Sink, run: Run, *, encoding
     That table's rows are updated, so an insert-only ``encoding`` is refused.
     """
     check_updating_encoding(encoding)
-    previous = F.nullif(F.col("frequency") - 1, F.lit(0))
-    encoded = Shaped(lambda counts: encode_changes(counts, "frequency", previous, encoding), log)
-    return start_running_counts(lines, encoded, run)
+    return start_running_counts(lines, Shaped(lambda counts: frequency_changes(counts, encoding), log), run)
 
 
 def start_exact_frequency_changelog(lines: DataFrame, log: Sink, run: Run, *, frequency: int = 2) -> StreamJob:
     """Append an addition when a word reaches exactly this frequency, and a retraction when it goes on."""
-    return start_frequency_changelog(lines, Shaped(lambda changes: changes.where(F.col("frequency") == frequency), log), run)
+    seen = PartialsTable(lines.sparkSession, run.state_path("seen"), ["word"], {"frequency": count()})
+
+    def step(batch: OrderedBatch) -> None:
+        # A word has left the set by its next occurrence, so later ones are trimmed before the shuffle.
+        with cached(top_per_group(batch.rows, ["word"], WORD_ORDER, frequency + 1).drop(PLACE)) as telling:
+            carried, uncut = batch.relevant(seen.before(batch.id), ["word"]), Spans.uncut(["word"], "seq")
+            counts = running(telling, ["word"], WORD_ORDER, seen.measures, spans=uncut, carried=carried)
+            changes = frequency_changes(counts).where(F.col("frequency") == frequency)
+            batch.write((log, changes), (seen, aggregate(telling, ["word"], seen.measures)))
+
+    return start_ordered(occurrences(lines), step, run)
 
 
 def word_running_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillmark.functions.text import record_text, split_words
-from rillmark.jobs.archive import ArchiveRun
+from rillmark.jobs.folders import ArchiveRun
 from rillmark.operators.measures import stack
 from rillmark.operators.partitioning import PARTITION_NO, route, with_partition_no
 from rillmark.operators.ranking import rank_by_count
@@ -26,6 +26,7 @@ from rillmark.storage import new_work_folder
 from rillmark.streaming.runs import Run, StreamJob, start_stream
 
 TEXT = "text_lines"
+TOTALS_SCHEMA = "word string, frequency bigint"
 BANNED_WORDS = ("godie",)
 TOTAL_SEPARATOR = ":::"
 ROUTING_RULES: dict[str, Callable[[Column], Column]] = {
@@ -86,8 +87,8 @@ def word_count_to_file(spark: SparkSession, data_dir: str, output: str | None =
 def word_count_without_banned(spark: SparkSession, data_dir: str, banned: Sequence[str] = BANNED_WORDS) -> DataFrame:
     """The final totals of a streaming word count that leaves out banned words."""
     work = ArchiveRun(spark, data_dir, "word-totals")
-    totals = work.keyed_table("totals", "word string, frequency bigint", ["word"])
-    work.consume(TEXT, lambda lines: start_word_totals(lines, totals, work.run, banned=banned))
+    totals = work.keyed_table("totals", TOTALS_SCHEMA, ["word"])
+    start_word_totals(work.stream(TEXT), totals, work.run, banned=banned).finish()
     return totals.read()
 
 
@@ -104,7 +105,7 @@ def word_count_kv_hash(spark: SparkSession, data_dir: str) -> DataFrame:
     """The content of the hash ``WordCount`` after all lines have been counted into it."""
     work = ArchiveRun(spark, data_dir, "word-hash")
     store = FolderStore(spark, work.path("store"))
-    work.consume(TEXT, lambda lines: start_total_hash(lines, store, work.run))
+    start_total_hash(work.stream(TEXT), store, work.run).finish()
     return store.read().selectExpr("store_key AS hash_name", "member AS hash_field", "value AS hash_value")
 
 

@@ -9,20 +9,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rillmark.operators.joins import join_lookup
 from rillmark.storage import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For a table of node pairs, each ``node`` with the smallest node of its ``component``.
 
-    A component's smallest node has no row of its own. Hubs are handled by aggregates and joins, so
-    no node's neighbours are ever gathered in one place.
+    A component's smallest node has no row of its own. Hubs are handled by aggregates and salted
+    joins, so no node's neighbours are ever gathered in one place.
     """
     left, right = edges.columns
     links = edges.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
     links = materialize(links.where("high != low").distinct(), "components")
     while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)), "components")
+        for star_step in (_large_star, _small_star):
+            links = materialize(star_step(links), "components")
     return links.toDF("node", "component")
 
 
@@ -33,13 +35,13 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's higher neighbours to the lowest node around it."""
     lowest = _lowest_neighbours(links).withColumnRenamed("high", "low")
-    return links.join(lowest, "low", "left").select("high", F.coalesce("lowest", "low").alias("low"))
+    return join_lookup(links, lowest, "low", "left").select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lower neighbours to the lowest of them."""
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    joined = links.join(_lowest_neighbours(links), "high")
+    joined = join_lookup(links, _lowest_neighbours(links), "high")
     return joined.select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
 
 

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from rillmark.functions.times import DAY_MS, HOUR_MS, SECOND_MS, bucket_number, bucket_start, day_label
 from rillmark.operators.measures import Measures, stack
+from rillmark.plans.sizing import parallelism
 
 DAY = "day_ms"
 TICK = "tick_ms"
+BLOCK = "tick_block"
 TICKS_PER_BLOCK = 30
 
 
@@ -44,7 +46,8 @@ def day_to_date(
     """At each tick with any increment, the totals of every key seen so far that day.
 
     ``increments`` has one row per day, tick and key, so no key has more rows than the day has
-    ticks. ``carried`` holds the totals that earlier input reached, per day and key.
+    ticks. ``carried`` holds the totals that earlier input reached, per day and key. With keys, the
+    result is partitioned by ``tick_block``, so work per block and tick needs no further shuffle.
     """
     by_tick = Window.partitionBy(DAY, *keys).orderBy(TICK)
     so_far = by_tick.rowsBetween(Window.unboundedPreceding, 0)
@@ -56,15 +59,16 @@ def day_to_date(
     # A total holds until the key's next increment. Matching it with ticks block by block keeps the
     # work in proportion to the rows returned.
     block_ms = TICKS_PER_BLOCK * days.tick_ms
-    ticks = increments.groupBy(bucket_number(F.col(TICK), block_ms).alias("_block")).agg(
+    ticks = increments.groupBy(bucket_number(F.col(TICK), block_ms).alias(BLOCK)).agg(
         F.collect_set(TICK).alias("_ticks")
     )
     held = steps.withColumns({"_from": F.coalesce(TICK, DAY), "_to": F.coalesce("_next", F.col(DAY) + DAY_MS) - 1})
     blocks = F.sequence(bucket_number(F.col("_from"), block_ms), bucket_number(F.col("_to"), block_ms))
     return (
-        held.withColumn("_block", F.explode(blocks))
-        .join(ticks, "_block")
+        held.withColumn(BLOCK, F.explode(blocks))
+        .repartition(parallelism(increments.sparkSession), BLOCK)
+        .join(ticks, BLOCK)
         .withColumn(TICK, F.explode("_ticks"))
         .where(F.col(TICK).between(F.col("_from"), F.col("_to")))
-        .select(DAY, TICK, *keys, *measures)
+        .select(DAY, BLOCK, TICK, *keys, *measures)
     )

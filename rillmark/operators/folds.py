@@ -61,12 +61,12 @@ def running_fold(
     if all(fold.shortcut for fold in folds.values()):
         spans = spans or Spans.measure(rows, keys, order)
     else:
-        spans = Spans(tuple(keys), order, bounds=(), hot_hashes=())
+        spans = Spans.uncut(keys, order)
     placed = rows.select(*keys, spans.number.alias(SPAN), order, value)
-    parts = [placed, rows.sparkSession.createDataFrame([], results).limit(0)]
+    parts = [placed.withColumns({name: F.lit(None).cast(fold.result_type) for name, fold in folds.items()})]
     if carried is not None:
-        parts.append(carried.where(~spans.is_hot).withColumn(SPAN, F.lit(0)))
-    if spans.any_hot:
+        parts.append(carried.where(~spans.is_cut).withColumn(SPAN, F.lit(0)))
+    if spans.any_cut:
         parts.append(_hot_span_openers(placed, carried, spans, list(folds.values()), results))
 
     width = len(keys) + 1
@@ -97,7 +97,7 @@ def _hot_span_openers(
     placed: DataFrame, carried: DataFrame | None, spans: Spans, folds: Sequence[Fold], results: str
 ) -> DataFrame:
     """The results with which each span of a hot key begins, from one summary per earlier span."""
-    keys, width = spans.keys, len(spans.keys) + 1
+    keys, width = spans.hot.keys, len(spans.hot.keys) + 1
     steps, shortcuts = [fold.step for fold in folds], [fold.shortcut for fold in folds]
 
     def summarize(records: Iterator[tuple]) -> Iterator[tuple]:
@@ -122,9 +122,9 @@ def _hot_span_openers(
                 begun = _advance(steps, state, first)
                 state = [shortcut.apply(*pair) for shortcut, *pair in zip(shortcuts, begun, summaries)]
 
-    hot = placed.where(spans.is_hot).repartition(*keys, SPAN).sortWithinPartitions(*keys, SPAN, spans.order)
+    hot = placed.where(spans.is_cut).repartition(*keys, SPAN).sortWithinPartitions(*keys, SPAN, spans.order)
     links = transform_partitions(hot, summarize, extended_schema(placed, [*keys, SPAN], "_summary binary"))
     if carried is not None:
-        links = stack(links, carried.where(spans.is_hot).withColumn(SPAN, F.lit(-1)))
+        links = stack(links, carried.where(spans.is_cut).withColumn(SPAN, F.lit(-1)))
     ordered = links.repartition(*keys).sortWithinPartitions(*keys, SPAN)
     return transform_partitions(ordered, chain, extended_schema(placed, [*keys, SPAN], results))

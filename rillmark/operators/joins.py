@@ -7,26 +7,33 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rillmark.functions.conditions import present
 from rillmark.functions.times import bucket_number
 from rillmark.operators.ranking import first_per_key
 from rillmark.plans.sizing import fits_broadcast, parallelism
+from rillmark.plans.spans import HotKeys
 
-MOST_SALTS = 32
+STREAM_SALTS = 32
 
 
-def join_lookup(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
+def join_lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join many rows, bounded or streamed, to a table that has one row per key.
 
-    The table is broadcast if it is known to be small. Beyond that, adaptive execution splits the
-    hot keys of a bounded join. A stream may have to do without it, so its rows are salted.
+    The table is broadcast if it is known to be small. Beyond that, the rows of hot keys are salted
+    and only their entries in the table are copied. A stream can't be sampled for hot keys, so there
+    all keys count as hot. Bounded rows are read more than once and should be stored or cached.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
-    if not rows.isStreaming:
-        return rows.join(table, key, how)
-    salts = min(MOST_SALTS, parallelism(rows.sparkSession))
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    tasks = parallelism(rows.sparkSession)
+    if rows.isStreaming:
+        salts = F.lit(min(tasks, STREAM_SALTS))
+    else:
+        table = table.withColumn(key, F.col(key).try_cast(rows.schema[key].dataType))
+        salts = F.when(HotKeys.measure(rows, [key]).match, tasks).otherwise(1)
+    # The partition spreads rows that are identical, and unlike a random number it survives a retry.
+    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
@@ -61,7 +68,7 @@ def first_event_within(
     slot_ms = max(within_ms, 1)
     details = [name for name in events.columns if name not in (key, event_time)]
     slot = bucket_number(F.col(event_time), slot_ms)
-    candidates = first_per_key(events.dropna(subset=[key, event_time]), [key, event_time], tie_break).select(
+    candidates = first_per_key(events.where(present(key, event_time)), [key, event_time], tie_break).select(
         key, F.explode(F.array(slot - 1, slot)).alias("_slot"), F.struct(event_time, *details).alias("_event")
     )
     in_time = (F.col("_event")[event_time] - F.col(start)).between(0, within_ms)

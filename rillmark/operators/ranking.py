@@ -30,8 +30,8 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame
 def rank_by_count(rows: DataFrame, counted: str) -> DataFrame:
     """Add ``place``: 1 plus the number of rows with a greater value in the count column.
 
-    Only the distinct counts are put in order. Counts that add up to n take fewer than sqrt(2n)
-    different values, so that step stays small however many rows are ranked.
+    Only the distinct counts are put in order. Positive counts that add up to n take fewer than
+    sqrt(2n) different values, a few million for 10^13, which bounds both that step and its broadcast.
     """
     greater = Window.orderBy(F.desc(counted)).rowsBetween(Window.unboundedPreceding, -1)
     places = (
@@ -39,4 +39,4 @@ def rank_by_count(rows: DataFrame, counted: str) -> DataFrame:
         .agg(F.count("*").alias("ties"))
         .select(counted, (F.coalesce(F.sum("ties").over(greater), F.lit(0)) + 1).alias(PLACE))
     )
-    return rows.join(places, counted).select(*rows.columns, PLACE)
+    return rows.join(F.broadcast(places), counted).select(*rows.columns, PLACE)

@@ -33,8 +33,8 @@ def running(
     placed = rows.withColumns({SPAN: spans.number, **{name: measure.value for name, measure in measures.items()}})
     openers = []
     if carried is not None:
-        openers.append(carried.where(~spans.is_hot).withColumn(SPAN, F.lit(0)))
-    if spans.any_hot:
+        openers.append(carried.where(~spans.is_cut).withColumn(SPAN, F.lit(0)))
+    if spans.any_cut:
         openers.append(_hot_span_openers(placed, carried, keys, measures, spans))
 
     so_far = Window.partitionBy(*keys, SPAN).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
@@ -54,6 +54,6 @@ def _hot_span_openers(
     if carried is not None:
         partials = stack(partials, carried.withColumn(SPAN, F.lit(-1)))
     earlier = Window.partitionBy(*keys).orderBy(SPAN).rowsBetween(Window.unboundedPreceding, -1)
-    return merge_partials(partials.where(spans.is_hot), [*keys, SPAN], measures).withColumns(
+    return merge_partials(partials.where(spans.is_cut), [*keys, SPAN], measures).withColumns(
         {name: measure.merge(name).over(earlier) for name, measure in measures.items()}
     )

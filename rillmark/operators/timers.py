@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rillmark.operators.joins import join_lookup
 from rillmark.operators.measures import aggregate, smallest, stack
 from rillmark.operators.running import running
 from rillmark.plans.spans import Spans
@@ -30,6 +31,6 @@ def fire_timers(timers: DataFrame, rows: DataFrame, time: str, clock_before: int
         (-F.col("age")).alias(DUE), F.col("seq").alias(FIRED_AT)
     )
     already_due = (F.col(DUE) <= clock_before) | (F.col(FIRED_AT) < F.col("seq"))
-    return timers.join(reached, DUE, "left").withColumn(
+    return join_lookup(timers, reached, DUE, "left").withColumn(
         FIRED_AT, F.when(already_due, F.col("seq")).otherwise(F.col(FIRED_AT))
     )

@@ -35,7 +35,7 @@ def transform_partitions(
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (record for batch in batches for record in zip(*(column.to_pylist() for column in batch.columns)))
+        records = (record for batch in batches for record in zip(*map(_python_values, batch.columns)))
         results = iter(transform(records))
         while chunk := list(islice(results, ARROW_BATCH_ROWS)):
             yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
@@ -43,6 +43,13 @@ def transform_partitions(
     return rows.mapInArrow(run, schema)
 
 
+def _python_values(column: pa.Array) -> list:
+    """A column as plain values, by way of pandas for the types where that is faster and loses nothing."""
+    if any(is_kind(column.type) for is_kind in (pa.types.is_integer, pa.types.is_string, pa.types.is_decimal)):
+        return column.to_pandas(integer_object_nulls=True, deduplicate_objects=False).tolist()
+    return column.to_pylist()
+
+
 def extended_schema(rows: DataFrame, columns: Sequence[str], added: str) -> StructType:
     """The named columns of ``rows`` followed by those in the DDL text ``added``."""
     return StructType([*rows.select(*columns).schema.toNullable(), *StructType.fromDDL(added)])

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Compressed input below this size isn't worth a task of its own.
-SMALLEST_TASK_BYTES = 128 * 1024
+# Stored input below this size isn't worth a task of its own.
+SMALLEST_TASK_BYTES = 256 * 1024
 
 
 def parallelism(spark: SparkSession) -> int:
@@ -24,15 +24,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def spread(rows: DataFrame, by: str, stored_bytes: int) -> DataFrame:
-    """Share costly per-row work among all cores when the input is too small to fill them.
+    """Share costly per-row work among the cores when the input is too small for Spark to split it.
 
-    An input with a full split for every core is returned as it is, so large tables aren't shuffled.
+    Larger inputs are returned as they are, without a shuffle.
     """
     spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    tasks = min(cores, stored_bytes // SMALLEST_TASK_BYTES)
-    splits = stored_bytes // _sql_settings(spark).filesMaxPartitionBytes() + 1
-    return rows.repartition(tasks, by) if tasks > splits else rows
+    tasks = min(spark.sparkContext.defaultParallelism, stored_bytes // SMALLEST_TASK_BYTES)
+    splits = stored_bytes // _sql_settings(spark).filesOpenCostInBytes() + 1
+    return rows.repartition(tasks, by) if tasks >= 2 * splits else rows
 
 
 def _sql_settings(spark: SparkSession):

@@ -1,4 +1,4 @@
-"""Cutting hot keys into spans, so that ordered work on one key can use many tasks.
+"""Finding hot keys, and cutting them into spans so that ordered work on one key can use many tasks.
 
 Salting scatters a key's rows at random, which is no use when their order matters. A span is a
 range of the ordering column instead: spans are worked on side by side, and each needs only a small
@@ -11,19 +11,30 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillmark.plans.sizing import parallelism
 
 SPAN = "_span"
 SPANS_PER_TASK = 4
+SAMPLED_ROWS_PER_PART = 200
 
 
-def quantiles(value: Column, parts: int) -> Column:
-    """Aggregate giving the values that cut a column into about equal parts, in bounded memory."""
-    shares = ",".join(f"{step / parts}D" for step in range(1, parts))
-    return F.percentile_approx(value, F.expr(f"array({shares})"), 10 * parts)
+def cut_points(
+    rows: DataFrame, values: Sequence[Column], parts: int, row_count: int | None = None
+) -> list[list[int]]:
+    """For each integer expression, the values that cut the rows into about equal parts.
+
+    They are estimated from a sample whose size depends on ``parts`` alone.
+    """
+    row_count = rows.count() if row_count is None else row_count
+    if parts < 2 or not row_count:
+        return [[] for _ in values]
+    sample = rows.sample(min(1.0, SAMPLED_ROWS_PER_PART * parts / row_count), seed=0)
+    shares = F.expr(f"array({','.join(f'{step / parts}D' for step in range(1, parts))})")
+    found = sample.agg(*[F.percentile_approx(value, shares, 10 * parts) for value in values]).first()
+    return [points or [] for points in found]
 
 
 def range_number(value: Column, bounds: Sequence[int]) -> Column:
@@ -40,52 +51,67 @@ def range_number(value: Column, bounds: Sequence[int]) -> Column:
 
 
 @dataclass(frozen=True)
-class Spans:
-    """Which keys are hot, and the values of the integer ``order`` column at which they are cut.
+class HotKeys:
+    """The keys that would fill a good part of a task on their own: at most four per task.
 
-    Both lists come from sketches and hold at most four entries per task. They only steer the
-    spread of the work: any hot keys and any bounds give the same result. Without ``keys`` the whole
+    They are known by their hashes. Being hot only changes how a key's work is spread, never its
+    result, so neither a collision nor an unlucky sample can do harm. Without ``keys``, the whole
     table is one hot key.
     """
 
-    keys: tuple[str, ...]
-    order: str
-    bounds: tuple[int, ...]
-    hot_hashes: tuple[int, ...]
+    keys: tuple[str, ...] = ()
+    hashes: tuple[int, ...] = ()
 
     @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str], order: str) -> Spans:
-        """Find the spans of a table in one pass over its key and ordering columns."""
-        return cls.from_sketch(rows.agg(cls.sketch(rows, keys, order)).first()[0], keys, order)
+    def measure(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+        (hashes,) = cut_points(rows, [F.hash(*keys)], SPANS_PER_TASK * parallelism(rows.sparkSession))
+        return cls.among(keys, hashes)
+
+    @classmethod
+    def among(cls, keys: Sequence[str], hash_cut_points: Sequence[int]) -> HotKeys:
+        # A key whose hash is two neighbouring cut points owns all the rows between them.
+        return cls(tuple(keys), tuple(sorted({low for low, high in pairwise(hash_cut_points) if low == high})))
+
+    @property
+    def exist(self) -> bool:
+        return not self.keys or bool(self.hashes)
 
-    @staticmethod
-    def sketch(rows: DataFrame, keys: Sequence[str], order: str) -> Column:
-        """The aggregate behind ``measure``, for callers that pass over the rows anyway."""
-        parts = SPANS_PER_TASK * parallelism(rows.sparkSession)
-        hashes = quantiles(F.hash(*keys), parts) if keys else F.lit(None)
-        return F.struct(quantiles(F.col(order), parts).alias("bounds"), hashes.alias("hashes"))
+    @property
+    def match(self) -> Column:
+        return F.hash(*self.keys).isin(list(self.hashes)) if self.keys else F.lit(True)
+
+
+@dataclass(frozen=True)
+class Spans:
+    """The hot keys, and the values of the integer ``order`` column at which their rows are cut."""
+
+    hot: HotKeys
+    order: str
+    bounds: tuple[int, ...] = ()
 
     @classmethod
-    def from_sketch(cls, sketch: Row, keys: Sequence[str], order: str) -> Spans:
-        # A key whose hash is two neighbouring quantiles owns all the rows between them.
-        hot = {low for low, high in pairwise(sketch.hashes or []) if low == high}
-        return cls(tuple(keys), order, tuple(sorted(set(sketch.bounds or []))), tuple(sorted(hot)))
+    def measure(cls, rows: DataFrame, keys: Sequence[str], order: str, row_count: int | None = None) -> Spans:
+        values = [F.col(order), F.hash(*keys) if keys else F.lit(0)]
+        bounds, hashes = cut_points(rows, values, SPANS_PER_TASK * parallelism(rows.sparkSession), row_count)
+        return cls(HotKeys.among(keys, hashes), order, tuple(sorted(set(bounds))))
 
-    def without_keys(self) -> Spans:
-        """The same cuts for work that runs across all keys."""
-        return Spans((), self.order, self.bounds, ())
+    @classmethod
+    def uncut(cls, keys: Sequence[str], order: str) -> Spans:
+        """One span per key."""
+        return cls(HotKeys(tuple(keys)), order)
 
     @property
-    def any_hot(self) -> bool:
-        return not self.keys or bool(self.hot_hashes)
+    def any_cut(self) -> bool:
+        return self.hot.exist and bool(self.bounds)
 
     @property
-    def is_hot(self) -> Column:
-        return F.hash(*self.keys).isin(list(self.hot_hashes)) if self.keys else F.lit(True)
+    def is_cut(self) -> Column:
+        """Whether a row's key has more than one span."""
+        return self.hot.match if self.any_cut else F.lit(False)
 
     @property
     def number(self) -> Column:
-        """A row's span, rising with ``order``. Keys that aren't hot have the single span 0."""
-        if not self.any_hot:
+        """A row's span, rising with ``order``. Keys that aren't cut have the single span 0."""
+        if not self.any_cut:
             return F.lit(0)
-        return F.when(self.is_hot, range_number(F.col(self.order), self.bounds)).otherwise(0)
+        return F.when(self.hot.match, range_number(F.col(self.order), self.bounds)).otherwise(0)

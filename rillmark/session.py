@@ -15,6 +15,9 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column costs more than planning a micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Lets micro-batches and restarted queries reuse the code that Spark has generated for them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

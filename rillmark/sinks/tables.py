@@ -20,6 +20,7 @@ from rillmark.storage import SharedPath
 
 SEED_BATCH = -1
 COMPACT_EVERY = 16
+REVISION = "_revision"
 
 
 class Version(NamedTuple):
@@ -31,7 +32,8 @@ class Version(NamedTuple):
 
     @property
     def folder_name(self) -> str:
-        return f"batch={self.batch_id}" + (f".{self.amendment}" if self.amendment else "") + ".whole" * self.whole
+        amendment = f".{self.amendment}" if self.amendment else ""
+        return f"batch={self.batch_id}{amendment}{'.whole' if self.whole else ''}"
 
     @classmethod
     def parse(cls, name: str) -> Version | None:
@@ -40,16 +42,20 @@ class Version(NamedTuple):
 
 
 class AppendTable:
-    """All rows ever written. Without a declared schema, it takes that of its first rows."""
+    """All rows ever written. Without a declared schema, it takes that of its first rows.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
-        self.spark = spark
+    With ``compact_every``, that many folders are merged into one. Use it for a table that a job
+    reads at every batch, but not for one that another job reads as a stream.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None, *, compact_every: int | None = None):
+        self.spark, self.compact_every = spark, compact_every
         self.folder = SharedPath(spark, path)
-        self.schema = StructType.fromDDL(schema) if schema else None
+        self.schema = StructType.fromDDL(schema) if schema else self._saved_schema()
         self._created: list[Version] = []
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        self._add(self._conform(rows), Version(batch_id))
+        self._add(rows, Version(batch_id))
 
     def seed(self, rows: DataFrame) -> None:
         """Give the table the rows it starts with. Only the first call counts."""
@@ -58,7 +64,7 @@ class AppendTable:
     def amend(self, rows: DataFrame) -> None:
         """Write rows from outside the stream, after its latest batch and before its next."""
         latest = max(self._versions(), default=Version(SEED_BATCH))
-        self._add(self._conform(rows), Version(latest.batch_id, latest.amendment + 1))
+        self._add(rows, Version(latest.batch_id, latest.amendment + 1))
 
     def read(self) -> DataFrame:
         """The table as it stands."""
@@ -69,35 +75,49 @@ class AppendTable:
         versions = self._versions(Version(batch_id))
         return self._load(versions) if versions else None
 
-    def added_by(self, batch_id: int) -> DataFrame:
-        """The rows of one batch, read back from storage."""
-        return self._load([Version(batch_id)])
-
     def _versions(self, before: Version | None = None) -> list[Version]:
         """The versions that make up the table: the latest whole one and those after it."""
         found = sorted(filter(None, map(Version.parse, self.folder.children())))
         versions = [version for version in found if before is None or version < before]
         return versions[max((at for at, version in enumerate(versions) if version.whole), default=0) :]
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
+    def _add(self, rows: DataFrame, version: Version) -> None:
         if self.schema is None:
             self.schema = rows.schema.toNullable()
-        return rows.select(*self.schema.names).to(self.schema)
-
-    def _add(self, rows: DataFrame, version: Version) -> None:
-        if (self.folder / version.folder_name).create_once(rows.write.parquet):
+            (self.folder / "_schema.json").write_json(self.schema.jsonValue())
+        stored = self._as_stored(rows.select(*self.schema.names).to(self.schema), version)
+        if self.compact_every and len(earlier := self._versions(version)) >= self.compact_every:
+            stored, version = self._merged(stored.unionByName(self._scan(earlier))), version._replace(whole=True)
+        if (self.folder / version.folder_name).create_once(stored.write.parquet):
             self._created.append(version)
-        # The generation before the newest stays, for a repeated batch and for readers under way.
-        whole = [created for created in self._created if created.whole]
-        while len(whole) > 1 and self._created[0] < whole[-2]:
-            (self.folder / self._created.pop(0).folder_name).discard()
+            self._discard_superseded()
 
-    def _load(self, versions: Sequence[Version]) -> DataFrame:
-        return self._scan(versions, self.schema)
+    def _discard_superseded(self) -> None:
+        """Remove this run's old versions. One generation stays, for a repeated batch and for readers."""
+        if self._created[-1].whole:
+            whole = [version for version in self._created if version.whole]
+            while len(whole) > 1 and self._created[0] < whole[-2]:
+                (self.folder / self._created.pop(0).folder_name).discard()
+
+    def _saved_schema(self) -> StructType | None:
+        saved = self.folder / "_schema.json"
+        return StructType.fromJson(saved.read_json()) if saved.exists() else None
+
+    def _scan(self, versions: Sequence[Version]) -> DataFrame:
+        folders = [f"{self.folder}/{version.folder_name}" for version in versions]
+        return self.spark.read.schema(self._stored_schema()).parquet(*folders)
 
-    def _scan(self, versions: Sequence[Version], schema: StructType | None) -> DataFrame:
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(*[f"{self.folder}/{version.folder_name}" for version in versions])
+    def _stored_schema(self) -> StructType:
+        return self.schema
+
+    def _as_stored(self, rows: DataFrame, version: Version) -> DataFrame:
+        return rows
+
+    def _merged(self, stored: DataFrame) -> DataFrame:
+        return stored.hint("rebalance")
+
+    def _load(self, versions: Sequence[Version]) -> DataFrame:
+        return self._scan(versions)
 
 
 class SnapshotTable(AppendTable):
@@ -113,16 +133,14 @@ class PartialsTable(AppendTable):
     A batch writes only its own contribution, so the cost of writing doesn't grow with the state.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], measures: Measures):
-        super().__init__(spark, path)
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], measures: Measures, compact_every: int = COMPACT_EVERY
+    ):
+        super().__init__(spark, path, compact_every=compact_every)
         self.keys, self.measures = keys, measures
 
-    def _add(self, rows: DataFrame, version: Version) -> None:
-        earlier = self._versions(version)
-        if len(earlier) >= COMPACT_EVERY:
-            rows = merge_partials(rows.unionByName(self._load(earlier)), self.keys, self.measures)
-            version = version._replace(whole=True)
-        super()._add(rows, version)
+    def _merged(self, stored: DataFrame) -> DataFrame:
+        return merge_partials(stored, self.keys, self.measures).to(self.schema)
 
 
 class KeyedTable(AppendTable):
@@ -132,26 +150,22 @@ class KeyedTable(AppendTable):
     are compacted from time to time.
     """
 
-    REVISION = "_revision"
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
-        super().__init__(spark, path, schema)
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], compact_every: int = COMPACT_EVERY
+    ):
+        super().__init__(spark, path, schema, compact_every=compact_every)
         self.keys = keys
 
-    def _add(self, rows: DataFrame, version: Version) -> None:
-        revision = F.lit((version.batch_id << 20) + version.amendment).cast("bigint")
-        earlier = self._versions(version)
-        if len(earlier) >= COMPACT_EVERY:
-            rows = self._latest(rows.withColumn(self.REVISION, revision).unionByName(self._history(earlier)))
-            version = version._replace(whole=True)
-        super()._add(rows.withColumn(self.REVISION, revision), version)
+    def _stored_schema(self) -> StructType:
+        return StructType([*self.schema, StructField(REVISION, LongType())])
 
-    def _load(self, versions: Sequence[Version]) -> DataFrame:
-        return self._latest(self._history(versions)) if len(versions) > 1 else super()._load(versions)
+    def _as_stored(self, rows: DataFrame, version: Version) -> DataFrame:
+        return rows.withColumn(REVISION, F.lit((version.batch_id << 20) + version.amendment).cast("bigint"))
 
-    def _history(self, versions: Sequence[Version]) -> DataFrame:
-        return self._scan(versions, StructType([*self.schema, StructField(self.REVISION, LongType())]))
+    def _merged(self, stored: DataFrame) -> DataFrame:
+        latest = [F.max_by(name, REVISION).alias(name) for name in stored.columns if name not in self.keys]
+        return stored.groupBy(*self.keys).agg(*latest)
 
-    def _latest(self, history: DataFrame) -> DataFrame:
-        values = [F.max_by(name, self.REVISION).alias(name) for name in self.schema.names if name not in self.keys]
-        return history.groupBy(*self.keys).agg(F.max(self.REVISION), *values).select(*self.schema.names)
+    def _load(self, versions: Sequence[Version]) -> DataFrame:
+        stored = self._scan(versions)
+        return (self._merged(stored) if len(versions) > 1 else stored).select(*self.schema.names)

@@ -7,10 +7,10 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampType
 
-from rillmark.plans.sizing import estimated_bytes, parallelism
-from rillmark.plans.spans import quantiles, range_number
+from rillmark.plans.sizing import estimated_bytes, parallelism, spread
+from rillmark.plans.spans import cut_points, range_number
 from rillmark.storage import SharedPath, new_work_folder
 
 # A replay takes at least this many micro-batches, and more as the input grows.
@@ -34,24 +34,34 @@ def stream_parquet(spark: SparkSession, path: str, schema: str | StructType) ->
     return spark.readStream.schema(schema).option("maxBytesPerTrigger", per_batch).parquet(pattern)
 
 
-def replay_in_order(rows: DataFrame, order: str, batches: int) -> Iterator[DataFrame]:
+def stream_folder(spark: SparkSession, folder: str, schema: str | StructType) -> DataFrame:
+    """Stream the Parquet files under a folder, taking all new ones in each micro-batch.
+
+    This keeps the order of anything that is delivered one complete subfolder at a time, such as an
+    ``AppendTable``.
+    """
+    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)
+
+
+def replay_in_order(rows: DataFrame, order: str, stored_bytes: int) -> Iterator[DataFrame]:
     """Deliver a table to a stream in slices of ascending ``order``, yielding the stream after each.
 
     Run the job up to the end of its input at every step, and each slice is one micro-batch. Rows
-    with equal ``order`` share a slice. The table is copied to shared storage once, without a
-    shuffle, and the copy is removed when the iteration ends.
+    with equal ``order`` share a slice. The table is copied to shared storage once, without being
+    sorted, and the copy is removed when the iteration ends.
     """
     spark = rows.sparkSession
-    is_time = rows.schema[order].dataType.typeName() == "timestamp"
-    position = F.unix_micros(order) if is_time else F.col(order)
-    bounds = rows.agg(quantiles(position, batches)).first()[0] if batches > 1 else None
+    batches = batch_count(spark, stored_bytes)
+    position = F.unix_micros(order) if isinstance(rows.schema[order].dataType, TimestampType) else F.col(order)
+    (bounds,) = cut_points(rows, [position], batches)
+    sliced = spread(rows, order, stored_bytes // batches).withColumn("slice", range_number(position, bounds))
 
     copy = SharedPath(spark, new_work_folder(spark, "replay"))
     staged, delivered = copy / "staged", copy / "delivered"
     try:
-        rows.withColumn("slice", range_number(position, bounds or [])).write.partitionBy("slice").parquet(staged.path)
+        sliced.write.partitionBy("slice").parquet(staged.path)
         delivered.make_folder()
-        stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(delivered.path)
+        stream = stream_folder(spark, delivered.path, rows.schema)
         slices = sorted(int(name.removeprefix("slice=")) for name in staged.children())
         for number in slices:
             (staged / f"slice={number}").move_to(delivered / f"slice-{number}")

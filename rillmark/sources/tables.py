@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rillmark.plans.sizing import estimated_bytes, spread
+
 SCHEMAS = {
     "ad_click_messages": (
         "seq bigint, arrival_ts timestamp, topic string, partition_no int, msg_key string, payload string"
@@ -32,3 +34,9 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table, which may be one file or a folder, with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table whose rows are costly to process, so that even a small one keeps all cores busy."""
+    rows = read_table(spark, data_dir, name)
+    return spread(rows, "seq", estimated_bytes(rows))

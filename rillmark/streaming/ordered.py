@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -37,10 +37,9 @@ class Progress:
     clock: int | None = None
 
     def after(self, profile: Row) -> Progress:
-        def greater(earlier: int | None, new: int | None) -> int | None:
-            return max((value for value in (earlier, new) if value is not None), default=None)
-
-        return Progress(self.rows + profile.valid, greater(self.position, profile.last), greater(self.clock, profile.clock))
+        position = max({self.position, profile.last} - {None}, default=None)
+        clock = max({self.clock, profile.clock} - {None}, default=None)
+        return Progress(self.rows + profile.valid, position, clock)
 
 
 @dataclass(frozen=True)
@@ -49,19 +48,29 @@ class OrderedBatch:
 
     id: int
     rows: DataFrame
-    spans: Spans
+    order: str
+    keys: Sequence[str]
     time: str | None
     before: Progress
     after: Progress
 
+    @property
+    def row_count(self) -> int:
+        return self.after.rows - self.before.rows
+
+    @cached_property
+    def spans(self) -> Spans:
+        """How to cut this batch's hot keys."""
+        return Spans.measure(self.rows, self.keys, self.order, self.row_count)
+
     def with_clock(self) -> DataFrame:
         """The rows with the event clock as it stood after each of them."""
-        spans = self.spans.without_keys()
-        return with_event_clock(self.rows, self.time, order=spans.order, spans=spans, start=self.before.clock)
+        spans = Spans.measure(self.rows, [], self.order, self.row_count)
+        return with_event_clock(self.rows, self.time, order=self.order, spans=spans, start=self.before.clock)
 
     def relevant(self, state: DataFrame | None, keys: Sequence[str]) -> DataFrame | None:
         """Carried state, without keys that the batch lacks if leaving them out is worth a join."""
-        if state is None or not keys or self.before.rows <= NARROW_STATE_RATIO * (self.after.rows - self.before.rows):
+        if state is None or not keys or self.before.rows <= NARROW_STATE_RATIO * self.row_count:
             return state
         return sharing_keys(state, self.rows, keys)
 
@@ -97,7 +106,6 @@ def start_ordered(
         F.min(order).alias("first"),
         F.max(order).alias("last"),
         (F.max(time) if time else F.lit(None)).alias("clock"),
-        Spans.sketch(rows, keys, order).alias("sketch"),
     ]
 
     def write(batch_rows: DataFrame, batch_id: int) -> None:
@@ -107,8 +115,7 @@ def start_ordered(
             if profile.rows and before.position is not None and profile.first < before.position:
                 raise ValueError(f"{order} {profile.first} arrived after {before.position}: the input is out of order")
             valid_rows = decoding.accepted(batch_rows) if decoded else batch_rows
-            spans = Spans.from_sketch(profile.sketch, keys, order)
-            batch = OrderedBatch(batch_id, valid_rows, spans, time, before, before.after(profile))
+            batch = OrderedBatch(batch_id, valid_rows, order, keys, time, before, before.after(profile))
             actions = [partial(step, batch)]
             if rejects and profile.valid < profile.rows:
                 actions.append(partial(rejects.write, decoding.rejected(batch_rows), batch_id))

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from rillmark.operators.folds import Fold, running_fold
 from rillmark.operators.measures import Measures, aggregate, contributions, count, largest, merge_partials, stack
 from rillmark.operators.running import running
-from rillmark.operators.windows import LAST_ROW_NO, ROW_NO, count_window_is_full, count_window_partials, merge_count_windows
+from rillmark.operators.windows import (
+    LAST_ROW_NO,
+    ROW_NO,
+    count_window_is_full,
+    count_window_partials,
+    merge_count_windows,
+)
 from rillmark.session import cached
 from rillmark.sinks import Sink
 from rillmark.sinks.tables import KeyedTable, PartialsTable, SnapshotTable

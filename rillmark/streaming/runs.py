@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,12 +22,17 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A hot key's rows are merged into sessions before they are shuffled.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # A small batch stays in few partitions when it is cached, and so is written as few files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 # On a local disk, Hadoop already writes checksums, and its default rename starts a process per file.
 LOCAL_DISK_DEFAULTS = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-    "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
 }
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -35,11 +41,13 @@ class Run:
 
     ``checkpoint`` is a shared folder for its read position and state; starting again with the same
     one resumes the job. With an ``interval``, such as ``"10 seconds"``, it runs until it is stopped.
-    Without, it works through the input that is there and then stops.
+    Without, it works through the input that is there and then stops. ``settings`` are Spark
+    settings for this job alone.
     """
 
     checkpoint: str
     interval: str | None = None
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     def part(self, name: str) -> Run:
         """The same settings for a second query of one job."""
@@ -64,9 +72,11 @@ class StreamJob:
 
     queries: list[StreamingQuery]
     closers: list[Callable[[], None]] = field(default_factory=list)
+    stops_by_itself: bool = True
 
     def __add__(self, other: StreamJob) -> StreamJob:
-        return StreamJob(self.queries + other.queries, self.closers + other.closers)
+        both_stop = self.stops_by_itself and other.stops_by_itself
+        return StreamJob(self.queries + other.queries, self.closers + other.closers, both_stop)
 
     def __enter__(self) -> StreamJob:
         return self
@@ -76,8 +86,11 @@ class StreamJob:
 
     def catch_up(self) -> None:
         """Block until the input that is there has been processed."""
-        for query in self.queries:
-            query.processAllAvailable()
+        if self.stops_by_itself:
+            self.wait()
+        else:
+            for query in self.queries:
+                query.processAllAvailable()
 
     def wait(self) -> None:
         """Block until the job ends. If one of its queries fails, stop the others and raise."""
@@ -91,8 +104,9 @@ class StreamJob:
             query.stop()
 
     def finish(self) -> None:
-        """Declare the input ended: wait for the job, then emit whatever was still waiting to close."""
-        self.wait()
+        """Declare the input ended: process the rest, stop, and emit whatever was still waiting to close."""
+        with self:
+            self.catch_up()
         for close in self.closers:
             close()
 
@@ -115,11 +129,11 @@ def start_stream(
     if close and ended.exists():
         raise RuntimeError(f"the job at {run.checkpoint} has been finished; give it a new checkpoint")
 
-    adaptive = {ADAPTIVE_SETTING: spark.conf.get(ADAPTIVE_SETTING)}
+    batch_settings = {ADAPTIVE_SETTING: spark.conf.get(ADAPTIVE_SETTING)}
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # Spark turns adaptive execution off for stateful queries, but what follows is plain batch work.
-        with using_settings(batch.sparkSession, adaptive):
+        with using_settings(batch.sparkSession, batch_settings):
             write(batch, batch_id)
 
     def finish() -> None:
@@ -127,10 +141,16 @@ def start_stream(
         if batch_id := run.next_batch_id(spark):
             close(batch_id)
 
+    writer = rows.writeStream.outputMode(mode).foreachBatch(write_batch)
+    writer = writer.trigger(processingTime=run.interval) if run.interval else writer.trigger(availableNow=True)
+    # A query copies the session's settings when it starts, so they are changed for that moment only.
+    with _STARTING, using_settings(spark, _query_settings(spark, run, on_local_disk=ended.is_local)):
+        query = writer.start(checkpointLocation=run.query_checkpoint)
+    return StreamJob([query], [finish] if close else [], stops_by_itself=not run.interval)
+
+
+def _query_settings(spark: SparkSession, run: Run, on_local_disk: bool) -> dict[str, str]:
     defaults = {"spark.sql.shuffle.partitions": str(parallelism(spark)), **STREAM_DEFAULTS}
-    if ended.is_local:
+    if on_local_disk:
         defaults.update(LOCAL_DISK_DEFAULTS)
-    writer = rows.writeStream.outputMode(mode).foreachBatch(write_batch).options(checkpointLocation=run.query_checkpoint)
-    writer = writer.trigger(processingTime=run.interval) if run.interval else writer.trigger(availableNow=True)
-    with using_settings(spark, {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}):
-        return StreamJob([writer.start()], [finish] if close else [])
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None} | dict(run.settings)
