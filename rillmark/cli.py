@@ -43,7 +43,7 @@ class Launch(JobFolder):
     """A streaming job's folder, together with the options it was launched with."""
 
     def __init__(self, spark: SparkSession, options: argparse.Namespace):
-        super().__init__(spark, options.output, Run(options.checkpoint, options.interval))
+        super().__init__(spark, options.output, Run(options.checkpoint, options.interval, options.clock_lag_ms))
         self.options = options
 
     def source(self, schema: str) -> DataFrame:
@@ -239,6 +239,7 @@ def build_parser() -> argparse.ArgumentParser:
         stream.add_argument("--output", required=True)
         stream.add_argument("--checkpoint", required=True, help="shared folder from which the job resumes")
         stream.add_argument("--interval", help="run until stopped, with a batch this often, such as '10 seconds'")
+        stream.add_argument("--clock-lag-ms", type=int, help="keep the event clock this close to the wall clock")
         stream.add_argument("--start", default="earliest", choices=["earliest", "latest"], help="for a Kafka source")
         stream.add_argument("--finish", action="store_true", help="the input has ended: close all that is still open")
         for option, default in command.options.items():

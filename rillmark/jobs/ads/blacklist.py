@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +15,9 @@ from rillmark.operators import decoding
 from rillmark.operators.joins import excluding, join_lookup
 from rillmark.operators.measures import count
 from rillmark.operators.ranking import first_per_key, top_per_group
+from rillmark.plans.sizing import fits_broadcast
 from rillmark.session import cached
 from rillmark.sinks import Sink
-from rillmark.sinks.routing import Shaped
 from rillmark.sinks.tables import COMPACT_EVERY, AppendTable, KeyedTable, PartialsTable
 from rillmark.streaming.ordered import OrderedBatch, start_ordered
 from rillmark.streaming.runs import Run, StreamJob, start_stream
@@ -64,7 +65,13 @@ def counts_until_banned(tally: DataFrame, blacklist: DataFrame) -> DataFrame:
 
 
 def start_blacklist(
-    messages: DataFrame, blacklist: AppendTable, counts: Sink, rejects: Sink, run: Run, *, limit: int = DAILY_CLICK_LIMIT
+    messages: DataFrame,
+    blacklist: AppendTable,
+    counts: Sink,
+    rejects: Sink,
+    run: Run,
+    *,
+    limit: int = DAILY_CLICK_LIMIT,
 ) -> StreamJob:
     """Count clicks per UTC day, user and ad, and ban a user at the click that exceeds ``limit``.
 
@@ -93,15 +100,21 @@ def start_blacklist_filter(
 
     The blacklist is read again for every micro-batch, so changes to it need no restart.
     """
-    allowed = Shaped(lambda clicks: excluding(clicks, read_blacklist(), "uid"), sink)
-    return start_stream(valid_clicks(messages).select("seq", "uid", "ad_id", "click_ms"), allowed.write, run)
+
+    def write(clicks: DataFrame, batch_id: int) -> None:
+        banned = read_blacklist()
+        # A list too large to broadcast is joined after a search for hot users, which reads the batch again.
+        with nullcontext() if fits_broadcast(banned) else cached(clicks):
+            sink.write(excluding(clicks, banned, "uid"), batch_id)
+
+    return start_stream(valid_clicks(messages).select("seq", "uid", "ad_id", "click_ms"), write, run)
 
 
 def _run_blacklist(spark: SparkSession, data_dir: str) -> tuple[AppendTable, KeyedTable]:
     work = ArchiveRun(spark, data_dir, "blacklist")
     blacklist = blacklist_table(spark, work.path("blacklist"), work.read("banned_users"))
     counts = work.keyed_table("counts", COUNT_SCHEMA, COUNT_KEY)
-    work.replay(MESSAGES, ["payload"], lambda stream: start_blacklist(stream, blacklist, counts, work.rejects(), work.run))
+    work.replay(MESSAGES, ["payload"], start_blacklist, blacklist, counts, work.rejects())
     return blacklist, counts
 
 

@@ -12,8 +12,9 @@ from rillmark.functions.times import bucket_start, day_label
 from rillmark.jobs.ads.clicks import BUCKET_MS, MESSAGES, valid_clicks
 from rillmark.jobs.folders import ArchiveRun
 from rillmark.operators.joins import excluding, sharing_keys
-from rillmark.operators.measures import count, stack
+from rillmark.operators.measures import count
 from rillmark.operators.ranking import PLACE, top_per_group
+from rillmark.operators.unions import stack, stack_labelled
 from rillmark.session import cached
 from rillmark.sinks import Sink
 from rillmark.sinks.routing import Shaped, side_outputs
@@ -28,7 +29,9 @@ COUNT_TABLES = {
     "trend": {"bucket_ms": "bigint"},
 }
 PROVINCE_KEY = ["click_day", "province"]
-RANKING_SCHEMA = "click_day string, province string, place int, ad_id string, click_count bigint, province_clicks bigint"
+RANKING_SCHEMA = (
+    "click_day string, province string, place int, ad_id string, click_count bigint, province_clicks bigint"
+)
 
 
 def count_table(spark: SparkSession, path: str, name: str) -> KeyedTable:
@@ -91,8 +94,8 @@ def start_daily_ad_counts(messages: DataFrame, sink: Sink, run: Run, *, delay: s
     """Append each UTC day's clicks per ad once the day has closed, and then forget the day."""
     clicks = valid_clicks(messages).withColumn("click_ts", F.timestamp_millis("click_ms"))
     labelled = Shaped(lambda days: days.withColumn("click_day", day_label(F.unix_millis("window_start"))), sink)
-    days = F.window("click_ts", "1 day")
-    return start_watermarked_windows(clicks, ["ad_id"], "click_ts", days, {"click_count": count()}, labelled, run, delay=delay)
+    days, counted = F.window("click_ts", "1 day"), {"click_count": count()}
+    return start_watermarked_windows(clicks, ["ad_id"], "click_ts", days, counted, labelled, run, delay=delay)
 
 
 def ad_counts_shared_read(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +103,7 @@ def ad_counts_shared_read(spark: SparkSession, data_dir: str) -> DataFrame:
     work = ArchiveRun(spark, data_dir, "shared-counts")
     tables = {name: count_table(spark, work.path(name), name) for name in COUNT_TABLES}
     start_shared_counts(work.stream(MESSAGES), tables, work.run).finish()
-    rows = stack(*[table.read().withColumn("table_name", F.lit(name)) for name, table in tables.items()])
+    rows = stack_labelled("table_name", {name: table.read() for name, table in tables.items()})
     return rows.groupBy("table_name", "click_day").agg(
         F.count("*").alias("key_count"), F.sum("click_count").alias("click_count")
     )
@@ -118,5 +121,5 @@ def ad_daily_clicks_bounded_state(spark: SparkSession, data_dir: str) -> DataFra
     """Daily clicks per ad from a job that can run for ever; clicks that miss their day may be lost."""
     work = ArchiveRun(spark, data_dir, "daily-ad-counts")
     days = work.append_table("days", "click_day string, ad_id string, click_count bigint")
-    work.replay(MESSAGES, ["payload"], lambda messages: start_daily_ad_counts(messages, days, work.run))
+    work.replay(MESSAGES, ["payload"], start_daily_ad_counts, days)
     return days.read()

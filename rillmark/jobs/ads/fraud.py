@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from rillmark.functions.conditions import present
 from rillmark.jobs.ads.clicks import DAILY_CLICK_LIMIT, read_clicks
 from rillmark.operators.components import connected_components
-from rillmark.operators.joins import join_lookup, look_up
-from rillmark.operators.measures import stack
+from rillmark.operators.joins import join_lookup
+from rillmark.operators.unions import stack
 from rillmark.sources.tables import read_table
 from rillmark.storage import SharedPath, materialize, new_work_folder
 
@@ -35,7 +35,8 @@ def find_rings(clicks: DataFrame, limit: int = DAILY_CLICK_LIMIT) -> DataFrame:
 
     # Every ad is counted for its hub, and so exactly once in its ring.
     facts = stack(attacks.select("uid"), hubs.select(F.col("hub").alias("uid"), "ad_id"), components)
-    members = facts.groupBy("uid").agg(F.coalesce(F.min("ring_id"), "uid").alias("ring_id"), F.count("ad_id").alias("ads"))
+    ring_id = F.coalesce(F.min("ring_id"), "uid").alias("ring_id")
+    members = facts.groupBy("uid").agg(ring_id, F.count("ad_id").alias("ads"))
     rings = members.groupBy("ring_id").agg(F.count("*").alias("ring_users"), F.sum("ads").alias("ring_ads"))
     return join_lookup(members, rings, "ring_id").select("uid", "ring_id", "ring_users", "ring_ads")
 
@@ -63,7 +64,8 @@ def behaviour_features(clicks: DataFrame) -> DataFrame:
 def score_users(clicks: DataFrame, banned: DataFrame, held_out: Column) -> DataFrame:
     """Each user's likelihood of being banned, learned from the users who aren't ``held_out``."""
     features = behaviour_features(clicks)
-    labelled = look_up(features, banned.withColumn("is_banned", F.lit(True)), "uid", {"is_banned": False})
+    labels = banned.select("uid", F.lit(True).alias("is_banned"))
+    labelled = features.join(labels, "uid", "left").fillna({"is_banned": False})
     users = materialize(labelled.withColumn("held_out", held_out), "fraud-features")
     training = users.where(~F.col("held_out")).withColumn("label", F.col("is_banned").cast("double"))
     banned_share = training.agg(F.avg("label")).first()[0] or 0.0
@@ -95,7 +97,8 @@ def ad_fraud_user_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fraud score for every user. Ids that end in 0, 1 or 2 are held out to measure its quality."""
     held_out = F.col("uid").rlike(r"[012]\z")
     scores = score_users(read_clicks(spark, data_dir), read_table(spark, data_dir, "banned_users"), held_out)
-    quality, report = held_out_quality(scores), SharedPath(spark, f"{new_work_folder(spark, 'fraud-score')}/quality.json")
+    quality = held_out_quality(scores)
+    report = SharedPath(spark, f"{new_work_folder(spark, 'fraud-score')}/quality.json")
     report.write_json(quality)
     log.info("quality on held-out users: %s, saved in %s", quality, report)
     return scores

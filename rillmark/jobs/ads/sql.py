@@ -148,7 +148,8 @@ _ATTACKS = f"""{_DECODED}, attacks AS (
 CLICK_AUDIT = f"""
 WITH {_ATTACKS}, sorted AS (
     SELECT click_day, ad_id,
-           CASE WHEN row_number() OVER (PARTITION BY ad_id, click_ms, uid, province, city ORDER BY seq) > 1 THEN 'resent'
+           CASE WHEN row_number() OVER (PARTITION BY ad_id, click_ms, uid, province, city ORDER BY seq) > 1
+                THEN 'resent'
                 WHEN uid IN (SELECT uid FROM attacks UNION SELECT uid FROM banned_users) THEN 'blocked'
                 ELSE 'billable' END AS kind
     FROM clicks

@@ -29,13 +29,14 @@ def start_click_trend(
     bucket = bucket_end(F.col("click_ms"), windows.step_ms).alias("bucket_end_ms")
     clicks = decoding.keeping(decode_clicks(messages), "click_ms", bucket)
     labelled = Shaped(lambda buckets: buckets.withColumn("xtime", clock_label(F.col("bucket_end_ms"))), series)
-    return start_closing_windows(clicks, ["bucket_end_ms"], {"yclick": count()}, windows, labelled, run, rejects=rejects)
+    counted = {"yclick": count()}
+    return start_closing_windows(clicks, ["bucket_end_ms"], counted, windows, labelled, run, rejects=rejects)
 
 
 def chart_documents(series: DataFrame) -> DataFrame:
     """Each window's buckets as the JSON array that the chart reads, oldest first."""
-    points = F.sort_array(F.collect_list(F.struct("bucket_end_ms", "xtime", F.col("yclick").cast("string").alias("yclick"))))
-    document = F.to_json(F.transform(points, lambda point: point.dropFields("bucket_end_ms")))
+    points = F.collect_list(F.struct("bucket_end_ms", "xtime", F.col("yclick").cast("string").alias("yclick")))
+    document = F.to_json(F.transform(F.sort_array(points), lambda point: point.dropFields("bucket_end_ms")))
     return series.groupBy(F.col(WINDOW_END).alias("as_of")).agg(document.alias("document"))
 
 
@@ -50,7 +51,7 @@ def ad_clicks_last_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every 10 seconds, the last minute's clicks per bucket, allowing for 5 seconds of disorder."""
     work = ArchiveRun(spark, data_dir, "click-trend")
     series = work.append_table("series", SERIES_SCHEMA)
-    work.replay(MESSAGES, ["payload"], lambda messages: start_click_trend(messages, series, work.rejects(), work.run))
+    work.replay(MESSAGES, ["payload"], start_click_trend, series, work.rejects())
     return series.read()
 
 
@@ -59,9 +60,7 @@ def ad_click_trend_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     work = ArchiveRun(spark, data_dir, "click-chart")
     chart = LatestJsonFile(spark, work.path("chart.json"))
     # The chart shows only windows that later clicks have closed, so the job is stopped but not finished.
-    work.replay(
-        MESSAGES, ["payload"], lambda messages: start_chart_file(messages, chart, work.rejects(), work.run), finish=False
-    )
+    work.replay(MESSAGES, ["payload"], start_chart_file, chart, work.rejects(), finish=False)
     return chart.read().select(F.timestamp_millis("as_of").alias("window_end"), F.col("document").alias("snapshot"))
 
 

@@ -59,20 +59,20 @@ class ArchiveRun(JobFolder):
         self,
         table: str,
         columns: Sequence[str],
-        start: Callable[[DataFrame], StreamJob],
-        *,
+        start: Callable[..., StreamJob],
+        *arguments: object,
         order: str = "seq",
         finish: bool = True,
     ) -> None:
-        """Run the job that ``start`` begins over the named columns of a table, in ascending ``order``.
+        """Run ``start(stream, *arguments, run)`` over the named columns of a table, in ascending ``order``.
 
         The job stops after each slice of the input and is started again from its checkpoint for
         the next, as it would be if a scheduler ran it.
         """
-        stored = self.read(table)
-        with closing(replay_in_order(stored.select(order, *columns), order, estimated_bytes(stored))) as slices:
+        path = table_path(self.data_dir, table)
+        with closing(replay_in_order(self.spark, path, SCHEMAS[table], order, columns)) as slices:
             for stream in slices:
-                job = start(stream)
+                job = start(stream, *arguments, self.run)
                 job.wait()
         if finish:
             job.finish()

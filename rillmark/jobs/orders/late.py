@@ -13,7 +13,8 @@ from rillmark.functions.times import SECOND_MS, bucket_end, day_label
 from rillmark.jobs.folders import ArchiveRun
 from rillmark.jobs.orders.windows import ORDER_WINDOWS, ORDERS, timed
 from rillmark.operators.lateness import CLOCK, EventWindows, with_event_clock
-from rillmark.operators.measures import Measures, count, stack, total
+from rillmark.operators.measures import Measures, count, total
+from rillmark.operators.unions import stack, stack_labelled
 from rillmark.operators.windows import time_windows
 from rillmark.sinks import Sink
 from rillmark.sinks.console import Console
@@ -44,6 +45,18 @@ def start_patient_sums(
     return start_correcting_windows(timed(orders), ["user_id"], _money_sum(), windows, shown, too_late, run)
 
 
+def start_too_late_orders(
+    orders: DataFrame, too_late: Sink, run: Run, *, windows: EventWindows = PATIENT_WINDOWS
+) -> StreamJob:
+    """Append the orders that are too late for their window, without summing the others."""
+    return start_diverting(timed(orders), windows, too_late, run)
+
+
+def start_sum_history(orders: DataFrame, sink: Sink, run: Run, *, windows: EventWindows = PATIENT_WINDOWS) -> StreamJob:
+    """Append each user's window sum when the window closes, and again after every late order."""
+    return start_window_firings(timed(orders), ["user_id"], _money_sum(), windows, sink, run)
+
+
 def backfill(table: KeyedTable, diverted: DataFrame, windows: EventWindows = PATIENT_WINDOWS) -> None:
     """Merge all diverted orders into a window table, updating or inserting their windows.
 
@@ -103,14 +116,15 @@ def delay_quantiles(orders: DataFrame, percents: Sequence[int] = (50, 90, 99)) -
 def order_watermark_trace(spark: SparkSession, data_dir: str, delay_ms: int = ORDER_WINDOWS.delay_ms) -> DataFrame:
     """After every order, the watermark: the latest event time up to which the input counts as complete."""
     orders = timed(read_table(spark, data_dir, ORDERS)).select("seq", "user_id", "event_time")
-    return with_event_clock(orders, "event_time").select(*orders.columns, (F.col(CLOCK) - delay_ms - 1).alias("watermark_ms"))
+    watermark = (F.col(CLOCK) - delay_ms - 1).alias("watermark_ms")
+    return with_event_clock(orders, "event_time").select(*orders.columns, watermark)
 
 
 def order_sums_allowed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's 5-second sums, corrected by orders that came up to 5 seconds after the window closed."""
     work = ArchiveRun(spark, data_dir, "patient-sums")
     sums, too_late = work.keyed_table("sums", SUMS_SCHEMA, WINDOW_KEY), work.append_table("too_late", ORDER_SCHEMA)
-    work.replay(ORDERS, ORDER_COLUMNS, lambda orders: start_patient_sums(orders, sums, too_late, work.run))
+    work.replay(ORDERS, ORDER_COLUMNS, start_patient_sums, sums, too_late)
     return sums.read()
 
 
@@ -118,7 +132,7 @@ def order_too_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that came too late even to correct their window."""
     work = ArchiveRun(spark, data_dir, "too-late")
     too_late = work.append_table("too_late", ORDER_SCHEMA)
-    work.replay(ORDERS, ORDER_COLUMNS, lambda orders: start_diverting(timed(orders), PATIENT_WINDOWS, too_late, work.run))
+    work.replay(ORDERS, ORDER_COLUMNS, start_too_late_orders, too_late)
     return too_late.read()
 
 
@@ -128,20 +142,17 @@ def order_window_firings(spark: SparkSession, data_dir: str) -> DataFrame:
     firings = work.append_table(
         "firings", "user_id bigint, window_start timestamp, firing bigint, late_seq bigint, money_sum bigint"
     )
-
-    def start(orders: DataFrame) -> StreamJob:
-        return start_window_firings(timed(orders), ["user_id"], _money_sum(), PATIENT_WINDOWS, firings, work.run)
-
-    work.replay(ORDERS, ["user_id", "money", "event_time"], start)
+    work.replay(ORDERS, ["user_id", "money", "event_time"], start_sum_history, firings)
     return firings.read()
 
 
 def order_late_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published window sums after the diverted orders have been merged back into them."""
     work = ArchiveRun(spark, data_dir, "backfill")
-    table, diverted = work.keyed_table("sums", REPAIRABLE_SCHEMA, WINDOW_KEY), work.append_table("diverted", ORDER_SCHEMA)
+    table = work.keyed_table("sums", REPAIRABLE_SCHEMA, WINDOW_KEY)
+    diverted = work.append_table("diverted", ORDER_SCHEMA)
     sums = Shaped(lambda streamed: streamed.to(table.schema), table)
-    work.replay(ORDERS, ORDER_COLUMNS, lambda orders: start_patient_sums(orders, sums, diverted, work.run))
+    work.replay(ORDERS, ORDER_COLUMNS, start_patient_sums, sums, diverted)
     backfill(table, diverted.read())
     return repaired_windows(table)
 
@@ -153,10 +164,10 @@ def stream_console_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work = ArchiveRun(spark, data_dir, "monitor")
     consoles = {"stdout": Console("result"), "stderr": Console("too late", to_stderr=True)}
-    transcripts = {channel: work.append_table(channel, "line string") for channel in consoles}
-    sums, too_late = (FanOut(console, Shaped(console.lines, transcripts[channel])) for channel, console in consoles.items())
-    work.replay(ORDERS, ORDER_COLUMNS, lambda orders: start_patient_sums(orders, sums, too_late, work.run))
-    return stack(*[table.read().select(F.lit(channel).alias("channel"), "line") for channel, table in transcripts.items()])
+    logs = {channel: work.append_table(channel, "line string") for channel in consoles}
+    sums, too_late = (FanOut(console, Shaped(console.lines, logs[channel])) for channel, console in consoles.items())
+    work.replay(ORDERS, ORDER_COLUMNS, start_patient_sums, sums, too_late)
+    return stack_labelled("channel", {channel: log.read() for channel, log in logs.items()})
 
 
 def order_delay_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,9 +14,9 @@ from rillmark.jobs.folders import ArchiveRun
 from rillmark.jobs.orders.windows import ORDERS
 from rillmark.operators import decoding
 from rillmark.operators.joins import first_event_within
-from rillmark.operators.measures import stack
 from rillmark.operators.ranking import first_per_key
 from rillmark.operators.timers import DUE, FIRED_AT
+from rillmark.operators.unions import stack
 from rillmark.sinks import Sink
 from rillmark.sinks.routing import Shaped
 from rillmark.sinks.tables import SnapshotTable
@@ -34,7 +34,13 @@ DECISION_SCHEMA = "order_id string, user_id bigint, deadline timestamp, outcome
 def with_timely_review(orders: DataFrame, reviews: DataFrame, timeout_ms: int) -> DataFrame:
     """Add ``review``: the order's earliest review from its completion to its deadline, or null."""
     matched = first_event_within(
-        orders, reviews, "order_id", start="event_time", event_time="review_time", tie_break="review_id", within_ms=timeout_ms
+        orders,
+        reviews,
+        "order_id",
+        start="event_time",
+        event_time="review_time",
+        tie_break="review_id",
+        within_ms=timeout_ms,
     )
     return matched.withColumnRenamed("first_event", "review")
 
@@ -81,6 +87,14 @@ def start_auto_review(
     return start_deadlines(checked, "order_id", "event_time", timeout_ms, sink, run, rejects=rejects)
 
 
+def start_order_timers(
+    orders: DataFrame, released: Sink, waiting: SnapshotTable, run: Run, *, timeout_ms: int = REVIEW_TIMEOUT_MS
+) -> StreamJob:
+    """Hold each order in ``waiting`` until its own timer is due, and then append it to ``released``."""
+    complete = orders.where(present("order_id", "event_time"))
+    return start_timers(complete, "order_id", "event_time", timeout_ms, released, waiting, run)
+
+
 def rate_products(orders: DataFrame, reviews: DataFrame, timeout_ms: int = REVIEW_TIMEOUT_MS) -> DataFrame:
     """Each product's mean stars from its buyers alone, and as shown once automatic reviews are added."""
     complete = orders.where(present("order_id", "event_time")).select("seq", "order_id", "product", "event_time")
@@ -99,11 +113,7 @@ def order_auto_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every order, whether its buyer reviewed it within 5 seconds or it got five stars automatically."""
     work = ArchiveRun(spark, data_dir, "auto-review")
     decisions = work.append_table("decisions", DECISION_SCHEMA)
-
-    def start(orders: DataFrame) -> StreamJob:
-        return start_auto_review(orders, lambda: work.read(REVIEWS), decisions, work.rejects(), work.run)
-
-    work.replay(ORDERS, TIMER_COLUMNS, start)
+    work.replay(ORDERS, TIMER_COLUMNS, start_auto_review, lambda: work.read(REVIEWS), decisions, work.rejects())
     return decisions.read()
 
 
@@ -113,13 +123,8 @@ def order_release_timers(spark: SparkSession, data_dir: str) -> DataFrame:
     timer_schema = f"seq bigint, order_id string, user_id bigint, {DUE} bigint"
     released = work.append_table("released", f"{timer_schema}, {FIRED_AT} bigint")
     waiting = SnapshotTable(spark, work.path("waiting"), timer_schema)
-
-    def start(orders: DataFrame) -> StreamJob:
-        complete = orders.where(present("order_id", "event_time"))
-        return start_timers(complete, "order_id", "event_time", REVIEW_TIMEOUT_MS, released, waiting, work.run)
-
-    work.replay(ORDERS, TIMER_COLUMNS, start)
-    return stack(released.read(), waiting.read()).select("order_id", "user_id", DUE, F.col(FIRED_AT).alias("release_seq"))
+    work.replay(ORDERS, TIMER_COLUMNS, start_order_timers, released, waiting)
+    return stack(released.read(), waiting.read()).drop("seq").withColumnRenamed(FIRED_AT, "release_seq")
 
 
 def product_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,7 +87,7 @@ def order_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order stream without the rows that repeat an earlier order id."""
     work = ArchiveRun(spark, data_dir, "deduplication")
     kept = work.append_table("orders", ORDER_SCHEMA)
-    work.replay(ORDERS, ORDER_COLUMNS, lambda orders: start_deduplication(orders, kept, work.run))
+    work.replay(ORDERS, ORDER_COLUMNS, start_deduplication, kept)
     return kept.read()
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import operator
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,13 +53,18 @@ def start_product_extremes(orders: DataFrame, sink: Sink, run: Run) -> StreamJob
     return start_running(priced(orders), ["product"], extremes, shown, run)
 
 
+def start_user_folds(orders: DataFrame, folds: Mapping[str, Fold], sink: Sink, run: Run) -> StreamJob:
+    """Append every order with the results of the caller's folds over its user's money so far."""
+    return start_folding(priced(orders), ["user_id"], "money", folds, sink, run)
+
+
 def order_running_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every order, its user's largest order value so far and the order that holds it."""
     work = ArchiveRun(spark, data_dir, "user-maximum")
     results = work.append_table(
         "results", "seq bigint, user_id bigint, money int, max_money int, max_seq bigint, max_order_id string"
     )
-    work.replay(ORDERS, ["order_id", "user_id", "money"], lambda orders: start_user_maximum(orders, results, work.run))
+    work.replay(ORDERS, ["order_id", "user_id", "money"], start_user_maximum, results)
     return results.read()
 
 
@@ -68,7 +74,7 @@ def order_running_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     results = work.append_table(
         "results", "seq bigint, product string, min_money int, max_money int, min_seq bigint, min_order_id string"
     )
-    work.replay(ORDERS, ["order_id", "product", "money"], lambda orders: start_product_extremes(orders, results, work.run))
+    work.replay(ORDERS, ["order_id", "product", "money"], start_product_extremes, results)
     return results.read()
 
 
@@ -77,9 +83,5 @@ def order_running_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     work = ArchiveRun(spark, data_dir, "user-folds")
     results = work.append_table("results", "seq bigint, user_id bigint, running_total bigint, floored_total bigint")
     folds = {"running_total": RUNNING_TOTAL, "floored_total": FLOORED_TOTAL}
-
-    def start(orders: DataFrame) -> StreamJob:
-        return start_folding(priced(orders), ["user_id"], "money", folds, results, work.run)
-
-    work.replay(ORDERS, ["user_id", "money"], start)
+    work.replay(ORDERS, ["user_id", "money"], start_user_folds, folds, results)
     return results.read()

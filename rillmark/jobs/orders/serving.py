@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from rillmark.functions.conditions import present
 from rillmark.jobs.folders import ArchiveRun
 from rillmark.jobs.orders.windows import ORDERS
-from rillmark.operators.measures import count, stack, total
+from rillmark.operators.measures import count, total
+from rillmark.operators.unions import stack
 from rillmark.sinks import Sink, key_value
 from rillmark.streaming.ordered import OrderedBatch, start_ordered
 from rillmark.streaming.running import RunningState
@@ -50,7 +51,7 @@ def order_kv_structures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store's content after all orders: one row per product held, with its list position or score."""
     work = ArchiveRun(spark, data_dir, "order-serving")
     store = key_value.FolderStore(spark, work.path("store"))
-    work.replay(ORDERS, ["user_id", "product", "amount"], lambda orders: start_order_serving(orders, store, work.run))
+    work.replay(ORDERS, ["user_id", "product", "amount"], start_order_serving, store)
     structure, member, value = F.col("structure"), F.col("member"), F.col("value")
     holds_values = structure.isin(key_value.STRING, key_value.LIST)
     return (

@@ -43,7 +43,8 @@ SELECT user_id, window_start, CAST(0 AS BIGINT) AS firing, CAST(NULL AS BIGINT)
        CAST(sum(money) AS BIGINT) AS money_sum
 FROM marked WHERE overdue_ms < 3000 GROUP BY user_id, window_start
 UNION ALL
-SELECT user_id, window_start, count(*) FILTER (overdue_ms >= 3000) OVER so_far, seq, CAST(sum(money) OVER so_far AS BIGINT)
+SELECT user_id, window_start, count(*) FILTER (overdue_ms >= 3000) OVER so_far, seq,
+       CAST(sum(money) OVER so_far AS BIGINT)
 FROM marked WHERE overdue_ms < 8000
 WINDOW so_far AS (PARTITION BY user_id, window_start ORDER BY seq) QUALIFY overdue_ms >= 3000
 """
@@ -138,7 +139,8 @@ _REVIEWED = f"""{_FIRST_ORDERS}, reviewed AS (
 REVIEW_DECISIONS = f"""
 WITH {_REVIEWED}
 SELECT order_id, user_id, epoch_ms(event_time + 5000) AS deadline,
-       CASE WHEN is_automatic THEN 'auto' ELSE 'reviewed' END AS outcome, CASE WHEN is_automatic THEN 5 END AS auto_stars
+       CASE WHEN is_automatic THEN 'auto' ELSE 'reviewed' END AS outcome,
+       CASE WHEN is_automatic THEN 5 END AS auto_stars
 FROM reviewed
 """
 
@@ -183,9 +185,11 @@ ROWS_PER_USER = "SELECT user_id, count(*) AS row_count FROM shop_orders GROUP BY
 
 STORE_CONTENT = """
 WITH usable AS (SELECT * FROM shop_orders WHERE user_id IS NOT NULL AND product IS NOT NULL)
-SELECT 'string' AS structure, 'last:' || user_id AS store_key, arg_max(product, seq) AS item, CAST(NULL AS BIGINT) AS figure
+SELECT 'string' AS structure, 'last:' || user_id AS store_key, arg_max(product, seq) AS item,
+       CAST(NULL AS BIGINT) AS figure
 FROM usable GROUP BY user_id
-UNION ALL SELECT 'list', 'history:' || user_id, product, row_number() OVER (PARTITION BY user_id ORDER BY seq) - 1 FROM usable
+UNION ALL SELECT 'list', 'history:' || user_id, product, row_number() OVER (PARTITION BY user_id ORDER BY seq) - 1
+FROM usable
 UNION ALL SELECT DISTINCT 'set', 'products:' || user_id, product, NULL FROM usable
 UNION ALL SELECT 'sorted_set', 'units', product, CAST(sum(amount) AS BIGINT) FROM usable GROUP BY product
 """

@@ -37,7 +37,9 @@ def start_window_sums(orders: DataFrame, sink: Sink, run: Run, *, windows: Event
     return start_closing_windows(timed(orders), ["user_id"], {"money_sum": total(F.col("money"))}, windows, sink, run)
 
 
-def start_window_members(orders: DataFrame, sink: Sink, run: Run, *, windows: EventWindows = ORDER_WINDOWS) -> StreamJob:
+def start_window_members(
+    orders: DataFrame, sink: Sink, run: Run, *, windows: EventWindows = ORDER_WINDOWS
+) -> StreamJob:
     """Append the ``event_times`` that went into each user's window, in order of arrival."""
     labels = F.transform(F.sort_array("members"), lambda member: clock_label(member["event_time"]))
     labelled = Shaped(lambda closed: closed.withColumn("event_times", labels), sink)
@@ -74,7 +76,7 @@ def order_window_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's order value per 5 seconds of event time, allowing for 3 seconds of disorder."""
     work = ArchiveRun(spark, data_dir, "order-sums")
     sums = work.append_table("sums", "user_id bigint, window_start timestamp, window_end timestamp, money_sum bigint")
-    work.replay(ORDERS, ["user_id", "money", "event_time"], lambda orders: start_window_sums(orders, sums, work.run))
+    work.replay(ORDERS, ["user_id", "money", "event_time"], start_window_sums, sums)
     return sums.read()
 
 
@@ -84,7 +86,7 @@ def order_window_members(spark: SparkSession, data_dir: str) -> DataFrame:
     audit = work.append_table(
         "members", "user_id bigint, window_start timestamp, window_end timestamp, event_times array<string>"
     )
-    work.replay(ORDERS, ["user_id", "event_time"], lambda orders: start_window_members(orders, audit, work.run))
+    work.replay(ORDERS, ["user_id", "event_time"], start_window_members, audit)
     return audit.read()
 
 
@@ -95,9 +97,9 @@ def order_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         "stats", "user_id bigint, window_start timestamp, order_count bigint, max_money int, min_money int"
     )
 
-    def start(orders: DataFrame) -> StreamJob:
+    def start(orders: DataFrame, run: Run) -> StreamJob:
         register_order_table(orders, "timed_orders")
-        return start_window_stats(spark, "timed_orders", stats, work.run)
+        return start_window_stats(spark, "timed_orders", stats, run)
 
     work.replay(ORDERS, ["user_id", "money", "event_time"], start)
     return stats.read()

@@ -43,7 +43,9 @@ def register_event_table(messages: DataFrame, name: str, *, strict: bool = False
     valid_events(messages, strict=strict).select("seq", *EVENT_FIELDS).createOrReplaceTempView(name)
 
 
-def start_status_filter(messages: DataFrame, topic: Sink, rejects: Sink, run: Run, *, status: str = "success") -> StreamJob:
+def start_status_filter(
+    messages: DataFrame, topic: Sink, rejects: Sink, run: Run, *, status: str = "success"
+) -> StreamJob:
     """Publish the events that have exactly this status to a topic, with their ids as bare numbers."""
     payload = json_object(**{name: F.col(name) for name in EVENT_FIELDS}).alias("payload")
     wanted = decode_page_events(messages).where((F.col("status") == status) | (F.col(decoding.VERDICT) != decoding.OK))

@@ -10,9 +10,11 @@ objects AS (
            TRY_CAST(regexp_extract(body ->> 'page_id', '^[+-]?[0-9]+$') AS BIGINT) AS page_id
     FROM objects WHERE body IS NOT NULL
 ), page_events AS (
-    SELECT seq, user_id, page_id, body ->> 'status' AS status, tick, strftime(tick + INTERVAL 8 HOUR, '%Y-%m-%d') AS view_day
+    SELECT seq, user_id, page_id, body ->> 'status' AS status, tick,
+           strftime(tick + INTERVAL 8 HOUR, '%Y-%m-%d') AS view_day
     FROM fields
-    WHERE (user_id IS NOT NULL OR (body ->> 'user_id') IS NULL) AND (page_id IS NOT NULL OR (body ->> 'page_id') IS NULL)
+    WHERE (user_id IS NOT NULL OR (body ->> 'user_id') IS NULL)
+      AND (page_id IS NOT NULL OR (body ->> 'page_id') IS NULL)
 )"""
 
 VALID_EVENTS = f"WITH {_EVENTS} SELECT seq, user_id, page_id, status FROM page_events"
@@ -21,7 +23,9 @@ SUCCESSFUL_EVENTS = f"WITH {_EVENTS} SELECT user_id, page_id, status FROM page_e
 
 VIEWS_AND_VISITORS_TODAY = f"""
 WITH {_EVENTS}, flagged AS (
-    SELECT *, user_id IS NOT NULL AND row_number() OVER (PARTITION BY view_day, user_id ORDER BY tick) = 1 AS is_first_visit
+    SELECT *,
+           user_id IS NOT NULL AND row_number() OVER (PARTITION BY view_day, user_id ORDER BY tick) = 1
+               AS is_first_visit
     FROM page_events
 )
 SELECT tick, CAST(sum(count(*)) OVER so_far AS BIGINT) AS page_views,

@@ -55,16 +55,15 @@ def start_page_visitors(
         F.count("*").alias("page_views"),
         F.hll_sketch_estimate(F.hll_sketch_agg("user_id", VISITOR_PRECISION)).alias("visitors"),
     )
-    return start_stream(figures.withColumn("view_day", days.label(F.unix_millis("day"))), sink.write, run, mode="update")
+    labelled = figures.withColumn("view_day", days.label(F.unix_millis("day"))).drop("day")
+    return start_stream(labelled, sink.write, run, mode="update")
 
 
 def page_pv_uv_today(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every second with an event, the page views and unique visitors since midnight at UTC+8."""
     work = ArchiveRun(spark, data_dir, "site-dashboard")
     snapshots = work.keyed_table("snapshots", SITE_SCHEMA, ["tick"])
-    work.replay(
-        PAGE_MESSAGES, ["payload"], lambda messages: start_site_dashboard(messages, snapshots, work.run), order="arrival_ts"
-    )
+    work.replay(PAGE_MESSAGES, ["payload"], start_site_dashboard, snapshots, order="arrival_ts")
     return snapshots.read()
 
 

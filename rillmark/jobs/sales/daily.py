@@ -58,7 +58,8 @@ def sales_vs_previous_day(spark: SparkSession, data_dir: str) -> DataFrame:
     difference = (F.col("category_total") - F.col("previous_total")).cast(CENTS_TYPE)
     return (
         daily_totals(read_table(spark, data_dir, SALES))
-        .select("sale_day", "category", "category_total", F.max("category_total").over(day_before).alias("previous_total"))
+        .withColumn("previous_total", F.max("category_total").over(day_before))
+        .select("sale_day", "category", "category_total", "previous_total")
         .withColumn("difference", difference)
         .withColumn("growth", F.try_divide(difference.cast("double"), F.col("previous_total").cast("double")))
     )

@@ -66,7 +66,7 @@ def sales_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every second with a sale, the total since midnight at UTC+8 and the three best categories."""
     work = ArchiveRun(spark, data_dir, "sales-dashboard")
     snapshots = work.keyed_table("snapshots", DASHBOARD_SCHEMA, ["tick", PLACE])
-    work.replay(SALES, ["category", "price"], lambda sales: start_dashboard(sales, snapshots, work.run), order="arrival_ts")
+    work.replay(SALES, ["category", "price"], start_dashboard, snapshots, order="arrival_ts")
     return snapshots.read()
 
 
@@ -74,5 +74,5 @@ def sales_category_running_totals(spark: SparkSession, data_dir: str) -> DataFra
     """For every second with a sale, each category's total since midnight at UTC+8."""
     work = ArchiveRun(spark, data_dir, "category-totals")
     totals = work.keyed_table("totals", TOTALS_SCHEMA, ["tick", "category"])
-    work.replay(SALES, ["category", "price"], lambda sales: start_category_totals(sales, totals, work.run), order="arrival_ts")
+    work.replay(SALES, ["category", "price"], start_category_totals, totals, order="arrival_ts")
     return totals.read()

@@ -9,7 +9,8 @@ sales AS (
 
 _RUNNING = f"""{_SALES}, grid AS (
     SELECT sale_date, tick, category, NULL AS amount
-    FROM (SELECT DISTINCT sale_date, tick FROM sales) JOIN (SELECT DISTINCT sale_date, category FROM sales) USING (sale_date)
+    FROM (SELECT DISTINCT sale_date, tick FROM sales)
+    JOIN (SELECT DISTINCT sale_date, category FROM sales) USING (sale_date)
 ), running AS (
     SELECT tick, category,
            CAST(round(sum(sum(amount)) OVER (PARTITION BY sale_date, category ORDER BY tick), 2) AS DECIMAL(18, 2))
@@ -23,7 +24,8 @@ RUNNING_CATEGORY_TOTALS = f"WITH {_RUNNING} SELECT * FROM running"
 DASHBOARD = f"""
 WITH {_RUNNING}
 SELECT tick,
-       CAST(row_number() OVER (PARTITION BY tick ORDER BY category_total DESC, category NULLS LAST) AS INTEGER) AS place,
+       CAST(row_number() OVER (PARTITION BY tick ORDER BY category_total DESC, category NULLS LAST) AS INTEGER)
+           AS place,
        category, category_total, CAST(sum(category_total) OVER (PARTITION BY tick) AS DECIMAL(18, 2)) AS day_total
 FROM running QUALIFY place <= 3
 """

@@ -8,6 +8,7 @@ FROM student_scores LEFT JOIN students ON students.student_id = student_scores.s
 NAMES_AND_AGES = "SELECT student_name, age FROM students"
 
 PUBLISHED_STUDENTS = """
-SELECT '{' || concat_ws(',', '"age":' || age, '"id":' || student_id, '"name":' || to_json(student_name)) || '}' AS message
+SELECT '{' || concat_ws(',', '"age":' || age, '"id":' || student_id, '"name":' || to_json(student_name)) || '}'
+       AS message
 FROM students
 """

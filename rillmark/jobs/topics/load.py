@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from rillmark.functions.times import SECOND_MS, bucket_number
 from rillmark.jobs.folders import ArchiveRun
-from rillmark.operators.measures import stack
 from rillmark.operators.partitioning import deal, partition_sizes, scatter, skew_profile
 from rillmark.operators.series import dense_counts
+from rillmark.operators.unions import stack_labelled
 from rillmark.sources.tables import read_table
 from rillmark.streaming.runs import StreamJob
 from rillmark.streaming.sequencing import start_sequencing
@@ -27,15 +27,16 @@ def ad_message_rebalance(spark: SparkSession, data_dir: str, partitions: int = 3
     """The rows per partition after spreading the messages in turn and at random."""
     messages = read_table(spark, data_dir, MESSAGES)
     schemes = {"round_robin": deal(messages, partitions), "random": scatter(messages, partitions, "seq")}
-    sizes = [partition_sizes(rows, partitions).select(F.lit(name).alias("scheme"), "*") for name, rows in schemes.items()]
-    return stack(*sizes).withColumn("total_rows", F.lit(messages.count()).cast("bigint"))
+    sizes = stack_labelled("scheme", {name: partition_sizes(rows, partitions) for name, rows in schemes.items()})
+    return sizes.withColumn("total_rows", F.lit(messages.count()).cast("bigint"))
 
 
 def ad_message_dense_series(spark: SparkSession, data_dir: str, bucket_ms: int = 10 * SECOND_MS) -> DataFrame:
     """Messages per 10 seconds of arrival time, with a zero for every bucket in which none came."""
     bucket_no = bucket_number(F.unix_millis("arrival_ts"), bucket_ms).alias("bucket_no")
     series = dense_counts(read_table(spark, data_dir, MESSAGES).select(bucket_no), "bucket_no", "messages")
-    return series.select("bucket_no", F.timestamp_millis(F.col("bucket_no") * bucket_ms).alias("bucket_start"), "messages")
+    bucket_start = F.timestamp_millis(F.col("bucket_no") * bucket_ms).alias("bucket_start")
+    return series.select("bucket_no", bucket_start, "messages")
 
 
 def topic_arrival_numbering(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,8 +44,8 @@ def topic_arrival_numbering(spark: SparkSession, data_dir: str) -> DataFrame:
     work = ArchiveRun(spark, data_dir, "arrival-numbering")
     landed = work.append_table("landed", "seq bigint, topic string, partition_no int, source_seq bigint")
 
-    def start(messages: DataFrame) -> StreamJob:
-        return start_sequencing(messages.withColumnRenamed("seq", "source_seq"), ["source_seq"], landed, work.run)
+    def start(messages: DataFrame, run: Run) -> StreamJob:
+        return start_sequencing(messages.withColumnRenamed("seq", "source_seq"), ["source_seq"], landed, run)
 
     work.replay(MESSAGES, ["seq", "topic", "partition_no"], start, order="arrival_ts")
     return landed.read().withColumnRenamed("seq", "arrival_no")

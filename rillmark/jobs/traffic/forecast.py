@@ -28,11 +28,14 @@ def start_forecast(lines: DataFrame, sink: Sink, run: Run, *, most_vehicles: int
     """Append every plausible reading with the ``forecast`` that was made from the readings before it."""
     spark, vehicles = lines.sparkSession, F.col("vehicles")
     hour = F.pmod(bucket_number(F.unix_millis("arrival_ts"), HOUR_MS), 24).alias("hour")
-    readings = valid_readings(lines).where(vehicles.between(0, most_vehicles)).select("seq", "sensor_id", hour, "vehicles")
-    overall, hourly = (
-        RunningState(spark, run.state_path(name), keys, ["seq"], {f"{name}_count": count(), f"{name}_sum": total(vehicles)})
-        for name, keys in (("overall", ["sensor_id"]), ("hourly", ["sensor_id", "hour"]))
-    )
+    plausible = valid_readings(lines).where(vehicles.between(0, most_vehicles))
+    readings = plausible.select("seq", "sensor_id", hour, "vehicles")
+
+    def model(name: str, keys: list[str]) -> RunningState:
+        figures = {f"{name}_count": count(), f"{name}_sum": total(vehicles)}
+        return RunningState(spark, run.state_path(name), keys, ["seq"], figures)
+
+    overall, hourly = model("overall", ["sensor_id"]), model("hourly", ["sensor_id", "hour"])
     # The running figures include the reading itself, so it is taken out again before predicting.
     prior = F.try_divide(F.col("overall_sum") - vehicles, F.col("overall_count") - 1)
     forecast = (F.col("hourly_sum") - vehicles + PRIOR_READINGS * prior) / (F.col("hourly_count") - 1 + PRIOR_READINGS)
@@ -49,5 +52,5 @@ def traffic_online_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every plausible reading beside the forecast made for it; a sensor's first reading has none."""
     work = ArchiveRun(spark, data_dir, "traffic-forecast")
     forecasts = work.append_table("forecasts", "seq bigint, sensor_id string, vehicles int, forecast double")
-    work.replay(LINES, ["arrival_ts", "raw_line"], lambda lines: start_forecast(lines, forecasts, work.run))
+    work.replay(LINES, ["arrival_ts", "raw_line"], start_forecast, forecasts)
     return forecasts.read()

@@ -18,13 +18,15 @@ SELECT seq, vehicles IS NOT NULL AS is_valid, CASE WHEN is_valid THEN sensor_id
 
 TUMBLING_SUMS = f"""
 WITH {_READINGS}
-SELECT sensor_id, slot AS window_start, slot + INTERVAL 5 SECOND AS window_end, CAST(sum(vehicles) AS BIGINT) AS vehicles
+SELECT sensor_id, slot AS window_start, slot + INTERVAL 5 SECOND AS window_end,
+       CAST(sum(vehicles) AS BIGINT) AS vehicles
 FROM readings GROUP BY sensor_id, slot
 """
 
 SLIDING_SUMS = f"""
 WITH {_READINGS}
-SELECT sensor_id, window_start, window_start + INTERVAL 10 SECOND AS window_end, CAST(sum(vehicles) AS BIGINT) AS vehicles
+SELECT sensor_id, window_start, window_start + INTERVAL 10 SECOND AS window_end,
+       CAST(sum(vehicles) AS BIGINT) AS vehicles
 FROM (SELECT *, unnest([slot - INTERVAL 5 SECOND, slot]) AS window_start FROM readings) GROUP BY sensor_id, window_start
 """
 

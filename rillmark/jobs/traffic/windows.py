@@ -12,7 +12,8 @@ from rillmark.functions.times import SECOND_MS
 from rillmark.jobs.folders import ArchiveRun
 from rillmark.jobs.traffic.readings import LINES, decode_readings, valid_readings
 from rillmark.operators import decoding
-from rillmark.operators.measures import Measures, count, largest, stack, total
+from rillmark.operators.measures import Measures, count, largest, total
+from rillmark.operators.unions import stack_labelled
 from rillmark.operators.windows import ROW_NO
 from rillmark.sinks import Sink
 from rillmark.streaming.aggregates import start_watermarked_windows
@@ -20,8 +21,9 @@ from rillmark.streaming.running import start_count_windows
 from rillmark.streaming.runs import Run, StreamJob, start_stream
 from rillmark.streaming.wall_clock import PROCESSED_AT, start_wall_clock_windows, wait_for_silence
 
-# Each kind of window, as a function of the timestamp column that it runs on.
-WINDOW_KINDS: dict[str, Callable[[str], Column]] = {
+# A kind of window is a function of the timestamp column that it runs on.
+WindowKind = Callable[[str], Column]
+WINDOW_KINDS: dict[str, WindowKind] = {
     "tumbling": partial(F.window, windowDuration="5 seconds"),
     "sliding": partial(F.window, windowDuration="10 seconds", slideDuration="5 seconds"),
     "session": partial(F.session_window, gapDuration="10 seconds"),
@@ -35,7 +37,7 @@ def _traffic() -> Measures:
 
 
 def start_arrival_windows(
-    lines: DataFrame, window: Callable[[str], Column], sink: Sink, rejects: Sink, run: Run, *, delay: str = "1 second"
+    lines: DataFrame, window: WindowKind, sink: Sink, rejects: Sink, run: Run, *, delay: str = "1 second"
 ) -> StreamJob:
     """Append each sensor's readings and vehicles for a window of ``arrival_ts`` once, after it closes."""
     decoded = decode_readings(lines)
@@ -47,7 +49,7 @@ def start_arrival_windows(
 
 
 def start_live_windows(
-    lines: DataFrame, sinks: Mapping[str, Sink], run: Run, *, kinds: Mapping[str, Callable[[str], Column]] = WINDOW_KINDS
+    lines: DataFrame, sinks: Mapping[str, Sink], run: Run, *, kinds: Mapping[str, WindowKind] = WINDOW_KINDS
 ) -> StreamJob:
     """Run the named kinds of window by the cluster's clock, for a feed whose lines carry no time."""
     readings = valid_readings(lines)
@@ -70,22 +72,15 @@ def start_reading_windows(
 def _arrival_windows(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     work = ArchiveRun(spark, data_dir, f"traffic-{kind}")
     closed = work.append_table("windows", WINDOW_SCHEMA)
-
-    def start(lines: DataFrame) -> StreamJob:
-        return start_arrival_windows(lines, WINDOW_KINDS[kind], closed, work.rejects(), work.run)
-
-    work.replay(LINES, ["seq", "raw_line"], start, order="arrival_ts")
+    arguments = WINDOW_KINDS[kind], closed, work.rejects()
+    work.replay(LINES, ["seq", "raw_line"], start_arrival_windows, *arguments, order="arrival_ts")
     return closed.read()
 
 
 def _reading_windows(spark: SparkSession, data_dir: str, size: int, slide: int) -> DataFrame:
     work = ArchiveRun(spark, data_dir, "traffic-counted")
     full = work.append_table("windows", f"sensor_id string, {ROW_NO} bigint, last_seq bigint, vehicles bigint")
-
-    def start(lines: DataFrame) -> StreamJob:
-        return start_reading_windows(lines, full, work.rejects(), work.run, size=size, slide=slide)
-
-    work.replay(LINES, ["raw_line"], start)
+    work.replay(LINES, ["raw_line"], partial(start_reading_windows, size=size, slide=slide), full, work.rejects())
     return full.read()
 
 
@@ -125,4 +120,4 @@ def traffic_wall_clock_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     closed = {kind: work.append_table(kind, WINDOW_SCHEMA) for kind in WINDOW_KINDS}
     with start_live_windows(work.stream(LINES), closed, Run(work.run.checkpoint, interval="1 second")) as job:
         wait_for_silence(job, LONGEST_WINDOW_MS)
-    return stack(*[table.read().select(F.lit(kind).alias("kind"), "*") for kind, table in closed.items()])
+    return stack_labelled("kind", {kind: table.read() for kind, table in closed.items()})

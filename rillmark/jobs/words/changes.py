@@ -68,7 +68,7 @@ def word_running_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every word of the line stream, how often it has been seen so far."""
     work = ArchiveRun(spark, data_dir, "running-words")
     counts = work.append_table("counts", "seq bigint, word_no int, word string, frequency bigint")
-    work.replay(TEXT, ["raw_line"], lambda lines: start_running_counts(lines, counts, work.run))
+    work.replay(TEXT, ["raw_line"], start_running_counts, counts)
     return counts.read().withColumnRenamed("frequency", "running_count")
 
 
@@ -76,7 +76,7 @@ def word_frequency_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of word frequencies as a stream of retractions and additions."""
     work = ArchiveRun(spark, data_dir, "word-changes")
     log = work.append_table("log", "seq bigint, word_no int, is_add boolean, word string, frequency bigint")
-    work.replay(TEXT, ["raw_line"], lambda lines: start_frequency_changelog(lines, log, work.run))
+    work.replay(TEXT, ["raw_line"], start_frequency_changelog, log)
     return log.read()
 
 
@@ -84,5 +84,5 @@ def word_frequency_two_changelog(spark: SparkSession, data_dir: str) -> DataFram
     """Words entering and leaving the set of those that have been seen exactly twice."""
     work = ArchiveRun(spark, data_dir, "words-seen-twice")
     log = work.append_table("log", "word string, is_add boolean, seq bigint, word_no int, frequency bigint")
-    work.replay(TEXT, ["raw_line"], lambda lines: start_exact_frequency_changelog(lines, log, work.run))
+    work.replay(TEXT, ["raw_line"], start_exact_frequency_changelog, log)
     return log.read()

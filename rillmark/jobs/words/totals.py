@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from rillmark.functions.text import record_text, split_words
 from rillmark.jobs.folders import ArchiveRun
-from rillmark.operators.measures import stack
 from rillmark.operators.partitioning import PARTITION_NO, route, with_partition_no
 from rillmark.operators.ranking import rank_by_count
+from rillmark.operators.unions import stack
 from rillmark.sinks import Sink
 from rillmark.sinks.console import Console
 from rillmark.sinks.key_value import FolderStore, hash_entries
@@ -75,7 +75,8 @@ def write_word_counts(lines: DataFrame, output: str | None = None, *, files: int
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word frequencies, most frequent first, with a ``place`` that ties share."""
-    return rank_by_count(count_words(read_table(spark, data_dir, TEXT)), "frequency").orderBy(F.desc("frequency"), "word")
+    ranked = rank_by_count(count_words(read_table(spark, data_dir, TEXT)), "frequency")
+    return ranked.orderBy(F.desc("frequency"), "word")
 
 
 def word_count_to_file(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -96,7 +97,7 @@ def word_count_resumable(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last message published for each word by a job that is stopped and resumed partway through."""
     work = ArchiveRun(spark, data_dir, "word-messages")
     topic = FolderTopic(work.path("topics"), "word_totals")
-    work.replay(TEXT, ["raw_line"], lambda lines: start_total_messages(lines, topic, Console("total"), work.run))
+    work.replay(TEXT, ["raw_line"], start_total_messages, topic, Console("total"))
     word = F.regexp_replace("payload", rf"{TOTAL_SEPARATOR}[0-9]+\z", "").alias("word")
     return read_topics(spark, topic.root).groupBy(word).agg(F.max_by("payload", "seq").alias("message"))
 
@@ -110,7 +111,10 @@ def word_count_kv_hash(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_custom_partitions(
-    spark: SparkSession, data_dir: str, rules: Mapping[str, Callable[[Column], Column]] = ROUTING_RULES, partitions: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    rules: Mapping[str, Callable[[Column], Column]] = ROUTING_RULES,
+    partitions: int = 2,
 ) -> DataFrame:
     """Where each word's occurrences end up under each of the caller's routing rules.
 

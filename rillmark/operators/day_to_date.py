@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillmark.functions.times import DAY_MS, HOUR_MS, SECOND_MS, bucket_number, bucket_start, day_label
-from rillmark.operators.measures import Measures, stack
+from rillmark.operators.measures import Measures
+from rillmark.operators.unions import stack
 from rillmark.plans.sizing import parallelism
 
 DAY = "day_ms"

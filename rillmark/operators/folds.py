@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillmark.operators.measures import stack
+from rillmark.operators.unions import stack
 from rillmark.operators.user_code import extended_schema, transform_partitions
 from rillmark.plans.spans import SPAN, Spans
 

@@ -7,7 +7,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,9 +70,3 @@ def merge_partials(partials: DataFrame, keys: Sequence[str], measures: Measures)
 def aggregate(rows: DataFrame, keys: Sequence[str], measures: Measures) -> DataFrame:
     """One result per key from plain rows."""
     return merge_partials(contributions(rows, keys, measures), keys, measures)
-
-
-def stack(*parts: DataFrame | None) -> DataFrame:
-    """All rows of the parts that exist; a column that a part lacks is null there."""
-    present = [part for part in parts if part is not None]
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), present)

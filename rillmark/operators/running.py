@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rillmark.operators.measures import Measures, merge_partials, stack
+from rillmark.operators.measures import Measures, merge_partials
+from rillmark.operators.unions import stack
 from rillmark.plans.spans import SPAN, Spans
 
 

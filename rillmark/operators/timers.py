@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillmark.operators.joins import join_lookup
-from rillmark.operators.measures import aggregate, smallest, stack
+from rillmark.operators.measures import aggregate, smallest
 from rillmark.operators.running import running
+from rillmark.operators.unions import stack
 from rillmark.plans.spans import Spans
 
 DUE = "due_ms"

@@ -123,7 +123,8 @@ def aggregate_with(rows: DataFrame, keys: Sequence[str], value: str, aggregate:
             merged = reduce(aggregate.merge, (pickle.loads(partial[-1]) for partial in partials))
             yield *key, *aggregate.finish(merged)
 
-    partials = transform_partitions(rows.select(*keys, value), accumulate, extended_schema(rows, keys, "_partial binary"))
+    partial_schema = extended_schema(rows, keys, "_partial binary")
+    partials = transform_partitions(rows.select(*keys, value), accumulate, partial_schema)
     grouped = partials.repartition(*keys).sortWithinPartitions(*keys)
     return transform_partitions(grouped, finish, extended_schema(rows, keys, aggregate.schema))
 

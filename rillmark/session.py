@@ -58,6 +58,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def in_parallel(spark: SparkSession, *actions: Callable[[], object]) -> None:
     """Submit independent Spark actions together, wait for all, and raise the first failure."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions[1:]]
+        actions[0]()
     for future in futures:
         future.result()

@@ -52,7 +52,7 @@ class AppendTable:
         self.spark, self.compact_every = spark, compact_every
         self.folder = SharedPath(spark, path)
         self.schema = StructType.fromDDL(schema) if schema else self._saved_schema()
-        self._created: list[Version] = []
+        self._created: dict[Version, SharedPath] = {}
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         self._add(rows, Version(batch_id))
@@ -88,16 +88,17 @@ class AppendTable:
         stored = self._as_stored(rows.select(*self.schema.names).to(self.schema), version)
         if self.compact_every and len(earlier := self._versions(version)) >= self.compact_every:
             stored, version = self._merged(stored.unionByName(self._scan(earlier))), version._replace(whole=True)
-        if (self.folder / version.folder_name).create_once(stored.write.parquet):
-            self._created.append(version)
+        folder = self.folder / version.folder_name
+        if folder.create_once(stored.write.parquet) and (self.compact_every or version.whole):
+            self._created[version] = folder
             self._discard_superseded()
 
     def _discard_superseded(self) -> None:
         """Remove this run's old versions. One generation stays, for a repeated batch and for readers."""
-        if self._created[-1].whole:
-            whole = [version for version in self._created if version.whole]
-            while len(whole) > 1 and self._created[0] < whole[-2]:
-                (self.folder / self._created.pop(0).folder_name).discard()
+        whole = [version for version in self._created if version.whole]
+        for version in list(self._created):
+            if len(whole) > 1 and version < whole[-2]:
+                self._created.pop(version).discard()
 
     def _saved_schema(self) -> StructType | None:
         saved = self.folder / "_schema.json"
@@ -134,7 +135,12 @@ class PartialsTable(AppendTable):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], measures: Measures, compact_every: int = COMPACT_EVERY
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        measures: Measures,
+        compact_every: int = COMPACT_EVERY,
     ):
         super().__init__(spark, path, compact_every=compact_every)
         self.keys, self.measures = keys, measures

@@ -33,8 +33,8 @@ class TextFolder:
 
     def start_over(self) -> None:
         """Save an empty output over the folder's earlier content, with Spark's overwrite mode."""
-        nothing = self.folder.spark.range(0).selectExpr("'' AS value", "id AS batch")
-        nothing.write.partitionBy("batch").mode("overwrite").option("partitionOverwriteMode", "static").text(self.folder.path)
+        nothing = self.folder.spark.range(0).selectExpr("'' AS value", "id AS batch").write.partitionBy("batch")
+        nothing.mode("overwrite").option("partitionOverwriteMode", "static").text(self.folder.path)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         (self.folder / f"batch={batch_id}").create_once(lambda draft: write_lines(rows, draft, writers=self.writers))

@@ -61,8 +61,8 @@ class KafkaTopic:
 
     def records(self, rows: DataFrame) -> DataFrame:
         """The rows as Kafka records. Keying the unkeyed by ``seq`` spreads them evenly."""
-        key = F.coalesce("msg_key", F.col("seq").cast("string"))
-        return _with_key(rows).select(F.lit(self.topic).alias("topic"), key.alias("key"), F.col("payload").alias("value"))
+        key = F.coalesce("msg_key", F.col("seq").cast("string")).alias("key")
+        return _with_key(rows).select(F.lit(self.topic).alias("topic"), key, F.col("payload").alias("value"))
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         settings = {"kafka.bootstrap.servers": self.servers, **self.options}

@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+import re
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
 from rillmark.plans.sizing import estimated_bytes, parallelism, spread
 from rillmark.plans.spans import cut_points, range_number
-from rillmark.storage import SharedPath, new_work_folder
+from rillmark.storage import SharedPath, work_root
 
 # A replay takes at least this many micro-batches, and more as the input grows.
 MIN_BATCHES_SETTING = "spark.rillmark.replay.minBatches"
 # Stored bytes that one task should get in one micro-batch.
 TASK_BYTES_SETTING = "spark.rillmark.replay.bytesPerTask"
+# How far a slice made of whole files may exceed an even share of the table.
+SLICE_TOLERANCE = 1.5
 
 
 def batch_count(spark: SparkSession, stored_bytes: int) -> int:
@@ -43,30 +46,61 @@ def stream_folder(spark: SparkSession, folder: str, schema: str | StructType) ->
     return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)
 
 
-def replay_in_order(rows: DataFrame, order: str, stored_bytes: int) -> Iterator[DataFrame]:
-    """Deliver a table to a stream in slices of ascending ``order``, yielding the stream after each.
+def replay_in_order(
+    spark: SparkSession, path: str, schema: str, order: str, columns: Sequence[str]
+) -> Iterator[DataFrame]:
+    """Release a Parquet table to a stream in slices of ascending ``order``, yielding the stream after each.
 
     Run the job up to the end of its input at every step, and each slice is one micro-batch. Rows
-    with equal ``order`` share a slice. The table is copied to shared storage once, without being
-    sorted, and the copy is removed when the iteration ends.
+    with equal ``order`` share a slice. A table whose files already follow one another, as those of
+    a landing job do, is read where it lies. Of any other, the wanted columns are copied to shared
+    storage once, without being sorted, and the copy is removed when the iteration ends.
     """
-    spark = rows.sparkSession
+    table = spark.read.schema(schema).parquet(path)
+    stored_bytes = estimated_bytes(table)
     batches = batch_count(spark, stored_bytes)
-    position = F.unix_micros(order) if isinstance(rows.schema[order].dataType, TimestampType) else F.col(order)
-    (bounds,) = cut_points(rows, [position], batches)
-    sliced = spread(rows, order, stored_bytes // batches).withColumn("slice", range_number(position, bounds))
-
-    copy = SharedPath(spark, new_work_folder(spark, "replay"))
+    position = F.unix_micros(order) if isinstance(table.schema[order].dataType, TimestampType) else F.col(order)
+    if not SharedPath(spark, path).is_file() and (slices := _slices_of_files(table, position, batches)):
+        for names in slices:
+            # Spark would otherwise skip a file that is a week older than one it has already read.
+            released = {"pathGlobFilter": f"{{{','.join(names)}}}", "maxFileAge": "36500d"}
+            yield spark.readStream.schema(schema).options(**released).parquet(path).select(order, *columns)
+    else:
+        (bounds,) = cut_points(table, [position], batches)
+        rows = spread(table.select(order, *columns), order, stored_bytes // batches)
+        yield from _deliver_copy(rows, range_number(position, bounds))
+
+
+def _slices_of_files(table: DataFrame, position: Column, batches: int) -> list[list[str]]:
+    """File names in about equal groups that follow one another in ``position``; none if there are no such."""
+    extent = F.min(position).alias("first"), F.max(position).alias("last"), F.count("*").alias("rows")
+    files = table.groupBy("_metadata.file_name").agg(*extent).collect()
+    share = sum(file.rows for file in files) / batches
+    slices: list[list[str]] = []
+    taken, slice_start, reach = 0, 0, -math.inf
+    for file in sorted(files, key=lambda file: file.first):
+        if file.first > reach and taken + file.rows / 2 > share * len(slices):
+            slices.append([])
+            slice_start = taken
+        slices[-1].append(file.file_name)
+        taken, reach = taken + file.rows, max(reach, file.last)
+        if taken - slice_start > SLICE_TOLERANCE * share or not re.fullmatch(r"[\w.-]+", file.file_name):
+            return []
+    return slices
+
+
+def _deliver_copy(rows: DataFrame, slice_number: Column) -> Iterator[DataFrame]:
+    copy = work_root(rows.sparkSession).new_child("replay")
     staged, delivered = copy / "staged", copy / "delivered"
     try:
-        sliced.write.partitionBy("slice").parquet(staged.path)
+        rows.withColumn("slice", slice_number).write.partitionBy("slice").parquet(staged.path)
         delivered.make_folder()
-        stream = stream_folder(spark, delivered.path, rows.schema)
-        slices = sorted(int(name.removeprefix("slice=")) for name in staged.children())
-        for number in slices:
+        stream = stream_folder(rows.sparkSession, delivered.path, rows.schema)
+        numbers = sorted(int(name.removeprefix("slice=")) for name in staged.children())
+        for number in numbers:
             (staged / f"slice={number}").move_to(delivered / f"slice-{number}")
             yield stream
-        if not slices:
+        if not numbers:
             yield stream
     finally:
         copy.discard()

@@ -20,6 +20,7 @@ class SharedPath:
         self.path = str(path).rstrip("/")
         self._path = self._java("org.apache.hadoop.fs.Path")(self.path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._made_in_this_run = False
 
     def __str__(self) -> str:
         return self.path
@@ -39,6 +40,12 @@ class SharedPath:
     def is_local(self) -> bool:
         return self._fs.getUri().getScheme() == "file"
 
+    def new_child(self, label: str) -> SharedPath:
+        """A path in this folder that nothing has used before."""
+        child = self / f"{label}-{uuid.uuid4().hex[:16]}"
+        child._made_in_this_run = True
+        return child
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -68,7 +75,7 @@ class SharedPath:
 
     def write_text(self, text: str) -> None:
         """Create or replace a small file. Readers never see it half written."""
-        draft = self._draft()
+        draft = self.parent.new_child("_draft")
         stream = self._fs.create(draft._path, False)
         try:
             stream.write(text.encode())
@@ -90,21 +97,21 @@ class SharedPath:
         either way, because a stateful stream commits its state only when its batch is consumed.
         Returns whether this call created the folder.
         """
-        draft = self._draft()
+        draft = self.parent.new_child("_draft")
         write(draft.path)
         if self.exists():
             draft.discard()
             return False
         draft.move_to(self)
+        self._made_in_this_run = True
         return True
 
     def discard(self) -> None:
-        """Remove a path that the caller has itself created in this run."""
+        """Remove a path that ``new_child`` or ``create_once`` has made. Any other is refused."""
+        if not self._made_in_this_run:
+            raise PermissionError(f"{self} wasn't made in this run")
         self._fs.delete(self._path, True)
 
-    def _draft(self) -> SharedPath:
-        return self.parent / f"_draft-{uuid.uuid4().hex}"
-
     def _replace_with(self, draft: SharedPath) -> None:
         """Rename over an existing file on stores such as HDFS, whose plain rename refuses to."""
         rename = self._java("org.apache.hadoop.fs.Options$Rename")
@@ -117,20 +124,21 @@ class SharedPath:
         return getattr(self.spark._jvm, class_name)
 
 
-def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared working folder. Only a single-machine session may leave it unset."""
-    root = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        return root
-    if spark.sparkContext.master.split("[")[0] != "local":
-        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="rillmark-"))
-    return spark.sparkContext.getCheckpointDir()
+def work_root(spark: SparkSession) -> SharedPath:
+    """This library's place in the cluster's shared folder. Only a single-machine session may name none."""
+    context = spark.sparkContext
+    root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not root:
+        if context.master.split("[")[0] != "local":
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="rillmark-"))
+        root = context.getCheckpointDir()
+    return SharedPath(spark, f"{root.rstrip('/')}/rillmark")
 
 
 def new_work_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared working folder."""
-    return f"{shared_root(spark).rstrip('/')}/rillmark/{label}-{uuid.uuid4().hex[:12]}"
+    """An unused path in the shared folder."""
+    return work_root(spark).new_child(label).path
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillmark.operators.day_to_date import DAY, TICK, LocalDays, day_to_date
-from rillmark.operators.measures import Measures, aggregate, merge_partials, stack
+from rillmark.operators.measures import Measures, aggregate, merge_partials
+from rillmark.operators.unions import stack
 from rillmark.session import cached
 from rillmark.sinks import Sink
 from rillmark.sinks.tables import SnapshotTable
@@ -34,10 +35,10 @@ def start_day_to_date(
     open_day = SnapshotTable(placed.sparkSession, run.state_path("open_day"))
 
     def step(batch: OrderedBatch) -> None:
-        carried = open_day.before(batch.id)
+        carried, latest_day = open_day.before(batch.id), days.start(F.lit(batch.after.position).cast("bigint"))
         with cached(aggregate(batch.rows, [DAY, TICK, *keys], measures)) as increments:
             snapshots = day_to_date(increments, keys, measures, days, carried)
-            today = stack(increments, carried).where(F.col(DAY) == days.start(F.lit(batch.after.position).cast("bigint")))
+            today = stack(increments, carried).where(F.col(DAY) == latest_day)
             # Without the cast, a decimal sum would grow wider with every batch.
             totals = merge_partials(today, [DAY, *keys], measures).to(increments.drop(TICK).schema.toNullable())
             batch.write((sink, snapshots.withColumn("tick", F.timestamp_millis(TICK))), (open_day, totals))

@@ -21,8 +21,9 @@ from rillmark.operators.lateness import (
     classify,
     open_window_partials,
 )
-from rillmark.operators.measures import Measures, contributions, count, largest, merge_partials, stack
+from rillmark.operators.measures import Measures, contributions, count, largest, merge_partials
 from rillmark.operators.running import running
+from rillmark.operators.unions import stack
 from rillmark.session import cached
 from rillmark.sinks import Sink
 from rillmark.sinks.tables import SnapshotTable

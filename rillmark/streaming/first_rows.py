@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillmark.operators.measures import Measures, aggregate, largest, smallest, stack
+from rillmark.operators.measures import Measures, aggregate, largest, smallest
+from rillmark.operators.unions import stack
 
 
 def batch_stamp() -> Column:

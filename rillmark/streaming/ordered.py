@@ -15,12 +15,15 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from rillmark.functions.conditions import present
 from rillmark.operators import decoding
 from rillmark.operators.joins import sharing_keys
 from rillmark.operators.lateness import with_event_clock
+from rillmark.operators.unions import stack
 from rillmark.plans.spans import Spans
 from rillmark.session import cached, in_parallel
 from rillmark.sinks import Sink
+from rillmark.sources.heartbeats import heartbeats
 from rillmark.storage import SharedPath
 from rillmark.streaming.runs import Run, StreamJob, start_stream
 
@@ -97,16 +100,19 @@ def start_ordered(
     that moves the event clock. If the rows carry a decoder's verdict, ``step`` gets the accepted
     ones and the others go to ``rejects``.
     """
-    progress_file = SharedPath(rows.sparkSession, run.state_path("progress.json"))
-    decoded = decoding.VERDICT in rows.columns
-    is_valid = F.col(decoding.VERDICT) == decoding.OK if decoded else F.lit(True)
+    spark, decoded = rows.sparkSession, decoding.VERDICT in rows.columns
+    progress_file = SharedPath(spark, run.state_path("progress.json"))
+    is_valid = F.col(decoding.VERDICT) == decoding.OK if decoded else present(order)
     figures = [
-        F.count("*").alias("rows"),
+        F.count(order).alias("rows"),
         F.count_if(is_valid).alias("valid"),
         F.min(order).alias("first"),
         F.max(order).alias("last"),
         (F.max(time) if time else F.lit(None)).alias("clock"),
     ]
+    if time and run.clock_lag_ms is not None:
+        # A heartbeat has a time but no position, so it moves the clock without counting as a row.
+        rows = stack(rows, heartbeats(spark).withColumn(time, F.unix_millis(F.current_timestamp()) - run.clock_lag_ms))
 
     def write(batch_rows: DataFrame, batch_id: int) -> None:
         before = Progress(**progress_file.read_json()[str(batch_id - 1)]) if batch_id else Progress()
@@ -114,7 +120,7 @@ def start_ordered(
             profile = batch_rows.agg(*figures).first()
             if profile.rows and before.position is not None and profile.first < before.position:
                 raise ValueError(f"{order} {profile.first} arrived after {before.position}: the input is out of order")
-            valid_rows = decoding.accepted(batch_rows) if decoded else batch_rows
+            valid_rows = decoding.accepted(batch_rows) if decoded else batch_rows.where(is_valid)
             batch = OrderedBatch(batch_id, valid_rows, order, keys, time, before, before.after(profile))
             actions = [partial(step, batch)]
             if rejects and profile.valid < profile.rows:

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillmark.operators.folds import Fold, running_fold
-from rillmark.operators.measures import Measures, aggregate, contributions, count, largest, merge_partials, stack
+from rillmark.operators.measures import Measures, aggregate, contributions, count, largest, merge_partials
 from rillmark.operators.running import running
+from rillmark.operators.unions import stack
 from rillmark.operators.windows import (
     LAST_ROW_NO,
     ROW_NO,

@@ -41,12 +41,16 @@ class Run:
 
     ``checkpoint`` is a shared folder for its read position and state; starting again with the same
     one resumes the job. With an ``interval``, such as ``"10 seconds"``, it runs until it is stopped.
-    Without, it works through the input that is there and then stops. ``settings`` are Spark
-    settings for this job alone.
+    Without, it works through the input that is there and then stops.
+
+    The event clock of an ordered job normally moves with the rows alone. With ``clock_lag_ms`` it
+    never falls further behind the wall clock than that, so deadlines pass and windows close while
+    the input is silent. ``settings`` are Spark settings for this job only.
     """
 
     checkpoint: str
     interval: str | None = None
+    clock_lag_ms: int | None = None
     settings: Mapping[str, str] = field(default_factory=dict)
 
     def part(self, name: str) -> Run:

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillmark.operators.measures import stack
 from rillmark.operators.timers import DUE, FIRED_AT, fire_timers
+from rillmark.operators.unions import stack
 from rillmark.session import cached
 from rillmark.sinks import Sink
 from rillmark.sinks.tables import SnapshotTable

@@ -12,9 +12,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillmark.operators.measures import Measures, stack
+from rillmark.operators.measures import Measures
+from rillmark.operators.unions import stack
 from rillmark.sinks import Sink
 from rillmark.sinks.routing import Shaped
+from rillmark.sources.heartbeats import heartbeats
 from rillmark.streaming.aggregates import start_watermarked_windows
 from rillmark.streaming.runs import Run, StreamJob
 
@@ -27,8 +29,8 @@ def start_wall_clock_windows(
     """Append each window over ``processed_ts`` to ``sink`` when the clock passes it, with or without input."""
     if not run.interval:
         raise ValueError("windows by the wall clock need a run with an interval")
-    heartbeats = rows.sparkSession.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
-    merged = stack(rows.withColumn("is_input", F.lit(True)), heartbeats.select(F.lit(False).alias("is_input")))
+    beats = heartbeats(rows.sparkSession).withColumn("is_input", F.lit(False))
+    merged = stack(rows.withColumn("is_input", F.lit(True)), beats)
     stamped = merged.withColumn(PROCESSED_AT, F.current_timestamp())
     of_input = Shaped(lambda closed: closed.where("is_input").drop("is_input"), sink)
     return start_watermarked_windows(

@@ -1,0 +1,28 @@
+"""Running a parametrized test's Spark jobs several at a time, since each alone leaves most cores idle."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+
+import pytest
+
+
+@contextmanager
+def prefetched(request: pytest.FixtureRequest, test: Callable) -> Iterator[dict[tuple, Future]]:
+    """For each selected case of a test with the parameters ``job`` and ``tables``, its result to come."""
+    spark = request.getfixturevalue("spark")
+    cases = [item.callspec.params for item in request.session.items if item.function is test]
+
+    def run(job, data_dir):
+        return job(spark.newSession(), data_dir).toArrow()
+
+    pool = ThreadPoolExecutor(6)
+    try:
+        yield {
+            (case["job"], case["tables"]): pool.submit(run, case["job"], request.getfixturevalue(case["tables"]))
+            for case in cases
+        }
+    finally:
+        pool.shutdown(cancel_futures=True)

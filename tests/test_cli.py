@@ -29,7 +29,13 @@ JOBS = {
     ),
     "click-trend": ("ad_click_messages", [], "series", trend.SERIES_SCHEMA, ads_sql.LAST_MINUTE_SERIES),
     "sales-dashboard": ("category_sales", [], "snapshots", dashboard.DASHBOARD_SCHEMA, sales_sql.DASHBOARD),
-    "site-dashboard": ("page_event_messages", [], "snapshots", visitors.SITE_SCHEMA, pages_sql.VIEWS_AND_VISITORS_TODAY),
+    "site-dashboard": (
+        "page_event_messages",
+        [],
+        "snapshots",
+        visitors.SITE_SCHEMA,
+        pages_sql.VIEWS_AND_VISITORS_TODAY,
+    ),
     "auto-review": (
         "shop_orders",
         ["--reviews", "{tables}/order_reviews.parquet"],
@@ -38,7 +44,13 @@ JOBS = {
         orders_sql.REVIEW_DECISIONS,
     ),
     "order-sums": ("shop_orders", [], "sums", late.SUMS_SCHEMA, orders_sql.CORRECTED_SUMS),
-    "word-totals": ("text_lines", ["--banned", "godie"], "totals", totals.TOTALS_SCHEMA, words_sql.TOTALS_WITHOUT_BANNED),
+    "word-totals": (
+        "text_lines",
+        ["--banned", "godie"],
+        "totals",
+        totals.TOTALS_SCHEMA,
+        words_sql.TOTALS_WITHOUT_BANNED,
+    ),
 }
 
 
@@ -60,7 +72,8 @@ def test_topics_are_filled_with_clicks_and_page_events(spark, rig, odd_tables):
     launch(rig, "page-filter", f"{odd_tables}/page_event_messages.parquet", "--topic", "pages")
     published, filtered = (read_topics(spark, rig.path("topics"), topic) for topic in ("clicks", "pages"))
     assert_matches_sql(published.selectExpr("payload AS message"), odd_tables, ads_sql.PUBLISHED_CLICKS)
-    assert_matches_sql(events.valid_events(filtered).select(*events.EVENT_FIELDS), odd_tables, pages_sql.SUCCESSFUL_EVENTS)
+    decoded = events.valid_events(filtered).select(*events.EVENT_FIELDS)
+    assert_matches_sql(decoded, odd_tables, pages_sql.SUCCESSFUL_EVENTS)
 
 
 def test_sequenced_text_feeds_another_job(spark, rig):

@@ -8,6 +8,7 @@ import json
 import re
 import threading
 import uuid
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
@@ -19,7 +20,7 @@ from rillmark.jobs.students import lookups, records
 from rillmark.jobs.text.copies import start_line_copy
 from rillmark.jobs.topics.receipts import RECEIPT_SCHEMA, received_per_partition, received_per_topic, start_receipts
 from rillmark.jobs.words import totals
-from rillmark.operators.measures import stack
+from rillmark.operators.unions import stack
 from rillmark.session import using_settings
 from rillmark.sinks import key_value
 from rillmark.sinks.console import Console
@@ -59,7 +60,8 @@ def test_a_fresh_copy_replaces_the_folder_and_a_resumed_one_adds_to_it(spark, ri
     (tmp_path / "copy").mkdir()
     (tmp_path / "copy" / "old.txt").write_text("earlier run\n")
     batches = [[('"a"',), ("",), (" b",), (" b",)], [("c",)]]
-    rig.feed("raw_line string", batches, lambda lines: start_line_copy(lines, rig.path("copy"), rig.run, writers=2, overwrite=True))
+    start = partial(start_line_copy, folder=rig.path("copy"), run=rig.run, writers=2, overwrite=True)
+    rig.feed("raw_line string", batches, start)
     assert rows_of(read_lines(spark, rig.path("copy")).select("raw_line")) == bag(*batches[0], *batches[1])
     assert len(list(tmp_path.glob("copy/batch=0/part-*"))) == 2
     assert "line> (c)\n" in capsys.readouterr().out
@@ -101,7 +103,8 @@ def publish(spark, rig):
 
 def start_consumer(rig, receipts, **subscription):
     run = Run(rig.run.checkpoint, "50 milliseconds")
-    return start_receipts(topics.subscribe(rig.spark, rig.path("topics"), run.checkpoint, **subscription), receipts, run)
+    messages = topics.subscribe(rig.spark, rig.path("topics"), run.checkpoint, **subscription)
+    return start_receipts(messages, receipts, run)
 
 
 def test_a_saved_position_overrides_the_start_setting(rig, publish):
@@ -126,15 +129,16 @@ def test_new_topics_and_partitions_are_found_while_running(rig, publish):
 
 
 def test_messages_with_one_key_share_a_partition(spark, tmp_path):
-    FolderTopic(str(tmp_path), "a.b").write(spark.range(50).selectExpr("id AS seq", "'k' AS msg_key", "'' AS payload"), 0)
+    keyed = spark.range(50).selectExpr("id AS seq", "'k' AS msg_key", "'' AS payload")
+    FolderTopic(str(tmp_path), "a.b").write(keyed, 0)
     assert topics.read_topics(spark, str(tmp_path), topics.named("a.b")).select("partition_no").distinct().count() == 1
     assert topics.read_topics(spark, str(tmp_path), topics.named("a..")).isEmpty()
 
 
 def test_kafka_records_become_messages_again(spark):
     sent = KafkaTopic("broker:9092", "t").records(table(spark, "seq bigint, payload string", (7, "名")))
-    stored = "topic", "binary(key) AS key", "binary(value) AS value", "2 AS partition", "40L AS offset", "now() AS timestamp"
-    received = topics.kafka_messages(sent.selectExpr(*stored))
+    stored = "topic", "binary(key) AS key", "binary(value) AS value", "2 AS partition", "40L AS offset"
+    received = topics.kafka_messages(sent.selectExpr(*stored, "now() AS timestamp"))
     assert rows_of(received.drop("arrival_ts")) == bag((40, "t", 2, "7", "名"))
     assert tuple(received.columns) == topics.MESSAGE_COLUMNS
     assert topics.kafka_options("broker:9092", "t.*", "latest")["startingOffsets"] == "latest"

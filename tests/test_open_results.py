@@ -50,8 +50,8 @@ def test_distinct_counts_are_close_and_plain_counts_exact(spark, tables, job, sq
 
 
 def test_reach_summaries_stay_small_and_merge_across_days(spark):
-    clicks = spark.range(600_000).selectExpr("'A' AS ad_id", "string(id % 400000) AS uid", "string(id % 3) AS click_day")
-    summaries = billing.daily_reach_summaries(clicks)
+    columns = "'A' AS ad_id", "string(id % 400000) AS uid", "string(id % 3) AS click_day"
+    summaries = billing.daily_reach_summaries(spark.range(600_000).selectExpr(*columns))
     assert summaries.agg(F.max(F.length("users"))).first()[0] < 9_000
     assert billing.reach_from_summaries(summaries).where("period = 'all'").first().reach == pytest.approx(400_000, 0.05)
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import threading
+from datetime import UTC, datetime
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -19,6 +21,7 @@ from rillmark.sources.tables import read_table
 from rillmark.sources.topics import read_topics
 from rillmark.storage import SharedPath
 from tests.comparing import assert_matches_sql
+from tests.prefetching import prefetched
 from tests.small_tables import click
 from tests.streams import bag, rows_of
 from tests.test_exact_results import EXPECTED
@@ -26,36 +29,55 @@ from tests.test_exact_results import EXPECTED
 MESSAGE = "seq bigint, payload string"
 
 
-@pytest.fixture
-def crashing(monkeypatch):
+@pytest.fixture(scope="module")
+def crashing():
     """Wraps a job's start, so that each batch first fails with just one of its outputs written."""
-    create_once = SharedPath.create_once
+    create_once, last_writes = SharedPath.create_once, {}
 
-    def wrap(start):
-        def crash_then_resume(stream):
-            first_write = threading.Lock()
-
-            def write_one_and_crash(path, write):
-                if first_write.acquire(blocking=False):
+    def create_or_crash(path, write):
+        for folder, last_write in list(last_writes.items()):
+            if path.path.startswith(folder):
+                if last_write.acquire(blocking=False):
                     create_once(path, write)
                 raise RuntimeError("planned crash")
+        return create_once(path, write)
 
-            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="planned crash"):
-                patch.setattr(SharedPath, "create_once", write_one_and_crash)
-                start(stream).wait()
-            return start(stream)
+    def wrap(job_folder, start):
+        def crash_then_resume(*arguments):
+            last_writes[job_folder.folder] = threading.Lock()
+            with pytest.raises(StreamingQueryException, match="planned crash"):
+                start(*arguments).wait()
+            del last_writes[job_folder.folder]
+            return start(*arguments)
 
         return crash_then_resume
 
-    return wrap
+    with mock.patch.object(SharedPath, "create_once", create_or_crash):
+        yield wrap
+
+
+@pytest.fixture(scope="module")
+def results(request, crashing):
+    replay = ArchiveRun.replay
+
+    def replay_with_crashes(work, table, columns, start, *arguments, **options):
+        replay(work, table, columns, crashing(work, start), *arguments, **options)
 
+    with (
+        mock.patch.object(ArchiveRun, "replay", replay_with_crashes),
+        prefetched(request, test_a_replayed_job_survives_a_crash_in_every_batch) as futures,
+    ):
+        yield futures
 
+
+@pytest.mark.parametrize("tables", ["odd_tables"])
 @pytest.mark.parametrize(
     "job",
     [
         blacklist.ad_click_user_counts,
         trend.ad_clicks_last_minute,
         late.order_sums_allowed_lateness,
+        late.order_window_firings,
         reviews.order_auto_review,
         reviews.order_release_timers,
         routing.order_dedup_stream,
@@ -67,20 +89,15 @@ def crashing(monkeypatch):
         totals.word_count_resumable,
     ],
 )
-def test_a_replayed_job_survives_a_crash_in_every_batch(spark, odd_tables, monkeypatch, crashing, job):
-    replay = ArchiveRun.replay
-
-    def replay_with_crashes(work, table, columns, start, **options):
-        replay(work, table, columns, crashing(start), **options)
-
-    monkeypatch.setattr(ArchiveRun, "replay", replay_with_crashes)
-    assert_matches_sql(job(spark, odd_tables), odd_tables, EXPECTED[job])
+def test_a_replayed_job_survives_a_crash_in_every_batch(request, results, job, tables):
+    assert_matches_sql(results[job, tables].result(), request.getfixturevalue(tables), EXPECTED[job])
 
 
 def test_the_region_report_neither_loses_nor_repeats_input(rig, crashing):
     report, rejects = rig.keyed_table("report", regions.REPORT_SCHEMA, regions.REGION_KEY), rig.rejects()
     batches = [[(2 * batch, click("u", "A", 0)), (2 * batch + 1, "")] for batch in range(3)]
-    rig.feed(MESSAGE, batches, crashing(lambda stream: regions.start_region_report(stream, report, rejects, rig.run)))
+    start = crashing(rig, lambda stream: regions.start_region_report(stream, report, rejects, rig.run))
+    rig.feed(MESSAGE, batches, start)
     assert rows_of(report.read()) == bag(("1970-01-01", "P", "C", "A", 3))
     assert rows_of(rejects.read().select("seq")) == bag((1,), (3,), (5,))
 
@@ -88,14 +105,14 @@ def test_the_region_report_neither_loses_nor_repeats_input(rig, crashing):
 def test_tables_that_share_a_read_are_brought_level(rig, crashing):
     tables = {name: counts.count_table(rig.spark, rig.path(name), name) for name in counts.COUNT_TABLES}
     batches = [[(1, click("u", "A", 0))], [(2, click("u", "A", 1)), (3, click(None, None, 20_000))]]
-    rig.feed(MESSAGE, batches, crashing(lambda stream: counts.start_shared_counts(stream, tables, rig.run)))
+    rig.feed(MESSAGE, batches, crashing(rig, lambda stream: counts.start_shared_counts(stream, tables, rig.run)))
     assert all(rows_of(table.read().select("click_count")) == bag((2,), (1,)) for table in tables.values())
 
 
 def test_filtered_events_are_published_once_and_evenly(spark, rig, crashing):
     topic = FolderTopic(rig.path("topics"), "kept")
     rows = [(seq, '{"user_id":"1","status":"success","extra":0}') for seq in range(3000)]
-    start = crashing(lambda stream: events.start_status_filter(stream, topic, rig.rejects(), rig.run))
+    start = crashing(rig, lambda stream: events.start_status_filter(stream, topic, rig.rejects(), rig.run))
     rig.feed(MESSAGE, [rows[:1000], rows[1000:]], start)
     published = read_topics(spark, topic.root)
     assert rows_of(published.groupBy("payload").count()) == bag(('{"user_id":1,"status":"success"}', 3000))
@@ -112,10 +129,8 @@ def test_a_nightly_load_rewrites_only_the_days_it_touches(spark, odd_tables, tmp
 
     first, complete = load("2025-11-10"), load("2025-11-11")
     assert {row[0] for row in complete - first} == {"2025-11-10", "2025-11-11"}
-    messages = messages.limit(0).unionByName(
-        spark.sql("SELECT 0L AS seq, TIMESTAMP '2025-11-20 12:00:00Z' AS arrival_ts, ? AS payload", [click("u", "A", 0)]),
-        allowMissingColumns=True,
-    )
+    straggler = 0, datetime(2025, 11, 20, 12, tzinfo=UTC), click("u", "A", 0)
+    messages = spark.createDataFrame([straggler], "seq bigint, arrival_ts timestamp, payload string")
     untouched = set(report.glob("*/*.parquet"))
     corrected = load("2025-11-20")
     assert corrected - complete == bag(("1970-01-01", "P", "C", "A", 1)) and untouched < set(report.glob("*/*.parquet"))

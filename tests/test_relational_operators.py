@@ -49,7 +49,7 @@ def test_null_is_a_key_that_can_be_shared(spark):
 
 @given(
     starts=st.lists(st.integers(-12, 12), min_size=4, max_size=4),
-    events=st.lists(st.tuples(st.none() | st.integers(0, 4), st.none() | st.integers(-15, 20)), min_size=15, max_size=60),
+    events=st.lists(st.tuples(st.none() | st.integers(0, 4), st.none() | st.integers(-15, 20)), min_size=15),
     within=st.integers(0, 7),
 )
 def test_the_first_event_within_a_period(spark, starts, events, within):
@@ -64,7 +64,8 @@ def test_the_first_event_within_a_period(spark, starts, events, within):
         within_ms=within,
     )
     for key, start, event in matched.select("key", "start", "first_event").collect():
-        timely = [(time, number) for of, time, number in numbered if of == key and time in range(start, start + within + 1)]
+        period = range(start, start + within + 1)
+        timely = [(time, number) for owner, time, number in numbered if owner == key and time in period]
         assert event == min(timely, default=None)
     assert matched.count() == len(starts)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import time
 from decimal import Decimal
 
 import pytest
@@ -66,7 +67,7 @@ def test_a_changed_blacklist_applies_without_a_restart(spark, rig):
 
 def test_the_chart_shows_closed_windows_and_never_goes_back(rig):
     chart = LatestJsonFile(rig.spark, rig.path("chart.json"))
-    clicks = [(seq, click("u", "A", DAY_MS + time)) for seq, time in enumerate([-5_000, 4_999, 15_000])]
+    clicks = [(seq, click("u", "A", DAY_MS + ms)) for seq, ms in enumerate([-5_000, 4_999, 15_000])]
     rig.feed(MESSAGE, [clicks[:2]], lambda stream: trend.start_chart_file(stream, chart, rig.rejects(), rig.run))
     assert chart.read().isEmpty()
     rig.feed(MESSAGE, [clicks[2:]], lambda stream: trend.start_chart_file(stream, chart, rig.rejects(), rig.run))
@@ -86,7 +87,7 @@ def test_an_overtaken_ad_leaves_the_ranking(spark, rig):
 def test_a_closed_day_is_written_once_and_forgotten(rig):
     days = rig.append_table("days", "click_day string, click_count bigint")
     times = [0, DAY_MS + 4_999, 1, DAY_MS + 5_000, 2]
-    batches = [[(seq, click("u", "A", time))] for seq, time in enumerate(times)]
+    batches = [[(seq, click("u", "A", ms))] for seq, ms in enumerate(times)]
     job = rig.feed(MESSAGE, batches, lambda messages: counts.start_daily_ad_counts(messages, days, rig.run))
     assert rows_of(days.read()) == bag(("1970-01-01", 2)) and state_rows(rig) == 1
     job.finish()
@@ -146,6 +147,17 @@ def test_an_order_waits_for_reviews_until_its_deadline(spark, rig):
     assert rows_of(rejects.read().drop("payload")) == bag((1, "no_event_time"), (6, "no_order_id"))
 
 
+def test_deadlines_can_pass_by_the_wall_clock_while_no_orders_come(rig):
+    written = rig.append_table("reviews", SCHEMAS["order_reviews"])
+    decisions, now = rig.append_table("decisions", "order_id string"), int(time.time() * 1000)
+    rig.deliver(late.ORDER_SCHEMA, [(1, "a", 7, 0, now)])
+    run = Run(rig.run.checkpoint, "200 milliseconds", clock_lag_ms=0)
+    with reviews.start_auto_review(rig.stream(late.ORDER_SCHEMA), written.read, decisions, rig.rejects(), run) as job:
+        while decisions.read().isEmpty() and time.time() * 1000 < now + 90_000:
+            job.queries[0].awaitTermination(0.3)
+    assert rows_of(decisions.read()) == bag(("a",)) and time.time() * 1000 > now + reviews.REVIEW_TIMEOUT_MS
+
+
 def test_one_timer_does_not_release_the_users_other_orders(rig):
     released = rig.append_table("released", "order_id string, fired_seq bigint")
     waiting = SnapshotTable(rig.spark, rig.path("waiting"))

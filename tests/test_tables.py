@@ -1,8 +1,10 @@
 from __future__ import annotations
 
+import os
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from rillmark.operators.measures import total
 from rillmark.session import using_settings
 from rillmark.sinks.tables import AppendTable, KeyedTable, PartialsTable, SnapshotTable
 from rillmark.sources.replay import MIN_BATCHES_SETTING, TASK_BYTES_SETTING, batch_count, replay_in_order
-from rillmark.storage import SharedPath, materialize, shared_root
+from rillmark.storage import SharedPath, materialize, work_root
 from rillmark.streaming.runs import start_stream
 from tests.small_tables import arrow_table
 from tests.streams import bag, rows_of
@@ -86,25 +88,47 @@ def test_a_small_file_is_replaced_without_leftovers(spark, tmp_path):
     assert file.read_text() == "第二" and not list(tmp_path.glob("*draft*"))
 
 
+def test_a_path_that_was_only_named_is_never_removed(spark, tmp_path):
+    with pytest.raises(PermissionError):
+        SharedPath(spark, str(tmp_path)).discard()
+    assert tmp_path.exists()
+
+
 def test_materialized_rows_lie_in_the_shared_folder(spark, rows):
     stored = materialize(rows(("a", 1)), "test")
-    assert all(urlparse(file).path.startswith(urlparse(shared_root(spark)).path) for file in stored.inputFiles())
+    assert all(urlparse(file).path.startswith(urlparse(work_root(spark).path).path) for file in stored.inputFiles())
     assert rows_of(stored) == bag(("a", 1))
 
 
-def test_a_replay_delivers_rising_slices_and_removes_its_copy(spark, rig):
-    slices, files = [], set()
+def replayed(rig, files):
+    """The sorted positions in each micro-batch of a replay, and the files from which they were read."""
+    for number, positions in enumerate(files):
+        file = rig.inbox / f"part-{number}.parquet"
+        pq.write_table(arrow_table("position bigint", [(position,) for position in positions]), file)
+        os.utime(file, (0, (len(files) - number) * 30 * 86_400))
+    slices, read = [], set()
 
     def record(batch, batch_id):
         delivered = batch.collect()
         slices.append(sorted(row.position for row in delivered))
-        files.update(row.file_path for row in delivered)
+        read.update(Path(urlparse(row.file).path) for row in delivered)
+
+    for stream in replay_in_order(rig.spark, str(rig.inbox), "position bigint", "position", []):
+        start_stream(stream.withColumn("file", F.input_file_name()), record, rig.run).wait()
+    return slices, read
 
-    for stream in replay_in_order(spark.range(300).selectExpr("id * 7 % 100 AS position"), "position", 1):
-        start_stream(stream.select("position", "_metadata.file_path"), record, rig.run).wait()
+
+def test_a_disordered_table_is_replayed_from_a_copy_that_is_then_removed(rig):
+    slices, read = replayed(rig, [range(99, -1, -1)] * 3)
     assert len(slices) == 3 and sum(slices, []) == sorted(list(range(100)) * 3)
     assert slices[0][-1] < slices[1][0] and slices[1][-1] < slices[2][0]
-    assert not any(Path(urlparse(file).path).exists() for file in files)
+    assert not any(file.exists() for file in read)
+
+
+def test_files_that_follow_one_another_are_replayed_where_they_lie(rig):
+    slices, read = replayed(rig, [[1, 3], [2, 3], [4, 5], [5, 6], [9, 8], [7, 7]])
+    assert slices == [[1, 2, 3, 3], [4, 5, 5, 6], [7, 7, 8, 9]]
+    assert read == set(rig.inbox.iterdir())
 
 
 def test_batches_grow_in_number_with_the_input(spark):
