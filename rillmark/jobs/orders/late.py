@@ -5,14 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillmark.functions.conditions import present
 from rillmark.functions.times import SECOND_MS, bucket_end, day_label
 from rillmark.jobs.folders import ArchiveRun
 from rillmark.jobs.orders.windows import ORDER_WINDOWS, ORDERS, timed
-from rillmark.operators.lateness import CLOCK, EventWindows, with_event_clock
+from rillmark.operators.event_clock import CLOCK, with_deadline_clock, with_event_clock
+from rillmark.operators.lateness import EventWindows
 from rillmark.operators.measures import Measures, count, total
 from rillmark.operators.unions import stack, stack_labelled
 from rillmark.operators.windows import time_windows
@@ -84,11 +85,11 @@ def repaired_windows(table: KeyedTable) -> DataFrame:
 def delay_tradeoff(
     orders: DataFrame, delays_s: Sequence[int] = CANDIDATE_DELAYS_S, size_ms: int = ORDER_WINDOWS.size_ms
 ) -> DataFrame:
-    """The orders and money that each candidate delay would drop, all measured in one pass."""
-    clocked = with_event_clock(timed(orders).select("seq", "money", "event_time"), "event_time")
+    """The orders and money that each candidate delay would drop."""
+    clocked = with_deadline_clock(timed(orders), "event_time", size_ms, [delay_s * SECOND_MS for delay_s in delays_s])
     overdue_ms = F.col(CLOCK) - bucket_end(F.col("event_time"), size_ms)
 
-    def outcome(delay_s: int):
+    def outcome(delay_s: int) -> Column:
         dropped = overdue_ms >= delay_s * SECOND_MS
         return F.struct(
             F.lit(delay_s).alias("delay_s"),

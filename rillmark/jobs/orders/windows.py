@@ -14,7 +14,7 @@ from rillmark.functions.conditions import present
 from rillmark.functions.times import MINUTE_MS, SECOND_MS, clock_label
 from rillmark.jobs.folders import ArchiveRun
 from rillmark.operators.lateness import EventWindows
-from rillmark.operators.measures import count, largest, members, smallest, total
+from rillmark.operators.measures import count, total
 from rillmark.operators.user_code import process_windows
 from rillmark.operators.windows import sessions
 from rillmark.sinks import Sink
@@ -22,10 +22,16 @@ from rillmark.sinks.routing import Shaped
 from rillmark.sources.tables import read_table
 from rillmark.streaming.event_windows import start_closing_windows
 from rillmark.streaming.runs import Run, StreamJob
+from rillmark.streaming.window_queries import start_window_query, start_window_rows
 
 ORDERS = "shop_orders"
 ORDER_WINDOWS = EventWindows("event_time", size_ms=5 * SECOND_MS, delay_ms=3 * SECOND_MS)
 STATS_WINDOWS = replace(ORDER_WINDOWS, delay_ms=2 * SECOND_MS)
+WINDOW_STATS = """
+SELECT user_id, window.start AS window_start, count(*) AS order_count, max(money) AS max_money, min(money) AS min_money
+FROM timed_orders
+GROUP BY user_id, window(event_ts, '{size_ms} milliseconds')
+"""
 
 
 def timed(orders: DataFrame) -> DataFrame:
@@ -41,26 +47,19 @@ def start_window_members(
     orders: DataFrame, sink: Sink, run: Run, *, windows: EventWindows = ORDER_WINDOWS
 ) -> StreamJob:
     """Append the ``event_times`` that went into each user's window, in order of arrival."""
-    labels = F.transform(F.sort_array("members"), lambda member: clock_label(member["event_time"]))
-    labelled = Shaped(lambda closed: closed.withColumn("event_times", labels), sink)
-    gathered = {"members": members(F.struct("seq", "event_time"))}
-    return start_closing_windows(timed(orders), ["user_id"], gathered, windows, labelled, run)
+    members = F.sort_array(F.collect_list(F.struct("seq", clock_label(F.col("event_time")).alias("label"))))
 
+    def listed(closed: DataFrame) -> DataFrame:
+        return closed.groupBy("user_id", "window_start", "window_end").agg(members["label"].alias("event_times"))
 
-def register_order_table(orders: DataFrame, name: str) -> None:
-    """Make timed orders available to SQL under a name, with the timestamp column ``event_ts``."""
-    timed(orders).withColumn("event_ts", F.timestamp_millis("event_time")).createOrReplaceTempView(name)
+    return start_window_rows(timed(orders).select("seq", "user_id", "event_time"), windows, Shaped(listed, sink), run)
 
 
-def start_window_stats(
-    spark: SparkSession, table: str, sink: Sink, run: Run, *, windows: EventWindows = STATS_WINDOWS
-) -> StreamJob:
-    """Append each user's order count and extreme values for a window of a registered order table."""
-    orders = spark.sql(
-        "SELECT seq, user_id, money, unix_millis(event_ts) AS event_time FROM IDENTIFIER(:name)", {"name": table}
-    )
-    stats = {"order_count": count(), "max_money": largest(F.col("money")), "min_money": smallest(F.col("money"))}
-    return start_closing_windows(orders, ["user_id"], stats, windows, sink, run)
+def start_window_stats(orders: DataFrame, sink: Sink, run: Run, *, windows: EventWindows = STATS_WINDOWS) -> StreamJob:
+    """Register the orders as the table ``timed_orders``, and append ``WINDOW_STATS`` for each closed window."""
+    timed(orders).withColumn("event_ts", F.timestamp_millis("event_time")).createOrReplaceTempView("timed_orders")
+    query = WINDOW_STATS.format(size_ms=windows.size_ms)
+    return start_window_query(orders.sparkSession, "timed_orders", query, windows, sink, run)
 
 
 def median_money(user: tuple, window: tuple[int, int], rows: Iterator[tuple]) -> Iterator[tuple[int, float]]:
@@ -96,12 +95,7 @@ def order_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     stats = work.append_table(
         "stats", "user_id bigint, window_start timestamp, order_count bigint, max_money int, min_money int"
     )
-
-    def start(orders: DataFrame, run: Run) -> StreamJob:
-        register_order_table(orders, "timed_orders")
-        return start_window_stats(spark, "timed_orders", stats, run)
-
-    work.replay(ORDERS, ["user_id", "money", "event_time"], start)
+    work.replay(ORDERS, ["user_id", "money", "event_time"], start_window_stats, stats)
     return stats.read()
 
 

@@ -19,7 +19,7 @@ from rillmark.sinks import Sink
 from rillmark.streaming.aggregates import start_watermarked_windows
 from rillmark.streaming.running import start_count_windows
 from rillmark.streaming.runs import Run, StreamJob, start_stream
-from rillmark.streaming.wall_clock import PROCESSED_AT, start_wall_clock_windows, wait_for_silence
+from rillmark.streaming.wall_clock import PROCESSED_AT, start_wall_clock_windows, wait_for_windows
 
 # A kind of window is a function of the timestamp column that it runs on.
 WindowKind = Callable[[str], Column]
@@ -57,7 +57,7 @@ def start_live_windows(
         start_wall_clock_windows(readings, ["sensor_id"], kinds[kind](PROCESSED_AT), _traffic(), sink, run.part(kind))
         for kind, sink in sinks.items()
     ]
-    return sum(jobs, StreamJob([]))
+    return sum(jobs, StreamJob())
 
 
 def start_reading_windows(
@@ -119,5 +119,5 @@ def traffic_wall_clock_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     work = ArchiveRun(spark, data_dir, "traffic-live")
     closed = {kind: work.append_table(kind, WINDOW_SCHEMA) for kind in WINDOW_KINDS}
     with start_live_windows(work.stream(LINES), closed, Run(work.run.checkpoint, interval="1 second")) as job:
-        wait_for_silence(job, LONGEST_WINDOW_MS)
+        wait_for_windows(job, LONGEST_WINDOW_MS)
     return stack_labelled("kind", {kind: table.read() for kind, table in closed.items()})

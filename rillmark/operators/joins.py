@@ -25,12 +25,11 @@ def join_lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner")
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
-    tasks = parallelism(rows.sparkSession)
     if rows.isStreaming:
-        salts = F.lit(min(tasks, STREAM_SALTS))
+        salts = F.lit(min(parallelism(rows.sparkSession), STREAM_SALTS))
     else:
         table = table.withColumn(key, F.col(key).try_cast(rows.schema[key].dataType))
-        salts = F.when(HotKeys.measure(rows, [key]).match, tasks).otherwise(1)
+        salts = HotKeys.measure(rows, [key]).weight
     # The partition spreads rows that are identical, and unlike a random number it survives a retry.
     salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -15,11 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillmark.functions.times import bucket_end
-from rillmark.operators.measures import Measures, contributions, largest, merge_partials
-from rillmark.operators.running import running
-from rillmark.plans.spans import Spans
+from rillmark.operators.event_clock import CLOCK
+from rillmark.operators.measures import Measures, contributions, merge_partials
 
-CLOCK = "clock_ms"
 WINDOW_END = "window_end_ms"
 STATUS = "status"
 ON_TIME, LATE, TOO_LATE = "on_time", "late", "too_late"
@@ -49,6 +47,16 @@ class EventWindows:
     def step_ms(self) -> int:
         return self.size_ms if self.slide_ms is None else self.slide_ms
 
+    @property
+    def deadlines_ms(self) -> list[int]:
+        """How long after the end of a row's step each of its windows closes or expires."""
+        closings = range(self.delay_ms, self.delay_ms + self.size_ms, self.step_ms)
+        return sorted({*closings, *(closing + self.lateness_ms for closing in closings)})
+
+    def require_final(self) -> None:
+        if self.lateness_ms:
+            raise ValueError("windows that are emitted once can't take corrections")
+
     def closed_at(self, clock: Column | int | None) -> Column:
         """Whether a row's window has closed at this reading of the clock; never before the first."""
         return (F.col(WINDOW_END) + self.delay_ms <= clock).eqNullSafe(True)
@@ -65,14 +73,6 @@ class EventWindows:
         )
 
 
-def with_event_clock(
-    rows: DataFrame, time: str, *, order: str = "seq", spans: Spans | None = None, start: int | None = None
-) -> DataFrame:
-    """Add ``clock_ms``: the greatest ``time`` of this row, all earlier rows and ``start``."""
-    clocked = running(rows, [], [order], {CLOCK: largest(F.col(time))}, spans=spans)
-    return clocked if start is None else clocked.withColumn(CLOCK, F.greatest(CLOCK, F.lit(start)))
-
-
 def classify(clocked: DataFrame, windows: EventWindows) -> DataFrame:
     """Add each row's tumbling window and its ``status``: on time, late or too late."""
     if windows.step_ms != windows.size_ms:

@@ -52,11 +52,6 @@ def row_with_smallest(value: str, order: str, *fields: str) -> Measure:
     return Measure(F.struct(value, order, *fields), F.min)
 
 
-def members(value: Column) -> Measure:
-    """All values as an unordered list. Unlike the other measures, it grows with its group."""
-    return Measure(F.array(value), lambda name: F.flatten(F.collect_list(name)))
-
-
 def contributions(rows: DataFrame, keys: Sequence[str | Column], measures: Measures) -> DataFrame:
     """Each row as a partial result of its own."""
     return rows.select(*keys, *[measure.value.alias(name) for name, measure in measures.items()])

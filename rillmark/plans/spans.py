@@ -54,9 +54,9 @@ def range_number(value: Column, bounds: Sequence[int]) -> Column:
 class HotKeys:
     """The keys that would fill a good part of a task on their own: at most four per task.
 
-    They are known by their hashes. Being hot only changes how a key's work is spread, never its
-    result, so neither a collision nor an unlucky sample can do harm. Without ``keys``, the whole
-    table is one hot key.
+    They are known by their ascending ``hashes``, each repeated in proportion to its rows. Being hot
+    only changes how a key's work is spread, never its result, so neither a collision nor an unlucky
+    sample can do harm. Without ``keys``, the whole table is one hot key.
     """
 
     keys: tuple[str, ...] = ()
@@ -70,7 +70,7 @@ class HotKeys:
     @classmethod
     def among(cls, keys: Sequence[str], hash_cut_points: Sequence[int]) -> HotKeys:
         # A key whose hash is two neighbouring cut points owns all the rows between them.
-        return cls(tuple(keys), tuple(sorted({low for low, high in pairwise(hash_cut_points) if low == high})))
+        return cls(tuple(keys), tuple(low for low, high in pairwise(hash_cut_points) if low == high))
 
     @property
     def exist(self) -> bool:
@@ -78,7 +78,14 @@ class HotKeys:
 
     @property
     def match(self) -> Column:
-        return F.hash(*self.keys).isin(list(self.hashes)) if self.keys else F.lit(True)
+        return F.hash(*self.keys).isin(sorted(set(self.hashes))) if self.keys else F.lit(True)
+
+    @property
+    def weight(self) -> Column:
+        """Into how many parts a row's key must be split for each to be as small as an ordinary key."""
+        own = F.hash(*self.keys).cast("bigint")
+        repeats = range_number(own + 1, self.hashes) - range_number(own, self.hashes)
+        return F.when(self.match, repeats + 1).otherwise(1)
 
 
 @dataclass(frozen=True)

@@ -19,15 +19,13 @@ from rillmark.plans.sizing import parallelism
 from rillmark.sinks.tables import KeyedTable
 
 ENTRY_SCHEMA = "structure string, store_key string, member string, value string"
-STRING, HASH, LIST, SET, SORTED_SET, HYPERLOGLOG, CHANNEL = (
-    "string",
-    "hash",
-    "list",
-    "set",
-    "sorted_set",
-    "hyperloglog",
-    "channel",
-)
+STRING = "string"
+HASH = "hash"
+LIST = "list"
+SET = "set"
+SORTED_SET = "sorted_set"
+HYPERLOGLOG = "hyperloglog"
+CHANNEL = "channel"
 
 
 def _entries(rows: DataFrame, structure: str, key: Column, member: Column | None, value: Column | None) -> DataFrame:

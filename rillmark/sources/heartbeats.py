@@ -3,8 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming.listener import StreamingQueryProgress
+
+# How Spark names this source in plans and progress reports.
+SOURCE_NAME = "RatePerMicroBatch"
 
 
 def heartbeats(spark: SparkSession) -> DataFrame:
     """One row without columns in every micro-batch."""
     return spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load().select()
+
+
+def has_heartbeats(stream: DataFrame) -> bool:
+    return SOURCE_NAME in stream._jdf.queryExecution().analyzed().toString()
+
+
+def is_idle(batch: StreamingQueryProgress) -> bool:
+    """Whether a completed batch brought nothing but its heartbeat."""
+    return all(source.startOffset == source.endOffset or SOURCE_NAME in source.description for source in batch.sources)

@@ -20,6 +20,8 @@ MIN_BATCHES_SETTING = "spark.rillmark.replay.minBatches"
 TASK_BYTES_SETTING = "spark.rillmark.replay.bytesPerTask"
 # How far a slice made of whole files may exceed an even share of the table.
 SLICE_TOLERANCE = 1.5
+# Small row groups let all tasks share the reading of a slice that only a few of them wrote.
+COPY_ROW_GROUP_BYTES = 4 * 2**20
 
 
 def batch_count(spark: SparkSession, stored_bytes: int) -> int:
@@ -93,7 +95,8 @@ def _deliver_copy(rows: DataFrame, slice_number: Column) -> Iterator[DataFrame]:
     copy = work_root(rows.sparkSession).new_child("replay")
     staged, delivered = copy / "staged", copy / "delivered"
     try:
-        rows.withColumn("slice", slice_number).write.partitionBy("slice").parquet(staged.path)
+        writer = rows.withColumn("slice", slice_number).write.option("parquet.block.size", COPY_ROW_GROUP_BYTES)
+        writer.partitionBy("slice").parquet(staged.path)
         delivered.make_folder()
         stream = stream_folder(rows.sparkSession, delivered.path, rows.schema)
         numbers = sorted(int(name.removeprefix("slice=")) for name in staged.children())

@@ -10,8 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rillmark.operators.event_clock import CLOCK
 from rillmark.operators.lateness import (
-    CLOCK,
     LATE,
     ON_TIME,
     STATUS,
@@ -44,13 +44,12 @@ def start_closing_windows(
     rejects: Sink | None = None,
 ) -> StreamJob:
     """Append each window to ``sink`` once, when it closes. Rows that come after that are dropped."""
-    if windows.lateness_ms:
-        raise ValueError("windows that are emitted once can't take corrections")
+    windows.require_final()
     still_open = SnapshotTable(rows.sparkSession, run.state_path("open_windows"))
 
     def step(batch: OrderedBatch) -> None:
-        partials = stack(open_window_partials(batch.with_clock(), keys, measures, windows), still_open.before(batch.id))
-        closed = windows.closed_at(batch.after.clock)
+        added = open_window_partials(batch.with_clock(windows), keys, measures, windows)
+        partials, closed = stack(added, still_open.before(batch.id)), windows.closed_at(batch.after.clock)
         with cached(merge_partials(partials, [*keys, WINDOW_END], measures)) as results:
             batch.write((sink, windows.with_bounds(results.where(closed))), (still_open, results.where(~closed)))
 
@@ -87,14 +86,14 @@ def start_correcting_windows(
 
     def step(batch: OrderedBatch) -> None:
         closed, expired = windows.closed_at(batch.after.clock), windows.expired_at(batch.after.clock)
-        with cached(classify(batch.with_clock(), windows)) as classified:
-            counted = contributions(classified.where(F.col(STATUS) != TOO_LATE), grouping, tracked)
-            with cached(merge_partials(stack(counted, correctable.before(batch.id)), grouping, tracked)) as state:
-                batch.write(
-                    (results, unpublished(state.where(closed))),
-                    (too_late, _too_late(classified)),
-                    (correctable, state.where(~expired).withColumn(UNPUBLISHED, ~closed)),
-                )
+        classified = classify(batch.with_clock(windows), windows)
+        counted = contributions(classified.where(F.col(STATUS) != TOO_LATE), grouping, tracked)
+        with cached(merge_partials(stack(counted, correctable.before(batch.id)), grouping, tracked)) as state:
+            batch.write(
+                (results, unpublished(state.where(closed))),
+                (too_late, _too_late(classified)),
+                (correctable, state.where(~expired).withColumn(UNPUBLISHED, ~closed)),
+            )
 
     def close(batch_id: int) -> None:
         results.write(unpublished(correctable.before(batch_id)), batch_id)
@@ -106,7 +105,7 @@ def start_diverting(rows: DataFrame, windows: EventWindows, too_late: Sink, run:
     """Append the rows that come after their window's allowed lateness to ``too_late``."""
 
     def step(batch: OrderedBatch) -> None:
-        too_late.write(_too_late(classify(batch.with_clock(), windows)), batch.id)
+        too_late.write(_too_late(classify(batch.with_clock(windows), windows)), batch.id)
 
     return start_ordered(rows, step, run, time=windows.time)
 
@@ -134,7 +133,7 @@ def start_window_firings(
 
     def step(batch: OrderedBatch) -> None:
         closed, expired = windows.closed_at(batch.after.clock), windows.expired_at(batch.after.clock)
-        with cached(classify(batch.with_clock(), windows)) as classified:
+        with cached(classify(batch.with_clock(windows), windows)) as classified:
             on_time, late = (classified.where(F.col(STATUS) == status) for status in (ON_TIME, LATE))
             # The clock never goes back, so all of a window's on-time rows come before its late ones.
             earlier = stack(contributions(on_time, grouping, tracked), correctable.before(batch.id))

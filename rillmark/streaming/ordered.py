@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from rillmark.functions.conditions import present
 from rillmark.operators import decoding
+from rillmark.operators.event_clock import with_deadline_clock
 from rillmark.operators.joins import sharing_keys
-from rillmark.operators.lateness import with_event_clock
+from rillmark.operators.lateness import EventWindows
 from rillmark.operators.unions import stack
 from rillmark.plans.spans import Spans
 from rillmark.session import cached, in_parallel
@@ -31,6 +32,10 @@ from rillmark.streaming.runs import Run, StreamJob, start_stream
 NARROW_STATE_RATIO = 4
 
 
+def _greatest(*values: int | None) -> int | None:
+    return max((value for value in values if value is not None), default=None)
+
+
 @dataclass(frozen=True)
 class Progress:
     """How far a stream has come: its valid rows, its last position and its event clock."""
@@ -40,8 +45,7 @@ class Progress:
     clock: int | None = None
 
     def after(self, profile: Row) -> Progress:
-        position = max({self.position, profile.last} - {None}, default=None)
-        clock = max({self.clock, profile.clock} - {None}, default=None)
+        position, clock = _greatest(self.position, profile.last), _greatest(self.clock, profile.clock)
         return Progress(self.rows + profile.valid, position, clock)
 
 
@@ -53,7 +57,7 @@ class OrderedBatch:
     rows: DataFrame
     order: str
     keys: Sequence[str]
-    time: str | None
+    first_time: int | None
     before: Progress
     after: Progress
 
@@ -66,10 +70,12 @@ class OrderedBatch:
         """How to cut this batch's hot keys."""
         return Spans.measure(self.rows, self.keys, self.order, self.row_count)
 
-    def with_clock(self) -> DataFrame:
-        """The rows with the event clock as it stood after each of them."""
-        spans = Spans.measure(self.rows, [], self.order, self.row_count)
-        return with_event_clock(self.rows, self.time, order=self.order, spans=spans, start=self.before.clock)
+    def with_clock(self, windows: EventWindows) -> DataFrame:
+        """The rows with the event clock after each of them, as exactly as the windows need it."""
+        clock_range = _greatest(self.before.clock, self.first_time), self.after.clock
+        return with_deadline_clock(
+            self.rows, windows.time, windows.step_ms, windows.deadlines_ms, order=self.order, clock_range=clock_range
+        )
 
     def relevant(self, state: DataFrame | None, keys: Sequence[str]) -> DataFrame | None:
         """Carried state, without keys that the batch lacks if leaving them out is worth a join."""
@@ -103,12 +109,14 @@ def start_ordered(
     spark, decoded = rows.sparkSession, decoding.VERDICT in rows.columns
     progress_file = SharedPath(spark, run.state_path("progress.json"))
     is_valid = F.col(decoding.VERDICT) == decoding.OK if decoded else present(order)
+    event_time = F.col(time) if time else F.lit(None).cast("bigint")
     figures = [
         F.count(order).alias("rows"),
         F.count_if(is_valid).alias("valid"),
         F.min(order).alias("first"),
         F.max(order).alias("last"),
-        (F.max(time) if time else F.lit(None)).alias("clock"),
+        F.min_by(event_time, F.when(is_valid, F.col(order))).alias("first_time"),
+        F.max(event_time).alias("clock"),
     ]
     if time and run.clock_lag_ms is not None:
         # A heartbeat has a time but no position, so it moves the clock without counting as a row.
@@ -121,7 +129,7 @@ def start_ordered(
             if profile.rows and before.position is not None and profile.first < before.position:
                 raise ValueError(f"{order} {profile.first} arrived after {before.position}: the input is out of order")
             valid_rows = decoding.accepted(batch_rows) if decoded else batch_rows.where(is_valid)
-            batch = OrderedBatch(batch_id, valid_rows, order, keys, time, before, before.after(profile))
+            batch = OrderedBatch(batch_id, valid_rows, order, keys, profile.first_time, before, before.after(profile))
             actions = [partial(step, batch)]
             if rejects and profile.valid < profile.rows:
                 actions.append(partial(rejects.write, decoding.rejected(batch_rows), batch_id))

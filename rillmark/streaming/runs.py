@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 import threading
+import traceback
 from collections.abc import Callable, Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass, field, replace
+from datetime import UTC, datetime
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from rillmark.plans.sizing import parallelism
 from rillmark.session import using_settings
+from rillmark.sources.heartbeats import has_heartbeats, is_idle
 from rillmark.storage import SharedPath
 
 ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
@@ -70,17 +76,76 @@ class Run:
         return max((int(name) for name in commits if name.isdigit()), default=-1) + 1
 
 
+class BatchWriter:
+    """One running query, which hands each micro-batch to a function."""
+
+    def __init__(self, rows: DataFrame, write: Callable[[DataFrame, int], None], run: Run, mode: str):
+        spark = self._spark = rows.sparkSession
+        self._write, self._run, self._has_heartbeats = write, run, has_heartbeats(rows)
+        self._batch_settings = {ADAPTIVE_SETTING: spark.conf.get(ADAPTIVE_SETTING)}
+        self._admitting, self._stopping, self._admitted = threading.Lock(), False, -1
+        writer = rows.writeStream.outputMode(mode).foreachBatch(self._write_batch)
+        writer = writer.trigger(processingTime=run.interval) if run.interval else writer.trigger(availableNow=True)
+        # A query copies the session's settings when it starts, so they are changed for that moment only.
+        with _STARTING, using_settings(spark, _query_settings(spark, run)):
+            self.query: StreamingQuery = writer.start(checkpointLocation=run.query_checkpoint)
+
+    def catch_up(self) -> None:
+        if not self._run.interval:
+            self.query.awaitTermination()
+        elif self._has_heartbeats:
+            # Such a query is never idle. It has caught up when a later batch holds only its heartbeat.
+            asked = datetime.now(UTC)
+            self.wait_until(lambda batch: datetime.fromisoformat(batch.timestamp) > asked and is_idle(batch))
+        else:
+            # Twice, because the first call can be answered by a look at the source from just before it.
+            self.query.processAllAvailable()
+            self.query.processAllAvailable()
+
+    def wait_until(self, holds: Callable[[StreamingQueryProgress], bool]) -> None:
+        """Block until the latest completed batch meets a condition or the query ends; raise if it failed."""
+        while not ((batch := self.query.lastProgress) and holds(batch)) and not self.query.awaitTermination(0.05):
+            continue
+
+    def stop(self) -> None:
+        """Stop between two batches, so that no write is cut off."""
+        with self._admitting:
+            self._stopping = True
+        while self.query.isActive and self._run.next_batch_id(self._spark) <= self._admitted:
+            self.query.awaitTermination(0.02)
+        if self.query.isActive:
+            self.query.stop()
+
+    def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with self._admitting:
+            if not self._stopping:
+                self._admitted = batch_id
+        if self._admitted != batch_id:
+            _hold_until_stopped(batch.sparkSession)
+        # Spark turns adaptive execution off for stateful queries, but what follows is plain batch work.
+        with using_settings(batch.sparkSession, self._batch_settings):
+            self._write(batch, batch_id)
+
+
+def _hold_until_stopped(spark: SparkSession) -> None:
+    """Wait on the query's thread for the interrupt that stops it. The batch runs when the job is resumed."""
+    try:
+        spark._jvm.Thread.currentThread().join()
+    except Py4JJavaError as interrupt:
+        # Spark tells a stop from a failure by this text, and overflows its stack on a full Java trace.
+        summary = "".join(traceback.format_exception_only(interrupt)).splitlines()[:2]
+        raise InterruptedError(" ".join(summary)) from None
+
+
 @dataclass
 class StreamJob:
     """One or more running queries. Used as a context manager, it is stopped on the way out."""
 
-    queries: list[StreamingQuery]
+    writers: list[BatchWriter] = field(default_factory=list)
     closers: list[Callable[[], None]] = field(default_factory=list)
-    stops_by_itself: bool = True
 
     def __add__(self, other: StreamJob) -> StreamJob:
-        both_stop = self.stops_by_itself and other.stops_by_itself
-        return StreamJob(self.queries + other.queries, self.closers + other.closers, both_stop)
+        return StreamJob(self.writers + other.writers, self.closers + other.closers)
 
     def __enter__(self) -> StreamJob:
         return self
@@ -88,13 +153,15 @@ class StreamJob:
     def __exit__(self, *failure) -> None:
         self.stop()
 
+    @property
+    def queries(self) -> list[StreamingQuery]:
+        """Spark's handles, for monitoring."""
+        return [writer.query for writer in self.writers]
+
     def catch_up(self) -> None:
         """Block until the input that is there has been processed."""
-        if self.stops_by_itself:
-            self.wait()
-        else:
-            for query in self.queries:
-                query.processAllAvailable()
+        for writer in self.writers:
+            writer.catch_up()
 
     def wait(self) -> None:
         """Block until the job ends. If one of its queries fails, stop the others and raise."""
@@ -103,9 +170,10 @@ class StreamJob:
                 continue
 
     def stop(self) -> None:
-        """Stop and keep the saved state, so that the job can be resumed."""
-        for query in self.queries:
-            query.stop()
+        """Let batches that are under way complete, then stop and keep the saved state."""
+        with ExitStack() as stopping:
+            for writer in self.writers:
+                stopping.callback(writer.stop)
 
     def finish(self) -> None:
         """Declare the input ended: process the rest, stop, and emit whatever was still waiting to close."""
@@ -125,36 +193,27 @@ def start_stream(
 ) -> StreamJob:
     """Start a query that hands each micro-batch and its id to ``write``.
 
-    ``close`` is called by ``StreamJob.finish`` with the next batch id. That uses the id up, so a job
-    that has been finished this way refuses to start again.
+    ``close`` is called by ``StreamJob.finish`` with the next batch id. That uses the id up, so from
+    then on the job refuses new input. It can still be started and finished again, which completes a
+    finish that was interrupted.
     """
-    spark = rows.sparkSession
-    ended = SharedPath(spark, f"{run.checkpoint}/input-ended")
-    if close and ended.exists():
-        raise RuntimeError(f"the job at {run.checkpoint} has been finished; give it a new checkpoint")
-
-    batch_settings = {ADAPTIVE_SETTING: spark.conf.get(ADAPTIVE_SETTING)}
+    if close is None:
+        return StreamJob([BatchWriter(rows, write, run, mode)])
+    ended = SharedPath(rows.sparkSession, f"{run.checkpoint}/input-ended")
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # Spark turns adaptive execution off for stateful queries, but what follows is plain batch work.
-        with using_settings(batch.sparkSession, batch_settings):
-            write(batch, batch_id)
+    def refuse(batch: DataFrame, batch_id: int) -> None:
+        raise RuntimeError(f"the job at {run.checkpoint} has been finished; give it a new checkpoint")
 
     def finish() -> None:
         ended.write_text("")
-        if batch_id := run.next_batch_id(spark):
+        if batch_id := run.next_batch_id(rows.sparkSession):
             close(batch_id)
 
-    writer = rows.writeStream.outputMode(mode).foreachBatch(write_batch)
-    writer = writer.trigger(processingTime=run.interval) if run.interval else writer.trigger(availableNow=True)
-    # A query copies the session's settings when it starts, so they are changed for that moment only.
-    with _STARTING, using_settings(spark, _query_settings(spark, run, on_local_disk=ended.is_local)):
-        query = writer.start(checkpointLocation=run.query_checkpoint)
-    return StreamJob([query], [finish] if close else [], stops_by_itself=not run.interval)
+    return StreamJob([BatchWriter(rows, refuse if ended.exists() else write, run, mode)], [finish])
 
 
-def _query_settings(spark: SparkSession, run: Run, on_local_disk: bool) -> dict[str, str]:
+def _query_settings(spark: SparkSession, run: Run) -> dict[str, str]:
     defaults = {"spark.sql.shuffle.partitions": str(parallelism(spark)), **STREAM_DEFAULTS}
-    if on_local_disk:
+    if SharedPath(spark, run.checkpoint).is_local:
         defaults.update(LOCAL_DISK_DEFAULTS)
     return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None} | dict(run.settings)

@@ -7,7 +7,7 @@ as long as the input is silent. Heartbeats keep the watermark moving.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,18 +38,9 @@ def start_wall_clock_windows(
     )
 
 
-def wait_for_silence(job: StreamJob, silence_ms: int) -> None:
-    """Block until the job's input has been silent for so long, which closes all windows up to that length."""
-    silent_since: dict[str, datetime] = {}
-    pending = list(job.queries)
-    while pending:
-        for query in list(pending):
-            if query.awaitTermination(0.05):
-                raise RuntimeError("the job was stopped before its windows had closed")
-            progress = query.lastProgress
-            if progress is None or progress.sources[0].numInputRows:
-                silent_since.pop(query.id, None)
-                continue
-            since = silent_since.setdefault(query.id, datetime.fromisoformat(progress.timestamp))
-            if datetime.fromisoformat(progress.eventTime["watermark"]) >= since + timedelta(milliseconds=silence_ms):
-                pending.remove(query)
+def wait_for_windows(job: StreamJob, longest_ms: int) -> None:
+    """Block until the input that is there has been read and all its windows up to this length have closed."""
+    job.catch_up()
+    closed_by = datetime.now(UTC) + timedelta(milliseconds=longest_ms)
+    for writer in job.writers:
+        writer.wait_until(lambda batch: datetime.fromisoformat(batch.eventTime["watermark"]) >= closed_by)

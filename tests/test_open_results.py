@@ -23,7 +23,7 @@ from rillmark.jobs.traffic import forecast, windows
 from rillmark.jobs.traffic import sql as traffic_sql
 from rillmark.sources.tables import SCHEMAS, read_table
 from rillmark.streaming.runs import Run
-from rillmark.streaming.wall_clock import wait_for_silence
+from rillmark.streaming.wall_clock import wait_for_windows
 from tests.comparing import as_bag, assert_matches_sql, run_sql
 
 
@@ -163,7 +163,7 @@ def test_wall_clock_windows_close_while_the_input_is_silent(rig):
     with windows.start_live_windows(rig.stream("raw_line string"), closed, run, kinds=kinds) as job:
         for lines in (["s,1", "s,2", "junk"], ["s,40"]):
             rig.deliver("raw_line string", [(line,) for line in lines])
-            wait_for_silence(job, 2_000)
+            wait_for_windows(job, 2_000)
     assert sorted(row.vehicles for row in closed["session"].read().collect()) == [3, 40]
     assert sorted(row.vehicles for row in closed["sliding"].read().collect()) == [3, 3, 40, 40]
 

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from rillmark.jobs.orders.running import FLOORED_TOTAL, RUNNING_TOTAL
 from rillmark.operators.changelog import apply_retractions, encode_changes
+from rillmark.operators.event_clock import with_deadline_clock, with_event_clock
 from rillmark.operators.folds import Fold, running_fold
-from rillmark.operators.lateness import EventWindows, classify, with_event_clock
+from rillmark.operators.lateness import EventWindows, classify
 from rillmark.operators.measures import count, row_with_largest, total
 from rillmark.operators.running import running
 from rillmark.operators.timers import fire_timers
@@ -112,6 +113,21 @@ def test_timers_fire_at_the_first_row_that_makes_them_due(spark, rows, clock_bef
     assert dict(fired.select("seq", "fired_seq").collect()) == expected
 
 
+@given(
+    rows=keyed_rows(),
+    step=st.integers(1, 8),
+    deadlines=st.lists(st.integers(0, 12), min_size=1, max_size=4),
+    leap=st.sampled_from([0, 0, 10**15]),
+)
+def test_the_deadline_clock_agrees_with_the_exact_one_even_after_a_leap(spark, rows, step, deadlines, leap):
+    times = [2 * number + value // 2 + leap * (number == 15) for number, (_, _, value) in enumerate(rows)]
+    table = shuffled(spark, [(seq, None, time) for seq, time in enumerate(times)])
+    coarse = dict(with_deadline_clock(table, "value", step, deadlines).select("seq", "clock_ms").collect())
+    for seq, (time, exact) in enumerate(zip(times, accumulate(times, max))):
+        moments = [(time // step + 1) * step + deadline for deadline in deadlines]
+        assert [coarse[seq] >= moment for moment in moments] == [exact >= moment for moment in moments]
+
+
 def test_rows_are_late_from_the_very_millisecond(spark):
     arrivals = [(1_000, "on_time"), (7_999, "on_time"), (4_999, "on_time"), (8_000, "on_time"), (0, "late")]
     arrivals += [(12_999, "on_time"), (2_000, "late"), (13_000, "on_time"), (3_000, "too_late"), (5_000, "late")]

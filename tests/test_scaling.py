@@ -12,9 +12,9 @@ from rillmark.jobs.sales import daily
 from rillmark.jobs.students import lookups
 from rillmark.jobs.topics import load
 from rillmark.jobs.traffic import readings
+from rillmark.operators.event_clock import with_event_clock
 from rillmark.operators.folds import running_fold
 from rillmark.operators.joins import join_lookup
-from rillmark.operators.lateness import with_event_clock
 from rillmark.operators.measures import count
 from rillmark.operators.running import running
 from rillmark.plans.inspection import summarize_plan

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import threading
 import time
 from decimal import Decimal
 
@@ -20,9 +21,11 @@ from rillmark.jobs.words import changes, totals
 from rillmark.sinks.json_file import LatestJsonFile
 from rillmark.sinks.routing import Shaped
 from rillmark.sinks.tables import SnapshotTable
+from rillmark.sources.heartbeats import heartbeats
 from rillmark.sources.tables import SCHEMAS
 from rillmark.streaming.runs import Run, start_stream
 from rillmark.streaming.timers import start_timers
+from rillmark.streaming.window_queries import start_window_query
 from tests.small_tables import click
 from tests.streams import bag, rows_of
 
@@ -104,13 +107,30 @@ def test_a_window_is_emitted_when_it_closes_and_not_before(rig):
     assert sums.read().isEmpty()
     job = feed((3, "c", 7, 2, 4_999), (4, "d", 7, 30, 8_000), (5, "e", 7, 4, 0))
     assert rows_of(sums.read()) == bag((3,))
-    for _ in range(2):
-        job.finish()
+    job.finish()
+    windows.start_window_sums(rig.stream(late.ORDER_SCHEMA), sums, rig.run).finish()
     assert rows_of(sums.read()) == bag((3,), (50,))
-    with pytest.raises(RuntimeError, match="has been finished"):
+    with pytest.raises(StreamingQueryException, match="has been finished"):
         feed((6, "f", 7, 1, 9_000))
 
 
+def test_sql_sees_each_window_whole(spark, rig):
+    results = rig.append_table("results", "label string, values bigint")
+    query = """
+        WITH paid AS (SELECT * FROM live_orders WHERE money > 0)
+        SELECT '{' || unix_seconds(window_start) || '}' AS label, count(DISTINCT money) AS values
+        FROM paid GROUP BY window_start
+    """
+
+    def start(orders):
+        orders.createOrReplaceTempView("live_orders")
+        return start_window_query(spark, "live_orders", query, windows.ORDER_WINDOWS, results, rig.run)
+
+    batches = [[(1, "a", 7, 1, 0), (2, "b", 7, 2, 0)], [(3, "c", 7, 2, 0), (4, "d", 7, 5, 8_000), (5, "e", 7, 3, 0)]]
+    rig.feed(late.ORDER_SCHEMA, batches, start).finish()
+    assert rows_of(results.read()) == bag(("{0}", 2), ("{5}", 1))
+
+
 def test_late_orders_correct_their_window_until_they_need_a_backfill(rig):
     table = rig.keyed_table("sums", late.REPAIRABLE_SCHEMA, late.WINDOW_KEY)
     sums, diverted = Shaped(lambda rows: rows.to(table.schema), table), rig.append_table("late", late.ORDER_SCHEMA)
@@ -248,6 +268,36 @@ def test_input_that_goes_backwards_stops_an_ordered_job(rig):
     assert rows_of(counted.read()) == bag((5,))
 
 
+def test_stopping_lets_the_batch_under_way_complete(spark, rig):
+    copied, writing = rig.append_table("copy", LINE), threading.Event()
+
+    def write_slowly(lines, batch_id):
+        writing.set()
+        time.sleep(0.5)
+        copied.write(lines, batch_id)
+
+    rig.deliver(LINE, [(1, "a")])
+    with start_stream(rig.stream(LINE), write_slowly, Run(rig.run.checkpoint, "50 milliseconds")):
+        assert writing.wait(60)
+    assert rows_of(copied.read()) == bag((1, "a")) and rig.run.next_batch_id(spark) == 1
+
+
+def test_a_busy_job_stops_cleanly_and_resumes_with_the_next_batch(spark, rig):
+    written, run = [], Run(rig.run.checkpoint, "0 seconds")
+    for _ in range(5):
+        with start_stream(heartbeats(spark), lambda rows, batch_id: written.append(batch_id), run) as job:
+            job.catch_up()
+        assert job.queries[0].exception() is None
+    assert written == list(range(run.next_batch_id(spark)))
+
+
+def test_a_job_with_heartbeats_can_be_finished(rig):
+    sums, run = rig.append_table("sums", "money_sum bigint"), Run(rig.run.checkpoint, "1 second", clock_lag_ms=DAY_MS)
+    rig.deliver(late.ORDER_SCHEMA, [(1, "a", 7, 5, int(time.time() * 1000))])
+    windows.start_window_sums(rig.stream(late.ORDER_SCHEMA), sums, run).finish()
+    assert rows_of(sums.read()) == bag((5,))
+
+
 def test_a_job_leaves_the_session_as_it_was(spark, rig):
     before, counted = spark.conf.getAll, rig.append_table("counts", "seq bigint")
     rig.feed(LINE, [[(1, "a")]], lambda lines: changes.start_running_counts(lines, counted, rig.run))
