@@ -1,7 +1,8 @@
 """The command line: ``python -m rillmark <job> ...``, or the same through ``spark-submit``.
 
-A source is a folder of Parquet files, ``kafka://<servers>/<topic pattern>``, ``text:<folder>`` or
-``socket://<host>:<port>``. A streaming job writes its tables to folders under ``--output``.
+A source is a folder of Parquet files, ``kafka://<servers>/<pattern>``, ``topics:<folder>#<pattern>``,
+``text:<folder>`` or ``socket://<host>:<port>``. A streaming job writes its tables to folders under
+``--output``.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ from rillmark.sources.database import Database
 from rillmark.sources.replay import stream_folder
 from rillmark.sources.tables import SCHEMAS
 from rillmark.sources.text import read_lines, stream_lines, stream_socket_lines
-from rillmark.sources.topics import subscribe_kafka
+from rillmark.sources.topics import ALL_TOPICS, subscribe, subscribe_kafka
 from rillmark.streaming.runs import Run, StreamJob
 from rillmark.streaming.sequencing import start_sequencing
 
@@ -54,6 +55,9 @@ class Launch(JobFolder):
         if scheme == "socket":
             host, _, port = address.removeprefix("//").rpartition(":")
             return stream_socket_lines(self.spark, host, int(port))
+        if scheme == "topics":
+            root, _, pattern = address.partition("#")
+            return subscribe(self.spark, root, self.run.checkpoint, pattern or ALL_TOPICS, self.options.start)
         if scheme == "text":
             return stream_lines(self.spark, address).withColumn("arrival_ts", F.current_timestamp())
         return stream_folder(self.spark, self.options.source, schema)
@@ -240,7 +244,7 @@ def build_parser() -> argparse.ArgumentParser:
         stream.add_argument("--checkpoint", required=True, help="shared folder from which the job resumes")
         stream.add_argument("--interval", help="run until stopped, with a batch this often, such as '10 seconds'")
         stream.add_argument("--clock-lag-ms", type=int, help="keep the event clock this close to the wall clock")
-        stream.add_argument("--start", default="earliest", choices=["earliest", "latest"], help="for a Kafka source")
+        stream.add_argument("--start", default="earliest", choices=["earliest", "latest"], help="for topics")
         stream.add_argument("--finish", action="store_true", help="the input has ended: close all that is still open")
         for option, default in command.options.items():
             flag = f"--{option.replace('_', '-')}"

@@ -98,13 +98,15 @@ class SharedPath:
         Returns whether this call created the folder.
         """
         draft = self.parent.new_child("_draft")
-        write(draft.path)
-        if self.exists():
+        try:
+            write(draft.path)
+            if self.exists():
+                return False
+            draft.move_to(self)
+            self._made_in_this_run = True
+            return True
+        finally:
             draft.discard()
-            return False
-        draft.move_to(self)
-        self._made_in_this_run = True
-        return True
 
     def discard(self) -> None:
         """Remove a path that ``new_child`` or ``create_once`` has made. Any other is refused."""

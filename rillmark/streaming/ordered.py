@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rillmark.functions.conditions import present
@@ -49,6 +49,25 @@ class Progress:
         return Progress(self.rows + profile.valid, position, clock)
 
 
+class ProgressLog:
+    """The progress after each batch, as one small file per batch."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder = SharedPath(spark, path)
+        self._created: list[SharedPath] = []
+
+    def before(self, batch_id: int) -> Progress:
+        return Progress(**(self._folder / f"{batch_id - 1}.json").read_json()) if batch_id else Progress()
+
+    def record(self, batch_id: int, progress: Progress) -> None:
+        file = self._folder / f"{batch_id}.json"
+        if file.create_once(lambda draft: SharedPath(file.spark, draft).write_json(asdict(progress))):
+            self._created.append(file)
+        # The file before stays, since this batch is repeated if the job fails before its commit.
+        while len(self._created) > 2:
+            self._created.pop(0).discard()
+
+
 @dataclass(frozen=True)
 class OrderedBatch:
     """A micro-batch's valid rows, cached, with the progress on either side of it."""
@@ -107,7 +126,7 @@ def start_ordered(
     ones and the others go to ``rejects``.
     """
     spark, decoded = rows.sparkSession, decoding.VERDICT in rows.columns
-    progress_file = SharedPath(spark, run.state_path("progress.json"))
+    progress = ProgressLog(spark, run.state_path("progress"))
     is_valid = F.col(decoding.VERDICT) == decoding.OK if decoded else present(order)
     event_time = F.col(time) if time else F.lit(None).cast("bigint")
     figures = [
@@ -123,7 +142,7 @@ def start_ordered(
         rows = stack(rows, heartbeats(spark).withColumn(time, F.unix_millis(F.current_timestamp()) - run.clock_lag_ms))
 
     def write(batch_rows: DataFrame, batch_id: int) -> None:
-        before = Progress(**progress_file.read_json()[str(batch_id - 1)]) if batch_id else Progress()
+        before = progress.before(batch_id)
         with cached(batch_rows):
             profile = batch_rows.agg(*figures).first()
             if profile.rows and before.position is not None and profile.first < before.position:
@@ -134,7 +153,6 @@ def start_ordered(
             if rejects and profile.valid < profile.rows:
                 actions.append(partial(rejects.write, decoding.rejected(batch_rows), batch_id))
             in_parallel(batch_rows.sparkSession, *actions)
-        # The earlier entry stays, since this batch is repeated if the job fails before its commit.
-        progress_file.write_json({batch_id - 1: asdict(before), batch_id: asdict(batch.after)})
+        progress.record(batch_id, batch.after)
 
     return start_stream(rows, write, run, mode=mode, close=close)

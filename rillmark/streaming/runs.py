@@ -2,43 +2,15 @@
 
 from __future__ import annotations
 
-import threading
-import traceback
 from collections.abc import Callable, Mapping
 from contextlib import ExitStack
 from dataclasses import dataclass, field, replace
-from datetime import UTC, datetime
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from rillmark.plans.sizing import parallelism
-from rillmark.session import using_settings
-from rillmark.sources.heartbeats import has_heartbeats, is_idle
 from rillmark.storage import SharedPath
-
-ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
-_STREAMING = "org.apache.spark.sql.execution.streaming"
-# Applied to each query unless the session has its own value.
-STREAM_DEFAULTS = {
-    # State lives off the heap, and a batch uploads only what it changed.
-    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # A hot key's rows are merged into sessions before they are shuffled.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-    # A small batch stays in few partitions when it is cached, and so is written as few files.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-}
-# On a local disk, Hadoop already writes checksums, and its default rename starts a process per file.
-LOCAL_DISK_DEFAULTS = {
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-}
-_STARTING = threading.Lock()
+from rillmark.streaming.queries import BatchWriter, committed_batches
 
 
 @dataclass(frozen=True)
@@ -71,70 +43,7 @@ class Run:
         return f"{self.checkpoint}/query"
 
     def next_batch_id(self, spark: SparkSession) -> int:
-        """The number of batches that have been committed."""
-        commits = SharedPath(spark, f"{self.query_checkpoint}/commits").children()
-        return max((int(name) for name in commits if name.isdigit()), default=-1) + 1
-
-
-class BatchWriter:
-    """One running query, which hands each micro-batch to a function."""
-
-    def __init__(self, rows: DataFrame, write: Callable[[DataFrame, int], None], run: Run, mode: str):
-        spark = self._spark = rows.sparkSession
-        self._write, self._run, self._has_heartbeats = write, run, has_heartbeats(rows)
-        self._batch_settings = {ADAPTIVE_SETTING: spark.conf.get(ADAPTIVE_SETTING)}
-        self._admitting, self._stopping, self._admitted = threading.Lock(), False, -1
-        writer = rows.writeStream.outputMode(mode).foreachBatch(self._write_batch)
-        writer = writer.trigger(processingTime=run.interval) if run.interval else writer.trigger(availableNow=True)
-        # A query copies the session's settings when it starts, so they are changed for that moment only.
-        with _STARTING, using_settings(spark, _query_settings(spark, run)):
-            self.query: StreamingQuery = writer.start(checkpointLocation=run.query_checkpoint)
-
-    def catch_up(self) -> None:
-        if not self._run.interval:
-            self.query.awaitTermination()
-        elif self._has_heartbeats:
-            # Such a query is never idle. It has caught up when a later batch holds only its heartbeat.
-            asked = datetime.now(UTC)
-            self.wait_until(lambda batch: datetime.fromisoformat(batch.timestamp) > asked and is_idle(batch))
-        else:
-            # Twice, because the first call can be answered by a look at the source from just before it.
-            self.query.processAllAvailable()
-            self.query.processAllAvailable()
-
-    def wait_until(self, holds: Callable[[StreamingQueryProgress], bool]) -> None:
-        """Block until the latest completed batch meets a condition or the query ends; raise if it failed."""
-        while not ((batch := self.query.lastProgress) and holds(batch)) and not self.query.awaitTermination(0.05):
-            continue
-
-    def stop(self) -> None:
-        """Stop between two batches, so that no write is cut off."""
-        with self._admitting:
-            self._stopping = True
-        while self.query.isActive and self._run.next_batch_id(self._spark) <= self._admitted:
-            self.query.awaitTermination(0.02)
-        if self.query.isActive:
-            self.query.stop()
-
-    def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with self._admitting:
-            if not self._stopping:
-                self._admitted = batch_id
-        if self._admitted != batch_id:
-            _hold_until_stopped(batch.sparkSession)
-        # Spark turns adaptive execution off for stateful queries, but what follows is plain batch work.
-        with using_settings(batch.sparkSession, self._batch_settings):
-            self._write(batch, batch_id)
-
-
-def _hold_until_stopped(spark: SparkSession) -> None:
-    """Wait on the query's thread for the interrupt that stops it. The batch runs when the job is resumed."""
-    try:
-        spark._jvm.Thread.currentThread().join()
-    except Py4JJavaError as interrupt:
-        # Spark tells a stop from a failure by this text, and overflows its stack on a full Java trace.
-        summary = "".join(traceback.format_exception_only(interrupt)).splitlines()[:2]
-        raise InterruptedError(" ".join(summary)) from None
+        return committed_batches(SharedPath(spark, self.query_checkpoint))
 
 
 @dataclass
@@ -197,8 +106,6 @@ def start_stream(
     then on the job refuses new input. It can still be started and finished again, which completes a
     finish that was interrupted.
     """
-    if close is None:
-        return StreamJob([BatchWriter(rows, write, run, mode)])
     ended = SharedPath(rows.sparkSession, f"{run.checkpoint}/input-ended")
 
     def refuse(batch: DataFrame, batch_id: int) -> None:
@@ -209,11 +116,12 @@ def start_stream(
         if batch_id := run.next_batch_id(rows.sparkSession):
             close(batch_id)
 
-    return StreamJob([BatchWriter(rows, refuse if ended.exists() else write, run, mode)], [finish])
-
-
-def _query_settings(spark: SparkSession, run: Run) -> dict[str, str]:
-    defaults = {"spark.sql.shuffle.partitions": str(parallelism(spark)), **STREAM_DEFAULTS}
-    if SharedPath(spark, run.checkpoint).is_local:
-        defaults.update(LOCAL_DISK_DEFAULTS)
-    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None} | dict(run.settings)
+    writer = BatchWriter(
+        rows,
+        refuse if ended.exists() else write,
+        mode=mode,
+        checkpoint=run.query_checkpoint,
+        interval=run.interval,
+        settings=run.settings,
+    )
+    return StreamJob([writer], [finish] if close else [])

@@ -66,7 +66,7 @@ def test_a_streaming_job_fills_its_table(rig, odd_tables, command):
     assert_matches_sql(rig.append_table(output, schema).read(), odd_tables, sql)
 
 
-def test_topics_are_filled_with_clicks_and_page_events(spark, rig, odd_tables):
+def test_topics_are_filled_and_consumed(spark, rig, odd_tables):
     clicks.read_clicks(spark, odd_tables).write.parquet(rig.path("records"))
     launch(rig, "publish-clicks", rig.path("records"), "--topic", "clicks")
     launch(rig, "page-filter", f"{odd_tables}/page_event_messages.parquet", "--topic", "pages")
@@ -74,6 +74,8 @@ def test_topics_are_filled_with_clicks_and_page_events(spark, rig, odd_tables):
     assert_matches_sql(published.selectExpr("payload AS message"), odd_tables, ads_sql.PUBLISHED_CLICKS)
     decoded = events.valid_events(filtered).select(*events.EVENT_FIELDS)
     assert_matches_sql(decoded, odd_tables, pages_sql.SUCCESSFUL_EVENTS)
+    launch(rig, "region-report", f"topics:{rig.path('topics')}#clicks")
+    assert_matches_sql(rig.append_table("report", regions.REPORT_SCHEMA).read(), odd_tables, ads_sql.REGION_COUNTS)
 
 
 def test_sequenced_text_feeds_another_job(spark, rig):

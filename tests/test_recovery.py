@@ -134,4 +134,7 @@ def test_a_nightly_load_rewrites_only_the_days_it_touches(spark, odd_tables, tmp
     untouched = set(report.glob("*/*.parquet"))
     corrected = load("2025-11-20")
     assert corrected - complete == bag(("1970-01-01", "P", "C", "A", 1)) and untouched < set(report.glob("*/*.parquet"))
-    assert load("2025-11-10") == load("2025-11-20") == load("2025-11-21") == corrected
+    (tmp_path / "ledger" / "arrival_day=2025-11-10" / "_loaded").unlink()
+    assert load("2025-11-10") == corrected
+    files = set(report.glob("*/*.parquet"))
+    assert load("2025-11-20") == load("2025-11-21") == corrected and set(report.glob("*/*.parquet")) == files

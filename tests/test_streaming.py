@@ -284,7 +284,7 @@ def test_stopping_lets_the_batch_under_way_complete(spark, rig):
 
 def test_a_busy_job_stops_cleanly_and_resumes_with_the_next_batch(spark, rig):
     written, run = [], Run(rig.run.checkpoint, "0 seconds")
-    for _ in range(5):
+    for _ in range(15):
         with start_stream(heartbeats(spark), lambda rows, batch_id: written.append(batch_id), run) as job:
             job.catch_up()
         assert job.queries[0].exception() is None
