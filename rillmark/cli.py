@@ -2,13 +2,15 @@
 
 A source is a folder of Parquet files, ``kafka://<servers>/<pattern>``, ``topics:<folder>#<pattern>``,
 ``text:<folder>`` or ``socket://<host>:<port>``. A streaming job writes its tables to folders under
-``--output``.
+``--output``. With ``--interval``, Ctrl-C or SIGTERM stops it after the batch under way.
 """
 
 from __future__ import annotations
 
 import argparse
 import importlib
+import signal
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -209,6 +211,11 @@ def _run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
     job = STREAM_COMMANDS[options.command].start(Launch(spark, options))
     if options.finish:
         job.finish()
+    elif options.interval:
+        stop_request = threading.Event()
+        for stop_signal in (signal.SIGINT, signal.SIGTERM):
+            signal.signal(stop_signal, lambda *_: stop_request.set())
+        job.wait(stop_request)
     else:
         job.wait()
 
@@ -222,9 +229,16 @@ def _count_words(spark: SparkSession, options: argparse.Namespace) -> None:
     print(totals.write_word_counts(read_lines(spark, options.source), options.output, files=options.files))
 
 
+def _job_function(dotted_name: str) -> Callable[[SparkSession, str], DataFrame]:
+    module, _, name = f"rillmark.jobs.{dotted_name}".rpartition(".")
+    try:
+        return getattr(importlib.import_module(module), name)
+    except (ModuleNotFoundError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(f"there is no job {dotted_name!r}: {error}") from error
+
+
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
-    module, _, name = options.function.rpartition(".")
-    result = getattr(importlib.import_module(f"rillmark.jobs.{module}"), name)(spark, options.tables)
+    result = options.function(spark, options.tables)
     if options.plan:
         print(summarize_plan(result))
     elif options.output:
@@ -235,7 +249,7 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rillmark", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="job")
 
     for name, command in STREAM_COMMANDS.items():
         stream = commands.add_parser(name, help=command.start.__doc__, description=command.start.__doc__)
@@ -267,7 +281,7 @@ def build_parser() -> argparse.ArgumentParser:
     words.set_defaults(action=_count_words)
 
     report = commands.add_parser("report", help="Run any job over a folder of stored tables.")
-    report.add_argument("function", help="its name under rillmark.jobs, such as sales.daily.sales_day_report")
+    report.add_argument("function", type=_job_function, help="such as sales.daily.sales_day_report")
     report.add_argument("--tables", required=True)
     report.add_argument("--output", help="new Parquet folder; without it, the first rows are shown")
     report.add_argument("--plan", action="store_true", help="summarize the plan of the result instead")

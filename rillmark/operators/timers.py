@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rillmark.functions.conditions import present
 from rillmark.operators.joins import join_lookup
 from rillmark.operators.measures import aggregate, smallest
 from rillmark.operators.running import running
@@ -25,10 +26,11 @@ def fire_timers(timers: DataFrame, rows: DataFrame, time: str, clock_before: int
     one. That is a running minimum over the distinct instants, latest first, so timers and rows are
     never paired up.
     """
-    instants = stack(rows.select((-F.col(time)).alias("age"), "seq"), timers.select((-F.col(DUE)).alias("age")))
+    moving, due = rows.select((-F.col(time)).alias("age"), "seq"), timers.select((-F.col(DUE)).alias("age"))
     earliest = {"seq": smallest(F.col("seq"))}
-    spans = Spans.measure(rows.select((-F.col(time)).alias("age")), [], "age")
-    reached = running(aggregate(instants, ["age"], earliest), [], ["age"], earliest, spans=spans).select(
+    instants = aggregate(stack(moving, due).where(present("age")), ["age"], earliest)
+    spans = Spans.measure(moving, [], "age")
+    reached = running(instants, [], ["age"], earliest, spans=spans).select(
         (-F.col("age")).alias(DUE), F.col("seq").alias(FIRED_AT)
     )
     already_due = (F.col(DUE) <= clock_before) | (F.col(FIRED_AT) < F.col("seq"))

@@ -24,28 +24,29 @@ REVISION = "_revision"
 
 
 class Version(NamedTuple):
-    """One folder of a table. A ``whole`` version holds the entire table and supersedes earlier ones."""
+    """One folder of a table. It holds one write, merged with all earlier versions of a lower ``level``."""
 
     batch_id: int
     amendment: int = 0
-    whole: bool = False
+    level: int = 0
 
     @property
     def folder_name(self) -> str:
-        amendment = f".{self.amendment}" if self.amendment else ""
-        return f"batch={self.batch_id}{amendment}{'.whole' if self.whole else ''}"
+        amendment, level = f".{self.amendment}" if self.amendment else "", f".level{self.level}" if self.level else ""
+        return f"batch={self.batch_id}{amendment}{level}"
 
     @classmethod
     def parse(cls, name: str) -> Version | None:
-        match = re.fullmatch(r"batch=(-?\d+)(?:\.(\d+))?(\.whole)?", name)
-        return match and cls(int(match[1]), int(match[2] or 0), bool(match[3]))
+        match = re.fullmatch(r"batch=(-?\d+)(?:\.(\d+))?(?:\.level(\d+))?", name)
+        return match and cls(*map(int, match.groups("0")))
 
 
 class AppendTable:
     """All rows ever written. Without a declared schema, it takes that of its first rows.
 
-    With ``compact_every``, that many folders are merged into one. Use it for a table that a job
-    reads at every batch, but not for one that another job reads as a stream.
+    With ``compact_every``, that many folders of one level are merged into one of the next, so both
+    the number of folders and the times a row is rewritten grow only with the logarithm of the
+    batches. Use it for a table that a job reads at every batch, but not for one that is streamed.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str | None = None, *, compact_every: int | None = None):
@@ -76,28 +77,39 @@ class AppendTable:
         return self._load(versions) if versions else None
 
     def _versions(self, before: Version | None = None) -> list[Version]:
-        """The versions that make up the table: the latest whole one and those after it."""
-        found = sorted(filter(None, map(Version.parse, self.folder.children())))
-        versions = [version for version in found if before is None or version < before]
-        return versions[max((at for at, version in enumerate(versions) if version.whole), default=0) :]
+        """The versions that make up the table, newest first."""
+        current: list[Version] = []
+        for version in sorted(filter(None, map(Version.parse, self.folder.children())), reverse=True):
+            if (before is None or version < before) and (not current or version.level >= current[-1].level):
+                current.append(version)
+        return current
 
     def _add(self, rows: DataFrame, version: Version) -> None:
         if self.schema is None:
             self.schema = rows.schema.toNullable()
             (self.folder / "_schema.json").write_json(self.schema.jsonValue())
         stored = self._as_stored(rows.select(*self.schema.names).to(self.schema), version)
-        if self.compact_every and len(earlier := self._versions(version)) >= self.compact_every:
-            stored, version = self._merged(stored.unionByName(self._scan(earlier))), version._replace(whole=True)
+        if self.compact_every:
+            stored, version = self._compacted(stored, version)
         folder = self.folder / version.folder_name
-        if folder.create_once(stored.write.parquet) and (self.compact_every or version.whole):
+        if folder.create_once(stored.write.parquet) and self.compact_every:
             self._created[version] = folder
-            self._discard_superseded()
 
-    def _discard_superseded(self) -> None:
-        """Remove this run's old versions. One generation stays, for a repeated batch and for readers."""
-        whole = [version for version in self._created if version.whole]
+    def _compacted(self, stored: DataFrame, version: Version) -> tuple[DataFrame, Version]:
+        """A write together with the versions of all the levels that it fills up, like a carry in counting."""
+        earlier, level = self._versions(version), 0
+        while sum(other.level == level for other in earlier) >= max(self.compact_every - 1, 1):
+            level += 1
+        if level == 0:
+            return stored, version
+        self._discard_all_but(earlier, version)
+        absorbed = self._scan([other for other in earlier if other.level < level])
+        return self._merged(stored.unionByName(absorbed)), version._replace(level=level)
+
+    def _discard_all_but(self, needed: Sequence[Version], before: Version) -> None:
+        """Remove this run's superseded versions. Doing so a compaction late lets readers finish."""
         for version in list(self._created):
-            if len(whole) > 1 and version < whole[-2]:
+            if version < before and version not in needed:
                 self._created.pop(version).discard()
 
     def _saved_schema(self) -> StructType | None:
@@ -124,8 +136,15 @@ class AppendTable:
 class SnapshotTable(AppendTable):
     """The rows of the latest write. It suits state that stays small, such as open windows."""
 
-    def _add(self, rows: DataFrame, version: Version) -> None:
-        super()._add(rows, version._replace(whole=True))
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
+        super().__init__(spark, path, schema, compact_every=1)
+
+    def _versions(self, before: Version | None = None) -> list[Version]:
+        return super()._versions(before)[:1]
+
+    def _compacted(self, stored: DataFrame, version: Version) -> tuple[DataFrame, Version]:
+        self._discard_all_but(self._versions(version), version)
+        return stored, version
 
 
 class PartialsTable(AppendTable):
@@ -145,6 +164,10 @@ class PartialsTable(AppendTable):
         super().__init__(spark, path, compact_every=compact_every)
         self.keys, self.measures = keys, measures
 
+    def read(self) -> DataFrame:
+        """One result per key. ``before`` leaves the merging to its caller, who has a shuffle to do anyway."""
+        return self._merged(super().read())
+
     def _merged(self, stored: DataFrame) -> DataFrame:
         return merge_partials(stored, self.keys, self.measures).to(self.schema)
 

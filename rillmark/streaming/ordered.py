@@ -30,6 +30,7 @@ from rillmark.streaming.runs import Run, StreamJob, start_stream
 
 # Once earlier input outweighs a batch this many times, state is narrowed to the batch's keys.
 NARROW_STATE_RATIO = 4
+FEW_VALUES = 10
 
 
 def _greatest(*values: int | None) -> int | None:
@@ -100,6 +101,10 @@ class OrderedBatch:
         """Carried state, without keys that the batch lacks if leaving them out is worth a join."""
         if state is None or not keys or self.before.rows <= NARROW_STATE_RATIO * self.row_count:
             return state
+        # A leading key with few values, such as a day, lets the scan skip the files of all the others.
+        leading = [value for (value,) in self.rows.select(keys[0]).distinct().take(FEW_VALUES + 1)]
+        if len(leading) <= FEW_VALUES and None not in leading:
+            state = state.where(F.col(keys[0]).isin(leading))
         return sharing_keys(state, self.rows, keys)
 
     def write(self, *outputs: tuple[Sink, DataFrame]) -> None:

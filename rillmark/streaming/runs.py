@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Mapping
 from contextlib import ExitStack
 from dataclasses import dataclass, field, replace
@@ -72,10 +73,11 @@ class StreamJob:
         for writer in self.writers:
             writer.catch_up()
 
-    def wait(self) -> None:
-        """Block until the job ends. If one of its queries fails, stop the others and raise."""
+    def wait(self, stop_request: threading.Event | None = None) -> None:
+        """Block until the job ends or is asked to stop. If one query fails, stop the others and raise."""
+        stop_request = stop_request or threading.Event()
         with self:
-            while not all([query.awaitTermination(1) for query in self.queries]):
+            while not stop_request.is_set() and not all([query.awaitTermination(0.1) for query in self.queries]):
                 continue
 
     def stop(self) -> None:

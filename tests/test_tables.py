@@ -54,7 +54,16 @@ def test_upserts_keep_the_latest_row_through_compaction(spark, tmp_path, rows):
             table.write(rows(*changes.items()), batch_id)
         assert rows_of(table.before(batch_id)) == bag(*before.items())
     assert rows_of(table.read()) == bag(*expected.items())
-    assert len(table.folder.children()) <= 6
+
+
+def test_compaction_leaves_large_old_versions_alone_and_clears_superseded_ones(spark, tmp_path, rows):
+    log = AppendTable(spark, str(tmp_path), SCHEMA, compact_every=3)
+    for batch_id in range(13):
+        log.write(rows(("a", batch_id)), batch_id)
+    assert rows_of(log.read()) == bag(*[("a", batch_id) for batch_id in range(13)])
+    current = {"batch=8.level2", "batch=11.level1", "batch=12"}
+    assert {Path(file).parent.name for file in log.read().inputFiles()} == current
+    assert set(log.folder.children()) == current | {"batch=9", "batch=10"}
 
 
 def test_an_amendment_falls_between_two_batches(spark, tmp_path, rows):
@@ -77,7 +86,7 @@ def test_a_table_removes_only_versions_from_its_own_run(spark, tmp_path, rows):
     table = SnapshotTable(spark, str(tmp_path))
     for batch_id in range(1, 5):
         table.write(rows(("a", batch_id)), batch_id)
-    assert table.folder.children() == ["batch=0.whole", "batch=3.whole", "batch=4.whole"]
+    assert table.folder.children() == ["batch=0", "batch=3", "batch=4"]
     assert rows_of(table.read()) == bag(("a", 4))
 
 
