@@ -9,6 +9,7 @@ from rillmark.functions.text import json_object
 from rillmark.functions.times import HOUR_MS, SECOND_MS, bucket_end, clock_label, day_label, stamp_label
 from rillmark.jobs.folders import ArchiveRun
 from rillmark.operators import decoding
+from rillmark.operators.json_messages import json_verdict, with_json_fields
 from rillmark.sinks import Sink
 from rillmark.sinks.topics import FolderTopic
 from rillmark.sources.tables import read_spread
@@ -36,9 +37,9 @@ def decode_clicks(messages: DataFrame, *, strict: bool = False) -> DataFrame:
     quoted. Every other field may be missing.
     """
     fields = {column: F.col("body")[field] for column, field in WIRE_FIELDS.items()}
-    verdict = decoding.json_verdict((fields["click_ms"].rlike(r"\A[0-9]{1,13}\z"), "bad_time"))
+    verdict = json_verdict((fields["click_ms"].rlike(r"\A[0-9]{1,13}\z"), "bad_time"))
     fields["click_ms"] = fields["click_ms"].try_cast("bigint")
-    parsed = decoding.with_json_fields(messages, list(WIRE_FIELDS.values()))
+    parsed = with_json_fields(messages, list(WIRE_FIELDS.values()))
     decoded = decoding.with_verdict(parsed, verdict, F.col("payload"), fields, strict)
     return decoded.drop("body", "payload").withColumn("click_day", day_label(F.col("click_ms")))
 

@@ -113,7 +113,7 @@ def ad_top_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each province's three most clicked ads per day beside its total, without blacklisted users."""
     work = ArchiveRun(spark, data_dir, "province-ranking")
     ranking = work.keyed_table("ranking", RANKING_SCHEMA, [*PROVINCE_KEY, PLACE])
-    start_province_ranking(work.stream(MESSAGES), work.read("banned_users"), ranking, work.run).finish()
+    work.feed(MESSAGES, ["payload"], start_province_ranking, work.read("banned_users"), ranking)
     return ranking.read()
 
 

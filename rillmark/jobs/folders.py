@@ -55,6 +55,17 @@ class ArchiveRun(JobFolder):
         needs_decoding = "payload" in rows.columns
         return spread(rows, "seq", estimated_bytes(self.read(table))) if needs_decoding else rows
 
+    def feed(self, table: str, columns: Sequence[str], start: Callable[..., StreamJob], *arguments: object) -> None:
+        """As ``replay``, for a job that takes its input in any order.
+
+        The table is read file by file. Only one that is a single file is first cut up, by its row id.
+        """
+        stored = self.read(table)
+        if len(stored.inputFiles()) > 1:
+            start(self.stream(table), *arguments, self.run).finish()
+        else:
+            self.replay(table, columns, start, *arguments, order=stored.columns[0])
+
     def replay(
         self,
         table: str,

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillmark.functions.text import json_object, parse_integer
 from rillmark.jobs.folders import ArchiveRun
 from rillmark.operators import decoding
+from rillmark.operators.json_messages import decode_json, encode_json
 from rillmark.sinks import Sink
 from rillmark.sinks.routing import FanOut, Shaped
 from rillmark.sinks.topics import FolderTopic
@@ -15,23 +15,13 @@ from rillmark.sources.topics import read_topics
 from rillmark.streaming.runs import Run, StreamJob, start_stream
 
 PAGE_MESSAGES = "page_event_messages"
-ID_FIELDS = ("user_id", "page_id")
-EVENT_FIELDS = (*ID_FIELDS, "status")
+EVENT_SCHEMA = "user_id bigint, page_id bigint, status string"
+EVENT_FIELDS = ("user_id", "page_id", "status")
 
 
 def decode_page_events(messages: DataFrame, *, strict: bool = False) -> DataFrame:
-    """Add a verdict to each message and, for valid ones, ``user_id``, ``page_id`` and ``status``.
-
-    Any field may be missing. An id that is there must be a 64-bit integer, bare or quoted;
-    otherwise the whole message is rejected.
-    """
-    body = F.col("body")
-    ids = {name: parse_integer(body[name]) for name in ID_FIELDS}
-    checks = [(body[name].isNull() | F.col(name).isNotNull(), f"bad_{name}") for name in ID_FIELDS]
-    parsed = decoding.with_json_fields(messages, EVENT_FIELDS).withColumns({**ids, "status": body["status"]})
-    fields = {name: F.col(name) for name in EVENT_FIELDS}
-    decoded = decoding.with_verdict(parsed, decoding.json_verdict(*checks), F.col("payload"), fields, strict)
-    return decoded.drop("body", "payload")
+    """Decode page events. An id that isn't a 64-bit integer, bare or quoted, makes its message invalid."""
+    return decode_json(messages, EVENT_SCHEMA, strict=strict)
 
 
 def valid_events(messages: DataFrame, *, strict: bool = False) -> DataFrame:
@@ -47,10 +37,9 @@ def start_status_filter(
     messages: DataFrame, topic: Sink, rejects: Sink, run: Run, *, status: str = "success"
 ) -> StreamJob:
     """Publish the events that have exactly this status to a topic, with their ids as bare numbers."""
-    payload = json_object(**{name: F.col(name) for name in EVENT_FIELDS}).alias("payload")
     wanted = decode_page_events(messages).where((F.col("status") == status) | (F.col(decoding.VERDICT) != decoding.OK))
     outputs = FanOut(Shaped(decoding.accepted, topic), Shaped(decoding.rejected, rejects))
-    return start_stream(decoding.keeping(wanted, payload), outputs.write, run)
+    return start_stream(decoding.keeping(encode_json(wanted, EVENT_FIELDS), "payload"), outputs.write, run)
 
 
 def page_event_table(spark: SparkSession, data_dir: str) -> DataFrame:

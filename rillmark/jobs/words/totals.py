@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,7 +90,7 @@ def word_count_without_banned(spark: SparkSession, data_dir: str, banned: Sequen
     """The final totals of a streaming word count that leaves out banned words."""
     work = ArchiveRun(spark, data_dir, "word-totals")
     totals = work.keyed_table("totals", TOTALS_SCHEMA, ["word"])
-    start_word_totals(work.stream(TEXT), totals, work.run, banned=banned).finish()
+    work.feed(TEXT, ["raw_line"], partial(start_word_totals, banned=banned), totals)
     return totals.read()
 
 
@@ -106,7 +107,7 @@ def word_count_kv_hash(spark: SparkSession, data_dir: str) -> DataFrame:
     """The content of the hash ``WordCount`` after all lines have been counted into it."""
     work = ArchiveRun(spark, data_dir, "word-hash")
     store = FolderStore(spark, work.path("store"))
-    start_total_hash(work.stream(TEXT), store, work.run).finish()
+    work.feed(TEXT, ["raw_line"], start_total_hash, store)
     return store.read().selectExpr("store_key AS hash_name", "member AS hash_field", "value AS hash_value")
 
 

@@ -1,4 +1,4 @@
-"""Decoding raw input, and parting the valid rows from the rest.
+"""Parting the valid rows of raw input from the rest.
 
 A decoder keeps every row and adds a ``verdict``: ``ok`` or the reason for rejecting it. Jobs then
 take the accepted rows and send the rejected ones to a table of their own.
@@ -6,7 +6,7 @@ take the accepted rows and send the rejected ones to a table of their own.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,30 +16,6 @@ VERDICT = "verdict"
 REJECTED_INPUT = "rejected_input"
 REJECT_SCHEMA = "seq bigint, reason string, payload string"
 
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
-
-def with_json_fields(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Add ``body``: the named top-level fields of ``payload`` as text, or null if it isn't one object.
-
-    Numbers are read as text because producers quote them at will, and Spark would turn a quoted
-    number into null.
-    """
-    schema = f"array<struct<{','.join(f'`{field}`:string' for field in fields)}>>"
-    # Spark ignores whatever follows the first object. Inside an array, the same text is an error.
-    parsed = F.from_json(F.concat(F.lit("["), "payload", F.lit(",null]")), schema, STRICT_JSON)
-    # Filters can't be pushed through a generator, which keeps it to one parse per message.
-    once = messages.withColumn("body", F.explode(F.array(parsed)))
-    return once.withColumn("body", F.when(F.size("body") == 2, F.get("body", 0)))
-
-
-def json_verdict(*checks: tuple[Column, str]) -> Column:
-    """``empty``, ``not_json``, the reason paired with the first check that doesn't hold, or ``ok``."""
-    verdict = F.when(F.coalesce("payload", F.lit("")) == "", "empty").when(F.col("body").isNull(), "not_json")
-    for holds, reason in checks:
-        verdict = verdict.when(~holds.eqNullSafe(True), reason)
-    return verdict.otherwise(OK)
-
 
 def with_verdict(
     rows: DataFrame, verdict: Column, raw: Column, fields: Mapping[str, Column], strict: bool = False

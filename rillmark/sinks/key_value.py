@@ -51,6 +51,7 @@ def set_entries(rows: DataFrame, key: Column, item: Column) -> DataFrame:
 
 
 def sorted_set_entries(rows: DataFrame, key: Column, item: Column, score: Column) -> DataFrame:
+    """Items with their scores. A null score removes its item."""
     return _entries(rows, SORTED_SET, key, item, score)
 
 
@@ -68,13 +69,18 @@ class FolderStore(KeyedTable):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, ENTRY_SCHEMA, ["structure", "store_key", "member"])
 
+    def read(self) -> DataFrame:
+        return super().read().where((F.col("structure") != SORTED_SET) | F.col("value").isNotNull())
+
 
 REDIS_COMMANDS: dict[str, Callable[[Any, str, str, str], object]] = {
     STRING: lambda client, key, member, value: client.set(key, value),
     HASH: lambda client, key, member, value: client.hset(key, member, value),
     LIST: lambda client, key, member, value: client.rpush(key, value),
     SET: lambda client, key, member, value: client.sadd(key, member),
-    SORTED_SET: lambda client, key, member, value: client.zadd(key, {member: float(value)}),
+    SORTED_SET: lambda client, key, member, value: (
+        client.zrem(key, member) if value is None else client.zadd(key, {member: float(value)})
+    ),
     HYPERLOGLOG: lambda client, key, member, value: client.pfadd(key, member),
     CHANNEL: lambda client, key, member, value: client.publish(key, value),
 }

@@ -68,7 +68,8 @@ def replay_in_order(
             released = {"pathGlobFilter": f"{{{','.join(names)}}}", "maxFileAge": "36500d"}
             yield spark.readStream.schema(schema).options(**released).parquet(path).select(order, *columns)
     else:
-        (bounds,) = cut_points(table, [position], batches)
+        # Guessing too few rows only makes the sample larger than it needs to be.
+        (bounds,) = cut_points(table, [position], batches, row_count=stored_bytes // 1024 + 1)
         rows = spread(table.select(order, *columns), order, stored_bytes // batches)
         yield from _deliver_copy(rows, range_number(position, bounds))
 

@@ -211,6 +211,14 @@ def test_credentials_stay_out_of_logs():
     assert "made-up" not in repr(Database("jdbc:example", {"password": "made-up"}))
 
 
+def test_a_null_score_removes_an_item_from_a_stored_sorted_set(spark, tmp_path):
+    store = key_value.FolderStore(spark, str(tmp_path))
+    for batch_id, scores in enumerate([[("tea", 1), ("kites", 2)], [("tea", None)]]):
+        rows = table(spark, "item string, score int", *scores)
+        store.write(key_value.sorted_set_entries(rows, F.lit("units"), F.col("item"), F.col("score")), batch_id)
+    assert rows_of(store.read()) == bag(("sorted_set", "units", "kites", "2"))
+
+
 def test_redis_gets_absolute_values_and_only_the_list_items_it_lacks(spark, tmp_path):
     class RecordingClient:
         def __init__(self):
@@ -235,6 +243,7 @@ def test_redis_gets_absolute_values_and_only_the_list_items_it_lacks(spark, tmp_
         key_value.hash_entries(one, key, item, F.lit(4)),
         key_value.set_entries(spark.range(2), key, item),
         key_value.sorted_set_entries(one, key, item, F.lit(5)),
+        key_value.sorted_set_entries(one, key, F.lit("kites"), F.lit(None)),
         key_value.hyperloglog_entries(one, key, item),
         key_value.channel_entries(one, key, F.col("id"), item),
     )
@@ -251,4 +260,5 @@ def test_redis_gets_absolute_values_and_only_the_list_items_it_lacks(spark, tmp_
         ["sadd", "k", "tea"],
         ["set", "k", "tea"],
         ["zadd", "k", {"tea": 5.0}],
+        ["zrem", "k", "kites"],
     ]

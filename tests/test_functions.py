@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from datetime import date
 from decimal import Decimal
 
 import pytest
@@ -12,6 +13,8 @@ from rillmark.functions.times import HOUR_MS, bucket_end, bucket_number, clock_l
 from rillmark.jobs.ads.clicks import decode_clicks, validate_messages
 from rillmark.jobs.pages.events import decode_page_events, register_event_table
 from rillmark.jobs.traffic.readings import decode_readings
+from rillmark.operators.decoding import accepted, rejected
+from rillmark.operators.json_messages import decode_json, encode_json
 from tests.streams import bag, rows_of
 
 
@@ -83,6 +86,17 @@ def test_a_strict_decoder_fails_on_invalid_input(spark, decode, column, valid, i
         decode(spark.createDataFrame([(1, valid), (2, invalid)], schema), strict=True).count()
 
 
+def test_rows_of_any_flat_schema_survive_json(spark):
+    schema = "n tinyint, price decimal(5,2), paid boolean, day date, note string"
+    values = [(1, -128, Decimal("2.50"), True, date(2025, 11, 11), '名"'), (2, None, None, None, None, None)]
+    rows = spark.createDataFrame(values, f"seq bigint, {schema}")
+    # Corrupt on purpose, made up for this test.
+    misfits = spark.createDataFrame([(3, '{"n":128}'), (4, '{"price":"free"}')], "seq bigint, payload string")
+    decoded = decode_json(encode_json(rows, rows.columns[1:]).union(misfits), schema)
+    assert rows_of(accepted(decoded)) == bag(*values)
+    assert rows_of(rejected(decoded).drop("payload")) == bag((3, "bad_n"), (4, "bad_price"))
+
+
 def test_the_event_table_answers_sql(spark):
     payloads = ['{"user_id":"9007199254740993","page_id":1}', '{"user_id":9007199254740993,"page_id":"2"}', "junk"]
     register_event_table(spark.createDataFrame(enumerate(payloads), "seq bigint, payload string"), "views")
