@@ -17,7 +17,7 @@ from rillmark.operators.ranking import PLACE, top_per_group
 from rillmark.operators.unions import stack, stack_labelled
 from rillmark.session import cached
 from rillmark.sinks import Sink
-from rillmark.sinks.routing import Shaped, side_outputs
+from rillmark.sinks.routing import Shaped, selecting, side_outputs
 from rillmark.sinks.tables import KeyedTable
 from rillmark.streaming.aggregates import start_totals, start_watermarked_windows
 from rillmark.streaming.runs import Run, StreamJob, start_stream
@@ -55,8 +55,9 @@ def start_shared_counts(messages: DataFrame, tables: Mapping[str, Sink], run: Ru
     entries = clicks.withColumn("table_name", F.explode(F.lit(list(tables)))).withColumns(
         {column: F.when(F.col("table_name").isin(names), F.col(column)) for column, names in users_of.items()}
     )
+    outputs = {name: selecting(["click_day", *COUNT_TABLES[name], "click_count"], tables[name]) for name in tables}
     keys = ["table_name", "click_day", *users_of]
-    return start_totals(entries, keys, {"click_count": count()}, side_outputs("table_name", tables), run)
+    return start_totals(entries, keys, {"click_count": count()}, side_outputs("table_name", outputs), run)
 
 
 def rerank(changed: DataFrame, ranking: DataFrame | None, places: int) -> DataFrame:

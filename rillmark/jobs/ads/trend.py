@@ -9,7 +9,7 @@ from rillmark.functions.times import MINUTE_MS, SECOND_MS, bucket_end, clock_lab
 from rillmark.jobs.ads.clicks import BUCKET_MS, MESSAGES, decode_clicks, read_clicks
 from rillmark.jobs.folders import ArchiveRun
 from rillmark.operators import decoding
-from rillmark.operators.lateness import WINDOW_END, EventWindows
+from rillmark.operators.lateness import EventWindows
 from rillmark.operators.measures import count, total
 from rillmark.operators.windows import time_windows
 from rillmark.sinks import Sink
@@ -25,7 +25,7 @@ SERIES_SCHEMA = "window_end timestamp, xtime string, yclick bigint"
 def start_click_trend(
     messages: DataFrame, series: Sink, rejects: Sink, run: Run, *, windows: EventWindows = LAST_MINUTE
 ) -> StreamJob:
-    """When a window closes, append its non-empty buckets: ``xtime``, the bucket's end, and ``yclick``."""
+    """When a window closes, append the ``yclick`` of its non-empty buckets, labelled by their end as ``xtime``."""
     bucket = bucket_end(F.col("click_ms"), windows.step_ms).alias("bucket_end_ms")
     clicks = decoding.keeping(decode_clicks(messages), "click_ms", bucket)
     labelled = Shaped(lambda buckets: buckets.withColumn("xtime", clock_label(F.col("bucket_end_ms"))), series)
@@ -37,7 +37,7 @@ def chart_documents(series: DataFrame) -> DataFrame:
     """Each window's buckets as the JSON array that the chart reads, oldest first."""
     points = F.collect_list(F.struct("bucket_end_ms", "xtime", F.col("yclick").cast("string").alias("yclick")))
     document = F.to_json(F.transform(F.sort_array(points), lambda point: point.dropFields("bucket_end_ms")))
-    return series.groupBy(F.col(WINDOW_END).alias("as_of")).agg(document.alias("document"))
+    return series.groupBy(F.unix_millis("window_end").alias("as_of")).agg(document.alias("document"))
 
 
 def start_chart_file(

@@ -14,7 +14,7 @@ from rillmark.jobs.orders.windows import ORDERS
 from rillmark.operators.folds import Fold, Shortcut
 from rillmark.operators.measures import largest, row_with_largest, row_with_smallest
 from rillmark.sinks import Sink
-from rillmark.sinks.routing import Shaped
+from rillmark.sinks.routing import selecting
 from rillmark.streaming.running import start_folding, start_running
 from rillmark.streaming.runs import Run, StreamJob
 
@@ -41,7 +41,7 @@ def start_user_maximum(orders: DataFrame, sink: Sink, run: Run) -> StreamJob:
     """Append every order with its user's largest value so far, and the first order that reached it."""
     best = {"best": row_with_largest("money", "seq", "order_id")}
     fields = "best.money AS max_money", "best.seq AS max_seq", "best.order_id AS max_order_id"
-    shown = Shaped(lambda results: results.selectExpr("seq", "user_id", "money", *fields), sink)
+    shown = selecting(["seq", "user_id", "money", *fields], sink)
     return start_running(priced(orders), ["user_id"], best, shown, run)
 
 
@@ -49,7 +49,7 @@ def start_product_extremes(orders: DataFrame, sink: Sink, run: Run) -> StreamJob
     """Append every order with its product's extreme values so far, and the first order at the minimum."""
     extremes = {"least": row_with_smallest("money", "seq", "order_id"), "max_money": largest(F.col("money"))}
     fields = "least.money AS min_money", "max_money", "least.seq AS min_seq", "least.order_id AS min_order_id"
-    shown = Shaped(lambda results: results.selectExpr("seq", "product", *fields), sink)
+    shown = selecting(["seq", "product", *fields], sink)
     return start_running(priced(orders), ["product"], extremes, shown, run)
 
 

@@ -10,6 +10,7 @@ from rillmark.jobs.pages.events import PAGE_MESSAGES, valid_events
 from rillmark.operators.day_to_date import DAY, TICK, LocalDays
 from rillmark.operators.measures import count, smallest, total
 from rillmark.sinks import Sink
+from rillmark.sinks.routing import selecting
 from rillmark.streaming.day_to_date import start_day_to_date
 from rillmark.streaming.first_rows import batch_stamp, new_groups
 from rillmark.streaming.runs import Run, StreamJob, start_stream
@@ -37,7 +38,8 @@ def start_site_dashboard(messages: DataFrame, sink: Sink, run: Run, *, days: Loc
     expiring = marks.withColumns(groups).withWatermark("day", "1 second")
     news = new_groups(expiring, [DAY, *groups], {TICK: smallest(F.col(TICK)), "views": count(is_view)})
     figures = {"page_views": total(F.col("views")), "visitors": count(F.col("visitor").isNotNull())}
-    return start_day_to_date(news.select(DAY, TICK, "views", "visitor"), [], figures, days, sink, run, mode="update")
+    shown = selecting(["tick", *figures], sink)
+    return start_day_to_date(news.select(DAY, TICK, "views", "visitor"), [], figures, days, shown, run, mode="update")
 
 
 def start_page_visitors(

@@ -14,7 +14,7 @@ from rillmark.operators.day_to_date import BLOCK, LocalDays
 from rillmark.operators.measures import Measure
 from rillmark.operators.ranking import PLACE
 from rillmark.sinks import Sink
-from rillmark.sinks.routing import Shaped
+from rillmark.sinks.routing import Shaped, selecting
 from rillmark.streaming.day_to_date import start_day_to_date
 from rillmark.streaming.runs import Run, StreamJob
 
@@ -49,8 +49,7 @@ def _start_totals(sales: DataFrame, sink: Sink, run: Run, days: LocalDays) -> St
 
 def start_category_totals(sales: DataFrame, sink: Sink, run: Run, *, days: LocalDays = SHOP_DAYS) -> StreamJob:
     """At each tick with a sale, upsert the day's total of every category that has sold so far."""
-    shown = Shaped(lambda totals: totals.select("tick", "category", "category_total"), sink)
-    return _start_totals(sales, shown, run, days)
+    return _start_totals(sales, selecting(["tick", "category", "category_total"], sink), run, days)
 
 
 def start_dashboard(

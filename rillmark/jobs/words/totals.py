@@ -17,7 +17,7 @@ from rillmark.operators.unions import stack
 from rillmark.sinks import Sink
 from rillmark.sinks.console import Console
 from rillmark.sinks.key_value import FolderStore, hash_entries
-from rillmark.sinks.routing import FanOut, Shaped
+from rillmark.sinks.routing import FanOut, Shaped, selecting
 from rillmark.sinks.text import write_lines
 from rillmark.sinks.topics import FolderTopic
 from rillmark.sources.tables import read_table
@@ -53,7 +53,7 @@ def start_total_messages(lines: DataFrame, topic: Sink, console: Sink, run: Run)
     Totals only grow, so the total also serves as the ``seq`` that orders a word's messages.
     """
     columns = F.col("frequency").alias("seq"), F.concat_ws(TOTAL_SEPARATOR, "word", "frequency").alias("payload")
-    outputs = FanOut(topic, Shaped(lambda messages: messages.select("payload"), console))
+    outputs = FanOut(topic, selecting(["payload"], console))
     return start_word_totals(lines, Shaped(lambda totals: totals.select(*columns), outputs), run)
 
 

@@ -73,6 +73,7 @@ def running_fold(
     steps = [fold.step for fold in folds.values()]
 
     def fold_spans(records: Iterator[tuple]) -> Iterator[tuple]:
+        # A span's rows follow its opening results, if it has any. Those are the row without a position.
         for (*key, _), members in groupby(records, key=lambda record: record[:width]):
             state = None
             for member in members:
@@ -110,6 +111,7 @@ def _hot_span_openers(
             yield *span, pickle.dumps((first, summaries))
 
     def chain(records: Iterator[tuple]) -> Iterator[tuple]:
+        # A key's summaries follow its carried results, if it has any. Those are the row without a summary.
         for _, members in groupby(records, key=lambda record: record[: width - 1]):
             state = None
             for member in members:

@@ -66,11 +66,10 @@ class EventWindows:
         return (F.col(WINDOW_END) + (self.delay_ms + self.lateness_ms) <= clock).eqNullSafe(True)
 
     def with_bounds(self, results: DataFrame) -> DataFrame:
-        """Add ``window_start`` and ``window_end`` as timestamps."""
+        """Replace the window's end in milliseconds by the timestamps ``window_start`` and ``window_end``."""
         end = F.col(WINDOW_END)
-        return results.withColumns(
-            {"window_start": F.timestamp_millis(end - self.size_ms), "window_end": F.timestamp_millis(end)}
-        )
+        bounds = {"window_start": F.timestamp_millis(end - self.size_ms), "window_end": F.timestamp_millis(end)}
+        return results.withColumns(bounds).drop(WINDOW_END)
 
 
 def classify(clocked: DataFrame, windows: EventWindows) -> DataFrame:

@@ -19,14 +19,16 @@ LAST_ROW_NO = "last_row_no"
 def time_windows(rows: DataFrame, keys: Sequence[str], measures: Measures, windows: EventWindows) -> DataFrame:
     """Measures per key and tumbling or sliding window, with no row counted as late.
 
-    Rows are reduced to one result per slide before they are copied to the windows that share it.
+    Rows are first reduced to one result per key and slide, which leaves even a hot key with few.
+    Those are brought together by key before they are copied to their windows, so copies aren't shuffled.
     """
     step = windows.step_ms
     grouping = [*keys, WINDOW_END]
     results = aggregate(rows.withColumn(WINDOW_END, bucket_end(F.col(windows.time), step)), grouping, measures)
     if step < windows.size_ms:
         ends = F.sequence(WINDOW_END, F.col(WINDOW_END) + (windows.size_ms - step), F.lit(step))
-        results = merge_partials(results.withColumn(WINDOW_END, F.explode(ends)), grouping, measures)
+        panes = results.repartition(*keys) if keys else results
+        results = merge_partials(panes.withColumn(WINDOW_END, F.explode(ends)), grouping, measures)
     return windows.with_bounds(results).select(*keys, "window_start", "window_end", *measures)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -33,6 +33,11 @@ class Shaped:
         self.sink.write(self.shape(rows), batch_id)
 
 
+def selecting(columns: Sequence[str], sink: Sink) -> Sink:
+    """A sink that passes on only these columns, each a name or a SQL expression."""
+    return Shaped(lambda rows: rows.selectExpr(*columns), sink)
+
+
 def side_outputs(tag: str, outputs: Mapping[str, Sink]) -> Sink:
     """A sink that sends each row to the output named in its ``tag`` column, if there is one."""
 

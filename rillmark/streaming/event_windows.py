@@ -30,6 +30,7 @@ from rillmark.sinks.tables import SnapshotTable
 from rillmark.streaming.ordered import OrderedBatch, start_ordered
 from rillmark.streaming.runs import Run, StreamJob
 
+# Marks a window whose present result hasn't been emitted yet.
 UNPUBLISHED = "unpublished"
 
 

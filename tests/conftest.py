@@ -31,12 +31,13 @@ def spark(tmp_path_factory):
         "local[*,2]",
         {
             "spark.driver.memory": "4g",
-            "spark.sql.shuffle.partitions": "4",
+            "spark.sql.shuffle.partitions": "3",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             MIN_BATCHES_SETTING: "3",
-            # The inputs are tiny, so time goes into compiling code rather than running it.
+            # The inputs are tiny, so time goes into compiling and describing plans rather than running them.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.ui.explainMode": "simple",
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 from pathlib import Path
+from unittest import mock
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
@@ -109,6 +110,14 @@ def test_materialized_rows_lie_in_the_shared_folder(spark, rows):
     assert rows_of(stored) == bag(("a", 1))
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = mock.Mock()
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        work_root(cluster)
+
+
 def replayed(rig, files):
     """The sorted positions in each micro-batch of a replay, and the files from which they were read."""
     for number, positions in enumerate(files):
@@ -141,5 +150,6 @@ def test_files_that_follow_one_another_are_replayed_where_they_lie(rig):
 
 
 def test_batches_grow_in_number_with_the_input(spark):
-    with using_settings(spark, {MIN_BATCHES_SETTING: "2", TASK_BYTES_SETTING: "100"}):
+    settings = {MIN_BATCHES_SETTING: "2", TASK_BYTES_SETTING: "100", "spark.sql.shuffle.partitions": "4"}
+    with using_settings(spark, settings):
         assert [batch_count(spark, size) for size in (0, 800, 801, 40_000)] == [2, 2, 3, 100]
