@@ -8,6 +8,7 @@ from hypothesis import HealthCheck, Phase, settings
 
 from rillmark.session import build_session
 from rillmark.sources.replay import MIN_BATCHES_SETTING
+from tests import side_by_side
 from tests.small_tables import write_empty_tables, write_odd_tables
 from tests.streams import Rig
 
@@ -60,6 +61,24 @@ def empty_tables(tmp_path_factory) -> str:
     return write_empty_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["sample_tables", "odd_tables", "empty_tables"])
+def tables(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def rig(spark, tmp_path) -> Rig:
     return Rig(spark, tmp_path)
+
+
+@pytest.fixture(scope="module", autouse=True)
+def run_side_by_side(request) -> None:
+    side_by_side.run_module(request)
+
+
+def pytest_pyfunc_call(pyfuncitem):
+    """Report the outcome of a test that has already run side by side with others."""
+    if side_by_side.OUTCOME not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[side_by_side.OUTCOME].result()
+    return True

@@ -26,10 +26,7 @@ from rillmark.streaming.runs import Run
 from rillmark.streaming.wall_clock import wait_for_windows
 from tests.comparing import as_bag, assert_matches_sql, run_sql
 
-
-@pytest.fixture(params=["sample_tables", "odd_tables", "empty_tables"])
-def tables(request):
-    return request.getfixturevalue(request.param)
+pytestmark = pytest.mark.side_by_side
 
 
 def by_key(table, width):

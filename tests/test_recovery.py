@@ -21,18 +21,22 @@ from rillmark.sources.tables import read_table
 from rillmark.sources.topics import read_topics
 from rillmark.storage import SharedPath
 from tests.comparing import assert_matches_sql
-from tests.prefetching import prefetched
 from tests.small_tables import click
 from tests.streams import bag, rows_of
 from tests.test_exact_results import EXPECTED
 
+pytestmark = pytest.mark.side_by_side
+
 MESSAGE = "seq bigint, payload string"
 
 
 @pytest.fixture(scope="module")
 def crashing():
-    """Wraps a job's start, so that each batch first fails with just one of its outputs written."""
-    create_once, last_writes = SharedPath.create_once, {}
+    """Wraps a job's start, so that each batch first fails with just one of its outputs written.
+
+    Replays of stored tables are wrapped like this of their own accord.
+    """
+    create_once, replay, last_writes = SharedPath.create_once, ArchiveRun.replay, {}
 
     def create_or_crash(path, write):
         for folder, last_write in list(last_writes.items()):
@@ -52,25 +56,16 @@ def crashing():
 
         return crash_then_resume
 
-    with mock.patch.object(SharedPath, "create_once", create_or_crash):
-        yield wrap
-
-
-@pytest.fixture(scope="module")
-def results(request, crashing):
-    replay = ArchiveRun.replay
-
     def replay_with_crashes(work, table, columns, start, *arguments, **options):
-        replay(work, table, columns, crashing(work, start), *arguments, **options)
+        replay(work, table, columns, wrap(work, start), *arguments, **options)
 
     with (
+        mock.patch.object(SharedPath, "create_once", create_or_crash),
         mock.patch.object(ArchiveRun, "replay", replay_with_crashes),
-        prefetched(request, test_a_replayed_job_survives_a_crash_in_every_batch) as futures,
     ):
-        yield futures
+        yield wrap
 
 
-@pytest.mark.parametrize("tables", ["odd_tables"])
 @pytest.mark.parametrize(
     "job",
     [
@@ -89,8 +84,8 @@ def results(request, crashing):
         totals.word_count_resumable,
     ],
 )
-def test_a_replayed_job_survives_a_crash_in_every_batch(request, results, job, tables):
-    assert_matches_sql(results[job, tables].result(), request.getfixturevalue(tables), EXPECTED[job])
+def test_a_replayed_job_survives_a_crash_in_every_batch(spark, odd_tables, crashing, job):
+    assert_matches_sql(job(spark, odd_tables), odd_tables, EXPECTED[job])
 
 
 def test_the_region_report_neither_loses_nor_repeats_input(rig, crashing):

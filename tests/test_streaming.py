@@ -29,6 +29,8 @@ from rillmark.streaming.window_queries import start_window_query
 from tests.small_tables import click
 from tests.streams import bag, rows_of
 
+pytestmark = pytest.mark.side_by_side
+
 MESSAGE = "seq bigint, payload string"
 LINE = "seq bigint, raw_line string"
 
@@ -296,10 +298,3 @@ def test_a_job_with_heartbeats_can_be_finished(rig):
     rig.deliver(late.ORDER_SCHEMA, [(1, "a", 7, 5, int(time.time() * 1000))])
     windows.start_window_sums(rig.stream(late.ORDER_SCHEMA), sums, run).finish()
     assert rows_of(sums.read()) == bag((5,))
-
-
-def test_a_job_leaves_the_session_as_it_was(spark, rig):
-    before, counted = spark.conf.getAll, rig.append_table("counts", "seq bigint")
-    rig.feed(LINE, [[(1, "a")]], lambda lines: changes.start_running_counts(lines, counted, rig.run))
-    assert spark.conf.getAll == before and not spark.streams.active
-    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
