@@ -84,7 +84,7 @@ def start_blacklist(
     def step(batch: OrderedBatch) -> None:
         clicks = batch.rows.where(present("uid", "ad_id"))
         earlier, banned = batch.relevant(counted.before(batch.id), COUNT_KEY), blacklist.before(batch.id)
-        with cached(tally_clicks(clicks, earlier, limit)) as tally:
+        with cached(tally_clicks(clicks, earlier, limit), eager=False) as tally:
             bans = find_bans(tally, limit)
             blacklist.write(bans if banned is None else bans.join(banned, "uid", "left_anti"), batch.id)
             net = counts_until_banned(tally, blacklist.before(batch.id + 1))
@@ -104,7 +104,7 @@ def start_blacklist_filter(
     def write(clicks: DataFrame, batch_id: int) -> None:
         banned = read_blacklist()
         # A list too large to broadcast is joined after a search for hot users, which reads the batch again.
-        with nullcontext() if fits_broadcast(banned) else cached(clicks):
+        with nullcontext() if fits_broadcast(banned) else cached(clicks, eager=False):
             sink.write(excluding(clicks, banned, "uid"), batch_id)
 
     return start_stream(valid_clicks(messages).select("seq", "uid", "ad_id", "click_ms"), write, run)

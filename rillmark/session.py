@@ -51,10 +51,16 @@ def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows that several actions read. Lineage is kept, so lost blocks are computed again."""
+def cached(rows: DataFrame, *, eager: bool = True) -> Iterator[DataFrame]:
+    """Cache rows that several actions read. Lineage is kept, so lost blocks are computed again.
+
+    The cache is filled first, because actions that start side by side could otherwise each compute
+    a partition on a different executor. Turn ``eager`` off if the first action runs alone.
+    """
     rows.persist()
     try:
+        if eager:
+            rows.select().write.format("noop").mode("append").save()
         yield rows
     finally:
         rows.unpersist()

@@ -148,7 +148,7 @@ def start_ordered(
 
     def write(batch_rows: DataFrame, batch_id: int) -> None:
         before = progress.before(batch_id)
-        with cached(batch_rows):
+        with cached(batch_rows, eager=False):
             profile = batch_rows.agg(*figures).first()
             if profile.rows and before.position is not None and profile.first < before.position:
                 raise ValueError(f"{order} {profile.first} arrived after {before.position}: the input is out of order")

@@ -29,7 +29,7 @@ def start_sequencing(rows: DataFrame, tie_break: Sequence[str], sink: Sink, run:
     numbered = PartialsTable(rows.sparkSession, run.state_path("numbered"), [], position)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        with cached(batch, eager=False):
             timed = batch.withColumn("_arrival", F.unix_micros("arrival_ts"))
             ordered = running(timed, [], ["_arrival", *tie_break], position, carried=numbered.before(batch_id))
             sink.write(ordered.drop("_arrival"), batch_id)

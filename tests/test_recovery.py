@@ -88,6 +88,19 @@ def test_a_replayed_job_survives_a_crash_in_every_batch(spark, odd_tables, crash
     assert_matches_sql(job(spark, odd_tables), odd_tables, EXPECTED[job])
 
 
+@pytest.mark.parametrize("job", [regions.ad_clicks_by_region, reviews.order_auto_review, running.order_running_fold])
+def test_a_job_survives_losing_what_executors_hold(spark, odd_tables, monkeypatch, job):
+    create_once, context = SharedPath.create_once, spark.sparkContext._jsc
+
+    def lose_cached_blocks_then_create(path, write):
+        for rdd_id in context.getPersistentRDDs().keys():
+            context.env().blockManager().master().removeRdd(rdd_id, True)
+        return create_once(path, write)
+
+    monkeypatch.setattr(SharedPath, "create_once", lose_cached_blocks_then_create)
+    assert_matches_sql(job(spark, odd_tables), odd_tables, EXPECTED[job])
+
+
 def test_the_region_report_neither_loses_nor_repeats_input(rig, crashing):
     report, rejects = rig.keyed_table("report", regions.REPORT_SCHEMA, regions.REGION_KEY), rig.rejects()
     batches = [[(2 * batch, click("u", "A", 0)), (2 * batch + 1, "")] for batch in range(3)]
