@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rillmark.functions.conditions import present
 from rillmark.functions.times import bucket_end, bucket_start
 from rillmark.operators.measures import largest
 from rillmark.operators.running import running
@@ -34,13 +35,15 @@ def with_deadline_clock(
 ) -> DataFrame:
     """Add a ``clock_ms`` that is only as exact as is needed to tell which of a row's deadlines had passed.
 
-    The deadlines lie ``deadlines_ms`` after the end of the step that holds the row's ``time``.
-    ``clock_range`` is the clock after the first and after the last row, if the caller knows it.
+    The deadlines lie ``deadlines_ms`` after the end of the step that holds the row's ``time``; rows
+    without one are left out. ``clock_range`` is the clock after the first and after the last row, if
+    the caller knows it.
 
     This needs no shuffle of the rows, only a table of when each deadline passed. That table grows
     with how far the clock moves, not with the rows. Where it would be too large, the exact clock is
     used instead.
     """
+    rows = rows.where(present(time))
     start, end = clock_range or rows.agg(F.min_by(time, order), F.max(time)).first()
     if start is None:
         return rows.withColumn(CLOCK, F.col(time))

@@ -28,7 +28,8 @@ class EventWindows:
     """Epoch-aligned windows of the millisecond column ``time``, which exclude their end.
 
     A window closes when the event clock reaches its end plus ``delay_ms``, and takes corrections
-    for ``lateness_ms`` more. With ``slide_ms``, which must divide the size, windows overlap.
+    for ``lateness_ms`` more. With ``slide_ms``, which must divide the size, windows overlap. A row
+    without a time is in no window.
     """
 
     time: str

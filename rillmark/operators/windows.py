@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rillmark.functions.conditions import present
 from rillmark.functions.times import bucket_end, bucket_start
 from rillmark.operators.lateness import WINDOW_END, EventWindows
 from rillmark.operators.measures import Measures, aggregate, contributions, count, largest, merge_partials, smallest
@@ -24,7 +25,8 @@ def time_windows(rows: DataFrame, keys: Sequence[str], measures: Measures, windo
     """
     step = windows.step_ms
     grouping = [*keys, WINDOW_END]
-    results = aggregate(rows.withColumn(WINDOW_END, bucket_end(F.col(windows.time), step)), grouping, measures)
+    placed = rows.where(present(windows.time)).withColumn(WINDOW_END, bucket_end(F.col(windows.time), step))
+    results = aggregate(placed, grouping, measures)
     if step < windows.size_ms:
         ends = F.sequence(WINDOW_END, F.col(WINDOW_END) + (windows.size_ms - step), F.lit(step))
         panes = results.repartition(*keys) if keys else results
@@ -39,7 +41,8 @@ def sessions(rows: DataFrame, keys: Sequence[str], time: str, gap_ms: int, measu
     a key has, at most one per slot is left for the task that chains them.
     """
     extent = {"first_ms": smallest(F.col(time)), "last_ms": largest(F.col(time))}
-    slots = aggregate(rows.withColumn("slot", bucket_start(F.col(time), gap_ms)), [*keys, "slot"], extent | measures)
+    placed = rows.where(present(time)).withColumn("slot", bucket_start(F.col(time), gap_ms))
+    slots = aggregate(placed, [*keys, "slot"], extent | measures)
     reach_seconds = (F.col("last_ms") - F.col("first_ms") + gap_ms).cast("decimal(15,0)") / 1000
     session = F.session_window(F.timestamp_millis("first_ms"), F.make_interval(secs=reach_seconds))
     return merge_partials(slots, [*keys, session], measures).select(

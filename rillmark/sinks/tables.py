@@ -92,9 +92,16 @@ class AppendTable:
         if self.compact_every:
             stored, version = self._compacted(stored, version)
         folder = self.folder / version.folder_name
-        if folder.create_once(stored.write.parquet) and self.compact_every:
+        if not folder.create_once(stored.write.parquet):
+            self._check_is_repeat(version)
+        elif self.compact_every:
             self._created[version] = folder
 
+    def _check_is_repeat(self, version: Version) -> None:
+        """Only the latest batch is ever repeated. Skipping an earlier one would silently lose its rows."""
+        if self._versions()[0].batch_id > version.batch_id:
+            raise RuntimeError(f"{self.folder} holds later batches than {version.batch_id}: is the checkpoint new?")
+
     def _compacted(self, stored: DataFrame, version: Version) -> tuple[DataFrame, Version]:
         """A write together with the versions of all the levels that it fills up, like a carry in counting."""
         earlier, level = self._versions(version), 0

@@ -76,7 +76,7 @@ def start_correcting_windows(
     """Upsert each window into ``results`` when it closes, and again whenever late rows correct it.
 
     Results also hold ``on_time_rows`` and ``late_rows``. Rows that come after the allowed lateness
-    are appended to ``too_late``, so every row ends up in one of the two.
+    are appended to ``too_late``, so every timed row ends up in one of the two.
     """
     grouping = [*keys, WINDOW_END]
     tracked = {**_with_row_counts(measures), UNPUBLISHED: largest(F.lit(True))}

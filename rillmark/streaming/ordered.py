@@ -91,7 +91,7 @@ class OrderedBatch:
         return Spans.measure(self.rows, self.keys, self.order, self.row_count)
 
     def with_clock(self, windows: EventWindows) -> DataFrame:
-        """The rows with the event clock after each of them, as exactly as the windows need it."""
+        """The timed rows with the event clock after each of them, as exactly as the windows need it."""
         clock_range = _greatest(self.before.clock, self.first_time), self.after.clock
         return with_deadline_clock(
             self.rows, windows.time, windows.step_ms, windows.deadlines_ms, order=self.order, clock_range=clock_range
@@ -139,7 +139,7 @@ def start_ordered(
         F.count_if(is_valid).alias("valid"),
         F.min(order).alias("first"),
         F.max(order).alias("last"),
-        F.min_by(event_time, F.when(is_valid, F.col(order))).alias("first_time"),
+        F.min_by(event_time, F.when(event_time.isNotNull(), F.col(order))).alias("first_time"),
         F.max(event_time).alias("clock"),
     ]
     if time and run.clock_lag_ms is not None:

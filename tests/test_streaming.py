@@ -18,11 +18,13 @@ from rillmark.jobs.pages import visitors
 from rillmark.jobs.sales import dashboard
 from rillmark.jobs.traffic import windows as traffic
 from rillmark.jobs.words import changes, totals
+from rillmark.operators.measures import count
 from rillmark.sinks.json_file import LatestJsonFile
 from rillmark.sinks.routing import Shaped
 from rillmark.sinks.tables import SnapshotTable
 from rillmark.sources.heartbeats import heartbeats
 from rillmark.sources.tables import SCHEMAS
+from rillmark.streaming.event_windows import start_closing_windows
 from rillmark.streaming.runs import Run, start_stream
 from rillmark.streaming.timers import start_timers
 from rillmark.streaming.window_queries import start_window_query
@@ -116,6 +118,17 @@ def test_a_window_is_emitted_when_it_closes_and_not_before(rig):
         feed((6, "f", 7, 1, 9_000))
 
 
+def test_rows_without_a_time_neither_enter_a_window_nor_hide_lateness(rig):
+    closed, counted = rig.append_table("closed", "orders bigint"), {"orders": count()}
+    batches = [[(1, "a", 7, 0, None), (2, "b", 7, 0, 9_000), (3, "c", 7, 0, 0), (4, "d", 7, 0, 9_000)]]
+
+    def start(orders):
+        return start_closing_windows(orders, [], counted, windows.ORDER_WINDOWS, closed, rig.run)
+
+    rig.feed(late.ORDER_SCHEMA, batches, start).finish()
+    assert rows_of(closed.read()) == bag((2,))
+
+
 def test_sql_sees_each_window_whole(spark, rig):
     results = rig.append_table("results", "label string, values bigint")
     query = """

@@ -35,6 +35,14 @@ def test_a_batch_is_appended_only_once(spark, tmp_path, rows):
     assert rows_of(log.before(1)) == bag(("a", 0))
 
 
+def test_a_table_refuses_a_stream_that_starts_over(spark, tmp_path, rows):
+    log = AppendTable(spark, str(tmp_path), SCHEMA)
+    for batch_id in (0, 1):
+        log.write(rows(("a", batch_id)), batch_id)
+    with pytest.raises(RuntimeError, match="later batches"):
+        log.write(rows(("b", 0)), 0)
+
+
 def test_a_failed_write_leaves_nothing_to_read(spark, tmp_path, rows):
     log = AppendTable(spark, str(tmp_path), SCHEMA)
     failing = spark.range(4).selectExpr("if(id = 3, raise_error('planned failure'), 'a') AS key", "id AS value")
