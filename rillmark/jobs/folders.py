@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from contextlib import closing
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rillmark.operators.decoding import REJECT_SCHEMA
 from rillmark.plans.sizing import estimated_bytes, spread
 from rillmark.sinks.tables import AppendTable, KeyedTable
-from rillmark.sources.replay import replay_in_order, stream_parquet
+from rillmark.sources.replay import REPLAY_SETTINGS, Replay, stream_parquet
 from rillmark.sources.tables import SCHEMAS, read_table, table_path
 from rillmark.storage import new_work_folder
 from rillmark.streaming.runs import Run, StreamJob
@@ -43,7 +43,8 @@ class ArchiveRun(JobFolder):
 
     def __init__(self, spark: SparkSession, data_dir: str, label: str):
         folder = new_work_folder(spark, label)
-        super().__init__(spark, folder, Run(f"{folder}/checkpoint", settings=NO_IDLE_BATCHES))
+        super().__init__(spark, folder, Run(f"{folder}/checkpoint", settings=NO_IDLE_BATCHES | REPLAY_SETTINGS))
+        self.live_run = replace(self.run, interval="0 seconds")
         self.data_dir = data_dir
 
     def read(self, table: str) -> DataFrame:
@@ -55,17 +56,6 @@ class ArchiveRun(JobFolder):
         needs_decoding = "payload" in rows.columns
         return spread(rows, "seq", estimated_bytes(self.read(table))) if needs_decoding else rows
 
-    def feed(self, table: str, columns: Sequence[str], start: Callable[..., StreamJob], *arguments: object) -> None:
-        """As ``replay``, for a job that takes its input in any order.
-
-        The table is read file by file. Only one that is a single file is first cut up, by its row id.
-        """
-        stored = self.read(table)
-        if len(stored.inputFiles()) > 1:
-            start(self.stream(table), *arguments, self.run).finish()
-        else:
-            self.replay(table, columns, start, *arguments, order=stored.columns[0])
-
     def replay(
         self,
         table: str,
@@ -74,16 +64,20 @@ class ArchiveRun(JobFolder):
         *arguments: object,
         order: str = "seq",
         finish: bool = True,
+        stop_once: bool = False,
     ) -> None:
         """Run ``start(stream, *arguments, run)`` over the named columns of a table, in ascending ``order``.
 
-        The job stops after each slice of the input and is started again from its checkpoint for
-        the next, as it would be if a scheduler ran it.
+        The job is started once and takes one slice of the input after another. With ``stop_once``, it
+        is stopped after the first slice and resumed from its checkpoint.
         """
-        path = table_path(self.data_dir, table)
-        with closing(replay_in_order(self.spark, path, SCHEMAS[table], order, columns)) as slices:
-            for stream in slices:
-                job = start(stream, *arguments, self.run)
-                job.wait()
-        if finish:
-            job.finish()
+        with Replay(self.read(table), order, columns) as replay:
+            releases = replay.releases()
+            if stop_once:
+                next(releases, None)
+                start(replay.stream, *arguments, self.run).wait()
+            with start(replay.stream, *arguments, self.live_run) as job:
+                for _ in releases:
+                    job.catch_up()
+            if finish:
+                job.finish()

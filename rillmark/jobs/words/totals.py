@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,7 +89,7 @@ def word_count_without_banned(spark: SparkSession, data_dir: str, banned: Sequen
     """The final totals of a streaming word count that leaves out banned words."""
     work = ArchiveRun(spark, data_dir, "word-totals")
     totals = work.keyed_table("totals", TOTALS_SCHEMA, ["word"])
-    work.feed(TEXT, ["raw_line"], partial(start_word_totals, banned=banned), totals)
+    start_word_totals(work.stream(TEXT), totals, work.run, banned=banned).finish()
     return totals.read()
 
 
@@ -98,7 +97,7 @@ def word_count_resumable(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last message published for each word by a job that is stopped and resumed partway through."""
     work = ArchiveRun(spark, data_dir, "word-messages")
     topic = FolderTopic(work.path("topics"), "word_totals")
-    work.replay(TEXT, ["raw_line"], start_total_messages, topic, Console("total"))
+    work.replay(TEXT, ["raw_line"], start_total_messages, topic, Console("total"), stop_once=True)
     word = F.regexp_replace("payload", rf"{TOTAL_SEPARATOR}[0-9]+\z", "").alias("word")
     return read_topics(spark, topic.root).groupBy(word).agg(F.max_by("payload", "seq").alias("message"))
 
@@ -107,7 +106,7 @@ def word_count_kv_hash(spark: SparkSession, data_dir: str) -> DataFrame:
     """The content of the hash ``WordCount`` after all lines have been counted into it."""
     work = ArchiveRun(spark, data_dir, "word-hash")
     store = FolderStore(spark, work.path("store"))
-    work.feed(TEXT, ["raw_line"], start_total_hash, store)
+    start_total_hash(work.stream(TEXT), store, work.run).finish()
     return store.read().selectExpr("store_key AS hash_name", "member AS hash_field", "value AS hash_value")
 
 

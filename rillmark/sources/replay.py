@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
-from rillmark.plans.sizing import estimated_bytes, parallelism, spread
+from rillmark.plans.sizing import SMALLEST_TASK_BYTES, estimated_bytes, parallelism
 from rillmark.plans.spans import cut_points, range_number
 from rillmark.storage import SharedPath, work_root
 
@@ -18,10 +17,8 @@ from rillmark.storage import SharedPath, work_root
 MIN_BATCHES_SETTING = "spark.rillmark.replay.minBatches"
 # Stored bytes that one task should get in one micro-batch.
 TASK_BYTES_SETTING = "spark.rillmark.replay.bytesPerTask"
-# How far a slice made of whole files may exceed an even share of the table.
-SLICE_TOLERANCE = 1.5
-# Small row groups let all tasks share the reading of a slice that only a few of them wrote.
-COPY_ROW_GROUP_BYTES = 4 * 2**20
+# Spark then clears a consumed slice between two looks at its folder, rather than during one.
+REPLAY_SETTINGS = {"spark.sql.streaming.fileSource.cleaner.numThreads": "0"}
 
 
 def batch_count(spark: SparkSession, stored_bytes: int) -> int:
@@ -48,63 +45,44 @@ def stream_folder(spark: SparkSession, folder: str, schema: str | StructType) ->
     return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)
 
 
-def replay_in_order(
-    spark: SparkSession, path: str, schema: str, order: str, columns: Sequence[str]
-) -> Iterator[DataFrame]:
-    """Release a Parquet table to a stream in slices of ascending ``order``, yielding the stream after each.
+class Replay:
+    """A stored table, released to one ``stream`` in slices of ascending ``order``.
 
-    Run the job up to the end of its input at every step, and each slice is one micro-batch. Rows
-    with equal ``order`` share a slice. A table whose files already follow one another, as those of
-    a landing job do, is read where it lies. Of any other, the wanted columns are copied to shared
-    storage once, without being sorted, and the copy is removed when the iteration ends.
+    Rows with equal ``order`` share a slice. Entering the context copies the wanted columns to shared
+    storage, in one shuffle that gives each file to one task, so the number of files follows the
+    bytes. Slices are removed once they have been consumed, and the rest when the context is left.
     """
-    table = spark.read.schema(schema).parquet(path)
-    stored_bytes = estimated_bytes(table)
-    batches = batch_count(spark, stored_bytes)
-    position = F.unix_micros(order) if isinstance(table.schema[order].dataType, TimestampType) else F.col(order)
-    if not SharedPath(spark, path).is_file() and (slices := _slices_of_files(table, position, batches)):
-        for names in slices:
-            # Spark would otherwise skip a file that is a week older than one it has already read.
-            released = {"pathGlobFilter": f"{{{','.join(names)}}}", "maxFileAge": "36500d"}
-            yield spark.readStream.schema(schema).options(**released).parquet(path).select(order, *columns)
-    else:
+
+    def __init__(self, table: DataFrame, order: str, columns: Sequence[str]):
+        self._table, self._order, self._rows = table, order, table.select(order, *columns)
+        self._copy = work_root(table.sparkSession).new_child("replay")
+        self._staged, self._delivered = self._copy / "staged", self._copy / "delivered"
+
+    def __enter__(self) -> Replay:
+        spark, stored_bytes = self._table.sparkSession, estimated_bytes(self._table)
+        batches = batch_count(spark, stored_bytes)
+        is_timestamp = isinstance(self._table.schema[self._order].dataType, TimestampType)
+        position = F.unix_micros(self._order) if is_timestamp else F.col(self._order)
         # Guessing too few rows only makes the sample larger than it needs to be.
-        (bounds,) = cut_points(table, [position], batches, row_count=stored_bytes // 1024 + 1)
-        rows = spread(table.select(order, *columns), order, stored_bytes // batches)
-        yield from _deliver_copy(rows, range_number(position, bounds))
-
-
-def _slices_of_files(table: DataFrame, position: Column, batches: int) -> list[list[str]]:
-    """File names in about equal groups that follow one another in ``position``; none if there are no such."""
-    extent = F.min(position).alias("first"), F.max(position).alias("last"), F.count("*").alias("rows")
-    files = table.groupBy("_metadata.file_name").agg(*extent).collect()
-    share = sum(file.rows for file in files) / batches
-    slices: list[list[str]] = []
-    taken, slice_start, reach = 0, 0, -math.inf
-    for file in sorted(files, key=lambda file: file.first):
-        if file.first > reach and taken + file.rows / 2 > share * len(slices):
-            slices.append([])
-            slice_start = taken
-        slices[-1].append(file.file_name)
-        taken, reach = taken + file.rows, max(reach, file.last)
-        if taken - slice_start > SLICE_TOLERANCE * share or not re.fullmatch(r"[\w.-]+", file.file_name):
-            return []
-    return slices
-
-
-def _deliver_copy(rows: DataFrame, slice_number: Column) -> Iterator[DataFrame]:
-    copy = work_root(rows.sparkSession).new_child("replay")
-    staged, delivered = copy / "staged", copy / "delivered"
-    try:
-        writer = rows.withColumn("slice", slice_number).write.option("parquet.block.size", COPY_ROW_GROUP_BYTES)
-        writer.partitionBy("slice").parquet(staged.path)
-        delivered.make_folder()
-        stream = stream_folder(rows.sparkSession, delivered.path, rows.schema)
-        numbers = sorted(int(name.removeprefix("slice=")) for name in staged.children())
-        for number in numbers:
-            (staged / f"slice={number}").move_to(delivered / f"slice-{number}")
-            yield stream
-        if not numbers:
-            yield stream
-    finally:
-        copy.discard()
+        (bounds,) = cut_points(self._table, [position], batches, row_count=stored_bytes // 1024 + 1)
+
+        files = min(parallelism(spark), stored_bytes // batches // SMALLEST_TASK_BYTES + 1)
+        file_number = F.col("slice") * files + F.pmod(F.hash(*self._rows.columns), files)
+        sliced = self._rows.withColumn("slice", range_number(position, bounds))
+        sliced.repartitionById(batches * files, file_number).write.partitionBy("slice").parquet(self._staged.path)
+        self._delivered.make_folder()
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self._copy.discard()
+
+    @property
+    def stream(self) -> DataFrame:
+        reader = self._table.sparkSession.readStream.schema(self._rows.schema)
+        return reader.options(recursiveFileLookup=True, cleanSource="delete").parquet(self._delivered.path)
+
+    def releases(self) -> Iterator[None]:
+        """Release one slice at each step. Let the job catch up in between, and each is one micro-batch."""
+        for number in sorted(int(name.removeprefix("slice=")) for name in self._staged.children()):
+            (self._staged / f"slice={number}").move_to(self._delivered / f"slice-{number}")
+            yield

@@ -17,6 +17,7 @@ from rillmark.jobs.sales import dashboard
 from rillmark.jobs.traffic import windows
 from rillmark.jobs.words import totals
 from rillmark.sinks.topics import FolderTopic
+from rillmark.sources.replay import Replay
 from rillmark.sources.tables import read_table
 from rillmark.sources.topics import read_topics
 from rillmark.storage import SharedPath
@@ -36,7 +37,7 @@ def crashing():
 
     Replays of stored tables are wrapped like this of their own accord.
     """
-    create_once, replay, last_writes = SharedPath.create_once, ArchiveRun.replay, {}
+    create_once, last_writes = SharedPath.create_once, {}
 
     def create_or_crash(path, write):
         for folder, last_write in list(last_writes.items()):
@@ -56,8 +57,12 @@ def crashing():
 
         return crash_then_resume
 
-    def replay_with_crashes(work, table, columns, start, *arguments, **options):
-        replay(work, table, columns, wrap(work, start), *arguments, **options)
+    def replay_with_crashes(work, table, columns, start, *arguments, order="seq", **_):
+        with Replay(work.read(table), order, columns) as replay:
+            for _ in replay.releases():
+                job = wrap(work, start)(replay.stream, *arguments, work.run)
+                job.wait()
+            job.finish()
 
     with (
         mock.patch.object(SharedPath, "create_once", create_or_crash),

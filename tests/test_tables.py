@@ -1,18 +1,17 @@
 from __future__ import annotations
 
-import os
 from pathlib import Path
 from unittest import mock
 from urllib.parse import urlparse
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from rillmark.jobs.folders import ArchiveRun
 from rillmark.operators.measures import total
 from rillmark.session import using_settings
 from rillmark.sinks.tables import AppendTable, KeyedTable, PartialsTable, SnapshotTable
-from rillmark.sources.replay import MIN_BATCHES_SETTING, TASK_BYTES_SETTING, batch_count, replay_in_order
+from rillmark.sources.replay import MIN_BATCHES_SETTING, TASK_BYTES_SETTING, batch_count
 from rillmark.storage import SharedPath, materialize, work_root
 from rillmark.streaming.runs import start_stream
 from tests.small_tables import arrow_table
@@ -126,35 +125,26 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         work_root(cluster)
 
 
-def replayed(rig, files):
-    """The sorted positions in each micro-batch of a replay, and the files from which they were read."""
-    for number, positions in enumerate(files):
-        file = rig.inbox / f"part-{number}.parquet"
-        pq.write_table(arrow_table("position bigint", [(position,) for position in positions]), file)
-        os.utime(file, (0, (len(files) - number) * 30 * 86_400))
-    slices, read = [], set()
+@pytest.mark.parametrize(("stop_once", "expected_starts"), [(False, 1), (True, 2)])
+def test_a_shuffled_table_is_replayed_in_order_from_few_files(spark, tmp_path, stop_once, expected_starts):
+    lines = spark.range(600).selectExpr("id div 3 AS seq", "'' AS file_name", "'' AS raw_line")
+    lines.repartition(16).write.parquet(str(tmp_path / "text_lines.parquet"))
+    slices, files, starts = [], set(), []
 
     def record(batch, batch_id):
         delivered = batch.collect()
-        slices.append(sorted(row.position for row in delivered))
-        read.update(Path(urlparse(row.file).path) for row in delivered)
-
-    for stream in replay_in_order(rig.spark, str(rig.inbox), "position bigint", "position", []):
-        start_stream(stream.withColumn("file", F.input_file_name()), record, rig.run).wait()
-    return slices, read
-
-
-def test_a_disordered_table_is_replayed_from_a_copy_that_is_then_removed(rig):
-    slices, read = replayed(rig, [range(99, -1, -1)] * 3)
-    assert len(slices) == 3 and sum(slices, []) == sorted(list(range(100)) * 3)
-    assert slices[0][-1] < slices[1][0] and slices[1][-1] < slices[2][0]
-    assert not any(file.exists() for file in read)
-
-
-def test_files_that_follow_one_another_are_replayed_where_they_lie(rig):
-    slices, read = replayed(rig, [[1, 3], [2, 3], [4, 5], [5, 6], [9, 8], [7, 7]])
-    assert slices == [[1, 2, 3, 3], [4, 5, 5, 6], [7, 7, 8, 9]]
-    assert read == set(rig.inbox.iterdir())
+        slices.append(sorted(row.seq for row in delivered))
+        files.update(Path(urlparse(row.file).path) for row in delivered)
+
+    def start(stream, run):
+        starts.append(run)
+        return start_stream(stream.withColumn("file", F.input_file_name()), record, run)
+
+    with using_settings(spark, {MIN_BATCHES_SETTING: "10"}):
+        ArchiveRun(spark, str(tmp_path), "test").replay("text_lines", [], start, stop_once=stop_once)
+    assert sum(slices, []) == sorted(list(range(200)) * 3) and all(len(rows) % 3 == 0 for rows in slices)
+    assert (len(slices), len(files), len(starts)) == (10, 10, expected_starts)
+    assert not any(file.exists() for file in files)
 
 
 def test_batches_grow_in_number_with_the_input(spark):
