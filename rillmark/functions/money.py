@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-AMOUNT_TYPE = "decimal(24,6)"
+AMOUNT_TYPE = "decimal(38,6)"
 CENTS_TYPE = "decimal(18,2)"
 
 
 def exact_amount(price: Column) -> Column:
-    """A floating-point price as a six-place decimal; null unless it is finite and fits."""
-    return price.try_cast(AMOUNT_TYPE)
+    """A floating-point price as a six-place decimal; null unless it is finite, and an error from 1e32 on."""
+    too_large = F.raise_error(F.format_string("the price %s has too many digits for an exact sum", price))
+    return F.when(F.abs(price) < float("inf"), F.coalesce(price.try_cast(AMOUNT_TYPE), too_large))
 
 
 def to_cents(amount: Column) -> Column:

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillmark.functions.conditions import present
-from rillmark.functions.times import bucket_start, day_label
+from rillmark.functions.times import DAY_MS, SECOND_MS, bucket_start, day_label
 from rillmark.jobs.ads.clicks import BUCKET_MS, MESSAGES, valid_clicks
 from rillmark.jobs.folders import ArchiveRun
 from rillmark.operators.joins import excluding, sharing_keys
+from rillmark.operators.lateness import EventWindows
 from rillmark.operators.measures import count
 from rillmark.operators.ranking import PLACE, top_per_group
 from rillmark.operators.unions import stack, stack_labelled
@@ -19,7 +20,8 @@ from rillmark.session import cached
 from rillmark.sinks import Sink
 from rillmark.sinks.routing import Shaped, selecting, side_outputs
 from rillmark.sinks.tables import KeyedTable
-from rillmark.streaming.aggregates import start_totals, start_watermarked_windows
+from rillmark.streaming.aggregates import start_totals
+from rillmark.streaming.event_windows import start_closing_windows
 from rillmark.streaming.runs import Run, StreamJob, start_stream
 
 # The count tables that share one read, with the columns and types that key them besides the day.
@@ -91,12 +93,15 @@ def start_province_ranking(
     return start_stream(counts, write, run, mode="update")
 
 
-def start_daily_ad_counts(messages: DataFrame, sink: Sink, run: Run, *, delay: str = "5 seconds") -> StreamJob:
-    """Append each UTC day's clicks per ad once the day has closed, and then forget the day."""
-    clicks = valid_clicks(messages).withColumn("click_ts", F.timestamp_millis("click_ms"))
+def start_daily_ad_counts(messages: DataFrame, sink: Sink, run: Run, *, delay_ms: int = 5 * SECOND_MS) -> StreamJob:
+    """Append each UTC day's clicks per ad once the day has closed, and then forget the day.
+
+    A day closes at the first click that is ``delay_ms`` past its end, wherever batch boundaries fall.
+    """
+    clicks = valid_clicks(messages).select("seq", "ad_id", "click_ms")
     labelled = Shaped(lambda days: days.withColumn("click_day", day_label(F.unix_millis("window_start"))), sink)
-    days, counted = F.window("click_ts", "1 day"), {"click_count": count()}
-    return start_watermarked_windows(clicks, ["ad_id"], "click_ts", days, counted, labelled, run, delay=delay)
+    days = EventWindows("click_ms", size_ms=DAY_MS, delay_ms=delay_ms)
+    return start_closing_windows(clicks, ["ad_id"], {"click_count": count()}, days, labelled, run)
 
 
 def ad_counts_shared_read(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +124,7 @@ def ad_top_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ad_daily_clicks_bounded_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily clicks per ad from a job that can run for ever; clicks that miss their day may be lost."""
+    """Daily clicks per ad from a job that can run for ever; clicks that come after their day has closed are lost."""
     work = ArchiveRun(spark, data_dir, "daily-ad-counts")
     days = work.append_table("days", "click_day string, ad_id string, click_count bigint")
     work.replay(MESSAGES, ["payload"], start_daily_ad_counts, days)

@@ -161,7 +161,7 @@ def order_late_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_console_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show window sums on standard output and too-late orders on standard error as the job runs.
 
-    The terminal gets a few lines per batch. The result is the full transcript: ``channel`` and ``line``.
+    The result is the transcript of all that was printed: ``channel`` and ``line``.
     """
     work = ArchiveRun(spark, data_dir, "monitor")
     consoles = {"stdout": Console("result"), "stderr": Console("too late", to_stderr=True)}

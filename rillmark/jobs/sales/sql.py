@@ -2,7 +2,7 @@
 
 _SALES = """
 sales AS (
-    SELECT category, CAST(CAST(price AS VARCHAR) AS DECIMAL(24, 6)) AS amount,
+    SELECT category, CAST(CAST(price AS VARCHAR) AS DECIMAL(38, 6)) AS amount,
            epoch_ms(epoch_us(arrival_ts) // 1000000 * 1000) AS tick, CAST(tick + INTERVAL 8 HOUR AS DATE) AS sale_date
     FROM category_sales WHERE isfinite(price)
 )"""

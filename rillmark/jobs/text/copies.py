@@ -16,7 +16,7 @@ from rillmark.streaming.runs import Run, StreamJob, start_stream
 def start_line_copy(
     lines: DataFrame, folder: str, run: Run, *, writers: int | None = None, overwrite: bool = False
 ) -> StreamJob:
-    """Send every line both to the console and to a text folder, from one read of the input.
+    """Send every line to a text folder and show a few of each batch on the console, from one read of the input.
 
     With ``overwrite``, a job that starts from scratch saves over the folder's earlier content. One
     that resumes from its checkpoint always adds to it.
@@ -24,7 +24,7 @@ def start_line_copy(
     text = TextFolder(lines.sparkSession, folder, writers=writers)
     if run.next_batch_id(lines.sparkSession) == 0 and overwrite:
         text.start_over()
-    return start_stream(lines.select("raw_line"), FanOut(Console("line"), text).write, run)
+    return start_stream(lines.select("raw_line"), FanOut(Console("line", max_rows=5), text).write, run)
 
 
 def text_copy_counted(spark: SparkSession, data_dir: str) -> DataFrame:

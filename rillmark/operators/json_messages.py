@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,19 +14,28 @@ from rillmark.operators.decoding import OK, with_verdict
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Ends the array in which a payload is parsed. No payload can know it, so none can end the array itself.
+_END_MARK = secrets.token_hex(8)
+# Numbers that Spark's parser would respell, and all that leads up to the next one that is a field's value.
+_RESPELLED = r"(?:-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?|-0)(?![\w.])"
+_LEAD = rf"""\G(?:"(?:[^"\\]++|\\.)*+"|[^":]++|:(?!\s*+{_RESPELLED}))*+:\s*+"""
+
 
 def with_json_fields(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Add ``body``: the named top-level fields of ``payload`` as text, or null if it isn't one object.
 
-    Numbers are read as text because producers quote them at will, and Spark would turn a quoted
-    number into null.
+    Numbers are read as the text that was sent, because producers quote them at will, and Spark
+    would turn a quoted number into null.
     """
-    schema = f"array<struct<{','.join(f'`{field}`:string' for field in fields)}>>"
+    schema = f"array<struct<{','.join(f'`{field}`:string' for field in (*fields, '_end'))}>>"
+    payload = F.col("payload")
+    quoted = F.regexp_replace(payload, f"({_LEAD})({_RESPELLED})", '$1"$2"')
+    spelled = F.when(payload.rlike(r":\s*+(?:-0|-?\d++[.eE])"), quoted).otherwise(payload)
     # Spark ignores whatever follows the first object. Inside an array, the same text is an error.
-    parsed = F.from_json(F.concat(F.lit("["), "payload", F.lit(",null]")), schema, STRICT_JSON)
+    parsed = F.from_json(F.concat(F.lit("["), spelled, F.lit(f',{{"_end":"{_END_MARK}"}}]')), schema, STRICT_JSON)
     # Filters can't be pushed through a generator, which keeps it to one parse per message.
     once = messages.withColumn("body", F.explode(F.array(parsed)))
-    return once.withColumn("body", F.when(F.size("body") == 2, F.get("body", 0)))
+    return once.withColumn("body", F.when(F.get("body", 1)["_end"] == _END_MARK, F.get("body", 0)))
 
 
 def json_verdict(*checks: tuple[Column, str]) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,11 +14,14 @@ from rillmark.functions.text import record_text
 
 @dataclass(frozen=True)
 class Console:
-    """Prints up to ``max_rows`` lines of each batch, such as ``label> (a,b)``, and says if there are more."""
+    """Prints every row as a line such as ``label> (a,b)``, or just ``max_rows`` of each batch if that is set.
+
+    Tasks can't reach the terminal, so the lines are fetched for it one bounded partition at a time.
+    """
 
     label: str = ""
     to_stderr: bool = False
-    max_rows: int = 5
+    max_rows: int | None = None
 
     def lines(self, rows: DataFrame) -> DataFrame:
         """Every row as the ``line`` that would be printed for it."""
@@ -25,10 +29,14 @@ class Console:
         return rows.select(F.concat(F.lit(prefix), record_text(*map(F.col, rows.columns))).alias("line"))
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        # Taking the top lines reads the whole batch, which a stateful stream needs in order to commit.
-        lines = [row.line for row in self.lines(rows).orderBy(F.desc("line")).limit(self.max_rows + 1).collect()]
-        if len(lines) > self.max_rows:
-            lines[-1] = f"... more rows in batch {batch_id}"
         terminal = sys.stderr if self.to_stderr else sys.stdout
-        terminal.write("".join(f"{line}\n" for line in lines))
+        for line in self._shown(self.lines(rows), batch_id):
+            terminal.write(f"{line}\n")
         terminal.flush()
+
+    def _shown(self, lines: DataFrame, batch_id: int) -> Iterable[str]:
+        if self.max_rows is None:
+            return (row.line for row in lines.hint("rebalance").toLocalIterator())
+        # Taking the top lines reads the whole batch, which a stateful stream needs in order to commit.
+        top = [row.line for row in lines.orderBy(F.desc("line")).limit(self.max_rows + 1).collect()]
+        return top if len(top) <= self.max_rows else [*top[:-1], f"... more rows in batch {batch_id}"]

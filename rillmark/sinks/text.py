@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rillmark.storage import SharedPath
 
 
+def signed(line: Column, opens_file: Column) -> Column:
+    """Readers take a U+FEFF that opens a file for its signature, so a line with its own gets one in front."""
+    return F.when(opens_file & line.startswith("\ufeff"), F.concat(F.lit("\ufeff"), line)).otherwise(line)
+
+
 def write_lines(lines: DataFrame, path: str, *, writers: int | None = None, overwrite: bool = False) -> None:
     """Write a single text column to a folder, with one file per writer. Nothing is quoted or escaped."""
-    spread = lines.repartition(writers) if writers else lines
-    spread.write.mode("overwrite" if overwrite else "errorifexists").text(path)
+    spread = (lines.repartition(writers) if writers else lines).toDF("line")
+    opens_file = F.monotonically_increasing_id() == F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
+    writer = spread.select(signed(F.col("line"), opens_file)).write
+    writer.mode("overwrite" if overwrite else "errorifexists").text(path)
 
 
 def write_lines_counted(lines: DataFrame, path: str) -> int:

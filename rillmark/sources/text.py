@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillmark.operators.unions import stack
+from rillmark.sources.hidden_text import read_hidden_lines, stream_hidden_lines
+
 
 def _file_name() -> Column:
     # Spark reports names with URI escapes, in which a plus sign stands for itself.
@@ -14,16 +17,17 @@ def _file_name() -> Column:
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file_name`` and ``raw_line`` for every line of a file, or of all files under a folder.
 
-    Compressed files are recognised by their ending and may lie among plain ones.
+    Compressed files are recognised by their ending and may lie among plain ones. Only writers'
+    markers and drafts are skipped. One U+FEFF that opens a file is its signature, not part of a line.
     """
     files = spark.read.option("recursiveFileLookup", True).text(path)
-    return files.select(_file_name(), F.col("value").alias("raw_line"))
+    return stack(files.select(_file_name(), F.col("value").alias("raw_line")), read_hidden_lines(spark, path))
 
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of a folder's files, including files that are moved into it later."""
     files = spark.readStream.option("recursiveFileLookup", True).text(folder)
-    return files.select(_file_name(), F.col("value").alias("raw_line"))
+    return stack(files.select(_file_name(), F.col("value").alias("raw_line")), stream_hidden_lines(spark, folder))
 
 
 def stream_socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -34,6 +35,10 @@ class SharedPath:
     def name(self) -> str:
         return self._path.getName()
 
+    @property
+    def uri(self) -> str:
+        return self._fs.makeQualified(self._path).toString()
+
     @property
     def parent(self) -> SharedPath:
         return SharedPath(self.spark, self._fs.makeQualified(self._path).getParent().toString())
@@ -64,6 +69,17 @@ class SharedPath:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def hidden_files(self) -> list[str]:
+        """The relative paths of the files under this folder that have a hidden name on their way."""
+        found, level = set(), re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
+        while len(self._fs.globStatus(SharedPath(self.spark, f"{level}/*")._path) or ()):
+            for hidden in self._fs.globStatus(SharedPath(self.spark, f"{level}/[._]*")._path):
+                files = self._fs.listFiles(hidden.getPath(), True)
+                while files.hasNext():
+                    found.add(files.next().getPath().toString().removeprefix(f"{self.uri}/"))
+            level += "/*"
+        return sorted(found)
+
     def move_to(self, target: SharedPath) -> None:
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")

@@ -133,8 +133,8 @@ def _text_lines(draw: random.Random) -> Iterator[tuple]:
     words += ["\u00e9", "e\u0301", "\u3000", "\u00a0", "🪁", "\\"]
     for number, (seq, _) in enumerate(_arrivals(draw, 80, 0)):
         line = " ".join(draw.choices([*words, f"w{number // 9}", f"v{number}"], k=draw.randrange(9)))
-        name = draw.choice(["plain.txt", "with space+%41.txt", "名.txt.gz", "packed.gz"])
-        yield seq, name, draw.choice([line] * 9 + ["", "   ", "thrice thrice thrice"])
+        name = draw.choice(["plain.txt", "with space+%41.txt", "名.txt.gz", "packed.gz", "_a.txt", ".b.gz"])
+        yield seq, name, "\ufeff" * (number < 9) + draw.choice([line] * 9 + ["", "   ", "thrice thrice thrice"])
 
 
 def _tables(draw: random.Random) -> dict[str, list[tuple]]:

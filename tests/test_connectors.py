@@ -25,6 +25,7 @@ from rillmark.session import using_settings
 from rillmark.sinks import key_value
 from rillmark.sinks.console import Console
 from rillmark.sinks.database import DatabaseAppend, DatabaseUpsert
+from rillmark.sinks.text import write_lines
 from rillmark.sinks.topics import FolderTopic, KafkaTopic, publish_segment
 from rillmark.sources import topics
 from rillmark.sources.database import Database, embedded_database
@@ -48,9 +49,20 @@ def test_plain_and_compressed_files_are_read_together(spark, tmp_path):
     assert rows_of(read_lines(spark, str(tmp_path / "a b+%41.txt"))) == plain
 
 
+def test_hidden_names_and_an_opening_zero_width_space_survive(spark, tmp_path):
+    folder = tmp_path / "lines"
+    write_lines(table(spark, "raw_line string", ("\ufeffa",), ("\ufeffb",)), str(folder), writers=1)
+    for name in ("_a.txt", ".b.txt", "_old/c.txt", "deep/_d +%41.txt", "_temporary/unfinished.txt"):
+        (folder / name).parent.mkdir(exist_ok=True)
+        (folder / name).write_text(f"{name}\n")
+    expected = ["\ufeffa", "\ufeffb", "_a.txt", ".b.txt", "_old/c.txt", "deep/_d +%41.txt"]
+    assert rows_of(read_lines(spark, str(folder)).select("raw_line")) == bag(*zip(expected))
+    assert rows_of(read_lines(spark, str(folder / "_a.txt"))) == bag(("_a.txt", "_a.txt"))
+
+
 def test_a_text_folder_is_followed_as_it_grows(spark, rig):
     counted = rig.keyed_table("totals", totals.TOTALS_SCHEMA, ["word"])
-    for name, text in (("1.txt", "A B C\nA B\n"), ("2.txt", "A a\n")):
+    for name, text in (("1.txt", "A B C\nA B\n"), ("_2.txt", "A\n"), (".3.txt", "a\n")):
         (rig.inbox / name).write_text(text)
         totals.start_word_totals(stream_lines(spark, str(rig.inbox)), counted, rig.run).wait()
     assert dict(counted.read().collect()) == {"A": 3, "B": 2, "C": 1, "a": 1}

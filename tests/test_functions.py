@@ -71,6 +71,31 @@ def test_rejected_clicks_are_kept_with_their_reason(spark, tmp_path):
     assert rows_of(spark.read.parquet(str(tmp_path / "rejects"))) == bag(*rejects)
 
 
+def test_a_payload_can_neither_end_itself_early_nor_have_its_numbers_respelled(spark):
+    # Corrupt or awkward on purpose, made up for this test.
+    expected = {
+        '{"clickTime":5},null]': ("not_json", None, None),
+        '{"clickTime":5},{"clickTime":6}] junk': ("not_json", None, None),
+        '{"clickTime":5},{"_end":""}]': ("not_json", None, None),
+        '{"clickTime":5,"advertiseId":1.}': ("not_json", None, None),
+        '{"clickTime":-0}': ("bad_time", None, None),
+        '{"clickTime":0,"advertiseId": 1.50,"clickUserId":1e2}': ("ok", "1.50", "1e2"),
+        '{"clickTime":0,"advertiseId":"\\":1.50 ","clickUserId":-0}': ("ok", '":1.50 ', "-0"),
+    }
+    messages = spark.createDataFrame([(text, text) for text in expected], "sent string, payload string")
+    assert {row.sent: (row.verdict, row.ad_id, row.uid) for row in decode_clicks(messages).collect()} == expected
+
+
+def test_huge_prices_count_or_fail_but_never_vanish(spark):
+    def totals(*prices):
+        amount = exact_amount(F.col("price"))
+        return spark.createDataFrame(zip(prices), "price double").agg(F.count(amount), to_cents(F.sum(amount))).first()
+
+    assert totals(1e18, -1e18, 1.0, float("nan")) == (3, 1)
+    with pytest.raises(SparkRuntimeException, match="too many digits"):
+        totals(1e40)
+
+
 @pytest.mark.parametrize(
     ("decode", "column", "valid", "invalid"),
     [

@@ -14,13 +14,15 @@ from rillmark.jobs.ads import sql as ads_sql
 from rillmark.jobs.ads.clicks import read_clicks
 from rillmark.jobs.orders import late, routing
 from rillmark.jobs.orders import sql as orders_sql
-from rillmark.jobs.pages import sql as pages_sql
 from rillmark.jobs.pages import visitors
+from rillmark.jobs.pages import sql as pages_sql
 from rillmark.jobs.students import records
 from rillmark.jobs.students import sql as students_sql
 from rillmark.jobs.topics import load
 from rillmark.jobs.traffic import forecast, windows
 from rillmark.jobs.traffic import sql as traffic_sql
+from rillmark.session import using_settings
+from rillmark.sources.replay import MIN_BATCHES_SETTING
 from rillmark.sources.tables import SCHEMAS, read_table
 from rillmark.streaming.runs import Run
 from rillmark.streaming.wall_clock import wait_for_windows
@@ -53,12 +55,12 @@ def test_reach_summaries_stay_small_and_merge_across_days(spark):
     assert billing.reach_from_summaries(summaries).where("period = 'all'").first().reach == pytest.approx(400_000, 0.05)
 
 
-def test_bounded_daily_counts_lose_only_stragglers(spark, tables):
-    counted = by_key(counts.ad_daily_clicks_bounded_state(spark, tables).toArrow(), 2)
+@pytest.mark.parametrize("batches", ["2", "9"])
+def test_bounded_daily_counts_lose_exactly_the_stragglers(spark, tables, batches):
+    with using_settings(spark, {MIN_BATCHES_SETTING: batches}):
+        counted = by_key(counts.ad_daily_clicks_bounded_state(spark, tables).toArrow(), 2)
     bounds = by_key(run_sql(tables, ads_sql.DAILY_COUNT_BOUNDS), 2)
-    assert counted.keys() <= bounds.keys()
-    for key, (fewest, most) in bounds.items():
-        assert fewest <= counted.get(key, [0])[0] <= most
+    assert counted == {key: (fewest,) for key, (fewest, _) in bounds.items() if fewest}
 
 
 def test_delay_percentiles_are_delays_of_nearly_the_right_rank(spark, tables):
@@ -146,6 +148,7 @@ def test_the_monitor_parts_results_from_rows_that_are_too_late(spark, odd_tables
     shown = capsys.readouterr()
     assert "result> (" in shown.out and "too late>" not in shown.out
     assert "too late> (" in shown.err and "result>" not in shown.err
+    assert (shown.out.count("result> ("), shown.err.count("too late> (")) == (lines["stdout"], lines["stderr"])
     assert lines["stdout"] >= len(run_sql(odd_tables, orders_sql.CORRECTED_SUMS))
     assert lines["stderr"] == len(run_sql(odd_tables, orders_sql.TOO_LATE_ROWS))
 

@@ -96,7 +96,8 @@ def test_a_closed_day_is_written_once_and_forgotten(rig):
     times = [0, DAY_MS + 4_999, 1, DAY_MS + 5_000, 2]
     batches = [[(seq, click("u", "A", ms))] for seq, ms in enumerate(times)]
     job = rig.feed(MESSAGE, batches, lambda messages: counts.start_daily_ad_counts(messages, days, rig.run))
-    assert rows_of(days.read()) == bag(("1970-01-01", 2)) and state_rows(rig) == 1
+    assert rows_of(days.read()) == bag(("1970-01-01", 2))
+    assert SnapshotTable(rig.spark, rig.run.state_path("open_windows")).read().count() == 1
     job.finish()
     assert rows_of(days.read()) == bag(("1970-01-01", 2), ("1970-01-02", 2))
 
