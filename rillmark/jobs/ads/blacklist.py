@@ -83,7 +83,7 @@ def start_blacklist(
 
     def step(batch: OrderedBatch) -> None:
         clicks = batch.rows.where(present("uid", "ad_id"))
-        earlier, banned = batch.relevant(counted.before(batch.id), COUNT_KEY), blacklist.before(batch.id)
+        earlier, banned = batch.relevant(counted), blacklist.before(batch.id)
         with cached(tally_clicks(clicks, earlier, limit), eager=False) as tally:
             bans = find_bans(tally, limit)
             blacklist.write(bans if banned is None else bans.join(banned, "uid", "left_anti"), batch.id)

@@ -56,7 +56,7 @@ def start_exact_frequency_changelog(lines: DataFrame, log: Sink, run: Run, *, fr
     def step(batch: OrderedBatch) -> None:
         # A word has left the set by its next occurrence, so later ones are trimmed before the shuffle.
         with cached(top_per_group(batch.rows, ["word"], WORD_ORDER, frequency + 1).drop(PLACE)) as telling:
-            carried, uncut = batch.relevant(seen.before(batch.id), ["word"]), Spans.uncut(["word"], "seq")
+            carried, uncut = batch.relevant(seen), Spans.uncut(["word"], "seq")
             counts = running(telling, ["word"], WORD_ORDER, seen.measures, spans=uncut, carried=carried)
             changes = frequency_changes(counts).where(F.col("frequency") == frequency)
             batch.write((log, changes), (seen, aggregate(telling, ["word"], seen.measures)))

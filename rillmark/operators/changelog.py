@@ -32,6 +32,17 @@ def encode_changes(updates: DataFrame, value: str, previous: Column, encoding: s
     )
 
 
+def retract_changes(updates: DataFrame, values: Sequence[str], previous: Column) -> DataFrame:
+    """The retract log of rows that hold a key's new ``values``, given a struct of the ``previous`` ones.
+
+    Where that struct is null the key is new, and is only added. A row that changes nothing gives no message.
+    """
+    before = F.struct(*[previous[name].alias(name) for name in values])
+    flags = F.when(previous.isNull(), F.lit([True])).when(before != F.struct(*values), F.lit([False, True]))
+    shown = {name: F.when(F.col(IS_ADD), F.col(name)).otherwise(previous[name]) for name in values}
+    return updates.withColumn(IS_ADD, F.explode(flags)).withColumns(shown)
+
+
 def apply_retractions(log: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The distinct rows that a retract log leaves standing, whatever the order of its messages."""
     balance = F.sum(F.when(F.col(IS_ADD), 1).otherwise(-1)).alias("_balance")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillmark.operators.measures import Measures, merge_partials
@@ -17,6 +17,7 @@ def running(
     keys: Sequence[str],
     order: Sequence[str],
     measures: Measures,
+    previous: str | None = None,
     *,
     spans: Spans | None = None,
     carried: DataFrame | None = None,
@@ -25,6 +26,7 @@ def running(
 
     ``order`` must identify a row within its key, and its first column must be an integer that is
     never null. ``carried`` holds partial results of earlier input, any number per key.
+    ``previous`` names a struct to add as well, of the measures as they stood before the row.
 
     A plain window would give all rows of a key to one task. Here a hot key is cut into spans, and
     each span is opened by one extra row that sums up everything before it, so the rows are still
@@ -38,13 +40,14 @@ def running(
     if spans.any_cut:
         openers.append(_hot_span_openers(placed, carried, keys, measures, spans))
 
-    so_far = Window.partitionBy(*keys, SPAN).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        stack(placed, *openers)
-        .withColumns({name: measure.merge(name).over(so_far) for name, measure in measures.items()})
-        .where(F.col(order[0]).isNotNull())
-        .drop(SPAN)
-    )
+    in_order = Window.partitionBy(*keys, SPAN).orderBy(*order)
+
+    def results(last_row: int) -> dict[str, Column]:
+        frame = in_order.rowsBetween(Window.unboundedPreceding, last_row)
+        return {name: measure.merge(name).over(frame).alias(name) for name, measure in measures.items()}
+
+    added = results(0) | ({previous: F.struct(*results(-1).values())} if previous else {})
+    return stack(placed, *openers).withColumns(added).where(F.col(order[0]).isNotNull()).drop(SPAN)
 
 
 def _hot_span_openers(

@@ -11,16 +11,23 @@ import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from rillmark.operators.joins import sharing_keys
 from rillmark.operators.measures import Measures, merge_partials
+from rillmark.operators.unions import stack
+from rillmark.plans.sizing import SMALLEST_TASK_BYTES, estimated_bytes
 from rillmark.storage import SharedPath
 
 SEED_BATCH = -1
 COMPACT_EVERY = 16
 REVISION = "_revision"
+KEY_HASH = "_key_hash"
+# A look-up reads one page of this many rows for each key. Beyond this many keys, the table is scanned.
+LOOKUP_PAGE_ROWS = 128
+MOST_LOOKUP_KEYS = 500
 
 
 class Version(NamedTuple):
@@ -92,7 +99,7 @@ class AppendTable:
         if self.compact_every:
             stored, version = self._compacted(stored, version)
         folder = self.folder / version.folder_name
-        if not folder.create_once(stored.write.parquet):
+        if not folder.create_once(self._writer(stored).parquet):
             self._check_is_repeat(version)
         elif self.compact_every:
             self._created[version] = folder
@@ -123,9 +130,9 @@ class AppendTable:
         saved = self.folder / "_schema.json"
         return StructType.fromJson(saved.read_json()) if saved.exists() else None
 
-    def _scan(self, versions: Sequence[Version]) -> DataFrame:
+    def _scan(self, versions: Sequence[Version], *more: StructField) -> DataFrame:
         folders = [f"{self.folder}/{version.folder_name}" for version in versions]
-        return self.spark.read.schema(self._stored_schema()).parquet(*folders)
+        return self.spark.read.schema(StructType([*self._stored_schema(), *more])).parquet(*folders)
 
     def _stored_schema(self) -> StructType:
         return self.schema
@@ -133,11 +140,17 @@ class AppendTable:
     def _as_stored(self, rows: DataFrame, version: Version) -> DataFrame:
         return rows
 
+    def _writer(self, stored: DataFrame) -> DataFrameWriter:
+        return stored.write
+
     def _merged(self, stored: DataFrame) -> DataFrame:
         return stored.hint("rebalance")
 
+    def _resolved(self, stored: DataFrame, versions: Sequence[Version]) -> DataFrame:
+        return stored
+
     def _load(self, versions: Sequence[Version]) -> DataFrame:
-        return self._scan(versions)
+        return self._resolved(self._scan(versions), versions)
 
 
 class SnapshotTable(AppendTable):
@@ -154,7 +167,44 @@ class SnapshotTable(AppendTable):
         return stored, version
 
 
-class PartialsTable(AppendTable):
+class ClusteredTable(AppendTable):
+    """A table whose files are sorted by the hash of its ``keys``, so that Parquet's page index can find them."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        schema: str | None = None,
+        compact_every: int = COMPACT_EVERY,
+    ):
+        super().__init__(spark, path, schema, compact_every=compact_every)
+        self.keys = keys
+
+    def matching(self, rows: DataFrame, batch_id: int) -> DataFrame | None:
+        """As ``before``, but only for the keys that ``rows`` have. Those are read again, and should be cached."""
+        versions = self._versions(Version(batch_id))
+        if not versions or not self.keys:
+            return self.before(batch_id)
+        wanted = rows.select(*[F.col(key).cast(self.schema[key].dataType) for key in self.keys])
+        stored = self._scan(versions, StructField(KEY_HASH, LongType()))
+        if estimated_bytes(stored) > SMALLEST_TASK_BYTES:
+            # Failing the hashes, a leading key with few values, such as a day, skips the files of all others.
+            for name, value in ((KEY_HASH, F.xxhash64(*self.keys)), (self.keys[0], self.keys[0])):
+                values = [found for (found,) in wanted.select(value).distinct().take(MOST_LOOKUP_KEYS + 1)]
+                if len(values) <= MOST_LOOKUP_KEYS and None not in values:
+                    stored = stored.where(F.col(name).isin(values))
+                    break
+        return self._resolved(sharing_keys(stored.drop(KEY_HASH), wanted, self.keys), versions)
+
+    def _writer(self, stored: DataFrame) -> DataFrameWriter:
+        if not self.keys:
+            return stored.write
+        clustered = stored.withColumn(KEY_HASH, F.xxhash64(*self.keys)).sortWithinPartitions(KEY_HASH)
+        return clustered.write.option("parquet.page.row.count.limit", LOOKUP_PAGE_ROWS)
+
+
+class PartialsTable(ClusteredTable):
     """Partial results of measures, any number per key, which are merged from time to time.
 
     A batch writes only its own contribution, so the cost of writing doesn't grow with the state.
@@ -168,29 +218,39 @@ class PartialsTable(AppendTable):
         measures: Measures,
         compact_every: int = COMPACT_EVERY,
     ):
-        super().__init__(spark, path, compact_every=compact_every)
-        self.keys, self.measures = keys, measures
+        super().__init__(spark, path, keys, compact_every=compact_every)
+        self.measures = measures
 
     def read(self) -> DataFrame:
         """One result per key. ``before`` leaves the merging to its caller, who has a shuffle to do anyway."""
         return self._merged(super().read())
 
+    def totals_with(self, partials: DataFrame, batch_id: int) -> DataFrame:
+        """For each key of a batch's own partial results, the result that it reaches with them."""
+        return merge_partials(stack(partials, self.matching(partials, batch_id)), self.keys, self.measures)
+
     def _merged(self, stored: DataFrame) -> DataFrame:
         return merge_partials(stored, self.keys, self.measures).to(self.schema)
 
 
-class KeyedTable(AppendTable):
+class KeyedTable(ClusteredTable):
     """An upsert target: the latest row of each key, with null as a key value like any other.
 
     A write holds one row per key and stores only those rows. Readers resolve the versions, which
-    are compacted from time to time.
+    are compacted from time to time. A row that meets the SQL condition ``deleted_when`` deletes its key.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], compact_every: int = COMPACT_EVERY
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | None,
+        keys: Sequence[str],
+        compact_every: int = COMPACT_EVERY,
+        deleted_when: str = "false",
     ):
-        super().__init__(spark, path, schema, compact_every=compact_every)
-        self.keys = keys
+        super().__init__(spark, path, keys, schema, compact_every)
+        self.deleted_when = deleted_when
 
     def _stored_schema(self) -> StructType:
         return StructType([*self.schema, StructField(REVISION, LongType())])
@@ -202,6 +262,6 @@ class KeyedTable(AppendTable):
         latest = [F.max_by(name, REVISION).alias(name) for name in stored.columns if name not in self.keys]
         return stored.groupBy(*self.keys).agg(*latest)
 
-    def _load(self, versions: Sequence[Version]) -> DataFrame:
-        stored = self._scan(versions)
-        return (self._merged(stored) if len(versions) > 1 else stored).select(*self.schema.names)
+    def _resolved(self, stored: DataFrame, versions: Sequence[Version]) -> DataFrame:
+        latest = (self._merged(stored) if len(versions) > 1 else stored).select(*self.schema.names)
+        return latest.where(f"({self.deleted_when}) IS NOT TRUE")

@@ -18,19 +18,18 @@ from pyspark.sql import functions as F
 from rillmark.functions.conditions import present
 from rillmark.operators import decoding
 from rillmark.operators.event_clock import with_deadline_clock
-from rillmark.operators.joins import sharing_keys
 from rillmark.operators.lateness import EventWindows
 from rillmark.operators.unions import stack
 from rillmark.plans.spans import Spans
 from rillmark.session import cached, in_parallel
 from rillmark.sinks import Sink
+from rillmark.sinks.tables import ClusteredTable
 from rillmark.sources.heartbeats import heartbeats
 from rillmark.storage import SharedPath
 from rillmark.streaming.runs import Run, StreamJob, start_stream
 
 # Once earlier input outweighs a batch this many times, state is narrowed to the batch's keys.
 NARROW_STATE_RATIO = 4
-FEW_VALUES = 10
 
 
 def _greatest(*values: int | None) -> int | None:
@@ -97,15 +96,11 @@ class OrderedBatch:
             self.rows, windows.time, windows.step_ms, windows.deadlines_ms, order=self.order, clock_range=clock_range
         )
 
-    def relevant(self, state: DataFrame | None, keys: Sequence[str]) -> DataFrame | None:
-        """Carried state, without keys that the batch lacks if leaving them out is worth a join."""
-        if state is None or not keys or self.before.rows <= NARROW_STATE_RATIO * self.row_count:
-            return state
-        # A leading key with few values, such as a day, lets the scan skip the files of all the others.
-        leading = [value for (value,) in self.rows.select(keys[0]).distinct().take(FEW_VALUES + 1)]
-        if len(leading) <= FEW_VALUES and None not in leading:
-            state = state.where(F.col(keys[0]).isin(leading))
-        return sharing_keys(state, self.rows, keys)
+    def relevant(self, state: ClusteredTable) -> DataFrame | None:
+        """Carried state: that of the batch's keys, or all of it while it can't be much larger than the batch."""
+        if self.before.rows <= NARROW_STATE_RATIO * self.row_count:
+            return state.before(self.id)
+        return state.matching(self.rows, self.id)
 
     def write(self, *outputs: tuple[Sink, DataFrame]) -> None:
         """Write rows to their sinks, side by side."""

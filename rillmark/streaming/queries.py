@@ -15,6 +15,7 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from rillmark.plans.sizing import parallelism
 from rillmark.session import using_settings
+from rillmark.sinks.tables import MOST_LOOKUP_KEYS
 from rillmark.sources.heartbeats import has_heartbeats, is_idle
 from rillmark.storage import SharedPath
 
@@ -27,6 +28,8 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A hot key's rows are merged into sessions before they are shuffled.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # Parquet is given each key that is looked up in carried state, not just the range of them all.
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(MOST_LOOKUP_KEYS),
     # A small batch stays in few partitions when it is cached, and so is written as few files.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }

@@ -7,8 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillmark.operators.changelog import IS_ADD, retract_changes
 from rillmark.operators.folds import Fold, running_fold
-from rillmark.operators.measures import Measures, aggregate, contributions, count, largest, merge_partials
+from rillmark.operators.measures import Measures, aggregate, contributions, count
 from rillmark.operators.running import running
 from rillmark.operators.unions import stack
 from rillmark.operators.windows import (
@@ -20,7 +21,7 @@ from rillmark.operators.windows import (
 )
 from rillmark.session import cached
 from rillmark.sinks import Sink
-from rillmark.sinks.tables import KeyedTable, PartialsTable, SnapshotTable
+from rillmark.sinks.tables import KeyedTable, PartialsTable
 from rillmark.streaming.ordered import OrderedBatch, start_ordered
 from rillmark.streaming.runs import Run, StreamJob
 
@@ -32,18 +33,14 @@ class RunningState:
         self.keys, self.order, self.measures = keys, order, measures
         self._table = PartialsTable(spark, path, keys, measures)
 
-    def continued(self, batch: OrderedBatch, rows: DataFrame | None = None) -> DataFrame:
+    def continued(self, batch: OrderedBatch, rows: DataFrame | None = None, previous: str | None = None) -> DataFrame:
         """The batch's rows, or ``rows`` that extend them, with results that continue from earlier batches."""
-        rows = batch.rows if rows is None else rows
-        carried = batch.relevant(self._table.before(batch.id), self.keys)
-        return running(rows, self.keys, self.order, self.measures, spans=batch.spans, carried=carried)
+        rows, carried = batch.rows if rows is None else rows, batch.relevant(self._table)
+        return running(rows, self.keys, self.order, self.measures, previous, spans=batch.spans, carried=carried)
 
     def changed_totals(self, batch: OrderedBatch) -> DataFrame:
         """For each key in the batch, only the results that it has reached at the batch's end."""
-        tracked = {**self.measures, "_changed": largest(F.lit(True))}
-        carried = batch.relevant(self._table.before(batch.id), self.keys)
-        totals = merge_partials(stack(contributions(batch.rows, self.keys, tracked), carried), self.keys, tracked)
-        return totals.where("_changed").drop("_changed")
+        return self._table.totals_with(contributions(batch.rows, self.keys, self.measures), batch.id)
 
     def update(self, batch: OrderedBatch) -> tuple[Sink, DataFrame]:
         """The write that adds the batch to the state."""
@@ -69,6 +66,18 @@ def start_running(
     return start_ordered(rows, step, run, order=order[0], keys=keys, rejects=rejects)
 
 
+def start_changelog(rows: DataFrame, keys: Sequence[str], measures: Measures, log: Sink, run: Run) -> StreamJob:
+    """Append the additions and retractions by which each row changes its key's measures; see ``retract_changes``."""
+    state = RunningState(rows.sparkSession, run.state_path("running"), keys, ["seq"], {**measures, ROW_NO: count()})
+
+    def step(batch: OrderedBatch) -> None:
+        results = state.continued(batch, previous="_previous")
+        changes = retract_changes(results, list(measures), F.when(F.col(ROW_NO) > 1, F.col("_previous")))
+        batch.write((log, changes.select("seq", IS_ADD, *keys, *measures)), state.update(batch))
+
+    return start_ordered(rows, step, run, keys=keys)
+
+
 def start_folding(
     rows: DataFrame, keys: Sequence[str], value: str, folds: Mapping[str, Fold], sink: Sink, run: Run
 ) -> StreamJob:
@@ -78,7 +87,7 @@ def start_folding(
     state = KeyedTable(rows.sparkSession, run.state_path("folds"), schema, keys)
 
     def step(batch: OrderedBatch) -> None:
-        carried = batch.relevant(state.before(batch.id), keys)
+        carried = batch.relevant(state)
         with cached(running_fold(batch.rows, keys, "seq", value, folds, spans=batch.spans, carried=carried)) as results:
             latest = results.groupBy(*keys).agg(*[F.max_by(name, "seq").alias(name) for name in folds])
             batch.write((sink, results), (state, latest))
@@ -100,14 +109,17 @@ def start_count_windows(
     """Append each count window to ``sink`` when its last row arrives; see ``count_windows``."""
     spark = rows.sparkSession
     numbering = RunningState(spark, run.state_path("row_numbers"), keys, ["seq"], {ROW_NO: count()})
-    unfinished = SnapshotTable(spark, run.state_path("unfinished_windows"))
+    unfinished = KeyedTable(spark, run.state_path("unfinished_by_key"), None, keys)
 
     def step(batch: OrderedBatch) -> None:
         partials = count_window_partials(numbering.continued(batch), keys, measures, size, slide or size)
-        with cached(merge_count_windows(stack(partials, unfinished.before(batch.id)), keys, measures)) as windows:
+        if (begun := unfinished.matching(batch.rows, batch.id)) is not None:
+            partials = stack(partials, begun.select(*keys, F.inline("windows")))
+        still_open = F.collect_list(F.when(~count_window_is_full(), F.struct(LAST_ROW_NO, ROW_NO, *measures)))
+        with cached(merge_count_windows(partials, keys, measures)) as windows:
             batch.write(
                 (sink, windows.where(count_window_is_full()).drop(LAST_ROW_NO)),
-                (unfinished, windows.where(~count_window_is_full())),
+                (unfinished, windows.groupBy(*keys).agg(still_open.alias("windows"))),
                 numbering.update(batch),
             )
 

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from rillmark.jobs.folders import ArchiveRun
 from rillmark.operators.measures import total
 from rillmark.session import using_settings
-from rillmark.sinks.tables import AppendTable, KeyedTable, PartialsTable, SnapshotTable
+from rillmark.sinks.tables import LOOKUP_PAGE_ROWS, AppendTable, KeyedTable, PartialsTable, SnapshotTable
 from rillmark.sources.replay import MIN_BATCHES_SETTING, TASK_BYTES_SETTING, batch_count
 from rillmark.storage import SharedPath, materialize, work_root
+from rillmark.streaming.queries import STREAM_DEFAULTS
 from rillmark.streaming.runs import start_stream
 from tests.small_tables import arrow_table
 from tests.streams import bag, rows_of
@@ -151,3 +152,22 @@ def test_batches_grow_in_number_with_the_input(spark):
     settings = {MIN_BATCHES_SETTING: "2", TASK_BYTES_SETTING: "100", "spark.sql.shuffle.partitions": "4"}
     with using_settings(spark, settings):
         assert [batch_count(spark, size) for size in (0, 800, 801, 40_000)] == [2, 2, 3, 100]
+
+
+def scanned_rows(result):
+    """How many rows Parquet handed over while a result was computed."""
+    result.collect()
+    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(at) for at in range(leaves.size()) if "parquet" in leaves.apply(at).nodeName()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+@pytest.mark.parametrize("keys", [10_000, 1_000_000])
+def test_a_small_batch_reads_little_of_any_state(spark, tmp_path, keys):
+    table = PartialsTable(spark, str(tmp_path), ["key"], {"value": total(F.col("value"))})
+    table.write(spark.range(keys, numPartitions=1).selectExpr("string(id) AS key", "id AS value"), 0)
+    batch = spark.range(0, 10_000, 100).selectExpr("string(id) AS key", "1L AS value")
+    with using_settings(spark, STREAM_DEFAULTS | {"spark.sql.adaptive.enabled": "false"}):
+        totals = table.totals_with(batch, 1)
+        assert 100 <= scanned_rows(totals) <= 100 * LOOKUP_PAGE_ROWS
+    assert dict(totals.collect()) == {str(key): key + 1 for key in range(0, 10_000, 100)}
