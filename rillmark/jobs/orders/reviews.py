@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillmark.functions.conditions import present
@@ -17,6 +17,7 @@ from rillmark.operators.joins import first_event_within
 from rillmark.operators.ranking import first_per_key
 from rillmark.operators.timers import DUE, FIRED_AT
 from rillmark.operators.unions import stack
+from rillmark.plans.sizing import fits_broadcast
 from rillmark.sinks import Sink
 from rillmark.sinks.routing import Shaped
 from rillmark.sinks.tables import SnapshotTable
@@ -45,6 +46,17 @@ def with_timely_review(orders: DataFrame, reviews: DataFrame, timeout_ms: int) -
     return matched.withColumnRenamed("first_event", "review")
 
 
+def during_any_of(due: DataFrame) -> Column:
+    """A filter on ``review_time`` that covers these orders' waiting times by at most 64 periods.
+
+    Orders are grouped by the power of two of their age, so a straggler adds a short period of its own.
+    """
+    (latest,) = due.agg(F.max("event_time")).first()
+    age = F.floor(F.log2(F.lit(latest).cast("double") - F.col("event_time") + 1024))
+    periods = due.groupBy(age).agg(F.min("event_time"), F.max(DUE)).collect()
+    return F.expr(" OR ".join(f"review_time BETWEEN {first} AND {last}" for _, first, last in periods) or "false")
+
+
 def check_orders(orders: DataFrame) -> DataFrame:
     """Give a verdict on each row: a deadline needs an order id and a time."""
     verdict = (
@@ -67,12 +79,13 @@ def start_auto_review(
 ) -> StreamJob:
     """Decide each order once its deadline has passed: ``reviewed`` in time, or ``auto`` with five stars.
 
-    Reviews are read anew for every decision batch, and only for the period that it concerns.
+    Reviews are read anew for every decision batch, and only for the periods that it concerns.
     """
 
     def decide(due: DataFrame) -> DataFrame:
-        earliest, latest = due.agg(F.min("event_time"), F.max(DUE)).first()
-        reviews = read_reviews().where(F.col("review_time").between(earliest, latest))
+        reviews = read_reviews().where(during_any_of(due))
+        if fits_broadcast(due_ids := due.select("order_id")):
+            reviews = reviews.join(F.broadcast(due_ids), "order_id", "left_semi")
         orders = with_timely_review(due, reviews.select("order_id", "review_time", "review_id"), timeout_ms)
         is_automatic = F.col("review").isNull()
         return orders.select(

@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillmark.functions.conditions import present
-from rillmark.functions.times import bucket_end, bucket_start
+from rillmark.functions.times import bucket_end, bucket_number, bucket_start
+from rillmark.operators.joins import join_lookup
 from rillmark.operators.measures import largest
 from rillmark.operators.running import running
 
 CLOCK = "clock_ms"
-# The most instants that one task puts in order. This also bounds the broadcast that is made of them.
-MOST_INSTANTS = 4_000_000
+# The most instants that one task puts in order. Beyond that, only one row per such block meets the others.
+INSTANTS_PER_BLOCK = 65_536
 
 
 def with_event_clock(rows: DataFrame, time: str, *, order: str = "seq", start: int | None = None) -> DataFrame:
@@ -40,8 +41,8 @@ def with_deadline_clock(
     the caller knows it.
 
     This needs no shuffle of the rows, only a table of when each deadline passed. That table grows
-    with how far the clock moves, not with the rows. Where it would be too large, the exact clock is
-    used instead.
+    with how far the clock moves, not with the rows. Where it might be too large to broadcast, it is
+    joined with hot steps salted.
     """
     rows = rows.where(present(time))
     start, end = clock_range or rows.agg(F.min_by(time, order), F.max(time)).first()
@@ -50,35 +51,42 @@ def with_deadline_clock(
     grain_ms = math.gcd(step_ms, *deadlines_ms)
     # Earlier rows have missed every deadline from the start, and don't move the clock either.
     earliest = start - max(deadlines_ms) - step_ms
-    if (end - earliest) // grain_ms * (len(deadlines_ms) + 1) > MOST_INSTANTS:
-        return with_event_clock(rows, time, order=order, start=start)
-
     firsts = (
         rows.where(F.col(time) >= earliest)
         .groupBy(bucket_start(F.col(time), grain_ms).alias("instant"))
         .agg(F.min(order).alias("position"))
     )
-    passings = _deadline_passings(firsts, step_ms, deadlines_ms)
+    passings = _deadline_passings(firsts, step_ms, deadlines_ms, earliest, end, grain_ms)
+    most_bytes = ((end - earliest) // step_ms + 2) * 8 * (len(deadlines_ms) + 5)
     passed = [
         F.when(F.col(order) >= F.col("_passed_at")[number], F.col("_step_end") + deadline)
         for number, deadline in enumerate(deadlines_ms)
     ]
-    return (
-        rows.withColumn("_step_end", bucket_end(F.col(time), step_ms))
-        .join(F.broadcast(passings), "_step_end", "left")
-        .select(*rows.columns, F.greatest(time, F.lit(start), *passed).alias(CLOCK))
-    )
+    stepped = rows.withColumn("_step_end", bucket_end(F.col(time), step_ms))
+    joined = join_lookup(stepped, passings, "_step_end", "left", most_bytes=most_bytes)
+    return joined.select(*rows.columns, F.greatest(time, F.lit(start), *passed).alias(CLOCK))
 
 
-def _deadline_passings(firsts: DataFrame, step_ms: int, deadlines_ms: Sequence[int]) -> DataFrame:
+def _deadline_passings(
+    firsts: DataFrame, step_ms: int, deadlines_ms: Sequence[int], earliest: int, end: int, grain_ms: int
+) -> DataFrame:
     """Per step, the position of the row that took the clock to each of its deadlines; null if none did.
 
-    That is the first position among all instants from the deadline onwards.
+    That is the first position among all instants from the deadline onwards, in its block or a later one.
     """
-    step_end = bucket_end(F.col("instant"), step_ms)
+    step_end, block_ms = bucket_end(F.col("instant"), step_ms), INSTANTS_PER_BLOCK * grain_ms
     moments = F.array(*[step_end + deadline for deadline in deadlines_ms], "instant")
     timeline = firsts.select(step_end.alias("_step_end"), "position", F.posexplode(moments).alias("number", "moment"))
-    position_of_instant = F.when(F.col("number") == len(deadlines_ms), F.col("position"))
-    reached = timeline.withColumn("position", F.min(position_of_instant).over(Window.orderBy(F.desc("moment"))))
+    timeline = timeline.withColumns(
+        {
+            "position": F.when(F.col("number") == len(deadlines_ms), F.col("position")),
+            "blocks_back": bucket_number(F.greatest(end - F.col("moment"), F.lit(0)), block_ms),
+        }
+    )
+    reached = F.min("position").over(Window.partitionBy("blocks_back").orderBy(F.desc("moment")))
+    if end - earliest + grain_ms >= block_ms:
+        later = Window.orderBy("blocks_back").rowsBetween(Window.unboundedPreceding, -1)
+        blocks = timeline.groupBy("blocks_back").agg(F.min(F.min("position")).over(later).alias("in_later_block"))
+        timeline, reached = timeline.join(blocks, "blocks_back"), F.least(reached, "in_later_block")
     per_deadline = [F.min(F.when(F.col("number") == number, F.col("position"))) for number in range(len(deadlines_ms))]
-    return reached.groupBy("_step_end").agg(F.array(*per_deadline).alias("_passed_at"))
+    return timeline.withColumn("position", reached).groupBy("_step_end").agg(F.array(*per_deadline).alias("_passed_at"))

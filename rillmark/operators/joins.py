@@ -16,14 +16,17 @@ from rillmark.plans.spans import HotKeys
 STREAM_SALTS = 32
 
 
-def join_lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", *, most_bytes: int | None = None
+) -> DataFrame:
     """Join many rows, bounded or streamed, to a table that has one row per key.
 
-    The table is broadcast if it is known to be small. Beyond that, the rows of hot keys are salted
-    and only their entries in the table are copied. A stream can't be sampled for hot keys, so there
-    all keys count as hot. Bounded rows are read more than once and should be stored or cached.
+    The table is broadcast if the optimizer, or the caller's bound ``most_bytes``, shows it to be small.
+    Beyond that, the rows of hot keys are salted and only their entries in the table are copied. A
+    stream can't be sampled for hot keys, so there all keys count as hot. Bounded rows are read more
+    than once and should be stored or cached.
     """
-    if fits_broadcast(table):
+    if fits_broadcast(table, most_bytes):
         return rows.join(F.broadcast(table), key, how)
     if rows.isStreaming:
         salts = F.lit(min(parallelism(rows.sparkSession), STREAM_SALTS))

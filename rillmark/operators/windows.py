@@ -4,53 +4,82 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillmark.functions.conditions import present
-from rillmark.functions.times import bucket_end, bucket_start
+from rillmark.functions.times import bucket_end, bucket_number, bucket_start
 from rillmark.operators.lateness import WINDOW_END, EventWindows
 from rillmark.operators.measures import Measures, aggregate, contributions, count, largest, merge_partials, smallest
 from rillmark.operators.running import running
 
 ROW_NO = "row_no"
 LAST_ROW_NO = "last_row_no"
+FIRST, LAST = "_first", "_last"
+# A task gets at most this many of one key's slides or gaps, however long its history is.
+STEPS_PER_BLOCK = 1024
 
 
 def time_windows(rows: DataFrame, keys: Sequence[str], measures: Measures, windows: EventWindows) -> DataFrame:
     """Measures per key and tumbling or sliding window, with no row counted as late.
 
     Rows are first reduced to one result per key and slide, which leaves even a hot key with few.
-    Those are brought together by key before they are copied to their windows, so copies aren't shuffled.
+    Those are brought together by key and block of time before they are copied to their windows, so
+    copies aren't shuffled.
     """
     step = windows.step_ms
     grouping = [*keys, WINDOW_END]
     placed = rows.where(present(windows.time)).withColumn(WINDOW_END, bucket_end(F.col(windows.time), step))
     results = aggregate(placed, grouping, measures)
     if step < windows.size_ms:
-        ends = F.sequence(WINDOW_END, F.col(WINDOW_END) + (windows.size_ms - step), F.lit(step))
-        panes = results.repartition(*keys) if keys else results
-        results = merge_partials(panes.withColumn(WINDOW_END, F.explode(ends)), grouping, measures)
+        last_end, block_ms = F.col(WINDOW_END) + (windows.size_ms - step), STEPS_PER_BLOCK * step
+        blocks = F.sequence(bucket_number(F.col(WINDOW_END), block_ms), bucket_number(last_end, block_ms))
+        panes = results.withColumn("_block", F.explode(blocks)).repartition(*keys, "_block")
+        copies = panes.withColumn(WINDOW_END, F.explode(F.sequence(WINDOW_END, last_end, F.lit(step))))
+        in_block = copies.where(bucket_number(F.col(WINDOW_END), block_ms) == F.col("_block"))
+        results = merge_partials(in_block, [*grouping, "_block"], measures)
     return windows.with_bounds(results).select(*keys, "window_start", "window_end", *measures)
 
 
 def sessions(rows: DataFrame, keys: Sequence[str], time: str, gap_ms: int, measures: Measures) -> DataFrame:
-    """Measures per run of a key's rows that lie at most ``gap_ms`` apart on the millisecond column ``time``.
+    """Measures per run of a key's rows that lie at most ``gap_ms`` apart on the millisecond column ``time``."""
+    spans = session_spans(rows.where(present(time)), keys, F.col(time), gap_ms, measures)
+    bounds = F.timestamp_millis(FIRST).alias("session_start"), F.timestamp_millis(LAST).alias("session_end")
+    return merge_spans(spans, keys, measures, gap_ms).select(*keys, *bounds, *measures)
 
-    Rows in one gap-sized slot always share a session, so they are merged first. However many rows
-    a key has, at most one per slot is left for the task that chains them.
+
+def session_spans(rows: DataFrame, keys: Sequence[str], time: Column, gap: int, measures: Measures) -> DataFrame:
+    """The spans that rows keep open for ``gap``. Rows in one gap-sized slot always share a session, and so a span."""
+    extent = {FIRST: smallest(time), LAST: largest(time + gap)}
+    slotted = rows.withColumn("_slot", bucket_start(time, gap))
+    return aggregate(slotted, [*keys, "_slot"], extent | measures).drop("_slot")
+
+
+def merge_spans(spans: DataFrame, keys: Sequence[str], measures: Measures, usual_length: int) -> DataFrame:
+    """Merge those of a key's spans from ``_first`` to ``_last`` that overlap or touch, with their partial results.
+
+    Spans are merged block by block of time first. Only those that reach a block's edge, at most two
+    per block, then meet the ones of other blocks.
     """
-    extent = {"first_ms": smallest(F.col(time)), "last_ms": largest(F.col(time))}
-    placed = rows.where(present(time)).withColumn("slot", bucket_start(F.col(time), gap_ms))
-    slots = aggregate(placed, [*keys, "slot"], extent | measures)
-    reach_seconds = (F.col("last_ms") - F.col("first_ms") + gap_ms).cast("decimal(15,0)") / 1000
-    session = F.session_window(F.timestamp_millis("first_ms"), F.make_interval(secs=reach_seconds))
-    return merge_partials(slots, [*keys, session], measures).select(
-        *keys,
-        F.col("session_window.start").alias("session_start"),
-        F.col("session_window.end").alias("session_end"),
-        *measures,
+    block_length = STEPS_PER_BLOCK * usual_length
+    low, high = F.col("_block"), F.col("_block") + block_length
+    blocks = F.sequence(*(bucket_start(F.col(end), block_length) for end in (FIRST, LAST)), F.lit(block_length))
+    # A span is cut at the edges of blocks, and its results stay with its first part.
+    parts = spans.withColumn("_block", F.explode(blocks)).withColumns(
+        {name: F.when(F.col(FIRST) >= low, F.col(name)) for name in measures}
     )
+    parts = parts.withColumns({FIRST: F.greatest(FIRST, low), LAST: F.least(LAST, high)})
+    in_blocks = _merge_touching(parts, [*keys, "_block"], measures)
+    inner_block = F.when((F.col(FIRST) > low) & (F.col(LAST) < high), low)
+    return _merge_touching(in_blocks.withColumn("_block", inner_block), [*keys, "_block"], measures).drop("_block")
+
+
+def _merge_touching(spans: DataFrame, groups: Sequence[str], measures: Measures) -> DataFrame:
+    in_order = Window.partitionBy(*groups).orderBy(FIRST)
+    reach = F.max(LAST).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = spans.withColumn("_opens", F.when(reach.isNull() | (reach < F.col(FIRST)), F.col(FIRST)))
+    chained = marked.withColumn(FIRST, F.max("_opens").over(in_order))
+    return merge_partials(chained, [*groups, FIRST], {LAST: largest(F.col(LAST)), **measures})
 
 
 def count_windows(

@@ -18,9 +18,10 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether rows are known to lie within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(rows) <= _sql_settings(rows.sparkSession).autoBroadcastJoinThreshold()
+def fits_broadcast(rows: DataFrame, most_bytes: int | None = None) -> bool:
+    """Whether rows lie within ``spark.sql.autoBroadcastJoinThreshold``, by a known bound or else by estimate."""
+    size = estimated_bytes(rows) if most_bytes is None else most_bytes
+    return size <= _sql_settings(rows.sparkSession).autoBroadcastJoinThreshold()
 
 
 def spread(rows: DataFrame, by: str, stored_bytes: int) -> DataFrame:

@@ -15,8 +15,10 @@ from rillmark.jobs.traffic import readings
 from rillmark.operators.event_clock import with_event_clock
 from rillmark.operators.folds import running_fold
 from rillmark.operators.joins import join_lookup
+from rillmark.operators.lateness import EventWindows
 from rillmark.operators.measures import count
 from rillmark.operators.running import running
+from rillmark.operators.windows import sessions, time_windows
 from rillmark.plans.inspection import summarize_plan
 from rillmark.plans.sizing import spread
 from rillmark.plans.spans import HotKeys
@@ -49,6 +51,22 @@ def test_no_task_gets_the_whole_hot_key(spark, skewed, operator):
     assert len(tasks) == ROWS and tasks.value_counts().max() < ROWS / 5
 
 
+def test_the_long_history_of_one_key_is_shared_among_tasks(spark):
+    history, counted = spark.range(ROWS).selectExpr("0 AS key", "id * 10 AS time"), {"n": count()}
+    sliding = time_windows(history, ["key"], counted, EventWindows("time", size_ms=30, slide_ms=10))
+    with using_settings(spark, FIXED_TASKS):
+        for results, rows in ((sliding, 3 * ROWS), (sessions(history, ["key"], "time", 9, counted), ROWS)):
+            tasks = results.groupBy(F.spark_partition_id()).sum("n").toPandas()["sum(n)"]
+            assert tasks.sum() == rows and tasks.max() < rows / 5
+    assert [row.n for row in sessions(history, ["key"], "time", 10, counted).collect()] == [ROWS]
+
+
+def test_one_old_order_does_not_widen_the_reviews_that_are_read(spark):
+    due = spark.createDataFrame([(0, 5), (90_000, 90_005), (90_010, 90_015)], "event_time bigint, due_ms bigint")
+    read = spark.range(100_000).toDF("review_time").where(reviews.during_any_of(due))
+    assert sorted(row.review_time for row in read.collect()) == [*range(6), *range(90_000, 90_016)]
+
+
 def test_only_the_hot_key_is_treated_as_hot(skewed):
     hot = HotKeys.measure(skewed, ["key"])
     assert [row.key for row in skewed.where(hot.match).select("key").distinct().collect()] == [0]
@@ -60,7 +78,7 @@ def test_only_the_hot_key_is_treated_as_hot(skewed):
         (clicks.ad_click_time_labels, 0, [["seq", "payload"]]),
         (trend.ad_clicks_sliding_per_ad, 2, [["payload"]]),
         (readings.traffic_parse, 0, [["seq", "raw_line"]]),
-        (windows.order_sessions, 2, [["user_id", "money", "event_time"]]),
+        (windows.order_sessions, 3, [["user_id", "money", "event_time"]]),
         (daily.sales_day_report, 2, [["arrival_ts", "category", "price"]]),
         (daily.sales_vs_previous_day, 2, [["arrival_ts", "category", "price"]]),
         (load.ad_topic_skew_profile, 3, [["topic", "partition_no", "msg_key"]]),
