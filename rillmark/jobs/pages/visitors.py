@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillmark.functions.conditions import present
 from rillmark.jobs.folders import ArchiveRun
 from rillmark.jobs.pages.events import PAGE_MESSAGES, valid_events
 from rillmark.operators.day_to_date import DAY, TICK, LocalDays
-from rillmark.operators.measures import count, smallest, total
+from rillmark.operators.measures import aggregate, count, smallest, total
+from rillmark.operators.unions import stack
+from rillmark.session import cached
 from rillmark.sinks import Sink
 from rillmark.sinks.routing import selecting
-from rillmark.streaming.day_to_date import start_day_to_date
-from rillmark.streaming.first_rows import batch_stamp, new_groups
+from rillmark.sinks.tables import PartialsTable
+from rillmark.streaming.day_to_date import DayToDate
 from rillmark.streaming.runs import Run, StreamJob, start_stream
 
 SITE_DAYS = LocalDays()
@@ -21,25 +24,37 @@ SITE_SCHEMA = "tick timestamp, page_views bigint, visitors bigint"
 VISITOR_PRECISION = 13
 
 
+def visitor_changes(first_visits: DataFrame, known: DataFrame | None) -> DataFrame:
+    """One of the ``visitors`` more at each new first visit, and one fewer at the tick that it displaces."""
+    if known is None:
+        return first_visits.withColumn("visitors", F.lit(1))
+    visits = stack(first_visits, known.withColumnRenamed(TICK, "known"))
+    both = visits.groupBy(DAY, "user_id").agg(F.min(TICK).alias("new"), F.min("known").alias("known"))
+    moves = F.explode(F.create_map(F.lit(1), "new", F.lit(-1), "known")).alias("visitors", TICK)
+    return both.where("known IS NULL OR new < known").select(DAY, "user_id", moves).where(present(TICK))
+
+
 def start_site_dashboard(messages: DataFrame, sink: Sink, run: Run, *, days: LocalDays = SITE_DAYS) -> StreamJob:
     """At each tick with an event, upsert the day's page views and its exact number of visitors.
 
-    An event counts in two groups: its tick's views in this batch, and its user's day. A user's
-    group is reported once, at the tick of their first visit, and is forgotten after the day.
+    Events may come in any order. A batch looks up the first visits of its own users and days only.
     """
-    events = days.place(valid_events(messages), F.unix_millis("arrival_ts"))
-    is_view = F.col("is_view")
-    groups = {
-        "day": F.timestamp_millis(DAY),
-        "visitor": F.when(~is_view, F.col("user_id")),
-        "views_of": F.when(is_view, F.struct(TICK, batch_stamp().alias("batch"))),
-    }
-    marks = events.withColumn("is_view", F.explode(F.lit([True, False]))).where(is_view | F.col("user_id").isNotNull())
-    expiring = marks.withColumns(groups).withWatermark("day", "1 second")
-    news = new_groups(expiring, [DAY, *groups], {TICK: smallest(F.col(TICK)), "views": count(is_view)})
-    figures = {"page_views": total(F.col("views")), "visitors": count(F.col("visitor").isNotNull())}
-    shown = selecting(["tick", *figures], sink)
-    return start_day_to_date(news.select(DAY, TICK, "views", "visitor"), [], figures, days, shown, run, mode="update")
+    spark = messages.sparkSession
+    figures = {"page_views": count(F.col("visitors").isNull()), "visitors": total(F.zeroifnull("visitors"))}
+    shown = selecting([f"timestamp_millis({TICK}) AS tick", *figures], sink)
+    totals = DayToDate(spark, run.state_path("increments"), [], figures, shown)
+    firsts = PartialsTable(spark, run.state_path("first_visits"), [DAY, "user_id"], {TICK: smallest(F.col(TICK))})
+
+    def write(events: DataFrame, batch_id: int) -> None:
+        visits = events.where(present("user_id"))
+        with cached(events, eager=False):
+            first_visits = aggregate(visits, firsts.keys, firsts.measures)
+            with cached(visitor_changes(first_visits, firsts.matching(visits, batch_id)), eager=False) as changes:
+                firsts.write(changes.where("visitors = 1").drop("visitors"), batch_id)
+                totals.write(stack(events, changes), batch_id)
+
+    placed = days.place(valid_events(messages), F.unix_millis("arrival_ts"))
+    return start_stream(placed.select(DAY, TICK, "user_id"), write, run)
 
 
 def start_page_visitors(
@@ -65,7 +80,7 @@ def page_pv_uv_today(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every second with an event, the page views and unique visitors since midnight at UTC+8."""
     work = ArchiveRun(spark, data_dir, "site-dashboard")
     snapshots = work.keyed_table("snapshots", SITE_SCHEMA, ["tick"])
-    work.replay(PAGE_MESSAGES, ["payload"], start_site_dashboard, snapshots, order="arrival_ts")
+    start_site_dashboard(work.stream(PAGE_MESSAGES), snapshots, work.run).finish()
     return snapshots.read()
 
 

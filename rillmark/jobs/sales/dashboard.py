@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillmark.functions.conditions import present
-from rillmark.functions.money import CENTS_TYPE, exact_amount, to_cents
+from rillmark.functions.money import CENTS_TYPE, exact_amount
 from rillmark.jobs.folders import ArchiveRun
-from rillmark.operators.day_to_date import BLOCK, LocalDays
+from rillmark.operators.day_to_date import DAY, TICK, LocalDays, at_every_tick, leaders_at_every_tick
 from rillmark.operators.measures import Measure
 from rillmark.operators.ranking import PLACE
 from rillmark.sinks import Sink
-from rillmark.sinks.routing import Shaped, selecting
-from rillmark.streaming.day_to_date import start_day_to_date
-from rillmark.streaming.runs import Run, StreamJob
+from rillmark.sinks.routing import Shaped
+from rillmark.streaming.day_to_date import DayToDate
+from rillmark.streaming.runs import Run, StreamJob, start_stream
 
 SALES = "category_sales"
 SHOP_DAYS = LocalDays()
@@ -41,31 +41,53 @@ def leaders(totals: DataFrame, period: Sequence[str], places: int) -> DataFrame:
     return totals.withColumns(figures).where(F.col(PLACE) <= places)
 
 
-def _start_totals(sales: DataFrame, sink: Sink, run: Run, days: LocalDays) -> StreamJob:
-    in_cents = Shaped(lambda totals: totals.withColumn("category_total", to_cents(F.col("amount"))), sink)
+def _start_totals(
+    sales: DataFrame, show: Callable[[DataFrame], DataFrame], sink: Sink, run: Run, days: LocalDays
+) -> StreamJob:
+    shown = Shaped(lambda totals: show(totals.withColumn("category_total", F.round("amount", 2))), sink)
     amount = {"amount": Measure(F.col("amount"), F.sum)}
-    return start_day_to_date(valid_sales(sales, days), ["category"], amount, days, in_cents, run)
+    totals = DayToDate(sales.sparkSession, run.state_path("increments"), ["category"], amount, shown)
+    return start_stream(valid_sales(sales, days).select(DAY, TICK, "category", "amount"), totals.write, run)
+
+
+def _tick() -> Column:
+    return F.timestamp_millis(TICK).alias("tick")
+
+
+def _cents(name: str) -> Column:
+    """A total that is too long for its column shows as null until it fits again, rather than ending the job."""
+    return F.col(name).try_cast(CENTS_TYPE).alias(name)
 
 
 def start_category_totals(sales: DataFrame, sink: Sink, run: Run, *, days: LocalDays = SHOP_DAYS) -> StreamJob:
     """At each tick with a sale, upsert the day's total of every category that has sold so far."""
-    return _start_totals(sales, selecting(["tick", "category", "category_total"], sink), run, days)
+
+    def show(totals: DataFrame) -> DataFrame:
+        return at_every_tick(totals, days).select(_tick(), "category", _cents("category_total"))
+
+    return _start_totals(sales, show, sink, run, days)
 
 
 def start_dashboard(
     sales: DataFrame, sink: Sink, run: Run, *, days: LocalDays = SHOP_DAYS, places: int = 3
 ) -> StreamJob:
-    """At each tick with a sale, upsert the day's total and its best categories, keyed by tick and place."""
-    columns = "tick", PLACE, "category", "category_total", "day_total"
-    shown = Shaped(lambda totals: leaders(totals, [BLOCK, "tick"], places).select(*columns), sink)
-    return _start_totals(sales, shown, run, days)
+    """At each tick with a sale, upsert the day's total and its best categories, keyed by tick and place.
+
+    Sales may come in any order: a straggler has the ticks that it changes upserted again.
+    """
+
+    def show(totals: DataFrame) -> DataFrame:
+        best = leaders_at_every_tick(totals, "category", "category_total", days, places)
+        return best.select(_tick(), PLACE, "category", _cents("category_total"), _cents("overall").alias("day_total"))
+
+    return _start_totals(sales, show, sink, run, days)
 
 
 def sales_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every second with a sale, the total since midnight at UTC+8 and the three best categories."""
     work = ArchiveRun(spark, data_dir, "sales-dashboard")
     snapshots = work.keyed_table("snapshots", DASHBOARD_SCHEMA, ["tick", PLACE])
-    work.replay(SALES, ["category", "price"], start_dashboard, snapshots, order="arrival_ts")
+    start_dashboard(work.stream(SALES), snapshots, work.run).finish()
     return snapshots.read()
 
 
@@ -73,5 +95,5 @@ def sales_category_running_totals(spark: SparkSession, data_dir: str) -> DataFra
     """For every second with a sale, each category's total since midnight at UTC+8."""
     work = ArchiveRun(spark, data_dir, "category-totals")
     totals = work.keyed_table("totals", TOTALS_SCHEMA, ["tick", "category"])
-    work.replay(SALES, ["category", "price"], start_category_totals, totals, order="arrival_ts")
+    start_category_totals(work.stream(SALES), totals, work.run).finish()
     return totals.read()

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from rillmark.functions.times import DAY_MS, HOUR_MS, SECOND_MS, bucket_number, bucket_start, day_label
 from rillmark.operators.measures import Measures
-from rillmark.operators.unions import stack
+from rillmark.operators.ranking import PLACE, top_per_group
 from rillmark.plans.sizing import parallelism
 
 DAY = "day_ms"
 TICK = "tick_ms"
 BLOCK = "tick_block"
+UNTIL = "until_ms"
 TICKS_PER_BLOCK = 30
 
 
@@ -41,35 +42,66 @@ class LocalDays:
         return rows.withColumns({DAY: self.start(ms), TICK: bucket_start(ms, self.tick_ms, self.offset_ms)})
 
 
-def day_to_date(
-    increments: DataFrame, keys: Sequence[str], measures: Measures, days: LocalDays, carried: DataFrame | None = None
-) -> DataFrame:
-    """At each tick with any increment, the totals of every key seen so far that day.
+def day_to_date(increments: DataFrame, keys: Sequence[str], measures: Measures) -> DataFrame:
+    """Each key's totals after each of its increments, which hold from that tick ``until_ms`` its next or midnight.
 
-    ``increments`` has one row per day, tick and key, so no key has more rows than the day has
-    ticks. ``carried`` holds the totals that earlier input reached, per day and key. With keys, the
-    result is partitioned by ``tick_block``, so work per block and tick needs no further shuffle.
+    ``increments`` has one row per day, tick and key, so no key has more rows than the day has ticks.
+    A row without a tick opens its key's day with what earlier ticks added up to.
     """
     by_tick = Window.partitionBy(DAY, *keys).orderBy(TICK)
     so_far = by_tick.rowsBetween(Window.unboundedPreceding, 0)
     totals = {name: measure.merge(name).over(so_far) for name, measure in measures.items()}
-    steps = stack(increments, carried).withColumns({**totals, "_next": F.lead(TICK).over(by_tick)})
-    if not keys:
-        return steps.where(F.col(TICK).isNotNull()).drop("_next")
+    return increments.withColumns({**totals, UNTIL: F.coalesce(F.lead(TICK).over(by_tick), F.col(DAY) + DAY_MS)})
 
-    # A total holds until the key's next increment. Matching it with ticks block by block keeps the
-    # work in proportion to the rows returned.
+
+def at_every_tick(totals: DataFrame, days: LocalDays) -> DataFrame:
+    """At each tick at which any key changes, the ``day_to_date`` totals of every key seen so far that day.
+
+    Matching totals with ticks block by block keeps the work in proportion to the rows returned.
+    """
     block_ms = TICKS_PER_BLOCK * days.tick_ms
-    ticks = increments.groupBy(bucket_number(F.col(TICK), block_ms).alias(BLOCK)).agg(
-        F.collect_set(TICK).alias("_ticks")
-    )
-    held = steps.withColumns({"_from": F.coalesce(TICK, DAY), "_to": F.coalesce("_next", F.col(DAY) + DAY_MS) - 1})
+    ticks = totals.groupBy(bucket_number(F.col(TICK), block_ms).alias(BLOCK)).agg(F.collect_set(TICK).alias("_ticks"))
+    held = totals.withColumns({"_from": F.coalesce(TICK, DAY), "_to": F.col(UNTIL) - 1})
     blocks = F.sequence(bucket_number(F.col("_from"), block_ms), bucket_number(F.col("_to"), block_ms))
     return (
         held.withColumn(BLOCK, F.explode(blocks))
-        .repartition(parallelism(increments.sparkSession), BLOCK)
+        .repartition(parallelism(totals.sparkSession), BLOCK)
         .join(ticks, BLOCK)
         .withColumn(TICK, F.explode("_ticks"))
         .where(F.col(TICK).between(F.col("_from"), F.col("_to")))
-        .select(DAY, BLOCK, TICK, *keys, *measures)
+        .select(*totals.columns)
     )
+
+
+def leaders_at_every_tick(totals: DataFrame, key: str, value: str, days: LocalDays, places: int) -> DataFrame:
+    """At each tick at which any key changes, the keys with the largest ``value``, and its ``overall`` sum.
+
+    No row is made per tick and key. The time for which a total holds is cut into aligned runs of 1, 2,
+    4, ... ticks, and only the best keys of each run are kept. A tick lies in one run of each length,
+    and its leaders are among theirs. The sum is a running sum of changes. Ties go to the smaller key.
+    """
+    levels = range((DAY_MS // days.tick_ms).bit_length())
+    best_first = [F.desc(value), F.asc_nulls_last(key)]
+
+    def number(ms: Column) -> Column:
+        return bucket_number(ms - F.col(DAY), days.tick_ms)
+
+    def runs(*indexes: str) -> Column:
+        """One row for each run, given SQL for its index among those of its ``{length}``."""
+        ids = [f"({index.format(length=1 << level)}) * 32 + {level}" for level in levels for index in indexes]
+        return F.explode(F.expr(f"array({', '.join(ids)})")).alias("_run")
+
+    # Of the runs that fit, only the first and last can lack the sibling that would make a longer one.
+    first, end = "(_from + {length} - 1) div {length}", "_to div {length}"
+    edges = {first: first, end: f"{end} - 1"}
+    unpaired = [f"if({first} < {end} AND {edge} % 2 = 1, {run}, NULL)" for edge, run in edges.items()]
+    held = totals.withColumns({"_from": number(F.coalesce(TICK, DAY)), "_to": number(F.col(UNTIL))})
+    covering = held.select(DAY, runs(*unpaired), key, value).where("_run IS NOT NULL")
+    contenders = top_per_group(covering, [DAY, "_run"], best_first, places).drop(PLACE)
+
+    change = F.col(value) - F.lag(value, 1, 0).over(Window.partitionBy(DAY, key).orderBy(TICK))
+    overall = F.sum(F.sum("_change")).over(Window.partitionBy(DAY).orderBy(TICK))
+    ticks = totals.withColumn("_change", change).groupBy(DAY, TICK).agg(overall.alias("overall"))
+    ticks = ticks.where(F.col(TICK).isNotNull()).withColumn("_at", number(F.col(TICK)))
+    candidates = ticks.select(DAY, TICK, "overall", runs("_at div {length}")).join(contenders, [DAY, "_run"])
+    return top_per_group(candidates.drop("_run"), [TICK], best_first, places)

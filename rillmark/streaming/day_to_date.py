@@ -1,46 +1,46 @@
-"""Day-to-date totals on a stream: a one-day window that fires at every tick without being cleared."""
+"""Day-to-date totals on a stream: a one-day window that fires at every tick without being cleared.
+
+Rows may come in any order. What each tick added is kept, so a straggler, even from an earlier day,
+has its own tick and the later ones of that day worked out again.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillmark.operators.day_to_date import DAY, TICK, LocalDays, day_to_date
+from rillmark.operators.day_to_date import DAY, TICK, day_to_date
 from rillmark.operators.measures import Measures, aggregate, merge_partials
 from rillmark.operators.unions import stack
-from rillmark.session import cached
+from rillmark.session import cached, in_parallel
 from rillmark.sinks import Sink
-from rillmark.sinks.tables import SnapshotTable
-from rillmark.streaming.ordered import OrderedBatch, start_ordered
-from rillmark.streaming.runs import Run, StreamJob
-
-
-def start_day_to_date(
-    placed: DataFrame,
-    keys: Sequence[str],
-    measures: Measures,
-    days: LocalDays,
-    sink: Sink,
-    run: Run,
-    *,
-    mode: str = "append",
-) -> StreamJob:
-    """Upsert the totals at each ``tick`` into ``sink``, for rows that ``days.place`` has prepared.
-
-    A tick whose rows span two micro-batches is published again with its complete totals. Only the
-    open day's totals are carried.
+from rillmark.sinks.tables import PartialsTable
+
+
+class DayToDate:
+    """A sink for rows that ``LocalDays.place`` has prepared.
+
+    It hands on the ``day_to_date`` totals of each day in a batch, from the batch's first tick in it.
     """
-    open_day = SnapshotTable(placed.sparkSession, run.state_path("open_day"))
-
-    def step(batch: OrderedBatch) -> None:
-        carried, latest_day = open_day.before(batch.id), days.start(F.lit(batch.after.position).cast("bigint"))
-        with cached(aggregate(batch.rows, [DAY, TICK, *keys], measures)) as increments:
-            snapshots = day_to_date(increments, keys, measures, days, carried)
-            today = stack(increments, carried).where(F.col(DAY) == latest_day)
-            # Without the cast, a decimal sum would grow wider with every batch.
-            totals = merge_partials(today, [DAY, *keys], measures).to(increments.drop(TICK).schema.toNullable())
-            batch.write((sink, snapshots.withColumn("tick", F.timestamp_millis(TICK))), (open_day, totals))
-
-    return start_ordered(placed, step, run, order=TICK, mode=mode)
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], measures: Measures, sink: Sink):
+        self.keys, self.measures, self.sink = keys, measures, sink
+        self._increments = PartialsTable(spark, path, [DAY, TICK, *keys], measures)
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        with cached(aggregate(rows, self._increments.keys, self.measures)) as added:
+            writes = [partial(write, added, batch_id) for write in (self._publish, self._increments.write)]
+            in_parallel(rows.sparkSession, *writes)
+
+    def _publish(self, increments: DataFrame, batch_id: int) -> None:
+        earlier = self._increments.before(batch_id)
+        if earlier is not None and (first_ticks := dict(increments.groupBy(DAY).min(TICK).collect())):
+            first_tick = F.create_map(*[F.lit(ms).cast("bigint") for pair in first_ticks.items() for ms in pair])
+            # Ticks that this batch doesn't change collapse into the row that opens their day.
+            changed = F.when(F.col(TICK) >= first_tick[F.col(DAY)], F.col(TICK))
+            earlier = earlier.where(F.col(DAY).isin(list(first_ticks))).withColumn(TICK, changed)
+            increments = merge_partials(stack(increments, earlier), self._increments.keys, self.measures)
+        self.sink.write(day_to_date(increments, self.keys, self.measures), batch_id)

@@ -83,8 +83,6 @@ def crashing():
         routing.order_dedup_stream,
         running.order_running_fold,
         serving.order_kv_structures,
-        dashboard.sales_dashboard,
-        visitors.page_pv_uv_today,
         windows.traffic_count_sliding,
         totals.word_count_resumable,
     ],
@@ -93,6 +91,21 @@ def test_a_replayed_job_survives_a_crash_in_every_batch(spark, odd_tables, crash
     assert_matches_sql(job(spark, odd_tables), odd_tables, EXPECTED[job])
 
 
+@pytest.mark.parametrize(
+    ("job", "start", "table", "schema"),
+    [
+        (dashboard.sales_dashboard, dashboard.start_dashboard, dashboard.SALES, dashboard.DASHBOARD_SCHEMA),
+        (visitors.page_pv_uv_today, visitors.start_site_dashboard, events.PAGE_MESSAGES, visitors.SITE_SCHEMA),
+    ],
+    ids=["sales", "site"],
+)
+def test_a_dashboard_survives_crashes_and_disorder(spark, odd_tables, crashing, job, start, table, schema):
+    work = ArchiveRun(spark, odd_tables, "dashboard")
+    snapshots = work.keyed_table("snapshots", schema, ["tick", "place"] if "place" in schema else ["tick"])
+    work.replay(table, work.read(table).columns[1:], start, snapshots)
+    assert_matches_sql(snapshots.read(), odd_tables, EXPECTED[job])
+
+
 @pytest.mark.parametrize("job", [regions.ad_clicks_by_region, reviews.order_auto_review, running.order_running_fold])
 def test_a_job_survives_losing_what_executors_hold(spark, odd_tables, monkeypatch, job):
     create_once, context = SharedPath.create_once, spark.sparkContext._jsc

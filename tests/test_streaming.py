@@ -217,14 +217,14 @@ def test_an_idle_category_stays_on_the_dashboard_until_midnight(rig):
     assert rows_of(shown) == bag(*[(*row[:3], *map(Decimal, row[3:])) for row in expected])
 
 
-def test_visitors_are_forgotten_after_their_day(rig):
+def test_a_straggler_from_yesterday_moves_a_first_visit(rig):
     snapshots = rig.keyed_table("snapshots", visitors.SITE_SCHEMA, ["tick"])
-    visits = [[(1, 1), (1, 2), (1, 3)], [(2, 1), (2, None)], [(86_401, 1)]]
-    batches = [[(0, (86_400 + at) * 10**6, json.dumps({"user_id": user})) for at, user in batch] for batch in visits]
+    visits = [[(2, 1), (2, 2), (2, 3)], [(3, 1), (3, None)], [(86_401, 1)], [(1, 2), (3, 4)]]
+    batches = [[(0, at * 10**6, json.dumps({"user_id": user})) for at, user in batch] for batch in visits]
     schema = SCHEMAS["page_event_messages"]
     rig.feed(schema, batches, lambda messages: visitors.start_site_dashboard(messages, snapshots, rig.run))
-    assert rows_of(snapshots.read().drop("tick")) == bag((3, 3), (5, 3), (1, 1))
-    assert state_rows(rig) == 2
+    shown = snapshots.read().withColumn("tick", F.unix_seconds("tick"))
+    assert rows_of(shown) == bag((1, 1, 1), (2, 4, 3), (3, 7, 4), (86_401, 1, 1))
 
 
 def test_page_sketches_can_be_limited_to_recent_days(rig):
