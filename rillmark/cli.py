@@ -1,8 +1,9 @@
 """The command line: ``python -m rillmark <job> ...``, or the same through ``spark-submit``.
 
 A source is a folder of Parquet files, ``kafka://<servers>/<pattern>``, ``topics:<folder>#<pattern>``,
-``text:<folder>`` or ``socket://<host>:<port>``. A streaming job writes its tables to folders under
-``--output``. With ``--interval``, Ctrl-C or SIGTERM stops it after the batch under way.
+``text:<folder>`` or ``socket://<host>:<port>``. Topics hold lines of text or JSON records, as the job
+needs. A streaming job writes its tables to folders under ``--output``.
+With ``--interval``, Ctrl-C or SIGTERM stops it after the batch under way.
 """
 
 from __future__ import annotations
@@ -16,16 +17,19 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rillmark.functions.times import HOUR_MS
 from rillmark.jobs.ads import blacklist, clicks, regions, trend
 from rillmark.jobs.folders import JobFolder
-from rillmark.jobs.orders import late, reviews
+from rillmark.jobs.orders import late, matching, revenue, reviews
 from rillmark.jobs.pages import events, visitors
 from rillmark.jobs.sales import dashboard
 from rillmark.jobs.traffic import windows as traffic
 from rillmark.jobs.words import totals
 from rillmark.operators.day_to_date import LocalDays
+from rillmark.operators.decoding import REJECT_SCHEMA, accepted, rejected
+from rillmark.operators.json_messages import decode_json
 from rillmark.plans.inspection import summarize_plan
 from rillmark.session import build_session
 from rillmark.sinks import Sink
@@ -37,8 +41,8 @@ from rillmark.sources.database import Database
 from rillmark.sources.replay import stream_folder
 from rillmark.sources.tables import SCHEMAS
 from rillmark.sources.text import read_lines, stream_lines, stream_socket_lines
-from rillmark.sources.topics import ALL_TOPICS, subscribe, subscribe_kafka
-from rillmark.streaming.runs import Run, StreamJob
+from rillmark.sources.topics import MESSAGE_SCHEMA, Subscription, as_lines, in_arrival_order
+from rillmark.streaming.runs import Run, StreamJob, start_stream
 from rillmark.streaming.sequencing import start_sequencing
 
 
@@ -48,22 +52,42 @@ class Launch(JobFolder):
     def __init__(self, spark: SparkSession, options: argparse.Namespace):
         super().__init__(spark, options.output, Run(options.checkpoint, options.interval, options.clock_lag_ms))
         self.options = options
+        self.reads_topics = options.source.startswith(("kafka:", "topics:"))
+        self.undecodable: DataFrame | None = None
 
-    def source(self, schema: str) -> DataFrame:
+    def source(self, schema: str, *, ordered: bool = False) -> DataFrame:
+        """The job's input. A job that is ``ordered`` gets one order of arrival over all partitions of its topics."""
         scheme, _, address = self.options.source.partition(":")
-        if scheme == "kafka":
-            servers, _, pattern = address.removeprefix("//").partition("/")
-            return subscribe_kafka(self.spark, servers, pattern, self.options.start)
+        if self.reads_topics:
+            rows = self._topic_rows(StructType.fromDDL(schema))
+            return in_arrival_order(rows) if ordered else rows
         if scheme == "socket":
             host, _, port = address.removeprefix("//").rpartition(":")
             return stream_socket_lines(self.spark, host, int(port))
-        if scheme == "topics":
-            root, _, pattern = address.partition("#")
-            return subscribe(self.spark, root, self.run.checkpoint, pattern or ALL_TOPICS, self.options.start)
         if scheme == "text":
             return stream_lines(self.spark, address).withColumn("arrival_ts", F.current_timestamp())
         return stream_folder(self.spark, self.options.source, schema)
 
+    def _topic_rows(self, schema: StructType) -> DataFrame:
+        """Messages as they are, as lines or as JSON records, whichever the job's schema asks for."""
+        messages = Subscription(self.options.source, self.options.start).messages(self.spark, self.run.checkpoint)
+        if "payload" in schema.names:
+            return messages
+        if "raw_line" in schema.names:
+            return as_lines(messages)
+        fields = StructType([field for field in schema if field.name not in messages.columns])
+        decoded = decode_json(messages, fields.toDDL())
+        self.undecodable = rejected(decoded)
+        return accepted(decoded)
+
+    def start(self) -> StreamJob:
+        """Start the job, and beside it set aside the messages that don't fit its schema."""
+        job = STREAM_COMMANDS[self.options.command].start(self)
+        if self.undecodable is None:
+            return job
+        set_aside = self.append_table("undecodable", REJECT_SCHEMA)
+        return job + start_stream(self.undecodable, set_aside.write, self.run.part("undecodable"))
+
     def topic(self) -> Sink:
         if self.options.topic.startswith("kafka://"):
             return KafkaTopic(*self.options.topic.removeprefix("kafka://").split("/", 1))
@@ -127,7 +151,7 @@ def _blacklist(job: Launch) -> StreamJob:
     initial = job.stored("banned_users", job.options.banned_users) if job.options.banned_users else None
     banned = blacklist.blacklist_table(job.spark, job.path("blacklist"), initial)
     counts = job.keyed_table("counts", blacklist.COUNT_SCHEMA, blacklist.COUNT_KEY)
-    messages = job.source(SCHEMAS[clicks.MESSAGES])
+    messages = job.source(SCHEMAS[clicks.MESSAGES], ordered=True)
     return blacklist.start_blacklist(messages, banned, counts, job.rejects(), job.run, limit=job.options.limit)
 
 
@@ -136,7 +160,8 @@ def _click_trend(job: Launch) -> StreamJob:
     """Report the last minute's clicks every 10 seconds, and keep the latest series in chart.json."""
     chart = Shaped(trend.chart_documents, LatestJsonFile(job.spark, job.path("chart.json")))
     outputs = FanOut(job.append_table("series", trend.SERIES_SCHEMA), chart)
-    messages, windows = job.source(SCHEMAS[clicks.MESSAGES]), replace(trend.LAST_MINUTE, delay_ms=job.options.delay_ms)
+    messages = job.source(SCHEMAS[clicks.MESSAGES], ordered=True)
+    windows = replace(trend.LAST_MINUTE, delay_ms=job.options.delay_ms)
     return trend.start_click_trend(messages, outputs, job.rejects(), job.run, windows=windows)
 
 
@@ -159,7 +184,7 @@ def _site_dashboard(job: Launch) -> StreamJob:
 def _auto_review(job: Launch) -> StreamJob:
     """Give five stars to orders that aren't reviewed by their deadline."""
     return reviews.start_auto_review(
-        job.source(SCHEMAS["shop_orders"]),
+        job.source(SCHEMAS["shop_orders"], ordered=True),
         lambda: job.stored(reviews.REVIEWS, job.options.reviews),
         job.append_table("decisions", reviews.DECISION_SCHEMA),
         job.rejects(),
@@ -178,7 +203,7 @@ def _order_sums(job: Launch) -> StreamJob:
     """Sum each user's orders per window, correct the sums for late orders and divert those that are too late."""
     durations = {name: getattr(job.options, name) for name in ("size_ms", "delay_ms", "lateness_ms")}
     return late.start_patient_sums(
-        job.source(SCHEMAS["shop_orders"]).select("seq", *late.ORDER_COLUMNS),
+        job.source(SCHEMAS["shop_orders"], ordered=True).select("seq", *late.ORDER_COLUMNS),
         job.keyed_table("sums", late.SUMS_SCHEMA, late.WINDOW_KEY),
         job.append_table("too_late", late.ORDER_SCHEMA),
         job.run,
@@ -186,6 +211,26 @@ def _order_sums(job: Launch) -> StreamJob:
     )
 
 
+@stream_command("product-revenue")
+def _product_revenue(job: Launch) -> StreamJob:
+    """Keep hourly revenue per product right when orders are sent again with other values."""
+    report = revenue.revenue_table(job.spark, job.path("revenue"))
+    return revenue.start_product_revenue(job.source(SCHEMAS["shop_orders"], ordered=True), report, job.run)
+
+
+@stream_command("review-matching", reviews=..., timeout_ms=reviews.REVIEW_TIMEOUT_MS)
+def _review_matching(job: Launch) -> StreamJob:
+    """Match the topics of reviews with those of orders, whichever comes first."""
+    return matching.start_review_matching(
+        job.source(MESSAGE_SCHEMA),
+        Subscription(job.options.reviews, job.options.start).messages(job.spark, job.run.part("reviews").checkpoint),
+        job.append_table("matches", matching.MATCH_SCHEMA),
+        job.rejects(),
+        job.run,
+        timeout_ms=job.options.timeout_ms,
+    )
+
+
 @stream_command("page-filter", topic="successful_page_events", status="success")
 def _page_filter(job: Launch) -> StreamJob:
     """Copy the page events that have one status to another topic."""
@@ -208,7 +253,7 @@ def _word_totals(job: Launch) -> StreamJob:
 
 
 def _run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
-    job = STREAM_COMMANDS[options.command].start(Launch(spark, options))
+    job = Launch(spark, options).start()
     if options.finish:
         job.finish()
     elif options.interval:

@@ -19,17 +19,22 @@ from rillmark.plans.sizing import fits_broadcast
 from rillmark.session import cached
 from rillmark.sinks import Sink
 from rillmark.sinks.tables import COMPACT_EVERY, AppendTable, KeyedTable, PartialsTable
+from rillmark.sources.topics import Subscription, in_arrival_order
 from rillmark.streaming.ordered import OrderedBatch, start_ordered
 from rillmark.streaming.runs import Run, StreamJob, start_stream
 
 COUNT_KEY = ["click_day", "uid", "ad_id"]
 COUNT_SCHEMA = "click_day string, uid string, ad_id string, click_count bigint"
 BLACKLIST_SCHEMA = "uid string, ban_seq bigint, ban_day string, ban_ad_id string"
+TOPIC_BLACKLIST_SCHEMA = f"{BLACKLIST_SCHEMA}, ban_topic string, ban_partition_no int, ban_offset bigint"
+STOPPED_SCHEMA = "uid string, stopped_clicks bigint"
 
 
-def blacklist_table(spark: SparkSession, path: str, initial: DataFrame | None = None) -> AppendTable:
+def blacklist_table(
+    spark: SparkSession, path: str, initial: DataFrame | None = None, schema: str = BLACKLIST_SCHEMA
+) -> AppendTable:
     """The stored blacklist. A new one starts with the ``uid`` values of ``initial``."""
-    blacklist = AppendTable(spark, path, BLACKLIST_SCHEMA, compact_every=COMPACT_EVERY)
+    blacklist = AppendTable(spark, path, schema, compact_every=COMPACT_EVERY)
     if initial is not None:
         blacklist.seed(initial.select("uid").distinct().to(blacklist.schema))
     return blacklist
@@ -64,6 +69,20 @@ def counts_until_banned(tally: DataFrame, blacklist: DataFrame) -> DataFrame:
     return net.select(*COUNT_KEY, "added", (F.col("before") + F.col("added")).alias("click_count"))
 
 
+def stopped_clicks(clicks: DataFrame, blacklist: DataFrame) -> DataFrame:
+    """Per banned user, how many of these clicks came after the ban."""
+    of_banned = join_lookup(clicks.select("uid", "seq"), blacklist.select("uid", "ban_seq"), "uid")
+    return of_banned.where("ban_seq IS NULL OR seq > ban_seq").groupBy("uid").agg(F.count("*").alias("stopped_clicks"))
+
+
+def with_ban_origins(bans: DataFrame, clicks: DataFrame) -> DataFrame:
+    """Add the topic, partition and offset of each banning click, if the clicks came from topics."""
+    if decoding.ORIGIN not in clicks.columns:
+        return bans
+    origin = [F.col(decoding.ORIGIN)[name].alias(f"ban_{name}") for name in ("topic", "partition_no", "offset")]
+    return bans.join(clicks.select(F.col("seq").alias("ban_seq"), *origin), "ban_seq")
+
+
 def start_blacklist(
     messages: DataFrame,
     blacklist: AppendTable,
@@ -72,12 +91,14 @@ def start_blacklist(
     run: Run,
     *,
     limit: int = DAILY_CLICK_LIMIT,
+    stopped: Sink | None = None,
 ) -> StreamJob:
     """Count clicks per UTC day, user and ad, and ban a user at the click that exceeds ``limit``.
 
     That click still counts. From the next row on, even within the same micro-batch, the user is
     ignored for every ad and day. New bans are appended to ``blacklist``, which is read anew for
-    each batch, and absolute counts are upserted into ``counts``.
+    each batch, and absolute counts are upserted into ``counts``. ``stopped`` is told how many clicks
+    of each user a batch has ignored.
     """
     counted = PartialsTable(messages.sparkSession, run.state_path("counted"), COUNT_KEY, {"added": count()})
 
@@ -85,14 +106,38 @@ def start_blacklist(
         clicks = batch.rows.where(present("uid", "ad_id"))
         earlier, banned = batch.relevant(counted), blacklist.before(batch.id)
         with cached(tally_clicks(clicks, earlier, limit), eager=False) as tally:
-            bans = find_bans(tally, limit)
+            bans = with_ban_origins(find_bans(tally, limit), clicks)
             blacklist.write(bans if banned is None else bans.join(banned, "uid", "left_anti"), batch.id)
-            net = counts_until_banned(tally, blacklist.before(batch.id + 1))
-            batch.write((counts, net.drop("added")), (counted, net.drop("click_count")))
+            banned = blacklist.before(batch.id + 1)
+            net = counts_until_banned(tally, banned)
+            ignored = [(stopped, stopped_clicks(clicks, banned))] if stopped else []
+            batch.write((counts, net.drop("added")), (counted, net.drop("click_count")), *ignored)
 
     return start_ordered(decoding.keeping(decode_clicks(messages), *COUNT_KEY), step, run, rejects=rejects)
 
 
+def start_topic_blacklist(
+    subscription: Subscription,
+    blacklist: AppendTable,
+    counts: Sink,
+    stopped: Sink,
+    rejects: Sink,
+    run: Run,
+    *,
+    limit: int = DAILY_CLICK_LIMIT,
+) -> StreamJob:
+    """``start_blacklist`` straight from partitioned topics, in order of arrival time, topic, partition and offset."""
+    messages = in_arrival_order(subscription.messages(blacklist.spark, run.checkpoint))
+    return start_blacklist(messages, blacklist, counts, rejects, run, limit=limit, stopped=stopped)
+
+
+def ban_report(blacklist: DataFrame, stopped: DataFrame) -> DataFrame:
+    """Each banned user with the message that caused the ban, and all the clicks that it has stopped."""
+    totals = stopped.groupBy("uid").agg(F.sum("stopped_clicks").alias("stopped_clicks"))
+    bans = blacklist.select("uid", "ban_topic", "ban_partition_no", "ban_offset")
+    return bans.join(totals, "uid", "left").fillna({"stopped_clicks": 0})
+
+
 def start_blacklist_filter(
     messages: DataFrame, read_blacklist: Callable[[], DataFrame], sink: Sink, run: Run
 ) -> StreamJob:

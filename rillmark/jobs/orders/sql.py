@@ -193,3 +193,29 @@ FROM usable
 UNION ALL SELECT DISTINCT 'set', 'products:' || user_id, product, NULL FROM usable
 UNION ALL SELECT 'sorted_set', 'units', product, CAST(sum(amount) AS BIGINT) FROM usable GROUP BY product
 """
+
+REVENUE_OF_LATEST_VERSIONS = """
+WITH latest AS (
+    SELECT * FROM shop_orders WHERE order_id IS NOT NULL AND event_time IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY seq DESC) = 1
+)
+SELECT date_trunc('hour', epoch_ms(event_time)) AS hour_start, product, count(*) AS order_count,
+       CAST(sum(money) AS BIGINT) AS money_sum
+FROM latest GROUP BY ALL
+"""
+
+MEASURE_CHANGES = """
+WITH results AS (
+    SELECT seq, user_id, {
+        'money_sum': CAST(sum(money) OVER so_far AS BIGINT),
+        'max_money': max(money) OVER so_far,
+        'min_money': min(money) OVER so_far
+    } AS result
+    FROM shop_orders WINDOW so_far AS (PARTITION BY user_id ORDER BY seq)
+), changes AS (
+    SELECT *, lag(result) OVER (PARTITION BY user_id ORDER BY seq) AS previous FROM results
+    QUALIFY previous IS DISTINCT FROM result
+)
+SELECT seq, true AS is_add, user_id, result.* FROM changes
+UNION ALL SELECT seq, false, user_id, previous.* FROM changes WHERE previous IS NOT NULL
+"""

@@ -21,7 +21,7 @@ from rillmark.sinks.text import write_lines
 from rillmark.sinks.topics import FolderTopic
 from rillmark.sources.tables import read_table
 from rillmark.sources.text import read_lines
-from rillmark.sources.topics import read_topics
+from rillmark.sources.topics import Subscription, as_lines, read_topics
 from rillmark.storage import new_work_folder
 from rillmark.streaming.runs import Run, StreamJob, start_stream
 
@@ -46,6 +46,11 @@ def start_word_totals(lines: DataFrame, sink: Sink, run: Run, *, banned: Sequenc
     return start_stream(count_words(lines, banned), sink.write, run, mode="update")
 
 
+def start_topic_word_totals(spark: SparkSession, subscription: Subscription, sink: Sink, run: Run) -> StreamJob:
+    """Keep the word totals over all partitions of topics whose messages are lines of text."""
+    return start_word_totals(as_lines(subscription.messages(spark, run.checkpoint)), sink, run)
+
+
 def start_total_messages(lines: DataFrame, topic: Sink, console: Sink, run: Run) -> StreamJob:
     """Publish each new total as ``word:::total``, both to a topic and to the console.
 

@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 OK = "ok"
 VERDICT = "verdict"
 REJECTED_INPUT = "rejected_input"
+# Where in partitioned topics a row came from, once a job has given it a ``seq`` of its own.
+ORIGIN = "origin"
 REJECT_SCHEMA = "seq bigint, reason string, payload string"
+TOPIC_REJECT_SCHEMA = "topic string, partition_no int, offset bigint, reason string, payload string"
 
 
 def with_verdict(
@@ -44,6 +47,7 @@ def accepted(decoded: DataFrame) -> DataFrame:
 
 
 def rejected(decoded: DataFrame) -> DataFrame:
+    origin = [f"{ORIGIN}.*"] if ORIGIN in decoded.columns else []
     return decoded.where(F.col(VERDICT) != OK).select(
-        "seq", F.col(VERDICT).alias("reason"), F.col(REJECTED_INPUT).alias("payload")
+        "seq", *origin, F.col(VERDICT).alias("reason"), F.col(REJECTED_INPUT).alias("payload")
     )

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,6 +76,36 @@ def subscribe_kafka(
     return kafka_messages(spark.readStream.format("kafka").options(**settings).load())
 
 
+@dataclass(frozen=True)
+class Subscription:
+    """Topics at ``kafka://<servers>/<pattern>`` or ``topics:<folder>#<pattern>``, and how to connect to them."""
+
+    address: str
+    start: str = EARLIEST
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+
+    def messages(self, spark: SparkSession, checkpoint: str) -> DataFrame:
+        scheme, _, place = self.address.partition(":")
+        if scheme == "kafka":
+            servers, _, pattern = place.removeprefix("//").partition("/")
+            return subscribe_kafka(spark, servers, pattern, self.start, self.options)
+        if scheme == "topics":
+            root, _, pattern = place.partition("#")
+            return subscribe(spark, root, checkpoint, pattern or ALL_TOPICS, self.start)
+        raise ValueError(f"{self.address!r} begins with neither 'kafka:' nor 'topics:'")
+
+
+def in_arrival_order(messages: DataFrame) -> DataFrame:
+    """Make ``seq`` a position across all partitions, which jobs that depend on order number by themselves."""
+    arrival, offset = F.unix_micros("arrival_ts").alias("arrival_us"), F.col("seq").alias("offset")
+    return messages.withColumn("seq", F.struct(arrival, "topic", "partition_no", offset))
+
+
+def as_lines(messages: DataFrame) -> DataFrame:
+    """Each message as one ``raw_line``."""
+    return messages.withColumnRenamed("payload", "raw_line")
+
+
 def _matching(stored: DataFrame, pattern: str) -> DataFrame:
     return stored.where(F.col("topic").rlike(rf"\A(?:{pattern})\z")).select(*MESSAGE_COLUMNS)
 

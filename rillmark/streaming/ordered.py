@@ -8,12 +8,16 @@ another; that is checked, because the results would be silently wrong otherwise.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from functools import cached_property, partial
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rillmark.functions.conditions import present
 from rillmark.operators import decoding
@@ -107,6 +111,21 @@ class OrderedBatch:
         in_parallel(self.rows.sparkSession, *[partial(sink.write, rows, self.id) for sink, rows in outputs])
 
 
+@contextmanager
+def _numbered(rows: DataFrame, order: str, last: int | None) -> Iterator[DataFrame]:
+    """Turn a struct ``order`` into numbers that go on from ``last``. Each task numbers one range of it."""
+    if not isinstance(rows.schema[order].dataType, StructType):
+        yield rows
+        return
+    ranges = rows.repartitionByRange(order).sortWithinPartitions(order, *rows.drop(order).columns)
+    places = {"_range": F.spark_partition_id(), "_index": F.monotonically_increasing_id() % 2**33}
+    with cached(ranges.withColumnRenamed(order, decoding.ORIGIN).withColumns(places), eager=False) as placed:
+        sizes = Counter(dict(placed.groupBy("_range").count().collect()))
+        firsts = accumulate((sizes[number] for number in range(max(sizes, default=0))), initial=(last or 0) + 1)
+        number = F.lit(list(firsts))[F.col("_range")] + F.col("_index")
+        yield placed.withColumn(order, F.when(present(decoding.ORIGIN), number)).drop(*places)
+
+
 def start_ordered(
     rows: DataFrame,
     step: Callable[[OrderedBatch], None],
@@ -117,6 +136,7 @@ def start_ordered(
     time: str | None = None,
     rejects: Sink | None = None,
     mode: str = "append",
+    check_order: bool = True,
     close: Callable[[int], None] | None = None,
 ) -> StreamJob:
     """Call ``step`` for every micro-batch of a stream that rises in the integer column ``order``.
@@ -124,6 +144,9 @@ def start_ordered(
     ``keys`` are the columns in which to look for hot keys, and ``time`` is the millisecond column
     that moves the event clock. If the rows carry a decoder's verdict, ``step`` gets the accepted
     ones and the others go to ``rejects``.
+
+    Partitioned topics have no such column. For them ``order`` is the struct that
+    ``topics.in_arrival_order`` makes: each batch is numbered by it, and it stays as ``origin``.
     """
     spark, decoded = rows.sparkSession, decoding.VERDICT in rows.columns
     progress = ProgressLog(spark, run.state_path("progress"))
@@ -141,11 +164,11 @@ def start_ordered(
         # A heartbeat has a time but no position, so it moves the clock without counting as a row.
         rows = stack(rows, heartbeats(spark).withColumn(time, F.unix_millis(F.current_timestamp()) - run.clock_lag_ms))
 
-    def write(batch_rows: DataFrame, batch_id: int) -> None:
+    def write(arrived: DataFrame, batch_id: int) -> None:
         before = progress.before(batch_id)
-        with cached(batch_rows, eager=False):
+        with cached(arrived, eager=False), _numbered(arrived, order, before.position) as batch_rows:
             profile = batch_rows.agg(*figures).first()
-            if profile.rows and before.position is not None and profile.first < before.position:
+            if check_order and profile.rows and before.position is not None and profile.first < before.position:
                 raise ValueError(f"{order} {profile.first} arrived after {before.position}: the input is out of order")
             valid_rows = decoding.accepted(batch_rows) if decoded else batch_rows.where(is_valid)
             batch = OrderedBatch(batch_id, valid_rows, order, keys, profile.first_time, before, before.after(profile))

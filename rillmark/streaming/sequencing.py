@@ -1,8 +1,8 @@
 """Giving a stream a single order of arrival.
 
-Jobs that depend on order need a ``seq`` that rises across the whole stream, which a partitioned
-topic, a socket or a folder of text doesn't have. Land such a source in a table with this job, and
-let the others read that table as a stream.
+Jobs that depend on order need a ``seq`` that rises across the whole stream, which a socket or a
+folder of text doesn't have. Land such a source in a table with this job, and let the others read
+that table as a stream. For topics, that is needed only if several jobs must agree on one order.
 """
 
 from __future__ import annotations
