@@ -187,3 +187,15 @@ SELECT click_day, ad_id,
        count(*) FILTER (mark IS NULL OR mark < (click_ms // 86400000 + 1) * 86400000 + 5000) AS fewest, count(*) AS most
 FROM marked GROUP BY ALL
 """
+
+BUSIEST_USERS_PER_WINDOW = f"""
+WITH {_DECODED}, clocked AS (
+    SELECT ad_id, uid, bucket_end, max(click_ms) OVER (ORDER BY seq) AS clock FROM clicks
+), per_user AS (
+    SELECT ad_id, bucket_end + ahead AS end_ms, uid, count(*) AS clicks
+    FROM clocked, range(0, 60000, 10000) AS steps(ahead) WHERE clock < bucket_end + ahead + 5000 GROUP BY ALL
+)
+SELECT ad_id, epoch_ms(end_ms) AS window_end, CAST(sum(clicks) AS BIGINT) AS click_count, click_count AS rows_seen,
+       max(if(uid IS NULL, 0, clicks)) AS top_user_clicks
+FROM per_user GROUP BY ad_id, end_ms
+"""

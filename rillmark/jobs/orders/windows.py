@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Mapping
 from dataclasses import replace
 from itertools import accumulate
 
@@ -13,9 +14,10 @@ from pyspark.sql import functions as F
 from rillmark.functions.conditions import present
 from rillmark.functions.times import MINUTE_MS, SECOND_MS, clock_label
 from rillmark.jobs.folders import ArchiveRun
-from rillmark.operators.lateness import EventWindows
+from rillmark.operators.lateness import EventWindows, SessionWindows
 from rillmark.operators.measures import count, total
-from rillmark.operators.user_code import process_windows
+from rillmark.operators.unions import stack_labelled
+from rillmark.operators.user_code import WindowFunction, process_windows
 from rillmark.operators.windows import sessions
 from rillmark.sinks import Sink
 from rillmark.sinks.routing import Shaped
@@ -33,11 +35,26 @@ FROM timed_orders
 GROUP BY user_id, window(event_ts, '{size_ms} milliseconds')
 """
 
+STATS_PER_WINDOW = """
+SELECT user_id, window_start, window_end, count(*) AS order_count, max(money) AS max_money, min(money) AS min_money
+FROM timed_orders
+GROUP BY user_id, window_start, window_end
+"""
+OVERLAPPING_WINDOWS = {
+    "sliding": replace(STATS_WINDOWS, size_ms=MINUTE_MS, slide_ms=10 * SECOND_MS),
+    "session": SessionWindows(("user_id",), "event_time", gap_ms=10 * SECOND_MS, delay_ms=STATS_WINDOWS.delay_ms),
+}
+
 
 def timed(orders: DataFrame) -> DataFrame:
     return orders.where(present("event_time"))
 
 
+def register_timed_orders(orders: DataFrame) -> None:
+    """Name the orders that have a time ``timed_orders``, with that time as the timestamp ``event_ts``."""
+    timed(orders).withColumn("event_ts", F.timestamp_millis("event_time")).createOrReplaceTempView("timed_orders")
+
+
 def start_window_sums(orders: DataFrame, sink: Sink, run: Run, *, windows: EventWindows = ORDER_WINDOWS) -> StreamJob:
     """Append each user's ``money_sum`` for a window when it closes."""
     return start_closing_windows(timed(orders), ["user_id"], {"money_sum": total(F.col("money"))}, windows, sink, run)
@@ -57,14 +74,31 @@ def start_window_members(
 
 def start_window_stats(orders: DataFrame, sink: Sink, run: Run, *, windows: EventWindows = STATS_WINDOWS) -> StreamJob:
     """Register the orders as the table ``timed_orders``, and append ``WINDOW_STATS`` for each closed window."""
-    timed(orders).withColumn("event_ts", F.timestamp_millis("event_time")).createOrReplaceTempView("timed_orders")
+    register_timed_orders(orders)
     query = WINDOW_STATS.format(size_ms=windows.size_ms)
     return start_window_query(orders.sparkSession, "timed_orders", query, windows, sink, run)
 
 
+def start_order_queries(
+    orders: DataFrame,
+    sinks: Mapping[str, Sink],
+    run: Run,
+    *,
+    query: str = STATS_PER_WINDOW,
+    kinds: Mapping[str, EventWindows | SessionWindows] = OVERLAPPING_WINDOWS,
+) -> StreamJob:
+    """Answer a query over ``timed_orders`` for each named kind of window, as its windows close."""
+    register_timed_orders(orders)
+    jobs = [
+        start_window_query(orders.sparkSession, "timed_orders", query, kinds[kind], sink, run.part(kind))
+        for kind, sink in sinks.items()
+    ]
+    return sum(jobs, StreamJob())
+
+
 def median_money(user: tuple, window: tuple[int, int], rows: Iterator[tuple]) -> Iterator[tuple[int, float]]:
-    """A window's number of orders and their exact median value, from its distinct values in order."""
-    values, copies = zip(*rows)
+    """A window's number of orders and their exact median value, keeping only its distinct values."""
+    values, copies = zip(*Counter(row.money for row in rows).items())
     reached = list(accumulate(copies))
     orders = reached[-1]
     lower, upper = (values[bisect_right(reached, position)] for position in ((orders - 1) // 2, orders // 2))
@@ -99,6 +133,16 @@ def order_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.read()
 
 
+def order_sql_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's order count and largest and smallest value in sliding minutes and in sessions, by SQL."""
+    work = ArchiveRun(spark, data_dir, "order-queries")
+    figures = "order_count bigint, max_money int, min_money int"
+    schema = f"user_id bigint, window_start timestamp, window_end timestamp, {figures}"
+    results = {kind: work.append_table(kind, schema) for kind in OVERLAPPING_WINDOWS}
+    work.replay(ORDERS, ["user_id", "money", "event_time"], start_order_queries, results)
+    return stack_labelled("window_kind", {kind: table.read() for kind, table in results.items()})
+
+
 def order_sessions(spark: SparkSession, data_dir: str, gap_ms: int = 10 * SECOND_MS) -> DataFrame:
     """Each user's orders grouped into sessions by event time, however disordered their arrival."""
     measures = {"order_count": count(), "money_sum": total(F.col("money"))}
@@ -108,5 +152,5 @@ def order_sessions(spark: SparkSession, data_dir: str, gap_ms: int = 10 * SECOND
 def order_window_user_function(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's median order value per minute, worked out by a plain Python function."""
     orders = read_table(spark, data_dir, ORDERS).where(present("event_time", "money"))
-    result = "order_count bigint, median_money double"
-    return process_windows(orders, ["user_id"], "event_time", MINUTE_MS, ["money"], median_money, result)
+    median = WindowFunction(median_money, ["money"], "order_count bigint, median_money double")
+    return process_windows(orders, ["user_id"], "event_time", MINUTE_MS, median)

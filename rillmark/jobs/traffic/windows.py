@@ -12,16 +12,24 @@ from rillmark.functions.times import SECOND_MS
 from rillmark.jobs.folders import ArchiveRun
 from rillmark.jobs.traffic.readings import LINES, decode_readings, valid_readings
 from rillmark.operators import decoding
+from rillmark.operators.lateness import EventWindows, SessionWindows
 from rillmark.operators.measures import Measures, count, largest, total
 from rillmark.operators.unions import stack_labelled
 from rillmark.operators.windows import ROW_NO
 from rillmark.sinks import Sink
-from rillmark.streaming.aggregates import start_watermarked_windows
+from rillmark.streaming.arrival_windows import start_timestamp_windows
 from rillmark.streaming.running import start_count_windows
-from rillmark.streaming.runs import Run, StreamJob, start_stream
+from rillmark.streaming.runs import Run, StreamJob
 from rillmark.streaming.wall_clock import PROCESSED_AT, start_wall_clock_windows, wait_for_windows
 
-# A kind of window is a function of the timestamp column that it runs on.
+ARRIVAL_WINDOWS = {
+    "tumbling": EventWindows("arrival_ts", size_ms=5 * SECOND_MS, delay_ms=5 * SECOND_MS),
+    "sliding": EventWindows("arrival_ts", size_ms=10 * SECOND_MS, slide_ms=5 * SECOND_MS, delay_ms=5 * SECOND_MS),
+    "session": SessionWindows(("sensor_id",), "arrival_ts", gap_ms=10 * SECOND_MS, delay_ms=5 * SECOND_MS),
+}
+READING_SCHEMA = "seq bigint, arrival_ts timestamp, sensor_id string, vehicles int"
+
+# By the wall clock, a kind of window is a function of the timestamp column that it runs on.
 WindowKind = Callable[[str], Column]
 WINDOW_KINDS: dict[str, WindowKind] = {
     "tumbling": partial(F.window, windowDuration="5 seconds"),
@@ -37,15 +45,16 @@ def _traffic() -> Measures:
 
 
 def start_arrival_windows(
-    lines: DataFrame, window: WindowKind, sink: Sink, rejects: Sink, run: Run, *, delay: str = "1 second"
+    lines: DataFrame, windows: EventWindows | SessionWindows, sink: Sink, rejects: Sink, left_behind: Sink, run: Run
 ) -> StreamJob:
-    """Append each sensor's readings and vehicles for a window of ``arrival_ts`` once, after it closes."""
-    decoded = decode_readings(lines)
-    readings = decoding.accepted(decoded)
-    windows = start_watermarked_windows(
-        readings, ["sensor_id"], "arrival_ts", window("arrival_ts"), _traffic(), sink, run, delay=delay
+    """Append each sensor's readings and vehicles for a window of ``arrival_ts`` once, after it closes.
+
+    Every line is counted, rejected as invalid, or appended to ``left_behind`` for coming after its window.
+    """
+    readings = decode_readings(lines)
+    return start_timestamp_windows(
+        readings, ["sensor_id"], _traffic(), windows, sink, left_behind, run, rejects=rejects
     )
-    return windows + start_stream(decoding.rejected(decoded), rejects.write, run.part("rejects"))
 
 
 def start_live_windows(
@@ -72,7 +81,7 @@ def start_reading_windows(
 def _arrival_windows(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     work = ArchiveRun(spark, data_dir, f"traffic-{kind}")
     closed = work.append_table("windows", WINDOW_SCHEMA)
-    arguments = WINDOW_KINDS[kind], closed, work.rejects()
+    arguments = ARRIVAL_WINDOWS[kind], closed, work.rejects(), work.append_table("left_behind", READING_SCHEMA)
     work.replay(LINES, ["seq", "raw_line"], start_arrival_windows, *arguments, order="arrival_ts")
     return closed.read()
 

@@ -19,6 +19,7 @@ from rillmark.operators.event_clock import CLOCK
 from rillmark.operators.measures import Measures, contributions, merge_partials
 
 WINDOW_END = "window_end_ms"
+FIRST_END = "first_end_ms"
 STATUS = "status"
 ON_TIME, LATE, TOO_LATE = "on_time", "late", "too_late"
 
@@ -73,6 +74,23 @@ class EventWindows:
         return results.withColumns(bounds).drop(WINDOW_END)
 
 
+@dataclass(frozen=True)
+class SessionWindows:
+    """Per value of ``keys``, runs of rows whose ``time`` lies at most ``gap_ms`` apart.
+
+    A session ends ``gap_ms`` after its last row, and closes when the clock is ``delay_ms`` beyond that.
+    """
+
+    keys: tuple[str, ...]
+    time: str
+    gap_ms: int
+    delay_ms: int = 1
+
+    def __post_init__(self):
+        if self.gap_ms <= 0 or self.delay_ms <= 0:
+            raise ValueError("gap and delay must be positive, since a row just at a session's end still joins it")
+
+
 def classify(clocked: DataFrame, windows: EventWindows) -> DataFrame:
     """Add each row's tumbling window and its ``status``: on time, late or too late."""
     if windows.step_ms != windows.size_ms:
@@ -82,18 +100,23 @@ def classify(clocked: DataFrame, windows: EventWindows) -> DataFrame:
     return clocked.withColumn(WINDOW_END, bucket_end(F.col(windows.time), windows.size_ms)).withColumn(STATUS, status)
 
 
+def in_open_windows(clocked: DataFrame, windows: EventWindows) -> DataFrame:
+    """The rows that had an open window when they arrived, with the ends of the first and the last of those."""
+    step = windows.step_ms
+    pane_end = bucket_end(F.col(windows.time), step)
+    first = F.greatest(pane_end, bucket_end(F.col(CLOCK) - windows.delay_ms, step))
+    placed = clocked.withColumns({FIRST_END: first, WINDOW_END: pane_end + (windows.size_ms - step)})
+    return placed.where(F.col(FIRST_END) <= F.col(WINDOW_END)).drop(CLOCK)
+
+
 def open_window_partials(
     clocked: DataFrame, keys: Sequence[str], measures: Measures, windows: EventWindows
 ) -> DataFrame:
     """What the rows contribute to those of their windows that were still open when they arrived."""
-    step = windows.step_ms
-    pane_end = bucket_end(F.col(windows.time), step)
-    first = F.greatest(pane_end, bucket_end(F.col(CLOCK) - windows.delay_ms, step)).alias("first_end")
-    last = (pane_end + (windows.size_ms - step)).alias(WINDOW_END)
-    partials = contributions(clocked, [*keys, first, last], measures).where(F.col("first_end") <= F.col(WINDOW_END))
-    if step < windows.size_ms:
+    partials = contributions(in_open_windows(clocked, windows), [*keys, FIRST_END, WINDOW_END], measures)
+    if windows.step_ms < windows.size_ms:
         # Rows bound for the same windows are merged first, so only their results are copied.
-        partials = merge_partials(partials, [*keys, "first_end", WINDOW_END], measures).withColumn(
-            WINDOW_END, F.explode(F.sequence("first_end", WINDOW_END, F.lit(step)))
+        partials = merge_partials(partials, [*keys, FIRST_END, WINDOW_END], measures).withColumn(
+            WINDOW_END, F.explode(F.sequence(FIRST_END, WINDOW_END, F.lit(windows.step_ms)))
         )
-    return partials.drop("first_end")
+    return partials.drop(FIRST_END)

@@ -12,7 +12,7 @@ from collections import namedtuple
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import groupby, islice
+from itertools import chain, groupby, islice, repeat
 from typing import Any
 
 import pyarrow as pa
@@ -90,6 +90,18 @@ def map_rows(
     return flat_map_rows(rows, expand, schema, setup=setup)
 
 
+def map_batches(
+    rows: DataFrame, function: Callable[..., pa.RecordBatch], schema: str, *, setup: Callable[[], Any] | None = None
+) -> DataFrame:
+    """Replace each Arrow batch by the one that ``function`` returns. Vectorized code is far faster this way."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        resources = () if setup is None else (setup(),)
+        return (function(batch, *resources) for batch in batches)
+
+    return rows.mapInArrow(run, schema)
+
+
 @dataclass(frozen=True)
 class Aggregate:
     """A caller's aggregate. ``finish`` returns a tuple with the columns of the DDL text ``schema``."""
@@ -107,8 +119,13 @@ def aggregate_with(rows: DataFrame, keys: Sequence[str], value: str, aggregate:
     Every task adds up its own rows, and only the accumulators are shuffled and merged, so a hot key
     is shared among all the tasks that read it.
     """
+    return finish_accumulators(accumulate(rows, keys, value, aggregate), keys, aggregate)
 
-    def accumulate(records: Iterator[tuple]) -> Iterator[tuple]:
+
+def accumulate(rows: DataFrame, keys: Sequence[str], value: str, aggregate: Aggregate) -> DataFrame:
+    """The keys and their pickled accumulators, any number per key, without a shuffle."""
+
+    def transform(records: Iterator[tuple]) -> Iterator[tuple]:
         accumulators: dict[tuple, Any] = {}
         for record in records:
             key = record[:-1]
@@ -118,15 +135,18 @@ def aggregate_with(rows: DataFrame, keys: Sequence[str], value: str, aggregate:
                 yield from _drain(accumulators)
         yield from _drain(accumulators)
 
-    def finish(records: Iterator[tuple]) -> Iterator[tuple]:
-        for key, partials in groupby(records, key=lambda record: record[:-1]):
-            merged = reduce(aggregate.merge, (pickle.loads(partial[-1]) for partial in partials))
-            yield *key, *aggregate.finish(merged)
+    return transform_partitions(rows.select(*keys, value), transform, extended_schema(rows, keys, "_partial binary"))
+
+
+def finish_accumulators(partials: DataFrame, keys: Sequence[str], aggregate: Aggregate) -> DataFrame:
+    """One result per key from the rows of ``accumulate``."""
+
+    def transform(records: Iterator[tuple]) -> Iterator[tuple]:
+        for key, own in groupby(records, key=lambda record: record[:-1]):
+            yield *key, *aggregate.finish(reduce(aggregate.merge, (pickle.loads(partial[-1]) for partial in own)))
 
-    partial_schema = extended_schema(rows, keys, "_partial binary")
-    partials = transform_partitions(rows.select(*keys, value), accumulate, partial_schema)
-    grouped = partials.repartition(*keys).sortWithinPartitions(*keys)
-    return transform_partitions(grouped, finish, extended_schema(rows, keys, aggregate.schema))
+    grouped = partials.select(*keys, "_partial").repartition(*keys).sortWithinPartitions(*keys)
+    return transform_partitions(grouped, transform, extended_schema(partials, keys, aggregate.schema))
 
 
 def _drain(accumulators: dict[tuple, Any]) -> Iterator[tuple]:
@@ -135,37 +155,45 @@ def _drain(accumulators: dict[tuple, Any]) -> Iterator[tuple]:
         yield *key, pickle.dumps(accumulator)
 
 
-def process_windows(
-    rows: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    size_ms: int,
-    columns: Sequence[str],
-    function: Callable[[tuple, tuple[int, int], Iterator[tuple]], Iterable[tuple]],
-    schema: str,
-) -> DataFrame:
-    """Call ``function(key, (start_ms, end_ms), rows)`` for each key and tumbling window.
+@dataclass(frozen=True)
+class WindowFunction:
+    """A caller's ``function(key, (start_ms, end_ms), rows)``, which returns tuples of the DDL text ``schema``.
 
-    ``rows`` yields all the window's rows as named tuples of ``columns``, in ascending order. Equal
-    rows come once, with their number in ``copies``: they are merged before the shuffle, so a hot
-    window costs only its distinct rows. Each tuple returned becomes a row of the keys,
-    ``window_start`` and the columns of ``schema``.
+    ``rows`` lazily yields every row of the window as a named tuple of ``columns``, in ascending order.
+    Equal rows cross the shuffle as one, so a hot window costs only its distinct rows there. With
+    ``merged``, the function also gets them once, with their number in ``copies``.
     """
-    width = len(keys) + 1
-    names = [*columns, "copies"]
 
-    def transform(records: Iterator[tuple]) -> Iterator[tuple]:
-        as_row = namedtuple("Row", names, rename=True)._make
-        for (*key, start), members in groupby(records, key=lambda record: record[:width]):
-            window_rows = (as_row(member[width:]) for member in members)
-            for result in function(tuple(key), (start, start + size_ms), window_rows):
-                yield *key, start, *result
-
-    grouped = (
-        rows.groupBy(*keys, bucket_start(F.col(time), size_ms).alias("window_start"), *columns)
-        .agg(F.count("*").alias("copies"))
-        .repartition(*keys, "window_start")
-        .sortWithinPartitions(*keys, "window_start", *columns)
-    )
-    results = transform_partitions(grouped, transform, extended_schema(grouped, [*keys, "window_start"], schema))
+    function: Callable[[tuple, tuple[int, int], Iterator[tuple]], Iterable[tuple]]
+    columns: Sequence[str]
+    schema: str
+    merged: bool = False
+
+    def apply(self, counted: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Call it on rows that have their ``copies``, and ``window_start`` and ``window_end`` in milliseconds."""
+        window = [*keys, "window_start", "window_end"]
+        width = len(window)
+
+        def transform(records: Iterator[tuple]) -> Iterator[tuple]:
+            as_row = namedtuple("Row", [*self.columns, "copies"] if self.merged else self.columns, rename=True)._make
+            for (*key, start, end), members in groupby(records, key=lambda record: record[:width]):
+                if self.merged:
+                    rows = (as_row(member[width:]) for member in members)
+                else:
+                    rows = chain.from_iterable(repeat(as_row(member[width:-1]), member[-1]) for member in members)
+                for result in self.function(tuple(key), (start, end), rows):
+                    yield *key, start, end, *result
+
+        distinct = counted.groupBy(*window, *self.columns).agg(F.sum("copies"))
+        grouped = distinct.repartition(*window).sortWithinPartitions(*window, *self.columns)
+        return transform_partitions(grouped, transform, extended_schema(grouped, window, self.schema))
+
+
+def process_windows(
+    rows: DataFrame, keys: Sequence[str], time: str, size_ms: int, function: WindowFunction
+) -> DataFrame:
+    """Call a function for each key and tumbling window. Its results follow the keys and ``window_start``."""
+    start = bucket_start(F.col(time), size_ms)
+    placed = rows.withColumns({"window_start": start, "window_end": start + size_ms, "copies": F.lit(1)})
+    results = function.apply(placed, keys).drop("window_end")
     return results.withColumn("window_start", F.timestamp_millis("window_start"))

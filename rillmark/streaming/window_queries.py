@@ -6,42 +6,130 @@ the rows of open windows are held back, and each window is handed over whole whe
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillmark.operators.lateness import ON_TIME, STATUS, WINDOW_END, EventWindows, classify
+from rillmark.functions.conditions import present
+from rillmark.operators.event_clock import with_event_clock
+from rillmark.operators.late_sessions import nearest_sessions, session_members
+from rillmark.operators.lateness import FIRST_END, WINDOW_END, EventWindows, SessionWindows, in_open_windows
 from rillmark.operators.unions import stack
+from rillmark.operators.user_code import Aggregate, WindowFunction, accumulate, finish_accumulators
+from rillmark.session import cached, in_parallel
 from rillmark.sinks import Sink
 from rillmark.sinks.routing import Shaped
 from rillmark.sinks.tables import SnapshotTable
 from rillmark.streaming.ordered import OrderedBatch, start_ordered
 from rillmark.streaming.runs import Run, StreamJob
 
+BOUNDS = ("window_start", "window_end")
+
+
+@dataclass(frozen=True)
+class WindowTask:
+    """What to hold back for open windows, and the ``sink`` that gets it with a window's bounds when that closes.
+
+    ``condense`` may merge rows that agree in ``first_end_ms`` and ``window_end_ms``, which it must keep.
+    """
+
+    sink: Sink
+    condense: Callable[[DataFrame], DataFrame] = lambda rows: rows
+
+
+def aggregate_task(keys: Sequence[str], value: str, aggregate: Aggregate, sink: Sink) -> WindowTask:
+    """Apply a caller's aggregate per key and window. Each row is added once, and only accumulators are held."""
+
+    def finish(partials: DataFrame) -> DataFrame:
+        return finish_accumulators(partials, [*keys, *BOUNDS], aggregate)
+
+    condense = partial(accumulate, keys=[*keys, FIRST_END, WINDOW_END], value=value, aggregate=aggregate)
+    return WindowTask(_in_milliseconds(finish, sink), condense)
+
+
+def function_task(keys: Sequence[str], function: WindowFunction, sink: Sink) -> WindowTask:
+    """Apply a caller's function to all rows of each key and window. Equal rows are held as one."""
+
+    def condense(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys, FIRST_END, WINDOW_END, *function.columns).agg(F.count("*").alias("copies"))
+
+    return WindowTask(_in_milliseconds(partial(function.apply, keys=keys), sink), condense)
+
 
-def start_window_rows(rows: DataFrame, windows: EventWindows, sink: Sink, run: Run) -> StreamJob:
-    """Append all on-time rows of a tumbling window to ``sink`` in one batch, with the window's bounds."""
+def _in_milliseconds(work: Callable[[DataFrame], DataFrame], sink: Sink) -> Sink:
+    def apply(closed: DataFrame) -> DataFrame:
+        results = work(closed.withColumns({bound: F.unix_millis(bound) for bound in BOUNDS}))
+        return results.withColumns({bound: F.timestamp_millis(bound) for bound in BOUNDS})
+
+    return Shaped(apply, sink)
+
+
+def start_window_tasks(rows: DataFrame, windows: EventWindows, tasks: Sequence[WindowTask], run: Run) -> StreamJob:
+    """Feed several tasks from one read. A row is held once, and counts in each window that was open when it came."""
     windows.require_final()
-    held_back = SnapshotTable(rows.sparkSession, run.state_path("open_window_rows"))
+    step_ms = windows.step_ms
+    tables = [SnapshotTable(rows.sparkSession, run.state_path(f"held_{number}")) for number in range(len(tasks))]
+
+    def per_window(held: DataFrame, last_end: int | None = None) -> DataFrame:
+        ends = F.sequence(FIRST_END, F.least(WINDOW_END, F.lit(last_end)), F.lit(step_ms))
+        return windows.with_bounds(held.withColumn(WINDOW_END, F.explode(ends)).drop(FIRST_END))
+
+    def advance(batch: OrderedBatch, placed: DataFrame, task: WindowTask, table: SnapshotTable) -> None:
+        # While there is no clock, there are no rows either.
+        last_closed = ((batch.after.clock or 0) - windows.delay_ms) // step_ms * step_ms
+        with cached(stack(task.condense(placed), table.before(batch.id))) as held:
+            closed = held.where(F.col(FIRST_END) <= last_closed)
+            still_open = held.where(F.col(WINDOW_END) > last_closed)
+            batch.write(
+                (task.sink, per_window(closed, last_closed)),
+                (table, still_open.withColumn(FIRST_END, F.greatest(FIRST_END, F.lit(last_closed + step_ms)))),
+            )
 
     def step(batch: OrderedBatch) -> None:
-        on_time = classify(batch.with_clock(windows), windows).where(F.col(STATUS) == ON_TIME)
-        held = stack(on_time.select(*batch.rows.columns, WINDOW_END), held_back.before(batch.id))
-        closed = windows.closed_at(batch.after.clock)
-        batch.write((sink, windows.with_bounds(held.where(closed))), (held_back, held.where(~closed)))
+        placed = in_open_windows(batch.with_clock(windows), windows)
+        in_parallel(placed.sparkSession, *[partial(advance, batch, placed, *pair) for pair in zip(tasks, tables)])
 
     def close(batch_id: int) -> None:
-        sink.write(windows.with_bounds(held_back.before(batch_id)), batch_id)
+        for task, table in zip(tasks, tables):
+            task.sink.write(per_window(table.before(batch_id)), batch_id)
 
     return start_ordered(rows, step, run, time=windows.time, close=close)
 
 
+def start_session_rows(rows: DataFrame, windows: SessionWindows, sink: Sink, run: Run) -> StreamJob:
+    """Append all rows of a session to ``sink`` in one batch, with its bounds; see ``operators.late_sessions``."""
+    held_back = SnapshotTable(rows.sparkSession, run.state_path("open_session_rows"))
+
+    def step(batch: OrderedBatch) -> None:
+        clocked = with_event_clock(batch.rows.where(present(windows.time)), windows.time, start=batch.before.clock)
+        closed = F.col(WINDOW_END) + windows.delay_ms <= batch.after.clock
+        with cached(stack(clocked, held_back.before(batch.id)).drop(WINDOW_END), eager=False) as held:
+            with cached(nearest_sessions(held, windows)) as placed:
+                batch.write((sink, session_members(placed.where(closed), windows)), (held_back, placed.where(~closed)))
+
+    def close(batch_id: int) -> None:
+        sink.write(session_members(held_back.before(batch_id), windows), batch_id)
+
+    return start_ordered(rows, step, run, time=windows.time, close=close)
+
+
+def start_window_rows(rows: DataFrame, windows: EventWindows | SessionWindows, sink: Sink, run: Run) -> StreamJob:
+    """Append all rows that count in a tumbling, sliding or session window to ``sink`` when it closes."""
+    if isinstance(windows, SessionWindows):
+        return start_session_rows(rows, windows, sink, run)
+    return start_window_tasks(rows, windows, [WindowTask(sink)], run)
+
+
 def start_window_query(
-    spark: SparkSession, table: str, query: str, windows: EventWindows, sink: Sink, run: Run
+    spark: SparkSession, table: str, query: str, windows: EventWindows | SessionWindows, sink: Sink, run: Run
 ) -> StreamJob:
     """Run SQL over a stream registered as ``table``, appending each window's result once it has closed.
 
-    The query must group by the window, either with Spark's ``window`` function or by the columns
-    ``window_start`` and ``window_end``.
+    The query sees each row once per window, and must group by the columns ``window_start`` and
+    ``window_end``. For tumbling windows, Spark's ``window`` function does as well.
     """
     literal_query = query.replace("{", "{{").replace("}", "}}")
     over_closed_rows = f"WITH `{table}` AS (SELECT * FROM {{closed}}) SELECT * FROM ({literal_query})"

@@ -9,9 +9,9 @@ from unittest import mock
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from rillmark.jobs.ads import blacklist, counts, regions, trend
+from rillmark.jobs.ads import blacklist, counts, regions, trend, user_windows
 from rillmark.jobs.folders import ArchiveRun
-from rillmark.jobs.orders import late, reviews, routing, running, serving
+from rillmark.jobs.orders import late, revenue, reviews, routing, running, serving
 from rillmark.jobs.pages import events, visitors
 from rillmark.jobs.sales import dashboard
 from rillmark.jobs.traffic import windows
@@ -25,6 +25,7 @@ from tests.comparing import assert_matches_sql
 from tests.small_tables import click
 from tests.streams import bag, rows_of
 from tests.test_exact_results import EXPECTED
+from tests.test_window_queries import assert_matches_model
 
 pytestmark = pytest.mark.side_by_side
 
@@ -76,6 +77,9 @@ def crashing():
     [
         blacklist.ad_click_user_counts,
         trend.ad_clicks_last_minute,
+        user_windows.ad_sliding_user_functions,
+        revenue.order_measures_changelog,
+        revenue.product_revenue_amended,
         late.order_sums_allowed_lateness,
         late.order_window_firings,
         reviews.order_auto_review,
@@ -91,6 +95,10 @@ def test_a_replayed_job_survives_a_crash_in_every_batch(spark, odd_tables, crash
     assert_matches_sql(job(spark, odd_tables), odd_tables, EXPECTED[job])
 
 
+def test_open_sliding_windows_and_sessions_survive_a_crash_in_every_batch(spark, odd_tables, crashing):
+    assert_matches_model(spark, odd_tables)
+
+
 @pytest.mark.parametrize(
     ("job", "start", "table", "schema"),
     [

@@ -47,6 +47,7 @@ def test_the_region_report_writes_only_what_changed(rig):
     rig.feed(MESSAGE, batches, lambda messages: regions.start_region_report(messages, report, rejects, rig.run))
     assert rows_of(report.read().select("ad_id", "click_count")) == bag(("A", 1), ("B", 1), ("A", 2))
     assert rows_of(rejects.read()) == bag((3, "not_json", "junk"), (5, "not_json", "junk"))
+    assert {row.ad_id for row in rig.spark.read.parquet(rig.run.state_path("totals")).collect()} == {"A", "B"}
 
 
 def test_a_ban_freezes_all_counts_from_the_next_row_on(rig):
@@ -242,7 +243,8 @@ def test_a_session_survives_a_gap_of_exactly_its_length_between_batches(rig):
     batches = [[(seq, second * 10**6, line)] for seq, (second, line) in enumerate(lines)]
 
     def start(stream):
-        return traffic.start_arrival_windows(stream, traffic.WINDOW_KINDS["session"], closed, rejects, rig.run)
+        kind, left_behind = traffic.ARRIVAL_WINDOWS["session"], rig.append_table("left_behind", "seq bigint")
+        return traffic.start_arrival_windows(stream, kind, closed, rejects, left_behind, rig.run)
 
     job = rig.feed(SCHEMAS["traffic_lines"], batches, start)
     assert rows_of(closed.read()) == bag(("s", 2, 3), ("t", 1, 9))
@@ -251,6 +253,17 @@ def test_a_session_survives_a_gap_of_exactly_its_length_between_batches(rig):
     assert rows_of(rejects.read()) == bag((3, "bad_count", "junk"))
 
 
+@pytest.mark.parametrize(("kind", "windows_per_reading"), [("tumbling", 1), ("sliding", 2), ("session", 1)])
+def test_every_reading_is_counted_or_set_aside(rig, kind, windows_per_reading):
+    closed, left_behind = rig.append_table("closed", "vehicles bigint"), rig.append_table("left_behind", "vehicles int")
+    arrivals = [[(-99, 1)], [(60, 2)], [(56, 4), (3, 8)]]
+    batches = [[(0, second * 10**6, f"s,{vehicles}") for second, vehicles in batch] for batch in arrivals]
+    arguments = traffic.ARRIVAL_WINDOWS[kind], closed, rig.rejects(), left_behind, rig.run
+    rig.feed(SCHEMAS["traffic_lines"], batches, lambda lines: traffic.start_arrival_windows(lines, *arguments)).finish()
+    assert closed.read().agg(F.sum("vehicles")).first()[0] == 7 * windows_per_reading
+    assert rows_of(left_behind.read()) == bag((8,))
+
+
 def test_frequencies_are_retracted_before_they_change(rig):
     log = rig.append_table("log", "seq bigint, is_add boolean, word string, frequency bigint")
     batches = [[(1, "Hello World")], [(2, "Hello")]]

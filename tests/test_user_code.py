@@ -3,11 +3,22 @@ from __future__ import annotations
 from datetime import date
 from decimal import Decimal
 
+import pyarrow as pa
+import pyarrow.compute as pc
+import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from rillmark.operators import user_code
-from rillmark.operators.user_code import Aggregate, aggregate_with, flat_map_rows, map_rows, process_windows
+from rillmark.operators.user_code import (
+    Aggregate,
+    WindowFunction,
+    aggregate_with,
+    flat_map_rows,
+    map_batches,
+    map_rows,
+    process_windows,
+)
 from rillmark.sinks.text import write_lines_counted
 from rillmark.sources.text import read_lines
 from tests.streams import bag, rows_of
@@ -46,14 +57,24 @@ def test_partial_results_merge_however_they_are_cut(spark, monkeypatch):
     assert rows_of(aggregate_with(rows, ["key"], "value", distinct)) == bag((None, 7), (1, 7), (2, 7))
 
 
-def test_a_window_function_gets_key_bounds_and_all_rows(spark):
+@pytest.mark.parametrize(
+    ("merged", "first", "second"), [(False, [(2,), (9,), (9,)], [(1,)]), (True, [(2, 1), (9, 2)], [(1, 1)])]
+)
+def test_a_window_function_gets_key_bounds_and_all_rows(spark, merged, first, second):
     def describe(key, bounds, members):
-        return [] if key == ("skipped",) else [(repr((key, bounds, [(row.value, row.copies) for row in members])),)]
+        return [] if key == ("skipped",) else [(repr((key, bounds, list(map(tuple, members)))),)]
 
     values = [(None, 0, 9), (None, 9, 2), (None, 5, 9), (None, 10, 1), ("skipped", 0, 1)]
     rows = spark.createDataFrame(values, "key string, time bigint, value int")
-    seen = process_windows(rows, ["key"], "time", 10, ["value"], describe, "seen string").select("seen")
-    assert rows_of(seen) == bag(("((None,), (0, 10), [(2, 1), (9, 2)])",), ("((None,), (10, 20), [(1, 1)])",))
+    seen = process_windows(rows, ["key"], "time", 10, WindowFunction(describe, ["value"], "seen string", merged))
+    assert rows_of(seen.select("seen")) == bag((f"((None,), (0, 10), {first})",), (f"((None,), (10, 20), {second})",))
+
+
+def test_a_function_can_take_whole_batches(spark):
+    def scale(batch, factor):
+        return pa.record_batch({"n": pc.multiply(batch["id"], factor)})
+
+    assert rows_of(map_batches(spark.range(3), scale, "n bigint", setup=lambda: 2)) == bag((0,), (2,), (4,))
 
 
 def test_a_retried_task_neither_counts_nor_writes_twice(spark, tmp_path):
