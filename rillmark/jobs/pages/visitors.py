@@ -13,7 +13,7 @@ from rillmark.operators.measures import aggregate, count, smallest, total
 from rillmark.operators.unions import stack
 from rillmark.session import cached
 from rillmark.sinks import Sink
-from rillmark.sinks.routing import selecting
+from rillmark.sinks.routing import Shaped
 from rillmark.sinks.tables import PartialsTable
 from rillmark.streaming.day_to_date import DayToDate
 from rillmark.streaming.runs import Run, StreamJob, start_stream
@@ -41,7 +41,8 @@ def start_site_dashboard(messages: DataFrame, sink: Sink, run: Run, *, days: Loc
     """
     spark = messages.sparkSession
     figures = {"page_views": count(F.col("visitors").isNull()), "visitors": total(F.zeroifnull("visitors"))}
-    shown = selecting([f"timestamp_millis({TICK}) AS tick", *figures], sink)
+    tick = F.timestamp_millis(TICK).alias("tick")
+    shown = Shaped(lambda totals: totals.where(present(TICK)).select(tick, *figures), sink)
     totals = DayToDate(spark, run.state_path("increments"), [], figures, shown)
     firsts = PartialsTable(spark, run.state_path("first_visits"), [DAY, "user_id"], {TICK: smallest(F.col(TICK))})
 
