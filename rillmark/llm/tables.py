@@ -11,7 +11,7 @@ from rillmark.storage import materialize
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "embeddings": "vec_id bigint, embedding array<float>",
+    "embeddings": "vec_id bigint, embedding array<double>",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
