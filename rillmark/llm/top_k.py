@@ -16,7 +16,7 @@ from typing import Literal
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -55,12 +55,14 @@ def top_k(
         raise ValueError("k must be positive, and the metric inner_product or squared_distance")
     whole = all(isinstance(rows.schema[vector].dataType.elementType, IntegralType) for rows in (queries, candidates))
     number = "bigint" if whole else "double"
-    queries, candidates = (_distinct_vectors(rows, key, vector, number) for rows in (queries, candidates))
+    queries, candidates = (_usable_rows(rows, key, vector, number) for rows in (queries, candidates))
     query_blocks, candidate_blocks = _block_count(queries, block_values), _block_count(candidates, block_values)
 
-    def tiled(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int):
+    def tiled(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> GroupedData:
         every_other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(other_blocks - 1)))
-        blocks = rows.withColumns({own: F.pmod("row_hash", F.lit(own_blocks)), other: every_other})
+        # Repeats of a row would all fall into one block, so they travel as one.
+        distinct = rows.groupBy("key", "vector").count().withColumn("row_hash", F.xxhash64("key", "vector"))
+        blocks = distinct.withColumns({own: F.pmod("row_hash", F.lit(own_blocks)), other: every_other})
         return blocks.toDF(*blocks.columns).groupBy("query_block", "candidate_block")
 
     def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
@@ -91,10 +93,9 @@ def summarize(vectors: np.ndarray, segments: int) -> np.ndarray:
     return np.hstack([means * np.sqrt(sizes), np.sqrt(squares)])
 
 
-def _distinct_vectors(rows: DataFrame, key: str, vector: str, number: str) -> DataFrame:
-    usable = rows.select(F.col(key).alias("key"), F.col(vector).cast(f"array<{number}>").alias("vector"))
-    usable = usable.where(F.col("key").isNotNull() & is_usable(F.col("vector")))
-    return usable.groupBy("key", "vector").count().withColumn("row_hash", F.xxhash64("key", "vector"))
+def _usable_rows(rows: DataFrame, key: str, vector: str, number: str) -> DataFrame:
+    narrow = rows.select(F.col(key).alias("key"), F.col(vector).cast(f"array<{number}>").alias("vector"))
+    return narrow.where(F.col("key").isNotNull() & is_usable(F.col("vector")))
 
 
 def _block_count(rows: DataFrame, block_values: int) -> int:
