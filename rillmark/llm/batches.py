@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rillmark.llm.columns import or_empty
 
 BLOCK_BYTES = 4 << 20
-MEMO_BYTES = 32 << 20
+MEMO_BYTES = 48 << 20
 
 Data = TypeVar("Data")
 Built = TypeVar("Built")

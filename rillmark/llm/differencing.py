@@ -9,7 +9,7 @@ from itertools import accumulate
 
 # A window's load and the positions of its items.
 Window = tuple[int, list[int]]
-_TRIES_PER_ITEM = 4
+_TRADES_PER_ITEM = 4
 
 
 @dataclass
@@ -51,7 +51,7 @@ def partition(sizes: Sequence[int], count: int) -> list[Window]:
 
 
 def fill_windows(sizes: Sequence[int], capacity: int) -> list[list[int]]:
-    """The items of each window. The count starts at the fewest possible and rises whenever a window overflows.
+    """The items of each window. The count starts near the fewest possible and rises whenever a window overflows.
 
     It rises one by one at first and then by a quarter of its excess, so sizes that fit badly take few attempts.
     """
@@ -59,32 +59,43 @@ def fill_windows(sizes: Sequence[int], capacity: int) -> list[list[int]]:
         raise ValueError(f"an item is larger than the capacity of {capacity}")
     # A window holds at most n items that are each above 1 / (n + 1) of it.
     crowding = (-(-sum(size * (n + 1) > capacity for size in sizes) // n) for n in range(1, 9))
-    count = fewest = max(1, -(-sum(sizes) // capacity), *crowding)
+    fewest = max(1, -(-sum(sizes) // capacity), *crowding)
+    # With less than a quarter of a percent to spare, an attempt is slow and mostly fails.
+    count = fewest + fewest // 400
     while not _even_out(windows := partition(sizes, count), sizes, capacity):
         count += 1 + (count - fewest) // 4
     return [items for _, items in windows]
 
 
 def _even_out(windows: list[Window], sizes: Sequence[int], capacity: int) -> bool:
-    """Split the heaviest window and a light one anew until none overflows, within a few tries per item."""
-    partner = len(windows) - 1
-    for _ in range(_TRIES_PER_ITEM * len(sizes)):
-        if windows[0][0] <= capacity or not partner:
-            break
-        heavier, lighter = _halves(windows[0][1] + windows[partner][1], sizes)
-        if heavier[0] < windows[0][0]:
-            windows[0], windows[partner] = heavier, lighter
-            windows.sort(reverse=True)
-            partner = len(windows)
-        partner -= 1
-    return not windows or windows[0][0] <= capacity
-
-
-def _halves(items: list[int], sizes: Sequence[int]) -> tuple[Window, Window]:
-    """The split with the least difference. Bit n of a mask says that some items before it add up to n."""
+    """Let overflowing windows trade items with the others; whether all fit within a few trades per item."""
+    trades, settled = _TRADES_PER_ITEM * len(sizes), []
+    while trades > 0 and len(windows) > 1 and windows[0][0] > capacity:
+        for light in range(len(windows) - 1, 0, -1):
+            trades -= 1
+            if windows[light][0] < capacity:
+                windows[0], windows[light] = _halves(windows[0][1] + windows[light][1], sizes, capacity)
+            if windows[0][0] <= capacity:
+                break
+        else:
+            # Its items are too coarse to trade, so it gives its smallest away and trades no more.
+            (load, items), (other_load, others) = windows.pop(0), windows[-1]
+            items.sort(key=sizes.__getitem__, reverse=True)
+            while load > capacity:
+                others.append(items.pop())
+                load, other_load = load - sizes[others[-1]], other_load + sizes[others[-1]]
+            settled.append((load, items))
+            windows[-1] = other_load, others
+        windows.sort(reverse=True)
+    windows += settled
+    return all(load <= capacity for load, _ in windows)
+
+
+def _halves(items: list[int], sizes: Sequence[int], capacity: int) -> tuple[Window, Window]:
+    """The most even split whose lighter side fits. Bit n of a mask says that some items before it add up to n."""
     masks = list(accumulate((sizes[item] for item in items), lambda mask, size: mask | mask << size, initial=1))
     total = masks[-1].bit_length() - 1
-    missing = light_load = (masks.pop() % (2 << total // 2)).bit_length() - 1
+    missing = light_load = (masks.pop() % (2 << min(total // 2, capacity))).bit_length() - 1
     heavier, lighter = [], []
     for item in reversed(items):
         if masks.pop() >> missing & 1:

@@ -7,10 +7,12 @@ joins the ids. Placing needs only the lengths, so ids can be left out where just
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,7 +22,7 @@ from rillmark.llm import batches
 from rillmark.llm.columns import unused_name
 from rillmark.llm.differencing import fill_windows
 from rillmark.llm.tables import store
-from rillmark.llm.tokens import ID_TYPE, encode_each, pack_ids
+from rillmark.llm.tokens import ID_TYPE, WordEncoder, encode_each, pack_ids
 
 SEQUENCE_TOKENS = 4096
 POOL_PIECES = 2048
@@ -47,14 +49,14 @@ def cut_pieces(
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return batches.Memo(lambda strings: encode_each(tokenizer, strings))
+        return batches.Memo(WordEncoder(tokenizer) if word_by_word else partial(encode_each, tokenizer))
 
     encoder = batches.per_worker(docs.sparkSession, Path(tokenizer_path).read_text("utf-8"), build_encoder)
 
     def encode(texts: pa.Array) -> pa.ListArray:
         if not word_by_word:
             return encoder()(texts)
-        words = batches.split_words(texts)
+        words = pc.ascii_split_whitespace(texts)
         return batches.join_lists(encoder()(words.flatten()), words)
 
     def cut(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -20,7 +20,8 @@ from rillmark.llm import batches
 
 ID_TYPE = np.dtype("<u4")
 # The library's results are hundreds of times the size of their text.
-_ENCODE_BLOCK_BYTES = 1 << 16
+_ENCODE_BLOCK_BYTES = 1 << 15
+_WORDS_PER_STRING = 50
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -50,6 +51,35 @@ def encode_each(tokenizer: Tokenizer, strings: pa.Array) -> pa.ListArray:
     return pa.chunked_array(parts, kind).combine_chunks()
 
 
+class WordEncoder:
+    """``encode_each`` for single words and a tokenizer that drops white space and marks the ends of words.
+
+    The library has a fixed cost per string, so words of letters alone are encoded many to a string and
+    parted again at the marks. Each has at least one, so if the total is right, each has exactly one.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        suffix, vocabulary = getattr(tokenizer.model, "end_of_word_suffix", None), tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[id_ for token, id_ in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+
+    def __call__(self, words: pa.Array) -> pa.ListArray:
+        is_plain = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
+        plain = words.filter(is_plain)
+        parts = [self._encode_plain(plain[block]) for block in batches.block_slices(plain, _ENCODE_BLOCK_BYTES)]
+        ids = pa.concat_arrays([encode_each(self._tokenizer, words.filter(~is_plain)), *parts])
+        return ids.take(np.argsort(np.argsort(is_plain, kind="stable")))
+
+    def _encode_plain(self, words: pa.Array) -> pa.ListArray:
+        bounds = np.append(np.arange(0, len(words), _WORDS_PER_STRING), len(words))
+        ids = encode_each(self._tokenizer, pc.binary_join(batches.as_lists(words, bounds), " ")).flatten()
+        ends = np.flatnonzero(self._ends_word[ids.to_numpy()]) + 1
+        if len(ends) != len(words):
+            return encode_each(self._tokenizer, words)
+        return batches.as_lists(ids, np.append(0, ends))
+
+
 def pack_ids(ids: pa.ListArray) -> pa.BinaryArray:
     offsets = (batches.offsets_of(batches.list_lengths(ids)) * ID_TYPE.itemsize).astype(np.int32)
     data = ids.flatten().to_numpy().astype(ID_TYPE, copy=False)

@@ -49,12 +49,21 @@ def test_differencing_matches_the_form_with_full_tuples():
 
 def test_the_count_rises_until_nothing_overflows():
     assert [load for load, _ in partition([8, 7, 6, 5, 4], 2)] == [16, 14]
-    assert [len(fill_windows([8, 7, 6, 5, 4], capacity)) for capacity in (30, 16, 15, 8)] == [1, 2, 3, 5]
+    assert [len(fill_windows([8, 7, 6, 5, 4], capacity)) for capacity in (30, 15, 14, 10, 8)] == [1, 2, 3, 4, 5]
     assert fill_windows([], 8) == []
     with pytest.raises(ValueError, match="capacity"):
         fill_windows([9], 8)
 
 
+def test_any_sizes_are_placed_once_and_within_the_capacity():
+    rng = random.Random(0)
+    for capacity in [*range(1, 31)] * 50:
+        sizes = [rng.randint(1, capacity) for _ in range(rng.randint(1, 14))]
+        windows = fill_windows(sizes, capacity)
+        assert sorted(sum(windows, [])) == list(range(len(sizes)))
+        assert all(0 < sum(sizes[item] for item in items) <= capacity for items in windows)
+
+
 def test_every_stored_token_is_packed_once_with_little_padding(spark, sample_tables):
     expected = plain_ids([row.text for row in by_id(read_table(spark, sample_tables, "documents"))])
     pieces, covered = packing_plan(spark, sample_tables).collect(), Counter()
