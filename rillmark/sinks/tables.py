@@ -28,6 +28,8 @@ KEY_HASH = "_key_hash"
 # A look-up reads one page of this many rows for each key. Beyond this many keys, the table is scanned.
 LOOKUP_PAGE_ROWS = 128
 MOST_LOOKUP_KEYS = 500
+# A larger write is shuffled so that its files share no keys, and a look-up needs only one of them.
+MOST_UNRANGED_BYTES = 4 * 2**20
 
 
 class Version(NamedTuple):
@@ -146,11 +148,8 @@ class AppendTable:
     def _merged(self, stored: DataFrame) -> DataFrame:
         return stored.hint("rebalance")
 
-    def _resolved(self, stored: DataFrame, versions: Sequence[Version]) -> DataFrame:
-        return stored
-
     def _load(self, versions: Sequence[Version]) -> DataFrame:
-        return self._resolved(self._scan(versions), versions)
+        return self._scan(versions)
 
 
 class SnapshotTable(AppendTable):
@@ -195,13 +194,15 @@ class ClusteredTable(AppendTable):
                 if len(values) <= MOST_LOOKUP_KEYS and None not in values:
                     stored = stored.where(F.col(name).isin(values))
                     break
-        return self._resolved(sharing_keys(stored.drop(KEY_HASH), wanted, self.keys), versions)
+        return sharing_keys(stored.drop(KEY_HASH), wanted, self.keys)
 
     def _writer(self, stored: DataFrame) -> DataFrameWriter:
         if not self.keys:
             return stored.write
-        clustered = stored.withColumn(KEY_HASH, F.xxhash64(*self.keys)).sortWithinPartitions(KEY_HASH)
-        return clustered.write.option("parquet.page.row.count.limit", LOOKUP_PAGE_ROWS)
+        hashed = stored.withColumn(KEY_HASH, F.xxhash64(*self.keys))
+        if estimated_bytes(stored) > MOST_UNRANGED_BYTES:
+            hashed = hashed.repartitionByRange(KEY_HASH)
+        return hashed.sortWithinPartitions(KEY_HASH).write.option("parquet.page.row.count.limit", LOOKUP_PAGE_ROWS)
 
 
 class PartialsTable(ClusteredTable):
@@ -233,7 +234,7 @@ class PartialsTable(ClusteredTable):
         return merge_partials(stored, self.keys, self.measures).to(self.schema)
 
 
-class KeyedTable(ClusteredTable):
+class KeyedTable(AppendTable):
     """An upsert target: the latest row of each key, with null as a key value like any other.
 
     A write holds one row per key and stores only those rows. Readers resolve the versions, which
@@ -244,13 +245,13 @@ class KeyedTable(ClusteredTable):
         self,
         spark: SparkSession,
         path: str,
-        schema: str | None,
+        schema: str,
         keys: Sequence[str],
         compact_every: int = COMPACT_EVERY,
         deleted_when: str = "false",
     ):
-        super().__init__(spark, path, keys, schema, compact_every)
-        self.deleted_when = deleted_when
+        super().__init__(spark, path, schema, compact_every=compact_every)
+        self.keys, self.deleted_when = keys, deleted_when
 
     def _stored_schema(self) -> StructType:
         return StructType([*self.schema, StructField(REVISION, LongType())])
@@ -262,6 +263,7 @@ class KeyedTable(ClusteredTable):
         latest = [F.max_by(name, REVISION).alias(name) for name in stored.columns if name not in self.keys]
         return stored.groupBy(*self.keys).agg(*latest)
 
-    def _resolved(self, stored: DataFrame, versions: Sequence[Version]) -> DataFrame:
+    def _load(self, versions: Sequence[Version]) -> DataFrame:
+        stored = self._scan(versions)
         latest = (self._merged(stored) if len(versions) > 1 else stored).select(*self.schema.names)
         return latest.where(f"({self.deleted_when}) IS NOT TRUE")

@@ -21,7 +21,7 @@ from rillmark.operators.windows import (
 )
 from rillmark.session import cached
 from rillmark.sinks import Sink
-from rillmark.sinks.tables import KeyedTable, PartialsTable
+from rillmark.sinks.tables import PartialsTable
 from rillmark.streaming.ordered import OrderedBatch, start_ordered
 from rillmark.streaming.runs import Run, StreamJob
 
@@ -47,6 +47,25 @@ class RunningState:
         return self._table, aggregate(batch.rows, self.keys, self.measures)
 
 
+class LatestState:
+    """The values last written for each key, carried from batch to batch."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+        self.keys = keys
+        self._table = PartialsTable(spark, path, keys, {"latest": largest(F.col("latest"))})
+
+    def of(self, batch: OrderedBatch) -> DataFrame | None:
+        """The values of the batch's keys."""
+        versions = self._table.matching(batch.rows, batch.id)
+        if versions is None:
+            return None
+        return merge_partials(versions, self.keys, self._table.measures).select(*self.keys, "latest.values.*")
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        version = F.lit(batch_id).cast("bigint").alias("batch"), F.struct(rows.drop(*self.keys).columns).alias("values")
+        self._table.write(rows.select(*self.keys, F.struct(*version).alias("latest")), batch_id)
+
+
 def start_running(
     rows: DataFrame,
     keys: Sequence[str],
@@ -82,12 +101,10 @@ def start_folding(
     rows: DataFrame, keys: Sequence[str], value: str, folds: Mapping[str, Fold], sink: Sink, run: Run
 ) -> StreamJob:
     """Append the keys, ``seq`` and the results of the caller's folds to ``sink`` after every row."""
-    columns = [*rows.select(*keys).dtypes, *[(name, fold.result_type) for name, fold in folds.items()]]
-    schema = ", ".join(f"{name} {kind}" for name, kind in columns)
-    state = KeyedTable(rows.sparkSession, run.state_path("folds"), schema, keys)
+    state = LatestState(rows.sparkSession, run.state_path("fold_results"), keys)
 
     def step(batch: OrderedBatch) -> None:
-        carried = batch.relevant(state)
+        carried = state.of(batch)
         with cached(running_fold(batch.rows, keys, "seq", value, folds, spans=batch.spans, carried=carried)) as results:
             latest = results.groupBy(*keys).agg(*[F.max_by(name, "seq").alias(name) for name in folds])
             batch.write((sink, results), (state, latest))
@@ -109,11 +126,11 @@ def start_count_windows(
     """Append each count window to ``sink`` when its last row arrives; see ``count_windows``."""
     spark = rows.sparkSession
     numbering = RunningState(spark, run.state_path("row_numbers"), keys, ["seq"], {ROW_NO: count()})
-    unfinished = KeyedTable(spark, run.state_path("unfinished_by_key"), None, keys)
+    unfinished = LatestState(spark, run.state_path("unfinished_by_key"), keys)
 
     def step(batch: OrderedBatch) -> None:
         partials = count_window_partials(numbering.continued(batch), keys, measures, size, slide or size)
-        if (begun := unfinished.matching(batch.rows, batch.id)) is not None:
+        if (begun := unfinished.of(batch)) is not None:
             partials = stack(partials, begun.select(*keys, F.inline("windows")))
         still_open = F.collect_list(F.when(~count_window_is_full(), F.struct(LAST_ROW_NO, ROW_NO, *measures)))
         with cached(merge_count_windows(partials, keys, measures)) as windows:

@@ -165,7 +165,7 @@ def scanned_rows(result):
 @pytest.mark.parametrize("keys", [10_000, 1_000_000])
 def test_a_small_batch_reads_little_of_any_state(spark, tmp_path, keys):
     table = PartialsTable(spark, str(tmp_path), ["key"], {"value": total(F.col("value"))})
-    table.write(spark.range(keys, numPartitions=1).selectExpr("string(id) AS key", "id AS value"), 0)
+    table.write(spark.range(keys, numPartitions=8).selectExpr("string(id) AS key", "id AS value"), 0)
     batch = spark.range(0, 10_000, 100).selectExpr("string(id) AS key", "1L AS value")
     with using_settings(spark, STREAM_DEFAULTS | {"spark.sql.adaptive.enabled": "false"}):
         totals = table.totals_with(batch, 1)
