@@ -63,22 +63,31 @@ class ByteBpe:
         return cls.from_ranks({base64.b64decode(token): int(rank) for token, rank in entries})
 
 
-def encode(docs: DataFrame, vocabulary: ByteBpe, text: str = "text", *, offsets: bool = False) -> DataFrame:
+def encode(
+    docs: DataFrame, vocabulary: ByteBpe, text: str = "text", *, offsets: bool = False, round_trip: bool = False
+) -> DataFrame:
     """Add or replace ``ids``, the packed tokens of the whole text (see ``tokens``), and ``n_tokens``.
 
     With ``offsets``, ``starts`` and ``ends`` give each token's range of code points; tokens that share
-    a character all cover it. Null and empty texts have no tokens, and the names of special tokens
-    are ordinary text. Every row is encoded by itself, and other columns stay as they are.
+    a character all cover it. With ``round_trip``, the same worker decodes the ids again into
+    ``decoded_bytes``. Null and empty texts have no tokens, and the names of special tokens are
+    ordinary text. Every row is encoded by itself, and other columns stay as they are.
     """
     codec = batches.per_worker(docs.sparkSession, vocabulary.definition, _Codec)
     fields = {"ids": "binary", "n_tokens": "bigint"}
     if offsets:
         fields |= {"starts": "array<int>", "ends": "array<int>"}
+    if round_trip:
+        fields |= {"decoded_bytes": "binary"}
 
     def encode_block(texts: pa.Array) -> pa.StructArray:
         ids = codec().encode(texts)
-        ranges = codec().character_ranges(texts, ids) if offsets else ()
-        return pa.StructArray.from_arrays([pack_ids(ids), ids.value_lengths().cast(pa.int64()), *ranges], list(fields))
+        columns = [packed := pack_ids(ids), ids.value_lengths().cast(pa.int64())]
+        if offsets:
+            columns += codec().character_ranges(texts, ids)
+        if round_trip:
+            columns.append(codec().decode(unpack_ids(packed)))
+        return pa.StructArray.from_arrays(columns, list(fields))
 
     encoded = unused_name(docs, "_encoded")
     schema = ", ".join(f"{name} {kind}" for name, kind in fields.items())

@@ -41,7 +41,7 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 def token_round_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of byte-level tokens, with digests of its ids and of the bytes that they decode to."""
     vocabulary = byte_bpe.ByteBpe.from_rank_file(tokenizer_file("byte_bpe_50k.tiktoken"))
-    decoded = byte_bpe.decode(byte_bpe.encode(read_documents(spark, sf_dir), vocabulary), vocabulary)
+    decoded = byte_bpe.encode(read_documents(spark, sf_dir), vocabulary, round_trip=True)
     digests = F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded_bytes", 256).alias("decoded_sha256")
     return decoded.select("doc_id", "n_tokens", *digests)
 
