@@ -24,6 +24,8 @@ UNDETERMINED = "und"
 WHOLE_WORD = 0
 # Words are cut into n-grams a few at a time, since that multiplies their size.
 _GRAM_BLOCK_BYTES = 1 << 18
+# A longer run without white space counts as several words.
+_LONGEST_WORD = 200
 
 
 @dataclass(frozen=True)
@@ -122,6 +124,8 @@ def _grams(words: pa.Array, order: int) -> pa.ListArray:
 
 def _letter_runs(tokens: pa.Array) -> pa.ListArray:
     """The words in each token: lower-case runs of letters and their combining marks."""
+    if pc.any(pc.greater(pc.binary_length(tokens), _LONGEST_WORD)).as_py():
+        tokens = pc.replace_substring_regex(tokens, f".{{{_LONGEST_WORD}}}", r"\0 ")
     runs = pc.split_pattern_regex(pc.utf8_lower(tokens), r"[^\pL\pM]+")
     return batches.keep_elements(runs, pc.match_substring_regex(runs.flatten(), r"\pL"))
 

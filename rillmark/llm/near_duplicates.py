@@ -200,7 +200,7 @@ def _link_in_tiles(members: DataFrame, texts: DataFrame, similarity: Similarity)
     A bucket is cut into blocks, and a tile is two of them. The largest component gets blocks of its
     own, which never need to meet each other.
     """
-    size = F.greatest(F.octet_length("text"), F.lit(_LEAST_TEXT_BYTES))
+    size = F.least(F.greatest(F.octet_length("text"), F.lit(_LEAST_TEXT_BYTES)), F.lit(similarity.block_bytes))
     sized = members.join(texts.select("node", size.alias("size")), "node")
     parts = sized.groupBy("bucket", "component").agg(F.sum("size").alias("size"))
     layouts = parts.groupBy("bucket").agg(
