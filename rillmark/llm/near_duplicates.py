@@ -4,8 +4,8 @@
 2. Nodes that agree in a whole band of their signatures share a bucket.
 3. Each member is verified against one pivot of its bucket. That settles most buckets in linear time,
    however large they are.
-4. In the other buckets, nodes with too much text of their own are ruled out by an exact bound. This
-   empties the buckets that form around a common passage.
+4. In the other buckets, nodes with too much text of their own are ruled out by an exact bound, and the
+   rest are verified against the node with the least. That settles the buckets around a common passage.
 5. What is left is searched exactly in tiles of bounded size, which emit only a spanning forest.
 
 No bucket is capped, so the classes are the connected components of all similar pairs that share a
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,8 @@ _LEAST_TEXT_BYTES = 1 << 10
 # Bounds get this much slack, and exact similarities far less, so that rounding never loses a link.
 _BOUND_SLACK, _EXACT_SLACK = 1e-4, 1e-9
 
+Share = TypeVar("Share", Column, np.ndarray)
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -54,6 +57,10 @@ class Similarity:
     def holds(self, shingles: Shingles, first: int, second: int) -> bool:
         return shingles.similarity(first, second) >= self.threshold - _EXACT_SLACK
 
+    def may_hold(self, p: Share, q: Share) -> Share:
+        """Texts with at most the shares p and q of their weight in common are at most 1 / (1/p + 1/q - 1) alike."""
+        return (p > 0) & (p * q >= (self.threshold - _BOUND_SLACK) * (p + q - p * q))
+
 
 def find_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), key: str = "doc_id", text: str = "text"
@@ -130,12 +137,13 @@ def _classify(docs: DataFrame, sketches: DataFrame, similarity: Similarity, text
     texts = store(texts.dropDuplicates(["digest"]).join(wanted, "digest").select("node", "text"), "candidates")
 
     components = connected_components(_link_to_pivots(followers, texts, similarity))
-    undecided = store(_in_mixed_buckets(_with_components(followers.drop("pivot"), components)), "undecided")
+    undecided = _in_mixed_buckets(followers, components)
+    if not undecided.isEmpty():
+        followers = _around_centres(undecided, texts, similarity)
+        components = _joined(components, _link_to_pivots(followers.where("is_apart"), texts, similarity))
+        undecided = _in_mixed_buckets(followers, components)
     if not undecided.isEmpty():
-        undecided = store(undecided.join(_loners(undecided, texts, similarity), "node", "left_anti"), "undecided")
-        more_links = store(_link_in_tiles(undecided, texts, similarity), "links")
-        if not more_links.isEmpty():
-            components = connected_components(components.union(more_links))
+        components = _joined(components, _link_in_tiles(undecided, texts, similarity))
     return store(_with_components(nodes.drop("buckets"), components).drop("node"), "nodes")
 
 
@@ -143,10 +151,25 @@ def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
     return rows.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
-def _in_mixed_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets that still hold more than one component."""
+def _joined(components: DataFrame, links: DataFrame) -> DataFrame:
+    links = store(links, "links")
+    return components if links.isEmpty() else connected_components(components.union(links))
+
+
+def _in_mixed_buckets(followers: DataFrame, components: DataFrame) -> DataFrame:
+    """The followers of buckets in which they still form several components. Pivots have met everyone."""
+    members = _with_components(followers.select("bucket", "node"), components)
     mixed = members.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("mixed")).where("mixed")
-    return members.join(store(mixed.select("bucket"), "mixed"), "bucket", "left_semi")
+    return store(members.join(store(mixed.select("bucket"), "mixed"), "bucket", "left_semi"), "undecided")
+
+
+def _around_centres(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Make the node that shares most each bucket's new ``pivot``, and keep only nodes that could match one like it."""
+    rated = store(members.join(_shared_weights(members, texts, similarity), "node", "left").fillna(1.0), "shares")
+    centres = store(rated.groupBy("bucket").agg(F.max(F.struct("shared", "node", "component")).alias("best")), "pivots")
+    hopeful = rated.join(centres, "bucket").where(similarity.may_hold(F.col("shared"), F.col("best.shared")))
+    followers = hopeful.selectExpr("bucket", "node", "best.node AS pivot", "component != best.component AS is_apart")
+    return store(followers.where("node != pivot"), "followers")
 
 
 def _link_to_pivots(followers: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -165,11 +188,8 @@ def _link_to_pivots(followers: DataFrame, texts: DataFrame, similarity: Similari
     return pairs.join(texts.toDF("pivot", "pivot_text"), "pivot").mapInArrow(verify, "node bigint, pivot bigint")
 
 
-def _loners(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The nodes that can't be similar to any other of these members.
-
-    A similarity never exceeds the share of a text's weight on shingles that some other text has.
-    """
+def _shared_weights(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """How much of each node's weight lies on shingles that some other member has too, unless all of it does."""
 
     def shares(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
@@ -190,8 +210,7 @@ def _loners(members: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     holders = shingles.groupBy("shingle").agg(
         F.count("*").alias("holders"), F.min("node").alias("node"), F.min("share").alias("share")
     )
-    private = holders.where("holders = 1").groupBy("node").agg(F.sum("share").alias("private"))
-    return private.where(F.col("private") > 1 - similarity.threshold + _BOUND_SLACK).select("node")
+    return holders.where("holders = 1").groupBy("node").agg((1 - F.sum("share")).alias("shared"))
 
 
 def _link_in_tiles(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -228,15 +247,13 @@ def _link_in_tiles(members: DataFrame, texts: DataFrame, similarity: Similarity)
 def _spanning_links(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """Join the components of a tile's similar texts, with one link for each merge.
 
-    Texts that have the shares p and q of their weight in common are at most 1 / (1/p + 1/q - 1)
-    similar. Only pairs that pass this bound and aren't connected yet are compared exactly.
+    Only pairs that share enough of their weight and aren't connected yet are compared exactly.
     """
     shingles = Shingles.of(tile["text"].combine_chunks(), similarity.shingle_words)
-    shared, least = shingles.shared_mass(), similarity.threshold - _BOUND_SLACK
+    shared = shingles.shared_mass()
     labels, links = tile["component"].to_numpy().copy(), []
     for first in range(len(shingles)):
-        p, q = shared[first, :first], shared[:first, first]
-        possible = (p > 0) & (p * q >= least * (p + q - p * q)) & (labels[:first] != labels[first])
+        possible = similarity.may_hold(shared[first, :first], shared[:first, first]) & (labels[:first] != labels[first])
         for second in np.flatnonzero(possible):
             low, high = sorted((labels[first], labels[second]))
             if low != high and similarity.holds(shingles, first, second):

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from rillmark.llm import near_duplicates
 from rillmark.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
 from rillmark.llm.prob_minhash import Shingles
 from rillmark.llm.queries import duplicate_classes
@@ -97,6 +98,20 @@ def test_stored_documents_match_comparing_all_pairs(spark, sample_tables):
     assert [row.class_id for row in by_id(duplicate_classes(spark, sample_tables))] == expected
 
 
+def test_texts_around_a_common_passage_are_settled_without_tiles(spark, monkeypatch):
+    own_words = [7 + number % 20 for number in range(2000)]
+    texts = [prose(100, 1) + "".join(f" {at}.{word}" for word in range(own)) for at, own in enumerate(own_words)]
+    tiled, link_in_tiles = [], near_duplicates._link_in_tiles
+
+    def count_tiled(members, *arguments):
+        tiled.append(members.count())
+        return link_in_tiles(members, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_link_in_tiles", count_tiled)
+    classes = [row.class_id for row in by_id(find_near_duplicates(documents(spark, texts)))]
+    assert classes == [0 if 96 / (96 + 7 + own) >= 0.8 else at for at, own in enumerate(own_words)] and not tiled
+
+
 def test_a_pair_just_at_the_threshold_is_linked(spark):
     texts = [prose(44, 7), prose(54, 7), prose(43, 8), prose(54, 8)]
     assert [row.class_id for row in by_id(find_near_duplicates(documents(spark, texts)))] == [0, 0, 2, 3]
