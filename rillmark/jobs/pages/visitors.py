@@ -58,23 +58,17 @@ def start_site_dashboard(messages: DataFrame, sink: Sink, run: Run, *, days: Loc
     return start_stream(placed.select(DAY, TICK, "user_id"), write, run)
 
 
-def start_page_visitors(
-    messages: DataFrame, sink: Sink, run: Run, *, days: LocalDays = SITE_DAYS, keep_days: int | None = None
-) -> StreamJob:
+def start_page_visitors(messages: DataFrame, sink: Sink, run: Run, *, days: LocalDays = SITE_DAYS) -> StreamJob:
     """Upsert each page's views and estimated visitors per day, keeping a sketch instead of the visitors.
 
-    With ``keep_days``, only that many of the latest days stay in the state, and events of earlier
-    days are dropped.
+    No event is too late. A batch touches only the sketches of its own pages and days.
     """
-    events = valid_events(messages).withColumn("day", F.timestamp_millis(days.start(F.unix_millis("arrival_ts"))))
-    if keep_days:
-        events = events.withWatermark("day", f"{keep_days} days")
-    figures = events.groupBy("day", "page_id").agg(
+    events = valid_events(messages).withColumn("view_day", days.label(F.unix_millis("arrival_ts")))
+    figures = events.groupBy("view_day", "page_id").agg(
         F.count("*").alias("page_views"),
         F.hll_sketch_estimate(F.hll_sketch_agg("user_id", VISITOR_PRECISION)).alias("visitors"),
     )
-    labelled = figures.withColumn("view_day", days.label(F.unix_millis("day"))).drop("day")
-    return start_stream(labelled, sink.write, run, mode="update")
+    return start_stream(figures, sink.write, run, mode="update")
 
 
 def page_pv_uv_today(spark: SparkSession, data_dir: str) -> DataFrame:

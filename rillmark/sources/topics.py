@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillmark.operators.joins import excluding
 from rillmark.storage import SharedPath
 
 MESSAGE_SCHEMA = "seq bigint, arrival_ts timestamp, topic string, partition_no int, msg_key string, payload string"
@@ -42,13 +43,17 @@ def subscribe(
 ) -> DataFrame:
     """Stream the folder topics whose whole name matches ``pattern``, for the job with this checkpoint."""
     _check_start(start)
-    topics, position = SharedPath(spark, root), SharedPath(spark, f"{checkpoint}/start-position.json")
-    topics.make_folder()
-    if not position.exists():
-        present = [name.removeprefix("segment=") for name in topics.children()]
-        position.write_json({"skipped_segments": present if start == LATEST else []})
+    subscribed, skipped = (SharedPath(spark, f"{checkpoint}/{name}") for name in ("subscribed", "skipped-segments"))
+    SharedPath(spark, root).make_folder()
+    if not subscribed.exists():
+        if start == LATEST:
+            present = spark.read.schema(STORED_SCHEMA).parquet(root).select("segment").distinct()
+            skipped.create_once(present.write.parquet)
+        subscribed.write_text(start)
     stored = spark.readStream.schema(STORED_SCHEMA).parquet(root)
-    return _matching(stored.where(~F.col("segment").isin(position.read_json()["skipped_segments"])), pattern)
+    if skipped.exists():
+        stored = excluding(stored, spark.read.schema("segment string").parquet(skipped.path), "segment")
+    return _matching(stored, pattern)
 
 
 def kafka_options(servers: str, pattern: str, start: str = EARLIEST) -> dict[str, str]:

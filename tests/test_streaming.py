@@ -228,13 +228,13 @@ def test_a_straggler_from_yesterday_moves_a_first_visit(rig):
     assert rows_of(shown) == bag((1, 1, 1), (2, 4, 3), (3, 7, 4), (86_401, 1, 1))
 
 
-def test_page_sketches_can_be_limited_to_recent_days(rig):
+def test_page_sketches_count_events_of_any_earlier_day(rig):
     figures = rig.keyed_table("figures", "view_day string, page_views bigint, visitors bigint", ["view_day"])
     batches = [[(0, day * DAY_MS * 1000, '{"user_id":1}')] for day in (1, 2, 1, 3, 1)]
     schema = SCHEMAS["page_event_messages"]
-    rig.feed(schema, batches, lambda messages: visitors.start_page_visitors(messages, figures, rig.run, keep_days=2))
-    assert rows_of(figures.read()) == bag(("1970-01-02", 2, 1), ("1970-01-03", 1, 1), ("1970-01-04", 1, 1))
-    assert state_rows(rig) == 2
+    rig.feed(schema, batches, lambda messages: visitors.start_page_visitors(messages, figures, rig.run))
+    assert rows_of(figures.read()) == bag(("1970-01-02", 3, 1), ("1970-01-03", 1, 1), ("1970-01-04", 1, 1))
+    assert state_rows(rig) == 3
 
 
 def test_a_session_survives_a_gap_of_exactly_its_length_between_batches(rig):
