@@ -21,6 +21,8 @@ from rillmark.storage import SharedPath
 LINE_SCHEMA = "file_name string, raw_line string"
 LINES_PER_BATCH = 10_000
 
+# Spark does read names with an equals sign, which look like partitions, and folders named like Parquet summaries.
+_PASSED_OVER = re.compile(r"(?:^|/)(?:\.|_(?!(?:common_)?metadata[^/]*/)[^=/]*(?:/|$))")
 # The markers, checksums and unfinished output of Spark, Hadoop and this library.
 _BOOKKEEPING = re.compile(
     r"_SUCCESS|_temporary|_spark_metadata|\.spark-staging-.*|_draft(?:-[0-9a-f]{16})?|\..*\.crc|.*\._COPYING_"
@@ -80,8 +82,8 @@ class _HiddenTextReader(DataSourceStreamReader):
 
 
 def _is_hidden(relative_path: str) -> bool:
-    names = relative_path.split("/")
-    return any(name.startswith(("_", ".")) for name in names) and not any(map(_BOOKKEEPING.fullmatch, names))
+    is_bookkeeping = any(map(_BOOKKEEPING.fullmatch, relative_path.split("/")))
+    return bool(_PASSED_OVER.search(relative_path)) and not is_bookkeeping
 
 
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:

@@ -24,10 +24,14 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return stack(files.select(_file_name(), F.col("value").alias("raw_line")), read_hidden_lines(spark, path))
 
 
-def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of a folder's files, including files that are moved into it later."""
+def stream_lines(spark: SparkSession, folder: str, *, hidden: bool = True) -> DataFrame:
+    """The lines of a folder's files, including files that are moved into it later.
+
+    Watching for ``hidden`` names needs a store that Arrow can reach; on any other, turn that off.
+    """
     files = spark.readStream.option("recursiveFileLookup", True).text(folder)
-    return stack(files.select(_file_name(), F.col("value").alias("raw_line")), stream_hidden_lines(spark, folder))
+    lines = files.select(_file_name(), F.col("value").alias("raw_line"))
+    return stack(lines, stream_hidden_lines(spark, folder)) if hidden else lines
 
 
 def stream_socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:

@@ -52,10 +52,11 @@ def test_plain_and_compressed_files_are_read_together(spark, tmp_path):
 def test_hidden_names_and_an_opening_zero_width_space_survive(spark, tmp_path):
     folder = tmp_path / "lines"
     write_lines(table(spark, "raw_line string", ("\ufeffa",), ("\ufeffb",)), str(folder), writers=1)
-    for name in ("_a.txt", ".b.txt", "_old/c.txt", "deep/_d +%41.txt", "_temporary/unfinished.txt"):
+    names = ["_a.txt", ".b.txt", "_old/c.txt", "deep/_d +%41.txt", "_e=f.txt", "_metadata.txt", "_metadata_g/h.txt"]
+    for name in (*names, "_temporary/unfinished.txt"):
         (folder / name).parent.mkdir(exist_ok=True)
         (folder / name).write_text(f"{name}\n")
-    expected = ["\ufeffa", "\ufeffb", "_a.txt", ".b.txt", "_old/c.txt", "deep/_d +%41.txt"]
+    expected = ["\ufeffa", "\ufeffb", *names]
     assert rows_of(read_lines(spark, str(folder)).select("raw_line")) == bag(*zip(expected))
     assert rows_of(read_lines(spark, str(folder / "_a.txt"))) == bag(("_a.txt", "_a.txt"))
 
