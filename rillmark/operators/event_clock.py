@@ -16,7 +16,7 @@ from rillmark.operators.running import running
 
 CLOCK = "clock_ms"
 # The most instants that one task puts in order. Beyond that, only one row per such block meets the others.
-INSTANTS_PER_BLOCK = 65_536
+INSTANTS_PER_BLOCK = 2**18
 
 
 def with_event_clock(rows: DataFrame, time: str, *, order: str = "seq", start: int | None = None) -> DataFrame:

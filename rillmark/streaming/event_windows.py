@@ -87,14 +87,14 @@ def start_correcting_windows(
 
     def step(batch: OrderedBatch) -> None:
         closed, expired = windows.closed_at(batch.after.clock), windows.expired_at(batch.after.clock)
-        classified = classify(batch.with_clock(windows), windows)
-        counted = contributions(classified.where(F.col(STATUS) != TOO_LATE), grouping, tracked)
-        with cached(merge_partials(stack(counted, correctable.before(batch.id)), grouping, tracked)) as state:
-            batch.write(
-                (results, unpublished(state.where(closed))),
-                (too_late, _too_late(classified)),
-                (correctable, state.where(~expired).withColumn(UNPUBLISHED, ~closed)),
-            )
+        with cached(classify(batch.with_clock(windows), windows), eager=False) as classified:
+            counted = contributions(classified.where(F.col(STATUS) != TOO_LATE), grouping, tracked)
+            with cached(merge_partials(stack(counted, correctable.before(batch.id)), grouping, tracked)) as state:
+                batch.write(
+                    (results, unpublished(state.where(closed))),
+                    (too_late, _too_late(classified)),
+                    (correctable, state.where(~expired).withColumn(UNPUBLISHED, ~closed)),
+                )
 
     def close(batch_id: int) -> None:
         results.write(unpublished(correctable.before(batch_id)), batch_id)

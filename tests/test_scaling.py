@@ -12,6 +12,7 @@ from rillmark.jobs.sales import daily
 from rillmark.jobs.students import lookups
 from rillmark.jobs.topics import load
 from rillmark.jobs.traffic import readings
+from rillmark.operators import event_clock
 from rillmark.operators.event_clock import with_event_clock
 from rillmark.operators.folds import running_fold
 from rillmark.operators.joins import join_lookup
@@ -111,3 +112,15 @@ def test_python_steps_are_noticed(spark, odd_tables):
 @pytest.mark.parametrize("stored_bytes", [1_000, 2**40])
 def test_neither_tiny_nor_large_inputs_are_shuffled_for_decoding(skewed, stored_bytes):
     assert spread(skewed, "seq", stored_bytes) is skewed
+
+
+def test_the_clock_is_exact_across_its_blocks_and_without_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(event_clock, "INSTANTS_PER_BLOCK", 16)
+    rows = spark.range(3000).selectExpr("id AS seq", "id - pmod(hash(id), 90) + if(id = 900, 400, 0) AS time")
+    kind = EventWindows("time", size_ms=10, delay_ms=20, lateness_ms=25)
+    with using_settings(spark, FIXED_TASKS):
+        coarse = event_clock.with_deadline_clock(rows, "time", kind.step_ms, kind.deadlines_ms)
+        assert summarize_plan(coarse).broadcasts == 0
+        clocks = coarse, with_event_clock(rows, "time")
+        found, expected = (dict(classify(clocked, kind).select("seq", "status").collect()) for clocked in clocks)
+    assert found == expected
