@@ -92,8 +92,8 @@ def format_conversations(
 
     rows = turns.select("conv_id", "turn", valid_text("role").alias("role"), valid_text("text").alias("text"))
     turn_range = F.coalesce(F.expr(f"turn div {part_turns}"), F.lit(2**63 - 1))
-    numbered = number_rows(rows, "conv_id", turn_range, ["turn", "role", "text"], "at")
-    parts = numbered.groupBy("conv_id", turn_range, F.expr(f"at.index div {part_turns}")).agg(
+    numbered = number_rows(rows, "conv_id", turn_range, ["turn", "role", "text"], "at", cell="stretch")
+    parts = numbered.groupBy("stretch", "conv_id", F.expr(f"at.index div {part_turns}")).agg(
         F.min("at.index").alias("first_turn"),
         F.count("*").alias("n_turns"),
         F.max("at.size").alias("total_turns"),

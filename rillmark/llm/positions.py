@@ -10,14 +10,18 @@ from pyspark.sql import functions as F
 from rillmark.llm.columns import unused_name
 
 
-def number_rows(rows: DataFrame, group: str, block: Column, order: Sequence[Column | str], name: str) -> DataFrame:
+def number_rows(
+    rows: DataFrame, group: str, block: Column, order: Sequence[Column | str], name: str, cell: str | None = None
+) -> DataFrame:
     """Add ``name``, a struct of the row's gapless ``index`` from 0 in its group and the group's ``size``.
 
     Rows are ordered by ``block``, which must not be null, and then by ``order``. Each block is sorted
     in a task of its own and starts where the blocks before it end, so only a group's block counts
-    ever meet. Null is a group like any other.
+    ever meet. Null is a group like any other. The result is partitioned by a struct of ``group`` and
+    ``block``; name it in ``cell`` to keep it, and grouping by it needs no further shuffle.
     """
-    cell, before, size = (unused_name(rows, wish) for wish in ("_cell", "_before", "_size"))
+    own_cell, before, size = (unused_name(rows, wish) for wish in ("_cell", "_before", "_size"))
+    cell = cell or own_cell
     cells = rows.withColumn(cell, F.struct(F.col(group).alias("group"), block.alias("block")))
     of_group = Window.partitionBy(f"{cell}.group")
     counts = cells.groupBy(cell).count()
@@ -28,4 +32,4 @@ def number_rows(rows: DataFrame, group: str, block: Column, order: Sequence[Colu
     )
     index = F.col(before) + F.row_number().over(Window.partitionBy(cell).orderBy(*order)) - 1
     position = F.struct(index.alias("index"), F.col(size).alias("size"))
-    return cells.join(starts, cell).withColumn(name, position).drop(cell, before, size)
+    return cells.join(starts, cell).withColumn(name, position).drop(own_cell, before, size)
