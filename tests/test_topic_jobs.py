@@ -7,6 +7,7 @@ from collections import defaultdict
 from itertools import count
 
 import pytest
+from pyspark.sql import functions as F
 
 from rillmark.cli import Launch, build_parser
 from rillmark.jobs.ads import blacklist
@@ -75,6 +76,20 @@ def test_lateness_follows_the_arrival_across_partitions(rig):
     assert rows_of(rig.append_table("too_late", "order_id string").read()) == bag(("c",))
 
 
+def test_the_first_copy_of_an_order_sets_its_deadline_whatever_its_offset(rig, empty_tables):
+    segments = [[("t", 0, order(None, 0)), ("t", 0, order("a", 0)), ("t", 1, order("a", 7))], [("t", 2, order("b", 9))]]
+    feed(rig, segments, command(rig, "auto-review", "--reviews", f"{empty_tables}/order_reviews.parquet")).finish()
+    decisions = rig.append_table("decisions", "order_id string, deadline timestamp").read()
+    assert rows_of(decisions.select("order_id", F.unix_millis("deadline"))) == bag(("a", 5_000), ("b", 5_009))
+    assert rows_of(rig.rejects().read().select("reason")) == bag(("no_order_id",))
+
+
+def test_the_click_trend_runs_over_several_batches_of_a_topic(rig):
+    segments = [[("t", 0, click("u", "A", 0))] * 3, [("t", 1, click("u", "A", 1))]]
+    feed(rig, segments, command(rig, "click-trend")).finish()
+    assert rows_of(rig.append_table("series", "yclick bigint").read()) == bag(*[(4,)] * 6)
+
+
 def test_an_amendment_that_empties_a_group_deletes_it(spark, rig):
     segments = [[("t", 0, order("a", 0, 5, product="tea"))], [("t", 1, order("a", 0, None, product="kites"))]]
     feed(rig, segments, command(rig, "product-revenue"))
