@@ -20,13 +20,16 @@ from rillmark.llm.tables import store
 CONTEXT_CHARS = 40
 REDACTED = "[REDACTED]"
 
+# Each pattern matches the value alone, so that what lies between two matches is exactly the text to keep.
 _PRIVATE_KEY = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[^-]++|-(?!----))*+-----END [A-Z ]{0,20}PRIVATE KEY-----"
 _URL_PASSWORD = r"(?<=:)(?<=://[\w.-]{1,30}:)[^\s@/]{4,}+(?=@)"
+# Anything assigned to a name like "password". The first look behind is a cheap guard for the second.
 _ASSIGNED_VALUE = (
     r"""(?<=[:="']|[:=][ \t]|[ \t]{2})"""
     rf"""(?<=(?i:{CREDENTIAL_WORDS})\w{{0,16}}["']?[ \t]{{0,4}}[:=][ \t]{{0,4}}["']?)"""
     r"""[^\s"',;]{5,}[^\s"',;.]"""
 )
+# Anywhere, 16 or more token characters that no plain word would have.
 _LONG_TOKEN = (
     r"(?<![\w+/-])(?=[\w+/-]{16})(?=[\w+/-]*?(?:\d|[a-z][A-Z]|A[KS]IA))[\w+/-]++(?:\.[\w-]{16,}+){0,2}={0,2}(?![\w=])"
 )
