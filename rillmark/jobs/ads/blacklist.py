@@ -109,9 +109,9 @@ def start_blacklist(
             bans = with_ban_origins(find_bans(tally, limit), clicks)
             blacklist.write(bans if banned is None else bans.join(banned, "uid", "left_anti"), batch.id)
             banned = blacklist.before(batch.id + 1)
-            net = counts_until_banned(tally, banned)
             ignored = [(stopped, stopped_clicks(clicks, banned))] if stopped else []
-            batch.write((counts, net.drop("added")), (counted, net.drop("click_count")), *ignored)
+            with cached(counts_until_banned(tally, banned)) as net:
+                batch.write((counts, net.drop("added")), (counted, net.drop("click_count")), *ignored)
 
     return start_ordered(decoding.keeping(decode_clicks(messages), *COUNT_KEY), step, run, rejects=rejects)
 
