@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rillmark.plans.sizing import estimated_bytes, spread
 from rillmark.session import using_settings
 from rillmark.sources.tables import table_path
-from rillmark.storage import materialize
+from rillmark.storage import materialize, new_work_folder
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "embeddings": "vec_id bigint, embedding array<double>",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -28,5 +31,15 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store(rows: DataFrame, label: str) -> DataFrame:
     """Write a step's result to the shared folder, and free the shuffle files that nothing will read again."""
-    with using_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with using_settings(rows.sparkSession, _FREE_SHUFFLES):
         return materialize(rows, label)
+
+
+def store_in_turn(spark: SparkSession, parts: Iterable[DataFrame], label: str) -> DataFrame | None:
+    """Store parts as one table, freeing the shuffle files of each before the next starts. None if there are none."""
+    path, schema = new_work_folder(spark, label), None
+    with using_settings(spark, _FREE_SHUFFLES):
+        for part in parts:
+            part.write.mode("append").parquet(path)
+            schema = part.schema
+    return None if schema is None else spark.read.schema(schema).parquet(path)

@@ -6,7 +6,8 @@ standard deviation. The summaries are as long as the vectors and never further a
 bound limits the distance from below and the inner product from above. Finer segments tighten it.
 
 Blocks of queries meet blocks of candidates in tiles of bounded size, and only each tile's best
-matches are shuffled.
+matches are shuffled. The tiles grow with the product of the two sides, so they are searched in waves,
+and the shuffle files on disk at any time grow only with their sum.
 """
 
 from __future__ import annotations
@@ -21,7 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from rillmark.llm import batches
+from rillmark.llm.tables import store, store_in_turn
 from rillmark.operators.ranking import PLACE, top_per_group
+from rillmark.operators.unions import stack
+from rillmark.plans.sizing import parallelism
 
 Metric = Literal["inner_product", "squared_distance"]
 
@@ -29,6 +33,8 @@ Metric = Literal["inner_product", "squared_distance"]
 _QUERY_STEP, _CANDIDATE_STEP, _PAIR_STEP = 256, 2048, 2048
 # Bounds are widened by this share of the squared lengths, so that rounding never prunes a match.
 _SLACK = 1e-9
+# A wave has this many tiles for each block of input, or for each task if that is more.
+_WAVE_TILES = 2
 
 
 def top_k(
@@ -55,28 +61,30 @@ def top_k(
         raise ValueError("k must be positive, and the metric inner_product or squared_distance")
     whole = all(isinstance(rows.schema[vector].dataType.elementType, IntegralType) for rows in (queries, candidates))
     number = "bigint" if whole else "double"
-    queries, candidates = (_usable_rows(rows, key, vector, number) for rows in (queries, candidates))
+    queries, candidates = (_distinct_rows(rows, key, vector, number) for rows in (queries, candidates))
     query_blocks, candidate_blocks = _block_count(queries, block_values), _block_count(candidates, block_values)
-
-    def tiled(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> GroupedData:
-        every_other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(other_blocks - 1)))
-        # Repeats of a row would all fall into one block, so they travel as one.
-        distinct = rows.groupBy("key", "vector").count().withColumn("row_hash", F.xxhash64("key", "vector"))
-        blocks = distinct.withColumns({own: F.pmod("row_hash", F.lit(own_blocks)), other: every_other})
-        return blocks.toDF(*blocks.columns).groupBy("query_block", "candidate_block")
+    schema = f"query_id {queries.dtypes[0][1]}, row_hash bigint, key {candidates.dtypes[0][1]}, score {number}"
+    by_score = F.desc("score") if metric == "inner_product" else F.asc("score")
 
     def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
         return _Search(k, metric, exclude_self).run(asking, offered)
 
-    schema = f"query_id {queries.dtypes[0][1]}, row_hash bigint, key {candidates.dtypes[0][1]}, score {number}"
-    matches = (
-        tiled(queries, "query_block", query_blocks, "candidate_block", candidate_blocks)
-        .cogroup(tiled(candidates, "candidate_block", candidate_blocks, "query_block", query_blocks))
-        .applyInArrow(search, schema)
-    )
-    by_score = F.desc("score") if metric == "inner_product" else F.asc("score")
-    best = top_per_group(matches, ["query_id", "row_hash"], [by_score, "key"], k)
-    return best.select("query_id", F.col(PLACE).alias("rank"), F.col("key").alias(key), "score")
+    def answer(wave: range) -> DataFrame:
+        query_block, candidate_block = F.pmod("row_hash", query_blocks), F.pmod("row_hash", candidate_blocks)
+        asked = queries.where(query_block.between(wave[0], wave[-1]))
+        asking = _in_tiles(asked, query_block, _each_of(range(candidate_blocks)))
+        matches = asking.cogroup(_in_tiles(candidates, _each_of(wave), candidate_block)).applyInArrow(search, schema)
+        best = top_per_group(matches, ["query_id", "row_hash"], [by_score, "key"], k)
+        return best.select("query_id", F.col(PLACE).alias("rank"), F.col("key").alias(key), "score")
+
+    *earlier, last = plan_waves(query_blocks, candidate_blocks, parallelism(queries.sparkSession))
+    return stack(answer(last), store_in_turn(queries.sparkSession, map(answer, earlier), "neighbours"))
+
+
+def plan_waves(query_blocks: int, candidate_blocks: int, tasks: int) -> list[range]:
+    """The runs of query blocks that are searched together, each against all candidates."""
+    step = _WAVE_TILES * max(query_blocks + candidate_blocks, tasks) // candidate_blocks
+    return [range(first, min(first + step, query_blocks)) for first in range(0, query_blocks, step)]
 
 
 def is_usable(vector: Column) -> Column:
@@ -93,9 +101,20 @@ def summarize(vectors: np.ndarray, segments: int) -> np.ndarray:
     return np.hstack([means * np.sqrt(sizes), np.sqrt(squares)])
 
 
-def _usable_rows(rows: DataFrame, key: str, vector: str, number: str) -> DataFrame:
+def _distinct_rows(rows: DataFrame, key: str, vector: str, number: str) -> DataFrame:
+    """The usable rows. Repeats of one would all fall into one block, so they travel as one with a ``count``."""
     narrow = rows.select(F.col(key).alias("key"), F.col(vector).cast(f"array<{number}>").alias("vector"))
-    return narrow.where(F.col("key").isNotNull() & is_usable(F.col("vector")))
+    distinct = narrow.where(F.col("key").isNotNull() & is_usable(F.col("vector"))).groupBy("key", "vector").count()
+    return store(distinct.withColumn("row_hash", F.xxhash64("key", "vector")), "vectors")
+
+
+def _each_of(blocks: range) -> Column:
+    return F.explode(F.sequence(F.lit(blocks[0]).cast("bigint"), F.lit(blocks[-1])))
+
+
+def _in_tiles(rows: DataFrame, query_block: Column, candidate_block: Column) -> GroupedData:
+    tile = {"query_block": query_block, "candidate_block": candidate_block}
+    return rows.withColumns(tile).groupBy(*tile)
 
 
 def _block_count(rows: DataFrame, block_values: int) -> int:

@@ -8,7 +8,7 @@ import pytest
 
 from rillmark.llm.queries import nearest_embeddings
 from rillmark.llm.tables import read_table
-from rillmark.llm.top_k import summarize, top_k
+from rillmark.llm.top_k import plan_waves, summarize, top_k
 from rillmark.plans.inspection import summarize_plan
 from tests.llm.corpora import frame, with_clashing_columns
 
@@ -49,6 +49,22 @@ def test_many_tiles_with_ties_match_brute_force(spark, metric, schema, step):
     assert results(found) == brute_force(rows[::4], rows, 7, metric)
 
 
+@pytest.mark.parametrize(("query_blocks", "candidate_blocks"), [(1, 1), (3, 40), (375, 7500), (9000, 1), (800, 800)])
+def test_waves_cover_all_queries_and_grow_only_with_the_input(query_blocks, candidate_blocks):
+    waves = plan_waves(query_blocks, candidate_blocks, tasks=100)
+    tiles = [len(wave) * candidate_blocks for wave in waves]
+    assert [block for wave in waves for block in wave] == list(range(query_blocks))
+    assert max(tiles) <= 2 * max(query_blocks + candidate_blocks, 100) and min(tiles[:-1], default=100) >= 100
+
+
+def test_a_search_in_several_waves_matches_brute_force(spark):
+    rows = list(enumerate(np.random.default_rng(2).integers(-9, 10, (200, 9)).tolist()))
+    vectors = frame(spark, rows, WHOLE)
+    found = top_k(vectors, vectors, 5, exclude_self=True, block_values=220)
+    assert any("/neighbours-" in path for path in found.inputFiles())
+    assert results(found) == brute_force(rows, rows, 5)
+
+
 def test_stored_embeddings_match_brute_force(spark, sample_tables):
     stored = read_table(spark, sample_tables, "embeddings").collect()
     rows = [(key, [math.floor(64 * x) for x in vector]) for key, vector in stored]
