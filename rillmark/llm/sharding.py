@@ -39,15 +39,13 @@ def shard_of(key: Column | str, shards: Shards) -> Column:
 def assign_shards(rows: DataFrame, shards: Shards, key: str = "doc_id", range_bits: int = 10) -> DataFrame:
     """Add or replace ``shard`` and ``slot``, the row's gapless position from 0 in its shard.
 
-    Slots follow the hash of the key, which shuffles each shard reproducibly. A shard is numbered in
-    ``2 ** range_bits`` hash ranges side by side, never in one task. Repeated rows and keys get a slot
-    each, in the order of their other columns.
+    Slots follow a hash of the whole row, which shuffles each shard reproducibly. A shard is numbered in
+    ``2 ** range_bits`` hash ranges side by side, so neither it nor a key with very many rows, null
+    included, ends up in one task. Repeated rows get neighbouring slots.
     """
     placed = rows.drop("slot").withColumn("shard", shard_of(key, shards))
-    content = F.xxhash64(F.to_json(F.struct(placed["*"])))
-    # Rows without a key may be many, so they are spread by their content instead.
-    position = F.when(F.col(key).isNotNull(), _key_hash(key)).otherwise(content)
-    numbered = number_rows(placed, "shard", F.shiftright(position, 64 - range_bits), [position, content], "slot")
+    position = F.xxhash64(F.to_json(F.struct(placed["*"]), {"timeZone": "UTC"}))
+    numbered = number_rows(placed, "shard", F.shiftright(position, 64 - range_bits), [position], "slot")
     return numbered.withColumn("slot", F.col("slot.index"))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rillmark.llm.queries import shard_manifest
 from rillmark.llm.sharding import assign_shards, plan_moves, shard_of, write_shards
 from rillmark.llm.tables import read_table
+from rillmark.session import using_settings
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, with_clashing_columns
 
 pytestmark = pytest.mark.side_by_side
@@ -41,6 +42,15 @@ def test_places_depend_on_neither_partitions_nor_the_width_of_the_key(spark):
     assert by_id(assign_shards(narrow, 4, range_bits=2)) == by_id(assign_shards(keys(spark, 500), 4))
 
 
+def test_a_key_with_a_third_of_the_rows_is_numbered_by_many_tasks(spark):
+    rows = keys(spark, 9000).withColumn("site", F.when(F.col("doc_id") % 3 == 0, -1).otherwise(F.col("doc_id")))
+    with using_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}):
+        placed = assign_shards(rows, 4, key="site").withColumn("task", F.spark_partition_id()).collect()
+    assert len({row.shard for row in placed if row.site == -1}) == 1
+    assert max(Counter(row.task for row in placed).values()) < 9000 / 8
+    assert_gapless(placed)
+
+
 def test_the_manifest_describes_every_document(spark, sample_tables):
     manifest = by_id(shard_manifest(spark, sample_tables))
     texts = [row.text.encode() for row in by_id(read_table(spark, sample_tables, "documents"))]
