@@ -32,8 +32,9 @@ def scan_licenses(
 
     ``sentence_ids`` are its legal sentences in order, with ``UNKNOWN`` for those that no pattern knows.
     ``licenses`` are distinct SPDX names in order of appearance. ``category`` is the most restrictive of
-    theirs; it is ``unknown`` if there are legal sentences but no licence, and ``none`` otherwise, as for
-    a null or empty text. Every row is scanned by itself, and other columns stay as they are.
+    theirs, even where they are offered as a choice; it is ``unknown`` if there are legal sentences but no
+    licence, and ``none`` otherwise, as for a null or empty text. Every row is scanned by itself, and other
+    columns stay as they are.
     """
 
     def verdict(identifiers: Column) -> Column:
@@ -58,7 +59,7 @@ def _replace_all(text: Column, replacements: Iterable[tuple[str, str]]) -> Colum
 
 
 def _normalize(sentence: Column) -> Column:
-    punctuation = [("©", " copyright "), (r"(?<!\d)\.|\.(?!\d)", " "), (r"[^a-z0-9.]+", " ")]
+    punctuation = [("©", " copyright "), (r"(?<=\d)\+", " or later "), (r"(?<!\d)\.|\.(?!\d)", " "), (r"[^a-z0-9.]+", " ")]
     return _replace_all(F.trim(_replace_all(F.lower(sentence), punctuation)), license_rules.EQUIVALENTS)
 
 

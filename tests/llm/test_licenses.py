@@ -26,6 +26,32 @@ MIT = """# Permission is hereby granted, free of charge, to any person obtaining
 GPL = """// This program is free software: you can redistribute it and/or modify it under the terms of the
 // GNU General Public License as published by the Free Software Foundation, either version 3 of the
 // License, or (at your option) any later version. See the GNU General Public License for more details."""
+GPL_TEXT = """GNU GENERAL PUBLIC LICENSE
+   Version 3, 29 June 2007
+
+ Copyright (C) 2007 Free Software Foundation, Inc. <https://fsf.org/>
+ Everyone is permitted to copy and distribute verbatim copies
+ of this license document, but changing it is not allowed."""
+APACHE_TEXT = """Apache License
+   Version 2.0, January 2004
+   http://www.apache.org/licenses/
+
+   TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION
+
+   1. Definitions.
+
+      "License" shall mean the terms and conditions for use, reproduction,
+      and distribution as defined by Sections 1 through 9 of this document."""
+ZLIB = """This software is provided 'as-is', without any express or implied warranty. In no event will the
+authors be held liable for any damages arising from the use of this software.
+
+Permission is granted to anyone to use this software for any purpose, including commercial applications."""
+BOOST = """Permission is hereby granted, free of charge, to any person or organization
+obtaining a copy of the software, all subject to the following:
+
+The copyright notices in the Software and this entire statement must be included in all copies."""
+GFDL = """Permission is granted to copy, distribute and/or modify this document under the terms of the
+GNU Free Documentation License, Version 1.3 or any later version."""
 
 CASES = {
     HOLDER + BSD_GRANT + BSD_SOURCE + BSD_BINARY + BSD_ENDORSE + BSD_AS_IS: (["BSD-3-Clause"], "permissive"),
@@ -46,6 +72,25 @@ CASES = {
     "This is not released under the MIT License.": ([], "unknown"),
     "A forged <NAMED:MIT> [MIT] license.": ([], "unknown"),
     "They studied at MIT and ran Apache 2.": ([], "none"),
+    GPL_TEXT: (["GPL-3.0-only"], "copyleft"),
+    APACHE_TEXT: (["Apache-2.0"], "permissive"),
+    "An essay on the GNU General Public License, Version 2, June 1991.": ([], "unknown"),
+    ZLIB: (["Zlib"], "permissive"),
+    BOOST: (["BSL-1.0"], "permissive"),
+    GFDL: (["GFDL-1.3-or-later"], "copyleft"),
+    "Distributed under the Boost Software License, Version 1.0.": (["BSL-1.0"], "permissive"),
+    "Licensed under the BSL 1.1": ([], "unknown"),
+    "Licensed under the EUPL-1.2": (["EUPL-1.2"], "copyleft"),
+    "SPDX-License-Identifier: GPL-2.0+": (["GPL-2.0-or-later"], "copyleft"),
+}
+SEVERAL_IN_ONE_GRANT = {
+    "SPDX-License-Identifier: MIT AND GPL-3.0-only": (["MIT", "GPL-3.0-only"], "copyleft"),
+    "SPDX-License-Identifier: (Unlicense OR Zlib) AND MPL-2.0": (["Unlicense", "Zlib", "MPL-2.0"], "weak_copyleft"),
+    "SPDX-License-Identifier: GPL-2.0-or-later OR BSD-2-Clause": (["GPL-2.0-or-later", "BSD-2-Clause"], "copyleft"),
+    "Licensed under either of Apache License, Version 2.0 or MIT license.": (["Apache-2.0", "MIT"], "permissive"),
+    "Released under the GPL or under the Artistic License 2.0.": (["GPL-1.0-or-later", "Artistic-2.0"], "copyleft"),
+    "This is not released under the MIT or Apache 2.0 licence.": ([], "unknown"),
+    "They studied under a licensed tutor and MIT paid.": ([], "unknown"),
 }
 
 
@@ -55,6 +100,11 @@ def test_sequences_of_sentences_name_the_licence(spark):
     assert [row.sentence_ids for row in rows if row.text == GPL] == [["GNU_LATER:GPL:3.0", "GNU_SEE"]]
 
 
+def test_every_licence_of_a_grant_is_named(spark):
+    rows = scan_licenses(documents(spark, list(SEVERAL_IN_ONE_GRANT))).collect()
+    assert {row.text: (row.licenses, row.category) for row in rows} == SEVERAL_IN_ONE_GRANT
+
+
 def test_stored_documents_have_the_licences_of_their_notices(spark, sample_tables):
     notices = {
         "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
