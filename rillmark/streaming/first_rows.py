@@ -27,8 +27,13 @@ def new_groups(rows: DataFrame, keys: Sequence[str], measures: Measures) -> Data
     return aggregate(rows, keys, {**measures, **seen}).where("_first_batch = _last_batch").drop(*seen)
 
 
-def first_arrivals(rows: DataFrame, key: str, order: str = "seq") -> DataFrame:
-    """The first row of each id. Rows with a null id can't be compared and all pass."""
+def first_of_each_id(rows: DataFrame, key: str, order: str = "seq") -> DataFrame:
+    """The first row of each id, from one read of the stream. Rows with a null id are left out."""
     others = [name for name in rows.columns if name not in (key, order)]
     first = new_groups(rows.where(F.col(key).isNotNull()), [key], {"first_row": smallest(F.struct(order, *others))})
-    return stack(first.select(key, "first_row.*"), rows.where(F.col(key).isNull())).select(*rows.columns)
+    return first.select(key, "first_row.*").select(*rows.columns)
+
+
+def first_arrivals(rows: DataFrame, key: str, order: str = "seq") -> DataFrame:
+    """The first row of each id. Rows with a null id all pass, through a second read that keeps them out of state."""
+    return stack(first_of_each_id(rows, key, order), rows.where(F.col(key).isNull()))

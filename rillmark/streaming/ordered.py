@@ -56,8 +56,8 @@ class Progress:
 class ProgressLog:
     """The progress after each batch, as one small file per batch."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._folder = SharedPath(spark, path)
+    def __init__(self, spark: SparkSession, run: Run):
+        self._folder = SharedPath(spark, run.state_path("progress"))
         self._created: list[SharedPath] = []
 
     def before(self, batch_id: int) -> Progress:
@@ -149,7 +149,7 @@ def start_ordered(
     ``topics.in_arrival_order`` makes: each batch is numbered by it, and it stays as ``origin``.
     """
     spark, decoded = rows.sparkSession, decoding.VERDICT in rows.columns
-    progress = ProgressLog(spark, run.state_path("progress"))
+    progress = ProgressLog(spark, run)
     is_valid = F.col(decoding.VERDICT) == decoding.OK if decoded else present(order)
     event_time = F.col(time) if time else F.lit(None).cast("bigint")
     figures = [

@@ -6,34 +6,54 @@ user or per key, so one busy key can't overload a task and one timer never relea
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from rillmark.operators.timers import DUE, FIRED_AT, fire_timers
 from rillmark.operators.unions import stack
 from rillmark.session import cached
 from rillmark.sinks import Sink
-from rillmark.sinks.tables import SnapshotTable
-from rillmark.streaming.first_rows import first_arrivals
-from rillmark.streaming.ordered import OrderedBatch, start_ordered
+from rillmark.sinks.tables import COMPACT_EVERY, AppendTable, SnapshotTable
+from rillmark.streaming.first_rows import first_arrivals, first_of_each_id
+from rillmark.streaming.ordered import OrderedBatch, ProgressLog, start_ordered
 from rillmark.streaming.runs import Run, StreamJob
 
 
+class _Deadlines(AppendTable):
+    """Rows in files that are sorted by deadline. Merging files leaves out the rows that ``clock`` has passed."""
+
+    clock: int | None = None
+
+    def _writer(self, stored: DataFrame) -> DataFrameWriter:
+        return stored.sortWithinPartitions(DUE).write
+
+    def _merged(self, stored: DataFrame) -> DataFrame:
+        return stored.where(F.col(DUE) >= self.clock).repartitionByRange(DUE)
+
+
 def start_deadlines(
     rows: DataFrame, key: str, time: str, timeout_ms: int, sink: Sink, run: Run, *, rejects: Sink | None = None
 ) -> StreamJob:
     """Append each id's first row to ``sink`` once the event clock has passed its ``due_ms``.
 
     That is its ``time`` plus the timeout. All deadlines pass when the job is finished.
+
+    The clock never goes back, so it tells which stored rows are still waiting. A batch thus stores
+    only its own rows and reads only the deadlines that it passes, however long the timeout is.
     """
-    waiting = SnapshotTable(rows.sparkSession, run.state_path("waiting"))
+    stored = _Deadlines(rows.sparkSession, run.state_path("deadlines"), compact_every=COMPACT_EVERY)
+
+    def waiting(batch_id: int, clock: int | None) -> DataFrame | None:
+        earlier = stored.before(batch_id)
+        return None if earlier is None else earlier.where(F.col(DUE) >= clock)
 
     def step(batch: OrderedBatch) -> None:
-        held, passed = stack(batch.rows, waiting.before(batch.id)), F.col(DUE) < batch.after.clock
-        batch.write((sink, held.where(passed)), (waiting, held.where(~passed)))
+        held, passed = stack(batch.rows, waiting(batch.id, batch.before.clock)), F.col(DUE) < batch.after.clock
+        stored.clock = batch.after.clock
+        batch.write((sink, held.where(passed)), (stored, batch.rows.where(~passed)))
 
     def close(batch_id: int) -> None:
-        sink.write(waiting.before(batch_id), batch_id)
+        sink.write(waiting(batch_id, ProgressLog(rows.sparkSession, run).before(batch_id).clock), batch_id)
 
     timers = first_arrivals(rows, key).withColumn(DUE, F.col(time) + timeout_ms)
     return start_ordered(timers, step, run, time=time, rejects=rejects, mode="update", close=close)
@@ -55,5 +75,5 @@ def start_timers(
             fired = F.col(FIRED_AT).isNotNull()
             batch.write((released, outcomes.where(fired)), (waiting, outcomes.where(~fired).drop(FIRED_AT)))
 
-    timers = first_arrivals(rows, key).withColumn(DUE, F.col(time) + timeout_ms)
+    timers = first_of_each_id(rows, key).withColumn(DUE, F.col(time) + timeout_ms)
     return start_ordered(stack(timers, rows.select("seq", time)), step, run, time=time, mode="update")
