@@ -33,6 +33,8 @@ Metric = Literal["inner_product", "squared_distance"]
 _QUERY_STEP, _CANDIDATE_STEP, _PAIR_STEP = 256, 2048, 2048
 # Bounds are widened by this share of the squared lengths, so that rounding never prunes a match.
 _SLACK = 1e-9
+# Where more than this share of the pairs survive, a matrix product scores them faster than one by one.
+_DENSE_SHARE = 1 / 32
 # A wave has this many tiles for each block of input, or for each task if that is more.
 _WAVE_TILES = 2
 
@@ -193,15 +195,21 @@ class _Search:
         self, asked: np.ndarray, offered: np.ndarray, queries: _Vectors, candidates: _Vectors, bar: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The pairs whose bound reaches the query's bar at every level. Each level sees only what is left."""
-        alive = np.ones((len(asked), len(offered)), bool)
-        for query_summaries, summaries in zip(queries.levels, candidates.levels):
-            bound = query_summaries[asked] @ summaries[offered].T
+
+        def reaches_bar(query_rows: np.ndarray, candidate_rows: np.ndarray) -> np.ndarray:
+            bound = np.matmul(query_rows[asked], candidate_rows[offered].T, dtype=float)
             own, others = queries.norms[asked, None], candidates.norms[offered]
             if self.metric == "squared_distance":
                 bound = 2 * bound - own - others
-            alive &= bound >= bar[asked, None] - _SLACK * (own + others.max(initial=0))
+            return bound >= bar[asked, None] - _SLACK * (own + others.max(initial=0))
+
+        alive = np.ones((len(asked), len(offered)), bool)
+        for summaries in zip(queries.levels, candidates.levels):
+            alive &= reaches_bar(*summaries)
             rows, columns = alive.any(axis=1), alive.any(axis=0)
             asked, offered, alive = asked[rows], offered[columns], alive[rows].compress(columns, axis=1)
+        if np.count_nonzero(alive) > _DENSE_SHARE * alive.size:
+            alive &= reaches_bar(queries.values, candidates.values)
         rows, columns = np.nonzero(alive)
         return asked[rows], offered[columns]
 
