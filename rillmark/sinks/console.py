@@ -3,20 +3,35 @@
 from __future__ import annotations
 
 import sys
+import zlib
 from collections.abc import Iterable
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillmark.functions.text import record_text
+from rillmark.operators.user_code import map_batches
+
+
+def _compressed(lines: DataFrame) -> DataFrame:
+    """The text of all lines, as one compressed ``block`` per Arrow batch."""
+
+    def compress(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return pa.record_batch({"block": [zlib.compress(b"\n".join([*batch["line"].to_pylist(), b""]))]})
+
+    # Sorted lines compress better, and a task that is repeated cuts them into the same blocks.
+    ordered = lines.select(F.col("line").cast("binary")).sortWithinPartitions("line")
+    return map_batches(ordered, compress, "block binary")
 
 
 @dataclass(frozen=True)
 class Console:
     """Prints every row as a line such as ``label> (a,b)``, or just ``max_rows`` of each batch if that is set.
 
-    Tasks can't reach the terminal, so the lines are fetched for it one bounded partition at a time.
+    Tasks can't reach the terminal, so they compress their lines into blocks, which are fetched for it
+    one bounded partition at a time. The lines of a batch come in no set order.
     """
 
     label: str = ""
@@ -30,13 +45,14 @@ class Console:
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         terminal = sys.stderr if self.to_stderr else sys.stdout
-        for line in self._shown(self.lines(rows), batch_id):
-            terminal.write(f"{line}\n")
+        for text in self._shown(self.lines(rows), batch_id):
+            terminal.write(text)
         terminal.flush()
 
     def _shown(self, lines: DataFrame, batch_id: int) -> Iterable[str]:
         if self.max_rows is None:
-            return (row.line for row in lines.hint("rebalance").toLocalIterator())
+            blocks = _compressed(lines).hint("rebalance").toLocalIterator()
+            return (zlib.decompress(row.block).decode(errors="replace") for row in blocks)
         # Taking the top lines reads the whole batch, which a stateful stream needs in order to commit.
-        top = [row.line for row in lines.orderBy(F.desc("line")).limit(self.max_rows + 1).collect()]
-        return top if len(top) <= self.max_rows else [*top[:-1], f"... more rows in batch {batch_id}"]
+        top = [f"{row.line}\n" for row in lines.orderBy(F.desc("line")).limit(self.max_rows + 1).collect()]
+        return top if len(top) <= self.max_rows else [*top[:-1], f"... more rows in batch {batch_id}\n"]

@@ -85,6 +85,31 @@ def test_the_console_shortens_long_batches(spark, capsys):
     assert capsys.readouterr().err.splitlines() == ["n> (4)", "n> (3)", "... more rows in batch 9"]
 
 
+def test_the_console_fetches_a_fraction_of_the_text_that_it_prints(spark, capsys, monkeypatch):
+    rows, fetched = spark.range(50_000, numPartitions=2), []
+    fetch = type(rows).toLocalIterator
+
+    def recording(frame):
+        for row in fetch(frame):
+            fetched.append(sum(map(len, row)))
+            yield row
+
+    monkeypatch.setattr(type(rows), "toLocalIterator", recording)
+    Console("n").write(rows, 0)
+    shown = capsys.readouterr().out
+    assert sorted(shown.splitlines()) == sorted(f"n> ({number})" for number in range(50_000))
+    assert 0 < sum(fetched) < len(shown) / 3
+
+
+def test_the_console_prints_odd_text_and_nothing_for_no_rows(spark, capsys):
+    # The byte that isn't valid UTF-8 is made up for the test.
+    raw = spark.createDataFrame([("a\n🪁".encode(),), (b"b\xff",), (None,), (None,)], "raw binary")
+    texts = raw.coalesce(1).select(F.col("raw").cast("string"))
+    Console().write(texts.where("raw = 'absent'"), 0)
+    Console().write(texts, 1)
+    assert capsys.readouterr().out == "(a\n🪁)\n(b\ufffd)\n(null)\n(null)\n"
+
+
 def test_word_counts_go_to_one_new_file(spark, tmp_path):
     lines, output = table(spark, "raw_line string", ("a  a",), ("b",)).repartition(2), tmp_path / "counts"
     totals.write_word_counts(lines, str(output))
