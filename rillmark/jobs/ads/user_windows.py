@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Iterator
-from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,12 +21,14 @@ from rillmark.streaming.window_queries import aggregate_task, function_task, sta
 
 def busiest_user(ad: tuple, window: tuple[int, int], clicks: Iterator[tuple]) -> Iterator[tuple[int, int]]:
     """A window's clicks, and the most that one known user made. They come sorted by user, so none is kept."""
-    seen = most = 0
-    for uid, own in groupby(click.uid for click in clicks):
-        own_clicks = sum(1 for _ in own)
-        seen += own_clicks
-        if uid is not None:
-            most = max(most, own_clicks)
+    seen = most = own_clicks = 0
+    previous = None
+    for click in clicks:
+        seen += 1
+        own_clicks = own_clicks + 1 if click.uid == previous else 1
+        previous = click.uid
+        if own_clicks > most and previous is not None:
+            most = own_clicks
     yield seen, most
 
 
@@ -58,5 +59,6 @@ def ad_sliding_user_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     aggregated = work.append_table("aggregated", f"{window}, {CLICK_COUNT.schema}")
     processed = work.append_table("processed", f"{window}, {BUSIEST_USER.schema}")
     work.replay(MESSAGES, ["payload"], start_ad_windows, aggregated, processed)
-    both = stack(aggregated.read(), processed.read())
+    # A window's two rows lie in different tables, so combining rows before the shuffle would merge nothing.
+    both = stack(aggregated.read(), processed.read()).repartition("ad_id", "window_end")
     return both.groupBy("ad_id", "window_end").agg(*[F.max(name).alias(name) for name in both.columns[2:]])

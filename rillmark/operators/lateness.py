@@ -109,6 +109,12 @@ def in_open_windows(clocked: DataFrame, windows: EventWindows) -> DataFrame:
     return placed.where(F.col(FIRST_END) <= F.col(WINDOW_END)).drop(CLOCK)
 
 
+def per_window(placed: DataFrame, windows: EventWindows) -> DataFrame:
+    """A copy of each row for every window from its first to its last, with that window's end."""
+    ends = F.sequence(FIRST_END, WINDOW_END, F.lit(windows.step_ms))
+    return placed.withColumn(WINDOW_END, F.explode(ends)).drop(FIRST_END)
+
+
 def open_window_partials(
     clocked: DataFrame, keys: Sequence[str], measures: Measures, windows: EventWindows
 ) -> DataFrame:

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from rillmark.functions.conditions import present
 from rillmark.operators.event_clock import with_event_clock
 from rillmark.operators.late_sessions import nearest_sessions, session_members
-from rillmark.operators.lateness import FIRST_END, WINDOW_END, EventWindows, SessionWindows, in_open_windows
+from rillmark.operators.lateness import FIRST_END, WINDOW_END, EventWindows, SessionWindows, in_open_windows, per_window
+from rillmark.operators.sliding_user_code import aggregate_windows, apply_to_windows
 from rillmark.operators.unions import stack
-from rillmark.operators.user_code import Aggregate, WindowFunction, accumulate, finish_accumulators
+from rillmark.operators.user_code import Aggregate, WindowFunction, accumulate
 from rillmark.session import cached, in_parallel
 from rillmark.sinks import Sink
 from rillmark.sinks.routing import Shaped
@@ -34,20 +35,18 @@ class WindowTask:
     """What to hold back for open windows, and the ``sink`` that gets it with a window's bounds when that closes.
 
     ``condense`` may merge rows that agree in ``first_end_ms`` and ``window_end_ms``, which it must keep.
+    ``evaluate`` gets those rows, narrowed to their closed windows, and gives rows with one ``window_end_ms`` each.
     """
 
     sink: Sink
     condense: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    evaluate: Callable[[DataFrame, EventWindows], DataFrame] = per_window
 
 
 def aggregate_task(keys: Sequence[str], value: str, aggregate: Aggregate, sink: Sink) -> WindowTask:
     """Apply a caller's aggregate per key and window. Each row is added once, and only accumulators are held."""
-
-    def finish(partials: DataFrame) -> DataFrame:
-        return finish_accumulators(partials, [*keys, *BOUNDS], aggregate)
-
     condense = partial(accumulate, keys=[*keys, FIRST_END, WINDOW_END], value=value, aggregate=aggregate)
-    return WindowTask(_in_milliseconds(finish, sink), condense)
+    return WindowTask(sink, condense, partial(aggregate_windows, keys=keys, aggregate=aggregate))
 
 
 def function_task(keys: Sequence[str], function: WindowFunction, sink: Sink) -> WindowTask:
@@ -56,15 +55,7 @@ def function_task(keys: Sequence[str], function: WindowFunction, sink: Sink) ->
     def condense(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*keys, FIRST_END, WINDOW_END, *function.columns).agg(F.count("*").alias("copies"))
 
-    return WindowTask(_in_milliseconds(partial(function.apply, keys=keys), sink), condense)
-
-
-def _in_milliseconds(work: Callable[[DataFrame], DataFrame], sink: Sink) -> Sink:
-    def apply(closed: DataFrame) -> DataFrame:
-        results = work(closed.withColumns({bound: F.unix_millis(bound) for bound in BOUNDS}))
-        return results.withColumns({bound: F.timestamp_millis(bound) for bound in BOUNDS})
-
-    return Shaped(apply, sink)
+    return WindowTask(sink, condense, partial(apply_to_windows, keys=keys, function=function))
 
 
 def start_window_tasks(rows: DataFrame, windows: EventWindows, tasks: Sequence[WindowTask], run: Run) -> StreamJob:
@@ -73,18 +64,18 @@ def start_window_tasks(rows: DataFrame, windows: EventWindows, tasks: Sequence[W
     step_ms = windows.step_ms
     tables = [SnapshotTable(rows.sparkSession, run.state_path(f"held_{number}")) for number in range(len(tasks))]
 
-    def per_window(held: DataFrame, last_end: int | None = None) -> DataFrame:
-        ends = F.sequence(FIRST_END, F.least(WINDOW_END, F.lit(last_end)), F.lit(step_ms))
-        return windows.with_bounds(held.withColumn(WINDOW_END, F.explode(ends)).drop(FIRST_END))
+    def results(task: WindowTask, closed: DataFrame) -> DataFrame:
+        return windows.with_bounds(task.evaluate(closed, windows))
 
     def advance(batch: OrderedBatch, placed: DataFrame, task: WindowTask, table: SnapshotTable) -> None:
         # While there is no clock, there are no rows either.
         last_closed = ((batch.after.clock or 0) - windows.delay_ms) // step_ms * step_ms
         with cached(stack(task.condense(placed), table.before(batch.id))) as held:
-            closed = held.where(F.col(FIRST_END) <= last_closed)
+            begun = held.where(F.col(FIRST_END) <= last_closed)
+            closed = begun.withColumn(WINDOW_END, F.least(WINDOW_END, F.lit(last_closed)))
             still_open = held.where(F.col(WINDOW_END) > last_closed)
             batch.write(
-                (task.sink, per_window(closed, last_closed)),
+                (Shaped(partial(results, task), task.sink), closed),
                 (table, still_open.withColumn(FIRST_END, F.greatest(FIRST_END, F.lit(last_closed + step_ms)))),
             )
 
@@ -94,7 +85,7 @@ def start_window_tasks(rows: DataFrame, windows: EventWindows, tasks: Sequence[W
 
     def close(batch_id: int) -> None:
         for task, table in zip(tasks, tables):
-            task.sink.write(per_window(table.before(batch_id)), batch_id)
+            task.sink.write(results(task, table.before(batch_id)), batch_id)
 
     return start_ordered(rows, step, run, time=windows.time, close=close)
 
