@@ -89,6 +89,7 @@ def test_odd_documents_can_be_read_back_from_the_sequences(spark, name, word_by_
     assert list(read.values()) == plain_ids(ODD_TEXTS, name)
     for row in sequences.values():
         assert row.ids[4 * row.n_tokens :] == b"\7\0\0\0" * (0 if row.n_tokens.bit_count() == 1 else 48 - row.n_tokens)
+    placed.unpersist()
 
 
 def test_many_repeats_of_one_row_are_spread_over_the_pools(spark):

@@ -57,6 +57,7 @@ def test_policies_and_ablations_come_from_the_ledger_alone(spark):
             assert (row.always, row.sometimes) == (1 << 2, 1 << 2 | 1 << 7)
     changes = quality.compare_policies(ledger, quality.STANDARD, quality.STRICT).collect()
     assert {row[:2]: row.docs for row in changes} == {(True, True): 1, (True, False): 1, (False, False): 7}
+    ledger.unpersist()
 
 
 def test_verdicts_agree_with_the_labels(spark, sample_tables):
